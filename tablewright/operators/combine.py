@@ -21,11 +21,23 @@ def stack_labelled(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def join_snowflake(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Follow each key to its dimension in turn, leaving out facts that lack a match."""
-    for key, dimension in dimensions.items():
-        facts = facts.join(dimension, key)
-    return facts
+def looks_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def join_snowflake(
+    facts: DataFrame, key: str, dimension: DataFrame, parent_key: str, parent: DataFrame
+) -> DataFrame:
+    """Join facts to a dimension and to that dimension's parent, shuffling the facts at most once.
+
+    A large parent joins the dimension first. A small one comes last, because Spark takes any join
+    result to be huge and would then no longer broadcast a small dimension.
+    """
+    if looks_broadcastable(parent):
+        return facts.join(dimension, key).join(parent, parent_key)
+    return facts.join(dimension.join(parent, parent_key), key)
 
 
 def join_grouped(

@@ -155,7 +155,7 @@ def _unrefuted(
     cells = _cells(rows, [(*determinant, *open_) for determinant, open_ in candidates.items()])
     group, dependents = cells.columns[: size + 1], cells.columns[size + 1 :]
     if probe:
-        cells = cells.where(F.pmod(F.hash(*group), PROBE_SLICES) == 0)
+        cells = cells.where(F.pmod(F.xxhash64(*group), PROBE_SLICES) == 0)
     # Wrapped, so that a null takes part in the comparison.
     values = [F.xxhash64(cell) if probe else F.struct(cell) for cell in dependents]
     varying = sum(

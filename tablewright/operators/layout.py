@@ -10,7 +10,6 @@ from tablewright.functions.conditions import holds
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 FEWEST_FILES = 8
-MOST_LITERAL_KEYS = 100
 
 
 def file_count(table_bytes: int) -> int:
@@ -38,14 +37,3 @@ def partition_for_buckets(rows: DataFrame, key: str, buckets: int, hot: Sequence
         return rows.repartition(buckets, key)
     is_hot = holds(F.col(key).isin(list(hot)))
     return rows.where(~is_hot).repartition(buckets, key).union(rows.where(is_hot))
-
-
-def look_up(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` is among that of ``keys``.
-
-    Only literals let a scan skip data, so a few keys become a filter; more become a join.
-    """
-    few = keys.select(column).take(MOST_LITERAL_KEYS + 1)
-    if len(few) > MOST_LITERAL_KEYS:
-        return rows.join(keys, column, "left_semi").select(rows.columns)
-    return rows.where(F.col(column).isin([key[column] for key in few]))

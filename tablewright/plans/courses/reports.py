@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.combine import join_preaggregated
+from tablewright.operators.combine import join_preaggregated, join_snowflake
 from tablewright.operators.masters import code_list
 from tablewright.operators.reshape import long_to_wide
 from tablewright.plans.courses.activity import add_summary_columns, category_totals, course_totals
@@ -28,8 +28,8 @@ def enrollment_history(spark: SparkSession, data_dir: str, user_id: int | None =
     enrollments = tables["enrollments"]
     if user_id is not None:
         enrollments = enrollments.where(F.col("user_id") == user_id)
-    courses = tables["courses"].join(course_categories(tables), "category_code")
-    return enrollments.join(courses, "course_id").select(
+    courses, categories = tables["courses"], course_categories(tables)
+    return join_snowflake(enrollments, "course_id", courses, "category_code", categories).select(
         "shard_year", "enrollment_id", "user_id", "category_name", "title", "progress_pct"
     )
 

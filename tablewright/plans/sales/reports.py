@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import format_year_month, month_start
 from tablewright.functions.money import line_amount, yen
 from tablewright.operators.combine import join_snowflake
+from tablewright.operators.selective import join_selection
 from tablewright.sources.reading import InputFolder, Tables
 
 # What the reports are about unless they are told otherwise.
@@ -49,10 +50,10 @@ def prefecture_customer_sales(
 def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per order line whose order, customer, product and category all exist."""
     shop = InputFolder(spark, data_dir)
-    # Each dimension is completed first, so the lines pass through two joins rather than four.
-    orders = shop["shop_orders"].join(shop["shop_customers"], "customer_id")
-    products = _categorized_products(shop).withColumnRenamed("unit_price", "current_price")
-    lines = join_snowflake(shop["shop_order_items"], {"order_id": orders, "product_id": products})
+    orders = shop["shop_orders"].select("order_id", "order_date", "customer_id")
+    customers = shop["shop_customers"].select("customer_id", "customer_name", "prefecture")
+    lines = join_snowflake(shop["shop_order_items"], "order_id", orders, "customer_id", customers)
+    lines = _categorize(lines, shop, "product_name", F.col("unit_price").alias("current_price"))
     return lines.select(
         "order_item_id",
         "order_id",
@@ -75,8 +76,7 @@ def order_category_sales(shop: Tables) -> DataFrame:
     even a huge order enters that join as a handful of rows.
     """
     sales = (
-        shop["shop_order_items"]
-        .join(_category_names(shop), "product_id")
+        _categorize(shop["shop_order_items"], shop)
         .groupBy("order_id", "category_name")
         .agg(F.sum(line_amount()).alias("sales"))
     )
@@ -102,12 +102,14 @@ def in_report_order(monthly: DataFrame) -> DataFrame:
 
 
 def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
-    orders = shop["shop_orders"].where(
-        (F.col("customer_id") == customer_id) & (F.col("order_date") >= since)
+    orders = (
+        shop["shop_orders"]
+        .where((F.col("customer_id") == customer_id) & (F.col("order_date") >= since))
+        .select("order_id", "order_date")
     )
-    names = shop["shop_products"].select("product_id", "product_name")
-    return (
-        join_snowflake(shop["shop_order_items"], {"order_id": orders, "product_id": names})
+    history = (
+        join_selection(shop["shop_order_items"], orders, "order_id")
+        .join(shop["shop_products"].select("product_id", "product_name"), "product_id")
         .select(
             "order_id",
             "order_date",
@@ -116,15 +118,15 @@ def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
             yen("unit_price"),
             line_amount().alias("subtotal"),
         )
-        .orderBy(F.desc("order_date"), "order_id")
     )
+    # A sort reads its input twice, first for the ranges. This keeps it from rescanning the lines.
+    return history.hint("rebalance").orderBy(F.desc("order_date"), "order_id")
 
 
 def period_sales(shop: Tables, first: date, last: date) -> DataFrame:
-    orders = shop["shop_orders"].where(F.col("order_date").between(first, last))
-    dimensions = {"order_id": orders, "product_id": _category_names(shop)}
+    orders = shop["shop_orders"].where(F.col("order_date").between(first, last)).select("order_id")
     return (
-        join_snowflake(shop["shop_order_items"], dimensions)
+        _categorize(join_selection(shop["shop_order_items"], orders, "order_id"), shop)
         .groupBy("category_name")
         .agg(
             F.sum(line_amount()).alias("total_sales"),
@@ -135,16 +137,20 @@ def period_sales(shop: Tables, first: date, last: date) -> DataFrame:
 
 
 def prefecture_sales(shop: Tables, prefecture: str, distinct_orders: bool = False) -> DataFrame:
-    customers = shop["shop_customers"].where(F.col("prefecture") == prefecture)
-    orders = shop["shop_orders"].join(customers, "customer_id")
+    customers = (
+        shop["shop_customers"]
+        .where(F.col("prefecture") == prefecture)
+        .select("customer_id", "customer_name")
+    )
+    orders = shop["shop_orders"].select("order_id", "customer_id")
+    orders = join_selection(orders, customers.select("customer_id"), "customer_id", "left_semi")
     order_count = F.count_distinct("order_id") if distinct_orders else F.count("*")
-    return (
-        shop["shop_order_items"]
-        .join(orders, "order_id")
-        .groupBy("customer_id", "customer_name")
+    totals = (
+        join_selection(shop["shop_order_items"], orders, "order_id")
+        .groupBy("customer_id")
         .agg(order_count.alias("order_count"), F.sum(line_amount()).alias("total_sales"))
-        .orderBy(F.desc("total_sales"))
     )
+    return customers.join(totals, "customer_id").orderBy(F.desc("total_sales"))
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -154,9 +160,8 @@ def line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _categorized_products(shop: Tables) -> DataFrame:
-    return shop["shop_products"].join(shop["shop_categories"], "category_id")
-
-
-def _category_names(shop: Tables) -> DataFrame:
-    return _categorized_products(shop).select("product_id", "category_name")
+def _categorize(lines: DataFrame, shop: Tables, *product_columns: str | Column) -> DataFrame:
+    """The lines whose product and category exist, with ``category_name`` and the given columns."""
+    products = shop["shop_products"].select("product_id", "category_id", *product_columns)
+    categories = shop["shop_categories"].select("category_id", "category_name")
+    return join_snowflake(lines, "product_id", products, "category_id", categories)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.draws import Draws
 from tablewright.functions.money import yen
 from tablewright.functions.text import concat_label
-from tablewright.operators.combine import join_snowflake
 from tablewright.operators.profile import table_row_counts
 from tablewright.sources.catalog import YEN
 from tablewright.sources.reading import InputFolder, generate_series, inline_table
@@ -69,11 +68,9 @@ def generate_benchmark_shop(
     names = ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
     counts = dict(table_row_counts({name: model[name] for name in names}).collect())
     store_generated_shop(shop, ShopSizes(*(counts[name] for name in names)), seed)
-    dimensions = {
-        "order_id": shop["shop_orders"],
-        "product_id": shop["shop_products"].select("product_id", "category_id"),
-    }
-    return join_snowflake(shop["shop_order_items"], dimensions).select(
+    products = shop["shop_products"].select("product_id", "category_id")
+    lines = shop["shop_order_items"].join(shop["shop_orders"], "order_id")
+    return lines.join(products, "product_id").select(
         "order_item_id",
         "order_id",
         "customer_id",

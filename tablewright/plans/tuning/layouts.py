@@ -11,10 +11,10 @@ from tablewright.operators.combine import stack, stack_labelled
 from tablewright.operators.layout import (
     cluster_by_columns,
     file_count,
-    look_up,
     partition_by_column,
     partition_for_buckets,
 )
+from tablewright.operators.selective import look_up
 from tablewright.plans.sales import reports
 from tablewright.plans.shop.products import CATEGORY, MAX_PRICE, MIN_PRICE
 from tablewright.sources.buckets import bucket_by_key, read_bucketed

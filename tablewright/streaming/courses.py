@@ -21,6 +21,7 @@ from tablewright.plans.courses.uploads import ONE_REVIEW_PER
 from tablewright.scratch import materialize
 from tablewright.sources.catalog import REVIEWS
 from tablewright.sources.reading import InputFolder, Tables, inline_table
+from tablewright.sources.spec import ForeignKey, RowRule
 from tablewright.sources.warehouse import Draft, Warehouse
 from tablewright.streaming.increments import (
     INCREMENTS,
@@ -94,27 +95,33 @@ def maintain_clean_reviews(
     warehouse.store_once(CLEAN_REVIEWS, inline_table(warehouse.spark, [], REVIEWS.schema))
 
     def take_in(draft: Draft, increment: DataFrame) -> None:
-        judged = judge_rows(increment, REVIEWS.constraints, parents)
+        refused = rejected(judge_rows(increment, REVIEWS.constraints, parents))
         run_concurrently(
             draft.spark,
-            partial(_keep_first_reviews, draft, accepted(judged), increment),
-            partial(quarantine_new, draft, CLEAN_REVIEWS, rejected(judged), "review_id"),
+            partial(_keep_first_reviews, draft, increment, parents),
+            partial(quarantine_new, draft, CLEAN_REVIEWS, refused, "review_id"),
         )
 
     return apply_increments(reviews, warehouse, CLEAN_REVIEWS, take_in, interval)
 
 
-def _keep_first_reviews(draft: Draft, valid: DataFrame, increment: DataFrame) -> None:
-    pairs = increment.select(ONE_REVIEW_PER).distinct()
-    held = draft[CLEAN_REVIEWS].join(pairs, ONE_REVIEW_PER, "left_semi")
-    winners = materialize(
-        least_row(valid, ONE_REVIEW_PER, ["review_id"])
-        .join(held.select(*ONE_REVIEW_PER, F.col("review_id").alias("held")), ONE_REVIEW_PER, "left")
-        .where("held IS NULL OR review_id < held")
+def _keep_first_reviews(draft: Draft, reviews: DataFrame, parents: Tables) -> None:
+    # Reduced to one review per pair before meeting the courses, one of which may be hot.
+    complete = accepted(judge_rows(reviews, REVIEWS.rules(RowRule)))
+    firsts = least_row(complete, ONE_REVIEW_PER, ["review_id"])
+    held = (
+        draft[CLEAN_REVIEWS]
+        .join(reviews.select(ONE_REVIEW_PER).distinct(), ONE_REVIEW_PER, "left_semi")
+        .select(*ONE_REVIEW_PER, F.col("review_id").alias("held_id"))
     )
-    displaced = winners.select(F.col("held").alias("review_id")).dropna()
-    draft.rewrite_matching(
-        CLEAN_REVIEWS,
-        displaced,
-        lambda rows: rows.join(displaced, "review_id", "left_anti").unionByName(winners.drop("held")),
+    winners = materialize(
+        accepted(judge_rows(firsts, REVIEWS.rules(ForeignKey), parents))
+        .join(held, ONE_REVIEW_PER, "left")
+        .where("held_id IS NULL OR review_id < held_id")
     )
+    displaced = winners.select(F.col("held_id").alias("review_id")).dropna()
+
+    def swap(stored: DataFrame) -> DataFrame:
+        return stored.join(displaced, "review_id", "left_anti").unionByName(winners.drop("held_id"))
+
+    draft.rewrite_matching(CLEAN_REVIEWS, displaced, swap)
