@@ -28,9 +28,19 @@ def split_trimmed(text: Column, padding: str = SPACE) -> Column:
     return F.transform(F.split(text, ","), lambda element: F.btrim(element, F.lit(padding)))
 
 
-def is_digits(text: Column, most: int) -> Column:
-    """Whether the text is from one to ``most`` ASCII digits and nothing else."""
-    return text.rlike(rf"\A[0-9]{{1,{most}}}\z")
+def list_length(text: Column) -> Column:
+    """The number of elements that `split_trimmed` gives, counted without splitting."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+
+
+def has_empty_element(text: Column) -> Column:
+    """Whether an element of a comma-joined list is empty or only spaces."""
+    return text.rlike(r"(\A|,) *(,|\z)")
+
+
+def is_number_list(text: Column, most_digits: int) -> Column:
+    """Whether every element of a comma-joined list is, spaces aside, a run of ASCII digits."""
+    return ~text.rlike(rf"(\A|,)(?! *[0-9]{{1,{most_digits}}} *(,|\z))")
 
 
 def concat_label(*parts: Column | str) -> Column:

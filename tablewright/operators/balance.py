@@ -29,4 +29,4 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def merge_lane() -> Column:
     """A group for merging sketches in two levels, so no task gets one from every scan task."""
-    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+    return (F.spark_partition_id() % MERGE_LANES).alias("_lane")

@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import any_of, holds
-from tablewright.functions.text import IDEOGRAPHIC_SPACE, SPACE, concat_label, split_trimmed
+from tablewright.functions.text import (
+    IDEOGRAPHIC_SPACE,
+    SPACE,
+    concat_label,
+    list_length,
+    split_trimmed,
+)
 from tablewright.operators.balance import HOT_KEY_ROWS, hot_keys
 
 
 def is_ragged(lists: Sequence[str]) -> Column:
     """Whether comma-joined columns that should align differ in length."""
-    first, *others = (F.size(F.split(column, ",")) for column in lists)
+    first, *others = (list_length(F.col(column)) for column in lists)
     return any_of(other != first for other in others)
 
 

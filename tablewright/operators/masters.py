@@ -33,8 +33,7 @@ def code_table(code_type: str) -> str:
 
 def store_code_tables(draft: Draft, codes: DataFrame, always: Sequence[str]) -> None:
     """Store a table per code type found, and one for each of ``always`` even if it is empty."""
-    for earlier in [name for name in list(draft.tables) if name.startswith(_CODE_TABLE_PREFIX)]:
-        draft.drop(earlier)
+    draft.drop(*(name for name in list(draft.tables) if name.startswith(_CODE_TABLE_PREFIX)))
     route = concat_label(_CODE_TABLE_PREFIX, F.col("code_type"))
     expected = {code_table(code_type): codes.columns for code_type in always}
     draft.replace_routed("codes", codes, route, expected)

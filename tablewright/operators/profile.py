@@ -75,17 +75,19 @@ def profile_selectivity(rows: DataFrame, predicates: Mapping[str, Column]) -> Da
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Per column its exact ``filled_rows`` and a HyperLogLog ``distinct_estimate``."""
 
-    def sketch(column: str) -> dict[str, Column]:
+    def sketch(column: str) -> Column:
         # Hashing first lets the sketch take any type, and count empty text.
         value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return {"filled": F.count(column), "sketch": F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)}
+        registers = F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(column).alias("filled"), registers.alias("sketch")).alias(column)
 
-    lanes = _aggregate_each(rows, rows.columns, sketch, by=[merge_lane()])
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return lanes.groupBy("column_name").agg(
-        F.sum("filled").alias("filled_rows"),
-        F.least(estimate, F.sum("filled")).alias("distinct_estimate"),
-    )
+    def merged(column: str) -> dict[str, Column]:
+        filled = F.zeroifnull(F.sum(F.col(column)["filled"]))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(column)["sketch"]))
+        return {"filled_rows": filled, "distinct_estimate": F.least(estimate, filled)}
+
+    lanes = rows.groupBy(merge_lane()).agg(*map(sketch, rows.columns))
+    return _aggregate_each(lanes, rows.columns, merged)
 
 
 def estimate_frequent(rows: DataFrame, least_share: float) -> DataFrame:
@@ -131,7 +133,6 @@ def _aggregate_each(
     rows: DataFrame,
     names: Sequence[str],
     aggregates: Callable[[str], Mapping[str, Column]],
-    by: Sequence[Column] = (),
     label: str = "column_name",
 ) -> DataFrame:
     """Evaluate the same aggregates for several names at once, giving a row for each name."""
@@ -142,7 +143,7 @@ def _aggregate_each(
         )
         for name in names
     ]
-    return rows.groupBy(*by).agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _sketch_cells(rows: DataFrame, value_type: str, sketch: Column, *more: Column) -> DataFrame:

@@ -130,8 +130,7 @@ def synthesize_normal_form(
     tables = {table.name: accepted(judged).select(*table.columns).distinct() for table in design}
     unreadable = rejected(judge_packed(read_packed(spark, data_dir)))
     with Warehouse(spark, output_dir).commit() as draft:
-        for earlier in draft.marks.get("synthesized_tables", []):
-            draft.drop(earlier)
+        draft.drop(*draft.marks.get("synthesized_tables", []))
         draft.marks["synthesized_tables"] = list(tables)
         draft.replace_all({**tables, EXCEPTIONS: rejected(judged), quarantine_of(PACKED): unreadable})
         require_none(audit_design(draft, design), "The synthesized tables break a key")
@@ -139,11 +138,14 @@ def synthesize_normal_form(
     stored = [*design, Relation(EXCEPTIONS, tuple(lines.columns))]
     described = inline_table(
         spark,
-        [(table.name, ",".join(table.key), ",".join(table.attributes)) for table in stored],
-        "table_name string, key_columns string, other_columns string",
+        [
+            (number, table.name, ",".join(table.key), ",".join(table.attributes))
+            for number, table in enumerate(stored, start=1)
+        ],
+        "table_no int, table_name string, key_columns string, other_columns string",
     )
     counts = table_row_counts({table.name: draft[table.name] for table in stored})
-    return described.join(counts, "table_name")
+    return described.join(counts, "table_name").orderBy("table_no")
 
 
 def assign_surrogate_keys(

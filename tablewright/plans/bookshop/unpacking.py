@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import first_label
-from tablewright.functions.text import split_trimmed
+from tablewright.functions.text import has_empty_element
 from tablewright.operators.design import Relation
 from tablewright.operators.lists import explode_parallel_lists, is_ragged
 from tablewright.operators.validation import REASON, accepted, quarantine_of, rejected
@@ -56,7 +56,7 @@ def judge_packed(packed: DataFrame) -> DataFrame:
     reason = first_label(
         {
             "the lists differ in length": is_ragged(list(LISTS)),
-            "a book id is empty": F.array_contains(split_trimmed(F.col("book_ids")), ""),
+            "a book id is empty": has_empty_element(F.col("book_ids")),
             READABLE_PRICES.reason: READABLE_PRICES.is_broken(),
         }
     )

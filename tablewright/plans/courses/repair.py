@@ -34,8 +34,8 @@ def repair_legacy_courses(
     """Migrate the whole legacy schema at once, and describe each course from the new tables."""
     legacy = InputFolder(spark, data_dir)
     with Warehouse(spark, output_dir).commit() as draft:
-        if "enrollments" in draft:
-            draft.drop("enrollments")
+        # The steps below would build on these two, but a migration starts afresh.
+        draft.drop("enrollments", "instructor_keys")
         run_concurrently(
             spark,
             partial(store_instructors, draft, legacy["courses"].drop("tag_list")),

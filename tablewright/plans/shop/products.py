@@ -27,17 +27,22 @@ class ProductSearch:
     max_price: int | None = None
     prefix: str | None = None
 
-    def condition(self) -> Column:
-        """The search as a filter on products that carry their ``category_name``."""
+    def product_condition(self) -> Column:
+        """The criteria on the product's own columns, which a scan can filter by."""
         tests = (
-            (self.category, F.col("category_name").isin),
-            (self.published, F.col("is_published").isin),
+            (self.published, lambda published: F.col("is_published") == published),
             (self.min_price, lambda price: F.col("unit_price") >= price),
             (self.max_price, lambda price: F.col("unit_price") <= price),
             (self.prefix, F.col("product_name").startswith),
         )
         return all_of(test(wanted) for wanted, test in tests if wanted is not None)
 
+    def condition(self) -> Column:
+        """All criteria, for products that carry their ``category_name``."""
+        if self.category is None:
+            return self.product_condition()
+        return self.product_condition() & (F.col("category_name") == self.category)
+
 
 def find_products(
     spark: SparkSession,
@@ -76,22 +81,16 @@ def search_products(
 
 def run_searches(shop: Tables, searches: Mapping[str, ProductSearch]) -> DataFrame:
     """One row per named search and product that meets it, all from one scan of the catalogue."""
-    products = shop["shop_products"]
+    products = shop["shop_products"].where(
+        any_of(search.product_condition() for search in searches.values())
+    )
     if wanted := {search.category for search in searches.values()} - {None}:
         categories = shop["shop_categories"].where(F.col("category_name").isin(sorted(wanted)))
         products = products.join(categories, "category_id", "left")
-    conditions = {name: search.condition() for name, search in searches.items()}
-    met = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return (
-        products.where(any_of(conditions.values()))
-        .select(
-            F.explode(met).alias("search_name"),
-            "product_id",
-            "product_name",
-            yen("unit_price"),
-            "is_published",
-        )
-        .dropna(subset="search_name")
+    met = F.array(*(F.when(search.condition(), name) for name, search in searches.items()))
+    hits = products.withColumn("search_name", F.explode(met)).dropna(subset="search_name")
+    return hits.select(
+        "search_name", "product_id", "product_name", yen("unit_price"), "is_published"
     )
 
 

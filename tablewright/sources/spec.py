@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import is_digits, split_trimmed
+from tablewright.functions.text import is_number_list
 
 # As a column's default: the time at which the batch is loaded.
 LOAD_TIME = object()
@@ -76,7 +76,7 @@ class WholeNumbers(RowRule):
         return f"{self.column} is not a list of numbers of up to {self.precision} digits"
 
     def _offends(self, value: Column) -> Column:
-        return ~F.forall(split_trimmed(value), lambda element: is_digits(element, self.precision))
+        return ~is_number_list(value, self.precision)
 
 
 @dataclass(frozen=True)

@@ -165,9 +165,10 @@ class Draft(Snapshot):
         if column not in schema.names:
             self.tables[name] = replace(table, schema=schema.add(column, data_type).jsonValue())
 
-    def drop(self, name: str) -> None:
-        """Stop listing a table. Its files stay where they are."""
-        del self.tables[name]
+    def drop(self, *names: str) -> None:
+        """Stop listing the tables, if they exist. Their files stay where they are."""
+        for name in names:
+            self.tables.pop(name, None)
 
     def new_path(self, name: str) -> str:
         """An unused place below the warehouse for files of the table ``name``."""

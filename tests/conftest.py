@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             # Thousands of queries run in this one session, and their plans would fill its memory.
             "spark.sql.ui.retainedExecutions": "5",

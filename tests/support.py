@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,7 @@ NULL_UNLESS_GIVEN = {
     *("parent_id", "move_to_id", "manager_id", "cert_code", "parent_value", "replaced_by"),
     *("first_choice", "second_choice", "third_choice", "tag_list", "comment_text", "score"),
 }
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def sample_dir(scale: str) -> str:
@@ -58,7 +60,10 @@ def deliver(folder: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Add one file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):04d}.parquet")
+    file = table / f"{len(list(table.iterdir())):04d}.parquet"
+    # Written under a hidden name first, so a running stream never sees half a file.
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(file)
 
 
 def records(columns: str, *rows: Sequence) -> list[dict]:
@@ -120,3 +125,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a crash at a chosen point of a job."""
+
+
+def stop_at_call(monkeypatch, owner: object, name: str, call: int = 1, after: bool = False) -> None:
+    """Make the ``call``-th call of a function raise `Stop`, before or ``after`` doing its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stop
+
+    monkeypatch.setattr(owner, name, stopping)
