@@ -15,7 +15,7 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, and print the start of its result or save all of it."""
     options = vars(build_parser().parse_args(arguments))
-    job, master, save_to, show = (options.pop(name) for name in ("job", "master", "save_to", "show"))
+    job, master, save_to, show = map(options.pop, ("job", "master", "save_to", "show"))
     spark = build_session(master)
     result = job(spark, **options)
     if save_to:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import greatest_row
+from tablewright.operators.selective import narrow_to
 from tablewright.sources.reading import Tables
 from tablewright.sources.warehouse import Draft
 
@@ -26,10 +27,9 @@ class ChangeTarget:
     key: str
     values: tuple[str, ...]
 
-    @property
-    def ledger(self) -> str:
-        """The name of the table that remembers the changes applied so far."""
-        return f"{self.table}_changes"
+    def ledger(self, kept_table: str) -> str:
+        """The name of the table that remembers which changes ``kept_table`` has taken in."""
+        return f"{kept_table}_{self.entity}_changes"
 
     def rows(self, tables: Tables) -> DataFrame:
         """The table's key and the columns that changes carry."""
@@ -47,15 +47,16 @@ def latest_changes(changes: DataFrame, target: ChangeTarget) -> DataFrame:
     return greatest_row(own, [target.key], [VERSION])
 
 
-def record_changes(draft: Draft, changes: DataFrame, target: ChangeTarget) -> DataFrame:
-    """Append to the ledger, and return, the winning changes that are newer than what it has."""
+def record_changes(
+    draft: Draft, ledger: str, changes: DataFrame, target: ChangeTarget
+) -> DataFrame:
+    """Append to a ledger, and return, the winning changes that are newer than what it has."""
     key, latest = target.key, latest_changes(changes, target)
-    if target.ledger in draft:
-        # Narrowed to the batch's keys first, so a long ledger is scanned but not shuffled.
-        applied = draft[target.ledger].join(latest, key, "left_semi").select(key, VERSION)
+    if ledger in draft:
+        applied = narrow_to(draft[ledger].select(key, VERSION), latest, key)
         is_stale = (F.col(key) == F.col("_key")) & (F.col(VERSION) <= F.col("_version"))
         latest = latest.join(applied.toDF("_key", "_version"), is_stale, "left_anti")
-    return draft.append(target.ledger, latest)
+    return draft.append(ledger, latest)
 
 
 def merge_changes(table: DataFrame, latest: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,8 @@ Many candidates are tested in one scan: every row is repeated once per candidate
 partial aggregation, so a common value is reduced before it is shuffled.
 """
 
+import json
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -12,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import key_text
-from tablewright.operators.balance import spread
+from tablewright.operators.balance import merge_lane, spread
+from tablewright.operators.profile import DISTINCT_SKETCH_BITS
 
 Columns = tuple[str, ...]
 
 # Discovery first looks for counterexamples in one of this many slices of each candidate's groups.
 PROBE_SLICES = 16
+# A sketched count is discounted by about ten standard errors before it rules anything out.
+SKETCH_MARGIN = 0.9
 
 
 @dataclass(frozen=True)
@@ -51,14 +56,13 @@ def check_dependencies(rows: DataFrame, dependencies: Sequence[Dependency]) -> D
     )
 
 
-def score_dependencies(rows: DataFrame) -> DataFrame:
-    """For each ordered pair of columns, how far the first is from determining the second.
+def score_dependencies(rows: DataFrame, pairs: Sequence[Columns]) -> DataFrame:
+    """For each pair of columns, in both directions, how far one is from determining the other.
 
     ``conflict_rows`` is the fewest rows to remove for the dependency to hold, the g3 error of
     Kivinen and Mannila (1995). With it come ``row_count`` and ``determinant_values``. A table
     without rows gives no scores.
     """
-    pairs = list(combinations(rows.columns, 2))
     together = _cells(spread(rows), pairs).groupBy("candidate", "cell_0", "cell_1").count()
     # One count of value pairs serves both directions.
     sides = F.posexplode(F.array("cell_0", "cell_1")).alias("side", "value")
@@ -73,7 +77,7 @@ def score_dependencies(rows: DataFrame) -> DataFrame:
             F.count("*").alias("determinant_values"),
         )
     )
-    names = F.split(_of_candidate([",".join(pair) for pair in pairs]), ",")
+    names = _literal(pairs, "array<array<string>>")[F.col("candidate")]
     return scores.select(
         names[F.col("side")].alias("determinant"),
         names[1 - F.col("side")].alias("dependent"),
@@ -89,8 +93,11 @@ def near_dependencies(rows: DataFrame, tolerance: float) -> list[Dependency]:
     The first row of each determinant value cannot conflict. Leaving those out keeps a nearly
     unique column from seeming to determine everything.
     """
+    pairs = _plausible_pairs(rows, tolerance)
+    if not pairs:
+        return []
     able = F.col("row_count") - F.col("determinant_values")
-    near = score_dependencies(rows).where(F.col("conflict_rows") <= tolerance * able)
+    near = score_dependencies(rows, pairs).where(F.col("conflict_rows") <= tolerance * able)
     return [Dependency((pair.determinant,), pair.dependent) for pair in near.collect()]
 
 
@@ -140,6 +147,30 @@ def discover_dependencies(rows: DataFrame, most_columns: int = 2) -> list[Depend
     return found
 
 
+def _plausible_pairs(rows: DataFrame, tolerance: float) -> list[Columns]:
+    """The column pairs worth scoring, found from sketches without shuffling any value.
+
+    Every value pair beyond one per determinant value means a conflict. That rules out the columns
+    with the most value pairs, which are also the dearest to score.
+    """
+    singles, pairs = list(combinations(rows.columns, 1)), list(combinations(rows.columns, 2))
+    sketch = F.hll_sketch_agg(F.xxhash64("cell_0", "cell_1"), DISTINCT_SKETCH_BITS)
+    estimates = (
+        _cells(spread(rows), singles + pairs)
+        .groupBy("candidate", merge_lane())
+        .agg(sketch.alias("sketch"))
+        .groupBy("candidate")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    )
+    distinct = Counter({(singles + pairs)[number]: count for number, count in estimates.collect()})
+    allowed = tolerance * rows.count()
+    return [
+        (a, b)
+        for a, b in pairs
+        if SKETCH_MARGIN * distinct[a, b] - max(distinct[(a,)], distinct[(b,)]) <= allowed
+    ]
+
+
 def _unrefuted(
     rows: DataFrame, candidates: Mapping[Columns, Sequence[str]], probe: bool
 ) -> dict[Columns, list[str]]:
@@ -181,12 +212,16 @@ def _cells(rows: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
     places = [[*map(used.index, c), *[len(used)] * (width - len(c))] for c in candidates]
     values = F.array(*(F.col(column).cast("string") for column in used), F.lit(None))
     repeated = rows.select(values.alias("values")).select(
-        "values",
-        F.posexplode(F.from_json(F.lit(str(places)), "array<array<int>>")).alias("candidate", "at"),
+        "values", F.posexplode(_literal(places, "array<array<int>>")).alias("candidate", "at")
     )
     cells = (F.col("values")[F.col("at")[place]].alias(f"cell_{place}") for place in range(width))
     return repeated.select("candidate", *cells)
 
 
+def _literal(table: Sequence[Sequence], data_type: str) -> Column:
+    """Nested lists as one constant, without an expression for every element."""
+    return F.from_json(F.lit(json.dumps(table)), data_type)
+
+
 def _of_candidate(values: Sequence[str | Column]) -> Column:
     return F.array(*map(F.lit, values))[F.col("candidate")]

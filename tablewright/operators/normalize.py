@@ -17,7 +17,8 @@ def extract_entity(rows: DataFrame, entity: Relation) -> DataFrame:
     Attributes are filled only for a key with one variant: no other can be moved out without loss.
     """
     variants = rows.select(*entity.columns).distinct()
-    sole = (F.when(F.count("*") == 1, F.first(column)).alias(column) for column in entity.attributes)
+    is_sole = F.count("*") == 1
+    sole = (F.when(is_sole, F.first(column)).alias(column) for column in entity.attributes)
     return variants.groupBy(*entity.key).agg(*sole, F.count("*").alias("variant_count"))
 
 

@@ -20,6 +20,17 @@ def look_up(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isin([key[column] for key in few]))
 
 
+def narrow_to(history: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """At least the rows of ``history`` that share a key with the batch.
+
+    An outer or anti join cannot broadcast its left side, so comparing a small batch with a long
+    history would shuffle the history. Narrowed like this it is only scanned.
+    """
+    if looks_broadcastable(history):
+        return history
+    return history.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def join_selection(
     rows: DataFrame, selection: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.conditions import any_of
-
 
 def apply_summary_deltas(parent: DataFrame, deltas: DataFrame, key: str) -> DataFrame:
     """Add signed totals, one row per key, to the parent's columns of the same names.
@@ -19,13 +17,6 @@ def apply_summary_deltas(parent: DataFrame, deltas: DataFrame, key: str) -> Data
     return parent.join(packed, key, "left").withColumns(added).select(parent.columns)
 
 
-def summary_deltas(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The signed totals that turn one grouped summary into another; equal groups give none."""
-    measures = [column for column in before.columns if column not in key]
-    withdrawn = before.withColumns({name: -F.col(name) for name in measures})
-    return _add(after, withdrawn, key).where(any_of(F.col(name) != 0 for name in measures))
-
-
 def apply_group_deltas(
     summary: DataFrame, deltas: DataFrame, key: Sequence[str], member_count: str
 ) -> DataFrame:
@@ -33,7 +24,8 @@ def apply_group_deltas(
 
     New groups appear, and a group vanishes when its ``member_count`` falls to zero.
     """
-    return _add(summary, deltas, key).where(F.col(member_count) != 0)
+    sums = [F.sum(column).alias(column) for column in summary.columns if column not in key]
+    return summary.unionByName(deltas).groupBy(*key).agg(*sums).where(F.col(member_count) != 0)
 
 
 def audit_summary_drift(
@@ -57,8 +49,3 @@ def audit_summary_drift(
             for side in ("stored", "fresh")
         ),
     )
-
-
-def _add(summary: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    sums = [F.sum(column).alias(column) for column in summary.columns if column not in key]
-    return summary.unionByName(other).groupBy(*key).agg(*sums)

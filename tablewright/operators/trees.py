@@ -53,7 +53,7 @@ def tree_descendants(links: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def surviving_parents(deleted_links: DataFrame) -> DataFrame:
-    """Per deleted ``node``, the ``heir`` of its children: the first id above it that is not deleted.
+    """Per deleted ``node``, the ``heir`` of its children: the first undeleted id above it.
 
     The heir is null if the walk ends at a deleted root or circles among deleted nodes.
     """
@@ -89,9 +89,7 @@ def _walk(walks: DataFrame, reach: int = 1) -> DataFrame:
     is_open = F.col("outcome").isNull()
     ended: list[DataFrame] = []
     while True:
-        known = stack([*ended, walks])
-        for _ in range(_JUMPS_PER_PASS):
-            walks = _jump(walks, known)
+        walks = _jump(walks, known=stack([*ended, walks]))
         reach *= _JUMPS_PER_PASS + 1
         walks, found = materialize_measured(
             walks, open=F.count_if(is_open), longest=F.max(F.when(~is_open, F.col("steps")))
@@ -108,29 +106,27 @@ def _walk(walks: DataFrame, reach: int = 1) -> DataFrame:
 
 
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each open walk by the known walk of the node that it has reached."""
+    """Extend each open walk, several times, by the known walk of the node that it has reached."""
     state = [column for column in walks.columns if column != "node"]
     onward = known.select(F.col("node").alias("via"), F.struct(*state).alias("next"))
     is_open = F.col("outcome").isNull()
     # An ended walk looks up its own node; looking up its root would crowd a few partitions.
-    via = F.when(is_open, F.col("reached")).otherwise(F.col("node"))
-    extended = {
-        "outcome": F.col("next.outcome"),
-        "reached": F.col("next.reached"),
-        "steps": F.col("steps") + F.col("next.steps"),
-        "passed": F.concat("passed", "next.passed"),
+    meets = F.when(is_open, F.col("reached")).otherwise(F.col("node")) == F.col("via")
+    moves = is_open & F.col("via").isNotNull()
+    moved_or_stayed = {
+        "outcome": (F.col("next.outcome"), F.coalesce("outcome", F.lit(MISSING))),
+        "reached": (F.col("next.reached"), F.col("reached")),
+        "steps": (F.col("steps") + F.col("next.steps"), F.col("steps")),
+        "passed": (F.concat("passed", "next.passed"), F.col("passed")),
     }
-    unchanged = {column: F.col(column) for column in state}
-    unchanged["outcome"] = F.coalesce("outcome", F.lit(MISSING))
-    moves = is_open & F.col("next").isNotNull()
-    return (
-        walks.withColumn("via", via)
-        .join(onward, "via", "left")
-        .select(
-            "node",
-            *(F.when(moves, extended[name]).otherwise(unchanged[name]).alias(name) for name in state),
-        )
-    )
+    updated = [
+        F.when(moves, moved).otherwise(stayed).alias(column)
+        for column, (moved, stayed) in moved_or_stayed.items()
+        if column in state
+    ]
+    for _ in range(_JUMPS_PER_PASS):
+        walks = walks.join(onward, meets, "left").select("node", *updated)
+    return walks
 
 
 def _cycle_members(jumps: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import first_label
+from tablewright.operators.selective import narrow_to
 from tablewright.sources.reading import Tables
 from tablewright.sources.spec import ForeignKey, RowRule
 from tablewright.sources.warehouse import Draft
@@ -70,7 +71,9 @@ def quarantine_new(draft: Draft, table: str, refused: DataFrame, key: str) -> No
     """Add refused rows to a table's quarantine, each ``key`` once however often it is delivered."""
     name = quarantine_of(table)
     refused = refused.dropDuplicates([key])
-    draft.append(name, refused.join(draft[name], key, "left_anti") if name in draft else refused)
+    if name in draft:
+        refused = refused.join(narrow_to(draft[name].select(key), refused, key), key, "left_anti")
+    draft.append(name, refused)
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

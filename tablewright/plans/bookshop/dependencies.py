@@ -1,6 +1,6 @@
 """What determines what in the bookshop orders: the evidence that a normalization rests on."""
 
-from itertools import permutations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def score_near_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = inline_table(
         spark, list(permutations(lines.columns, 2)), "determinant string, dependent string"
     )
-    return pairs.join(score_dependencies(lines), pairs.columns, "left").select(
+    scores = score_dependencies(lines, list(combinations(lines.columns, 2)))
+    return pairs.join(scores, pairs.columns, "left").select(
         *pairs.columns,
         F.zeroifnull("conflict_rows").alias("conflict_lines"),
         (F.col("conflict_rows") / F.col("row_count")).alias("conflict_share"),
@@ -56,7 +57,8 @@ def score_near_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each candidate key comes to identifying a line."""
-    candidates = inline_table(spark, [[",".join(key)] for key in CANDIDATE_KEYS], "candidate string")
+    names = [[",".join(key)] for key in CANDIDATE_KEYS]
+    candidates = inline_table(spark, names, "candidate string")
     measures = measure_keys(distinct_lines(spark, data_dir), CANDIDATE_KEYS)
     return (
         candidates.join(measures, "candidate", "left")

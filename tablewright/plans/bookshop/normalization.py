@@ -132,7 +132,9 @@ def synthesize_normal_form(
     with Warehouse(spark, output_dir).commit() as draft:
         draft.drop(*draft.marks.get("synthesized_tables", []))
         draft.marks["synthesized_tables"] = list(tables)
-        draft.replace_all({**tables, EXCEPTIONS: rejected(judged), quarantine_of(PACKED): unreadable})
+        draft.replace_all(
+            {**tables, EXCEPTIONS: rejected(judged), quarantine_of(PACKED): unreadable}
+        )
         require_none(audit_design(draft, design), "The synthesized tables break a key")
 
     stored = [*design, Relation(EXCEPTIONS, tuple(lines.columns))]

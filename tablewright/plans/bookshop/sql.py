@@ -85,7 +85,7 @@ BROKEN_DEPENDENCIES = _LINES + " UNION ALL ".join(
 
 def _determined_columns(*determinant: str) -> str:
     others = [column for column in _COLUMNS if column not in determinant]
-    varying = ", ".join(f"if(min({column}) <> max({column}), '{column}', NULL)" for column in others)
+    varying = ", ".join(f"if(min({name}) <> max({name}), '{name}', NULL)" for name in others)
     return f"""
         SELECT {sorted(determinant)} AS members, dependent
         FROM (

@@ -1,6 +1,7 @@
 """Building, reading and editing the stored closure of the category tree.
 
-Only categories that reach a root are in the closure.
+Only categories that reach a root are in the closure. `build_category_closure` always rebuilds it;
+the other jobs use the one in their output folder, and build it only if there is none.
 """
 
 from datetime import datetime
@@ -12,6 +13,7 @@ from pyspark.sql.types import BooleanType
 from tablewright.functions.dates import local_timestamp
 from tablewright.functions.money import line_amount
 from tablewright.operators.closure import (
+    PAIR,
     build_closure,
     closure_delete_nodes,
     closure_delete_subtrees,
@@ -51,7 +53,7 @@ def build_category_closure(
 def category_depths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each category's root, level and subtree size, read from the stored closure."""
     categories = InputFolder(spark, data_dir)["shop_categories"]
-    closure = Warehouse(spark, output_dir).store(CLOSURE, category_closure(categories))
+    closure = stored_closure(Warehouse(spark, output_dir), categories)
     depths = closure_depths(closure).withColumnsRenamed({"node": "category_id", "root": "root_id"})
     return _names(categories).join(depths, "category_id")
 
@@ -62,7 +64,7 @@ def subtree_products(
     """The products at or below each category of the given name, through the stored closure."""
     shop = InputFolder(spark, data_dir)
     categories = shop["shop_categories"]
-    closure = Warehouse(spark, output_dir).store(CLOSURE, category_closure(categories))
+    closure = stored_closure(Warehouse(spark, output_dir), categories)
     starts = categories.where(F.col("category_name") == category).select("category_id")
     nodes = closure_descendants(closure, starts).join(
         _names(categories).toDF("descendant", "subcategory_name"), "descendant"
@@ -122,10 +124,8 @@ def closure_insert_categories(
     """
     categories = InputFolder(spark, data_dir)["shop_categories"]
     warehouse = Warehouse(spark, output_dir)
-    if CLOSURE not in warehouse:
-        older = categories.where(F.col("created_at") < local_timestamp(first_built_before))
-        warehouse.store(CLOSURE, category_closure(older))
-    added = closure_insert(warehouse[CLOSURE], category_links(categories))
+    older = categories.where(F.col("created_at") < local_timestamp(first_built_before))
+    added = closure_insert(stored_closure(warehouse, older), category_links(categories))
     with warehouse.commit() as draft:
         draft.add_column(CLOSURE, "is_added", BooleanType())
         draft.append(CLOSURE, added.withColumn("is_added", F.lit(True)))
@@ -138,7 +138,7 @@ def closure_delete_categories(
     """Edit retired categories out of the stored closure, with and without their subtrees."""
     categories = InputFolder(spark, data_dir)["shop_categories"]
     warehouse = Warehouse(spark, output_dir)
-    closure = warehouse.store(CLOSURE, category_closure(categories))
+    closure = stored_closure(warehouse, categories)
     retired = categories.where("is_retired").select("category_id")
     edits = {"subtree": closure_delete_subtrees, "reparent": closure_delete_nodes}
     with warehouse.commit() as draft:
@@ -154,13 +154,20 @@ def closure_move_subtrees(
     """Make the requested moves in the stored closure, refusing those that could close a cycle."""
     categories = InputFolder(spark, data_dir)["shop_categories"]
     warehouse = Warehouse(spark, output_dir)
-    closure = warehouse.store(CLOSURE, category_closure(categories))
+    closure = stored_closure(warehouse, categories)
     requests = as_links(categories, "category_id", "move_to_id").dropna()
     with warehouse.commit() as draft:
         store_judged(draft, "category_moves", judge_moves(closure, requests))
         return draft.replace(CLOSURE, closure_move(closure, draft["category_moves"]))
 
 
+def stored_closure(warehouse: Warehouse, categories: DataFrame) -> DataFrame:
+    """The warehouse's closure, built from ``categories`` first if it has none."""
+    if CLOSURE not in warehouse:
+        warehouse.store(CLOSURE, category_closure(categories))
+    return warehouse[CLOSURE].select(*PAIR)
+
+
 def category_links(categories: DataFrame) -> DataFrame:
     return as_links(categories, "category_id", "parent_id")
 

@@ -131,7 +131,8 @@ CLOSURES_AFTER_DELETES = " UNION ALL ".join(
 
 CLOSURE_AFTER_MOVES = closure_of(f"""(
     SELECT category_id,
-           if(move_to_id IN {_ROOTED} AND move_to_id NOT IN {_at_or_below("move_to_id IS NOT NULL")},
+           if(move_to_id IN {_ROOTED}
+              AND move_to_id NOT IN {_at_or_below("move_to_id IS NOT NULL")},
               move_to_id, parent_id) AS parent_id
     FROM shop_categories WHERE category_id IN {_ROOTED}
 )""")

@@ -63,7 +63,8 @@ TRANSFER_DEMAND = f"""
 
 EMPLOYEE_MANAGERS = """
     SELECT e.emp_id, e.emp_name, e.manager_id, m.emp_name AS manager_name,
-           count(r.emp_id) AS report_count, string_agg(r.emp_id, ',' ORDER BY r.emp_id) AS report_ids
+           count(r.emp_id) AS report_count,
+           string_agg(r.emp_id, ',' ORDER BY r.emp_id) AS report_ids
     FROM employees e
     LEFT JOIN employees m ON m.emp_id = e.manager_id
     LEFT JOIN employees r ON r.manager_id = e.emp_id

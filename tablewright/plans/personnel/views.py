@@ -80,7 +80,8 @@ def year_end_department_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def departments(tables: Tables) -> DataFrame:
     """``dept_code``, ``dept_name`` and ``division_code`` of every listed department."""
-    listed = code_list(tables["shared_codes"], "department", "dept_code", "dept_name", "parent_value")
+    codes = tables["shared_codes"]
+    listed = code_list(codes, "department", "dept_code", "dept_name", "parent_value")
     return listed.withColumnRenamed("parent_value", "division_code")
 
 

@@ -3,8 +3,8 @@
 from tablewright.plans.sales.sql import LINE_TOTALS
 
 
-def _key_text(columns: str) -> str:
-    return " || ',' || ".join(f"coalesce({column}::VARCHAR, 'NULL')" for column in columns.split(","))
+def _key_text(key: str) -> str:
+    return " || ',' || ".join(f"coalesce({column}::VARCHAR, 'NULL')" for column in key.split(","))
 
 
 def _tidy(column: str) -> str:
@@ -139,7 +139,8 @@ _OVERLONG_TEXTS = " UNION ALL ".join(
 _BAD_PRICES = "NOT regexp_full_match(book_prices, ' *[0-9]{1,10} *(, *[0-9]{1,10} *)*')"
 
 TYPE_MISFITS = f"""
-    {_OVERLONG_TEXTS} UNION ALL {_misfits("book_orders_raw", "order_id", "book_prices", _BAD_PRICES)}
+    {_OVERLONG_TEXTS}
+    UNION ALL {_misfits("book_orders_raw", "order_id", "book_prices", _BAD_PRICES)}
 """
 
 CHILDLESS_PARENTS = """

@@ -1,5 +1,6 @@
 """The sales reports. Every order status counts, and a line is worth the price recorded on it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,19 +70,19 @@ def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_category_sales(shop: Tables) -> DataFrame:
-    """``sales`` per ``order_id`` and ``category_name``, with the order's ``month``.
+def order_category_sales(shop: Tables, order_key: Sequence[str] = ("order_id",)) -> DataFrame:
+    """``sales`` per order and ``category_name``, with the order's ``month``.
 
     Counting these rows counts distinct orders. Lines are summed before they meet their orders, so
     even a huge order enters that join as a handful of rows.
     """
     sales = (
         _categorize(shop["shop_order_items"], shop)
-        .groupBy("order_id", "category_name")
+        .groupBy(*order_key, "category_name")
         .agg(F.sum(line_amount()).alias("sales"))
     )
-    months = shop["shop_orders"].select("order_id", month_start("order_date").alias("month"))
-    return sales.join(months, "order_id")
+    months = shop["shop_orders"].select(*order_key, month_start("order_date").alias("month"))
+    return sales.join(months, list(order_key))
 
 
 def sum_by_month(order_sales: DataFrame, *measures: Column) -> DataFrame:

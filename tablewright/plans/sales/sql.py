@@ -32,7 +32,8 @@ def after_changes(table: str, entity: str, key: str, *values: str) -> str:
               AND (change_op = 'delete' OR ({complete}))
             QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY change_id DESC) = 1
         )
-        SELECT {columns}, NULL::BIGINT AS last_change_id FROM {table} ANTI JOIN winning USING ({key})
+        SELECT {columns}, NULL::BIGINT AS last_change_id
+        FROM {table} ANTI JOIN winning USING ({key})
         UNION ALL
         SELECT {columns}, change_id FROM winning WHERE change_op <> 'delete'
     """
@@ -46,7 +47,8 @@ CHANGED_LINES = after_changes(
 )
 
 LINE_TOTALS = """
-    SELECT order_id, count(*) AS line_count, sum(quantity * unit_price::BIGINT)::BIGINT AS line_total
+    SELECT order_id, count(*) AS line_count,
+           sum(quantity * unit_price::BIGINT)::BIGINT AS line_total
     FROM shop_order_items GROUP BY order_id
 """
 
@@ -62,7 +64,8 @@ CUSTOMER_ORDER_HISTORY = """
 """
 
 PERIOD_CATEGORY_SALES = f"""
-    SELECT category_name, sum(amount)::BIGINT AS total_sales, count(DISTINCT order_id) AS order_count
+    SELECT category_name, sum(amount)::BIGINT AS total_sales,
+           count(DISTINCT order_id) AS order_count
     FROM ({sold_lines()})
     WHERE order_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'
     GROUP BY category_name
@@ -102,7 +105,8 @@ EXACT_SALES_ROLLUP = f"""
            count(DISTINCT order_id) AS order_count
     FROM (
         SELECT unnest(['month', 'year', 'category', 'all']) AS grain,
-               unnest([year_month, strftime(order_date, '%Y'), category_name, 'all']) AS group_label,
+               unnest([year_month, strftime(order_date, '%Y'), category_name, 'all'])
+                   AS group_label,
                order_id, amount
         FROM ({sold_lines()})
     )

@@ -5,30 +5,35 @@ refresh takes away what the affected orders contributed and adds what they contr
 follows the size of the change: the detail tables are scanned for those orders, and not rewritten.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
+from tablewright.functions.conditions import holds
 from tablewright.operators.changes import (
+    IS_DELETED,
     VERSION,
     ChangeTarget,
     latest_changes,
     merge_changes,
     record_changes,
 )
-from tablewright.operators.combine import greatest_row, stack
-from tablewright.operators.summaries import apply_group_deltas, audit_summary_drift, summary_deltas
+from tablewright.operators.combine import stack
+from tablewright.operators.summaries import apply_group_deltas, audit_summary_drift
 from tablewright.operators.validation import accepted, quarantine_new, rejected
-from tablewright.plans.sales.reports import monthly_sales
+from tablewright.plans.sales.reports import monthly_sales, order_category_sales, sum_by_month
 from tablewright.plans.sales.summary import SUMMARY, SUMMARY_KEY
 from tablewright.plans.shop.changes import LINES, ORDERS, judge_changes
 from tablewright.scratch import materialize, materialize_measured
 from tablewright.sources.reading import InputFolder, Tables
 from tablewright.sources.warehouse import Draft, Warehouse
 
-TARGETS = (ORDERS, LINES)
+_IS_NEW = "is_new"
+# The version of a row that no change has touched: below that of any change.
+_ORIGINAL_VERSION = -(2**63)
 
 
 def refresh_sales_summary(
@@ -40,7 +45,7 @@ def refresh_sales_summary(
     summary, so a repeated or interrupted refresh ends in the same table.
     """
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
-    start_summary(warehouse, monthly_sales(shop))
+    start_summary(warehouse, shop)
     with warehouse.commit() as draft:
         apply_changes_to_summary(draft, shop, shop["order_changes"])
     return warehouse[SUMMARY]
@@ -55,67 +60,89 @@ def audit_sales_summary_drift(
     changes = accepted(judge_changes(shop["order_changes"]))
     orders, lines = (
         merge_changes(target.rows(shop), latest_changes(changes, target), target.key)
-        for target in TARGETS
+        for target in (ORDERS, LINES)
     )
+    fresh = monthly_sales(_with_details(shop, orders, lines))
     labels = {"total_sales": "sales", "order_count": "orders"}
-    return audit_summary_drift(stored, _summarize(shop, orders, lines), SUMMARY_KEY, labels)
+    return audit_summary_drift(stored, fresh, SUMMARY_KEY, labels)
 
 
-def start_summary(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Store ``rows`` with a folder per month, unless the warehouse already keeps such a summary."""
-    if SUMMARY not in warehouse or not warehouse.tables[SUMMARY].partition_by:
-        warehouse.store(SUMMARY, _by_month(rows), "year_month")
+def start_summary(warehouse: Warehouse, shop: Tables) -> None:
+    """Store the shop's summary with a folder per month, unless such a one is already kept."""
+    if SUMMARY in warehouse and warehouse.tables[SUMMARY].partition_by:
+        return
+    with warehouse.commit() as draft:
+        draft.drop(ORDERS.ledger(SUMMARY), LINES.ledger(SUMMARY))
+        draft.replace(SUMMARY, _by_month(monthly_sales(shop)), "year_month")
 
 
-def add_to_summary(draft: Draft, deltas: DataFrame) -> None:
-    """Add signed figures to the stored summary, rewriting only the months that they fall in."""
+def add_to_summary(draft: Draft, name: str, deltas: DataFrame) -> None:
+    """Add signed figures to a stored summary, rewriting only the months that they fall in."""
     deltas, found = materialize_measured(deltas, months=F.collect_set("year_month"))
     if months := list(found["months"]):
-        stored = draft.read_partitions(SUMMARY, "year_month", months)
+        stored = draft.read_partitions(name, "year_month", months)
         updated = apply_group_deltas(stored, deltas, SUMMARY_KEY, "order_count")
-        draft.replace_partitions(SUMMARY, _by_month(updated), "year_month", months)
+        draft.replace_partitions(name, _by_month(updated), "year_month", months)
 
 
 def apply_changes_to_summary(draft: Draft, shop: Tables, changes: DataFrame) -> None:
     """Apply one batch of changes. ``shop`` holds the tables as they were when the summary began."""
     judged = judge_changes(changes)
-    earlier = {target: draft.get(target.ledger) for target in TARGETS}
-    new_orders, new_lines, _ = run_concurrently(
+    order_changes, line_changes, _ = run_concurrently(
         draft.spark,
-        *(partial(record_changes, draft, accepted(judged), target) for target in TARGETS),
+        partial(_extend_ledger, draft, accepted(judged), ORDERS),
+        partial(_extend_ledger, draft, accepted(judged), LINES),
         partial(quarantine_new, draft, "order_changes", rejected(judged), "change_id"),
     )
+    order_versions = stack([ORDERS.rows(shop), order_changes])
+    line_versions = stack([LINES.rows(shop), line_changes])
 
-    versions = {target: stack([target.rows(shop), draft[target.ledger]]) for target in TARGETS}
     # A changed line affects the order that it leaves as well as the one that it joins.
-    homes = versions[LINES].join(new_lines, LINES.key, "left_semi")
-    affected = materialize(stack([new_orders, homes]).select("order_id").dropna().distinct())
-    nearby = run_concurrently(
-        draft.spark,
-        *(
-            partial(materialize, versions[target].join(affected, "order_id", "left_semi"))
-            for target in TARGETS
-        ),
+    homes = line_versions.join(line_changes.where(_IS_NEW), LINES.key, "left_semi")
+    affected = stack([order_changes.where(_IS_NEW), homes]).select("order_id").dropna().distinct()
+    affected = materialize(affected)
+    orders = order_versions.join(affected, "order_id", "left_semi")
+    lines = materialize(line_versions.join(affected, "order_id", "left_semi"))
+    # A line that was once in an affected order may since have been moved or deleted.
+    lines = stack([lines, line_changes.join(lines, LINES.key, "left_semi")])
+
+    # The two states of an order pass through one computation as if they were two orders.
+    states = _with_details(
+        shop,
+        _before_and_after(orders, ORDERS.key, ["order_date"]),
+        _before_and_after(lines, LINES.key, LINES.values),
     )
+    sales = order_category_sales(states, order_key=["order_id", "sign"])
+    signed = sales.withColumn("sales", F.col("sign") * F.col("sales"))
+    deltas = sum_by_month(signed, F.sum("sign").alias("order_count"))
+    add_to_summary(draft, SUMMARY, deltas.where("total_sales <> 0 OR order_count <> 0"))
+
+
+def _extend_ledger(draft: Draft, changes: DataFrame, target: ChangeTarget) -> DataFrame:
+    """Record a batch, and return all changes applied so far with the batch's marked as new."""
+    ledger = target.ledger(SUMMARY)
+    earlier = [draft[ledger]] if ledger in draft else []
+    new = record_changes(draft, ledger, changes, target)
+    return stack([new.withColumn(_IS_NEW, F.lit(True)), *earlier])
+
 
-    before = [_as_of(rows, earlier[target], target) for rows, target in zip(nearby, TARGETS)]
-    after = [_as_of(rows, draft[target.ledger], target) for rows, target in zip(nearby, TARGETS)]
-    deltas = summary_deltas(_summarize(shop, *before), _summarize(shop, *after), SUMMARY_KEY)
-    add_to_summary(draft, deltas)
+def _before_and_after(versions: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Each row as it was before the new changes, with ``sign`` -1, and as it is now, with 1."""
 
+    def state(sign: int, recency: Column) -> Column:
+        exists = F.max_by(~holds(F.col(IS_DELETED)), recency).alias("exists")
+        latest = (F.max_by(column, recency).alias(column) for column in values)
+        return F.struct(F.lit(sign).alias("sign"), exists, *latest)
 
-def _as_of(versions: DataFrame, ledger: DataFrame | None, target: ChangeTarget) -> DataFrame:
-    """The rows with the keys of ``versions``, as they are once the ledger is applied."""
-    original = versions.where(F.col(VERSION).isNull())
-    if ledger is None:
-        return original
-    relevant = ledger.join(versions, target.key, "left_semi")
-    return merge_changes(original, greatest_row(relevant, [target.key], [VERSION]), target.key)
+    version = F.coalesce(VERSION, F.lit(_ORIGINAL_VERSION))
+    both = F.array(state(-1, F.when(F.col(_IS_NEW).isNull(), version)), state(1, version))
+    states = versions.groupBy(key).agg(both.alias("states")).select(key, F.inline("states"))
+    return states.where(F.col("exists"))
 
 
-def _summarize(shop: Tables, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_details(shop: Tables, orders: DataFrame, lines: DataFrame) -> Tables:
     masters = {name: shop[name] for name in ("shop_products", "shop_categories")}
-    return monthly_sales({**masters, "shop_orders": orders, "shop_order_items": lines})
+    return {**masters, ORDERS.table: orders, LINES.table: lines}
 
 
 def _by_month(summary: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tablewright.operators.changes import VERSION, ChangeTarget, merge_changes,
 from tablewright.operators.combine import least_row
 from tablewright.operators.edits import apply_defaults
 from tablewright.operators.keys import greatest_id, number_rows
+from tablewright.operators.selective import narrow_to
 from tablewright.operators.validation import accepted, judge_rows, quarantine_new, rejected
 from tablewright.sources.catalog import ORDER_CHANGES, SHOP_ORDERS
 from tablewright.sources.reading import InputFolder
@@ -73,9 +74,10 @@ def append_priced_lines(
             .select("change_id", "order_id", "product_id", "quantity")
             .join(shop["shop_products"].select("product_id", "unit_price"), "product_id")
         )
+        numbered = number_rows(priced, ["change_id"], LINES.key, after=last_id)
         run_concurrently(
             spark,
-            lambda: draft.append(LINES.table, number_rows(priced, ["change_id"], LINES.key, last_id)),
+            partial(draft.append, LINES.table, numbered),
             partial(quarantine_new, draft, "line_inserts", rejected(judged), "change_id"),
         )
     return (
@@ -96,8 +98,7 @@ def append_orders_with_defaults(
     stored = warehouse.store_once(ORDERS.table, shop[ORDERS.table])
     inserts = _inserts(shop["order_changes"], ORDERS).dropna(subset=ORDERS.key)
     firsts = least_row(inserts, [ORDERS.key], ["change_id"]).select(ORDERS.key, *ORDERS.values)
-    # Narrowed to the batch's keys first, so the stored orders are scanned but not shuffled.
-    taken = stored.join(firsts, ORDERS.key, "left_semi")
+    taken = narrow_to(stored.select(ORDERS.key), inserts, ORDERS.key)
     batch = firsts.join(taken, ORDERS.key, "left_anti")
     with warehouse.commit() as draft:
         draft.append(ORDERS.table, apply_defaults(batch, SHOP_ORDERS, load_time))
@@ -121,12 +122,11 @@ def apply_changes_to_table(draft: Draft, target: ChangeTarget, changes: DataFram
     judged = judge_changes(changes.where(F.col("entity") == target.entity))
     latest, _ = run_concurrently(
         draft.spark,
-        partial(record_changes, draft, accepted(judged), target),
+        partial(record_changes, draft, target.ledger(target.table), accepted(judged), target),
         partial(quarantine_new, draft, "order_changes", rejected(judged), "change_id"),
     )
-    draft.rewrite_matching(
-        target.table, latest.select(target.key), lambda rows: merge_changes(rows, latest, target.key)
-    )
+    merge = partial(merge_changes, latest=latest, key=target.key)
+    draft.rewrite_matching(target.table, latest.select(target.key), merge)
 
 
 def _inserts(changes: DataFrame, target: ChangeTarget) -> DataFrame:

@@ -58,7 +58,9 @@ def nest_order_lines_json(
     nested = nest_as_json(shop["shop_orders"], lines, "order_id", "order_item_id", "lines_json")
     stored = Warehouse(spark, output_dir).store("nested_orders", nested)
     total = F.aggregate(
-        "lines", F.lit(0).cast("bigint"), lambda so_far, line: so_far + line.quantity * line.unit_price
+        "lines",
+        F.lit(0).cast("bigint"),
+        lambda so_far, line: so_far + line.quantity * line.unit_price,
     )
     return stored.withColumn(
         "lines", F.from_json("lines_json", NESTED_LINES, {"mode": "FAILFAST"})

@@ -6,24 +6,32 @@ need, and Spark knows their true size when it decides whether to broadcast them.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tablewright.sources.folder import Folder
+from tablewright.sources.folder import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder on the shared storage."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. The result lasts as long as the application."""
+    """Compute ``rows`` once and cut their lineage.
+
+    The result lasts as long as the enclosing `intermediates_scope`, or else the application.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "intermediate")
-    rows.write.mode("errorifexists").parquet(path)
-    Folder(spark, path).remove_on_exit()
+    home = _scope.get() or TemporaryFolder(spark, _shared_root(spark))
+    path = home.path(uuid.uuid4().hex)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -34,11 +42,23 @@ def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def intermediates_scope(spark: SparkSession) -> Iterator[None]:
+    """Release what is materialized in the block when it ends, as a long-running job must."""
+    home = TemporaryFolder(spark, _shared_root(spark))
+    outer = _scope.set(home)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        home.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))

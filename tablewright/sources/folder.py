@@ -53,9 +53,22 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(self.path(name))
 
-    def remove_on_exit(self) -> None:
-        """Remove the folder when the application ends. Only for folders that this run made."""
-        self._fs.deleteOnExit(self._locate(""))
-
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent``, gone at the latest when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/intermediate-{uuid.uuid4().hex}")
+        self._made = self._locate("")
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -18,7 +18,6 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tablewright.concurrency import run_concurrently
@@ -26,6 +25,8 @@ from tablewright.scratch import scratch_folder
 from tablewright.sources.folder import Folder
 
 COMMITS = "_commits"
+SMALL_PIECE_BYTES = 32 * 1024 * 1024
+MOST_SMALL_PIECES = 16
 _WRITE_ID = "write_id"
 _ROUTE = "table"
 
@@ -121,7 +122,7 @@ class Draft(Snapshot):
         written = self._write(name, rows.withColumn(_ROUTE, route), _ROUTE)
         paths = {_partition_value(path): [path] for path in written}
         for table in {*columns, *paths}:
-            schema = StructType([rows.schema[column] for column in columns.get(table, rows.columns)])
+            schema = rows.select(*columns.get(table, rows.columns)).schema
             self.tables[table] = StoredTable(schema.jsonValue(), paths.get(table, []))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -158,6 +159,16 @@ class Draft(Snapshot):
             touched += hits
         self._extend(name, kept, edit(self._read(name, touched)))
 
+    def compact(self, name: str) -> None:
+        """Merge the small pieces that many appends have left in a plain table."""
+        table = self.tables[name]
+        if table.partition_by or len(table.paths) <= MOST_SMALL_PIECES:
+            return
+        small = {path for path in table.paths if self.folder.total_bytes(path) < SMALL_PIECE_BYTES}
+        if len(small) > MOST_SMALL_PIECES:
+            merged = self._read(name, sorted(small)).hint("rebalance")
+            self._extend(name, [path for path in table.paths if path not in small], merged)
+
     def add_column(self, name: str, column: str, data_type: DataType) -> None:
         """Widen a table without rewriting it: the stored rows read null in the new column."""
         table = self.tables[name]
@@ -230,6 +241,21 @@ class Warehouse(Snapshot):
         """Store a table's first rows, unless an earlier run has; return the table as stored."""
         return self[name] if name in self else self.store(name, rows, partition_by)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and unfinished writes, for the owner to clear away.
+
+        That is safe once no job is writing and no reader of an earlier version is left.
+        """
+        listed = (path for table in self.tables.values() for path in table.paths)
+        used = {"/".join(path.split("/")[:2]) for path in listed}
+        written = (
+            f"{name}/{entry}"
+            for name in self.folder.names()
+            for entry in self.folder.names(name)
+            if entry.startswith(f"{_WRITE_ID}=")
+        )
+        return [self.folder.path(path) for path in written if path not in used]
+
 
 def _partition_value(path: str) -> str:
     return unquote(path.rpartition("=")[2])

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.concurrency import run_concurrently
 from tablewright.operators.combine import least_row
+from tablewright.operators.selective import narrow_to
 from tablewright.operators.summaries import apply_summary_deltas
 from tablewright.operators.validation import accepted, judge_rows, quarantine_new, rejected
 from tablewright.plans.courses.activity import (
@@ -109,14 +110,10 @@ def _keep_first_reviews(draft: Draft, reviews: DataFrame, parents: Tables) -> No
     # Reduced to one review per pair before meeting the courses, one of which may be hot.
     complete = accepted(judge_rows(reviews, REVIEWS.rules(RowRule)))
     firsts = least_row(complete, ONE_REVIEW_PER, ["review_id"])
-    held = (
-        draft[CLEAN_REVIEWS]
-        .join(reviews.select(ONE_REVIEW_PER).distinct(), ONE_REVIEW_PER, "left_semi")
-        .select(*ONE_REVIEW_PER, F.col("review_id").alias("held_id"))
-    )
+    held = draft[CLEAN_REVIEWS].select(*ONE_REVIEW_PER, F.col("review_id").alias("held_id"))
     winners = materialize(
         accepted(judge_rows(firsts, REVIEWS.rules(ForeignKey), parents))
-        .join(held, ONE_REVIEW_PER, "left")
+        .join(narrow_to(held, reviews, *ONE_REVIEW_PER), ONE_REVIEW_PER, "left")
         .where("held_id IS NULL OR review_id < held_id")
     )
     displaced = winners.select(F.col("held_id").alias("review_id")).dropna()

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.scratch import intermediates_scope
 from tablewright.sources.folder import Folder
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Draft, Warehouse
 
 INCREMENTS = 3
 MOST_FILES_PER_INCREMENT = 10_000
+COMPACT_EVERY = 20
 
 
 def stream_table(
@@ -54,8 +56,11 @@ def apply_increments(
             # The rows must still be computed, for that is what updates the query's own state.
             increment.write.format("noop").mode("append").save()
             return
-        with warehouse.commit() as draft:
+        with intermediates_scope(warehouse.spark), warehouse.commit() as draft:
             apply(draft, increment)
+            if number % COMPACT_EVERY == 0:
+                for table in list(draft.tables):
+                    draft.compact(table)
             draft.marks[mark] = number
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

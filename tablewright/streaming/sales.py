@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.concurrency import run_concurrently
 from tablewright.functions.money import yen
 from tablewright.operators.changes import VERSION
-from tablewright.plans.sales.reports import monthly_sales, order_category_sales, sum_by_month
+from tablewright.operators.selective import narrow_to
+from tablewright.plans.sales.reports import order_category_sales, sum_by_month
 from tablewright.plans.sales.summary import SUMMARY
 from tablewright.plans.sales.upkeep import add_to_summary, apply_changes_to_summary, start_summary
 from tablewright.plans.shop.changes import LINES, apply_changes_to_table, start_changing
@@ -19,6 +20,7 @@ from tablewright.sources.warehouse import Draft, Warehouse
 from tablewright.streaming.increments import INCREMENTS, apply_increments, stream_table
 
 SUMMARY_SCHEMA = "year_month string, category_name string, total_sales bigint, order_count bigint"
+ARRIVED_SALES = "arrived_monthly_sales"
 COUNTED_ORDERS = "counted_orders"
 COUNTED_KEY = ["order_id", "category_name"]
 
@@ -30,7 +32,7 @@ def stream_sales_summary(
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     lines = stream_table(shop, "shop_order_items", warehouse, increments)
     maintain_summary_from_lines(warehouse, shop, lines).awaitTermination()
-    return warehouse[SUMMARY]
+    return warehouse[ARRIVED_SALES]
 
 
 def stream_sales_summary_changes(
@@ -57,12 +59,13 @@ def stream_line_changes(
 def maintain_summary_from_lines(
     warehouse: Warehouse, shop: Tables, lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Add arriving lines to the summary; orders, products and categories are static.
+    """Sum arriving lines in ``arrived_monthly_sales``; the other tables are static.
 
     ``counted_orders`` remembers which orders each category has counted, so an order whose lines
     arrive months apart still counts once.
     """
-    start_summary(warehouse, inline_table(warehouse.spark, [], SUMMARY_SCHEMA))
+    nothing_yet = inline_table(warehouse.spark, [], SUMMARY_SCHEMA)
+    warehouse.store_once(ARRIVED_SALES, nothing_yet, "year_month")
     static = {name: shop[name] for name in ("shop_orders", "shop_products", "shop_categories")}
 
     def add_lines(draft: Draft, increment: DataFrame) -> None:
@@ -72,7 +75,7 @@ def maintain_summary_from_lines(
         run_concurrently(
             draft.spark,
             partial(draft.append, COUNTED_ORDERS, sales.where("is_new").select(COUNTED_KEY)),
-            partial(add_to_summary, draft, deltas),
+            partial(add_to_summary, draft, ARRIVED_SALES, deltas),
         )
 
     return apply_increments(lines, warehouse, "summary_from_lines", add_lines, interval)
@@ -82,7 +85,7 @@ def maintain_summary_from_changes(
     warehouse: Warehouse, shop: Tables, changes: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Start from the summary of ``shop`` and apply arriving changes to it, in any order."""
-    start_summary(warehouse, monthly_sales(shop))
+    start_summary(warehouse, shop)
 
     def apply(draft: Draft, increment: DataFrame) -> None:
         apply_changes_to_summary(draft, shop, increment)
@@ -106,7 +109,5 @@ def _mark_new(sales: DataFrame, lines: DataFrame, counted: DataFrame | None) ->
     """Add ``is_new``: whether the order has not yet been counted in the category."""
     if counted is None:
         return sales.withColumn("is_new", F.lit(True))
-    # Narrowed to the increment's orders first, so the whole history is not shuffled.
-    recurring = counted.join(lines.select("order_id").distinct(), "order_id", "left_semi")
-    marked = sales.join(recurring.withColumn("is_new", F.lit(False)), COUNTED_KEY, "left")
-    return marked.fillna({"is_new": True})
+    recurring = narrow_to(counted, lines, "order_id").withColumn("is_new", F.lit(False))
+    return sales.join(recurring, COUNTED_KEY, "left").fillna({"is_new": True})

@@ -6,7 +6,8 @@ from tablewright.plans.sales.sql import CHANGED_LINES
 CURRENT_LINES = f"SELECT * REPLACE (unit_price::BIGINT AS unit_price) FROM ({CHANGED_LINES})"
 
 COURSE_TOTALS = f"""
-    SELECT course_id, enrollment_count, enrollment_count * price AS revenue, rating_count, avg_rating
+    SELECT course_id, enrollment_count, enrollment_count * price AS revenue,
+           rating_count, avg_rating
     FROM {course_figures()}
 """
 

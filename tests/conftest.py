@@ -30,6 +30,11 @@ def sample():
     return sample_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_sample():
+    return sample_dir("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

@@ -29,9 +29,22 @@ MOMENTS = [
 PRICES = [Decimal(price) for price in (0, -5, 999, 1000, 3000, 5000, 5001, 9_999_999_999)]
 STATUSES = ["pending", "Pending", "cancelled", "cancelled ", "shipped", ""]
 EMAILS = [
-    *("ann@shop.example", " ANN@shop.example\t", f"{WIDE_SPACE}Ann@Shop.example", "ÉVA@shop.example"),
-    *("éva@shop.example", "bo @shop.example", "", " \t", "e" * 200, "e" * 201),
+    "ann@shop.example",
+    " ANN@shop.example\t",
+    f"{WIDE_SPACE}Ann@Shop.example",
+    "ÉVA@shop.example",
+    "éva@shop.example",
+    "bo @shop.example",
+    "",
+    " \t",
+    "e" * 200,
+    "e" * 201,
 ]
+BOOK_TITLES = ["", "Same", "Same", " Edge\t", "NULL", "本"]
+BOOK_PRICES = ["0900", "900", " 1000 ", "999999999"]
+HIRE_DATES = """
+    2020-02-29 2024-02-29 2025-02-28 2025-03-01 2026-02-28 2027-02-27 2027-02-28 2028-02-29
+""".split()
 CODES = ["01", "1", "02", "03", "", "99"]
 DEPARTMENTS = ["D01", "D02", "D03", "D06", "D07", "d01", "D99", ""]
 
@@ -110,11 +123,11 @@ def _customers(random: Random) -> list[dict]:
 
 
 def _products(random: Random) -> list[dict]:
-    names = ["Folding Lamp Mk2", "folding lamp MK2", " Folding", "Ｆolding Lamp", 'Fold%_"', "n" * 201]
+    names = ["Folding Lamp Mk2", "folding lamp MK2", " Folding", "Ｆolding Lamp", 'Fold%_"']
     return [
         {
             "product_id": key,
-            "product_name": random.choice(names),
+            "product_name": random.choice([*names, "n" * 201]),
             "category_id": random.choice([*CATEGORY_IDS, MISSING]),
             "subcategory_id": random.choice([*CATEGORY_IDS, MISSING]),
             "unit_price": random.choice(PRICES),
@@ -167,8 +180,8 @@ def _book_order(random: Random) -> dict:
         "pref_code": str(customer % 3),
         "pref_name": random.choice([f"Area {customer % 3}"] * 20 + [""]),
         "book_ids": ", ".join(f"T{book}" for book in books),
-        "book_titles": ",".join(["", "Same", "Same", " Edge\t", "NULL", "本"][book] for book in books),
-        "book_prices": ",".join(random.choice(["0900", "900", " 1000 ", "999999999"]) for _ in books),
+        "book_titles": ",".join(BOOK_TITLES[book] for book in books),
+        "book_prices": ",".join(random.choice(BOOK_PRICES) for _ in books),
         "publisher_codes": ",".join(f"H{book % 2}" for book in books),
         "publisher_names": ",".join(random.choice(["House"] * 9 + ["house"]) for _ in books),
     }
@@ -229,14 +242,13 @@ def _review(random: Random, review_id: int) -> dict:
 
 def _employees(random: Random) -> list[dict]:
     ids = [*(f"W{number}" for number in range(34)), "w9", "W9 ", "", "a/b,c", ASTRAL, "Ｚ"]
-    hired = "2020-02-29 2024-02-29 2025-02-28 2025-03-01 2026-02-28 2027-02-27 2027-02-28 2028-02-29"
     choices = [*DEPARTMENTS, *[None] * 5]
     return [
         {
             "emp_id": key,
             "emp_name": random.choice(["Lee", "Noor", ""]),
             "dept_code": random.choice(DEPARTMENTS),
-            "hire_date": date.fromisoformat(random.choice(hired.split())),
+            "hire_date": date.fromisoformat(random.choice(HIRE_DATES)),
             "salary": random.choice([0, 300_001, 2**31 - 1]),
             "manager_id": manager,
             "cert_code": random.choice([None, "unlisted", "gone", "01", *"ABCDEFGHI"]),

@@ -11,15 +11,16 @@ from tests.support import assert_matches_sql, bag, records, tuples, write_tables
 
 
 def judge_one_by_one(reviews: list, courses: set[int]) -> list[tuple]:
+    def is_valid(review) -> bool:
+        is_complete = None not in (review.user_id, review.created_at)
+        return is_complete and review.rating in range(1, 6) and review.course_id in courses
+
     batches, taken, outcomes = defaultdict(list), set(), []
     for review in set(reviews):
         batches[review.batch_id].append(review)
     for batch_id, batch in sorted(batches.items()):
         pairs = {(review.user_id, review.course_id) for review in batch}
-        if any(
-            None in (r.user_id, r.created_at) or r.rating not in range(1, 6) or r.course_id not in courses
-            for r in batch
-        ):
+        if not all(map(is_valid, batch)):
             outcome = "invalid"
         elif len(pairs) < len(batch):
             outcome = "repeat"
@@ -96,7 +97,8 @@ def test_every_code_goes_unchanged_to_the_table_of_its_type(spark, sample, odd,
 
 def test_loading_a_year_again_replaces_only_that_year(spark, tmp_path, output):
     def load(name: str, year: int | None, *rows: tuple):
-        tables = write_tables(tmp_path / name, enrollments=records("shard_year enrollment_id", *rows))
+        enrollments = records("shard_year enrollment_id", *rows)
+        tables = write_tables(tmp_path / name, enrollments=enrollments)
         return repair.merge_enrollment_shards(spark, tables, output, year)
 
     first = load("first", None, (2024, 1), (2025, 1), (2025, 2))

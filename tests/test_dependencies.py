@@ -35,7 +35,7 @@ def brute_force(rows: list[tuple], most_columns: int) -> set[Dependency]:
         for determinant in combinations(COLUMNS, size)
         for dependent in COLUMNS
         if dependent not in determinant and holds(determinant, dependent)
-        if size == 1 or not any(holds(part, dependent) for part in combinations(determinant, size - 1))
+        if not any(part and holds(part, dependent) for part in combinations(determinant, size - 1))
     }
 
 

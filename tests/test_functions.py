@@ -74,7 +74,8 @@ def test_a_coded_id_is_padded_but_never_cut(check):
 
 def test_only_ascii_digits_count(check):
     expected = {"007": True, "": False, "12\n": False, "１２": False, "-1": False, "1234": False}
-    lists = {" 1 , 22,333": True, "1,": False, "1,2 3": False, "1,\t2": False, "1," * 9999 + "1": True}
+    lists = {" 1 , 22,333": True, "1,": False, "1,2 3": False, "1,\t2": False}
+    lists["1," * 9999 + "1"] = True
     check(lambda text: is_number_list(text, 3), expected | lists)
 
 
@@ -85,8 +86,8 @@ def test_empty_elements_count_and_are_found(check):
 
 def test_email_keys_ignore_case_and_padding(check):
     # The addresses are made up.
-    expected = {"\t ÉVA@Shop.example\N{IDEOGRAPHIC SPACE}": "éva@shop.example", " ": None, "a\n": "a\n"}
-    check(email_key, expected)
+    padded = "\t ÉVA@Shop.example\N{IDEOGRAPHIC SPACE}"
+    check(email_key, {padded: "éva@shop.example", " ": None, "a\n": "a\n"})
 
 
 def test_a_label_with_a_null_part_is_null(check):

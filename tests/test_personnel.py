@@ -21,7 +21,8 @@ def test_tenure_runs_until_today_unless_a_date_is_given(spark, tmp_path):
     hired = datetime.now(UTC).date() - timedelta(days=3 * 365 + 100)
     tables = write_tables(tmp_path, employees=records("hire_date", (hired,)))
     assert views.employee_tenure(spark, tables).first().tenure_years == 3
-    assert views.employee_tenure(spark, tables, date(hired.year + 9, 12, 31)).first().tenure_years == 9
+    later = date(hired.year + 9, 12, 31)
+    assert views.employee_tenure(spark, tables, later).first().tenure_years == 9
 
 
 def test_the_summary_view_outlives_the_views_below_it(spark, odd):

@@ -9,7 +9,7 @@ from tablewright.operators.combine import join_grouped
 from tablewright.plans.courses.reports import first_courses_wide
 from tablewright.plans.sales import reports
 from tablewright.plans.shop import orders, products
-from tests.support import NO_BROADCAST, executed_plan, sample_dir, settings
+from tests.support import NO_BROADCAST, executed_plan, settings
 
 # Adaptive execution as it is by default, with its size thresholds scaled down to the test's rows.
 SMALL_SKEW = NO_BROADCAST | {
@@ -35,8 +35,8 @@ def test_filters_reach_the_scan(spark, sample, job, pushed):
     assert pushed in executed_plan(job(spark, sample))
 
 
-def test_the_monthly_report_reads_only_its_columns_and_streams_the_lines(spark):
-    plan = executed_plan(reports.monthly_category_sales(spark, sample_dir("sf0.01")))
+def test_the_monthly_report_reads_only_its_columns_and_streams_the_lines(spark, larger_sample):
+    plan = executed_plan(reports.monthly_category_sales(spark, larger_sample))
     assert {re.sub(r":[^,]+|,0\)", "", read) for read in re.findall(r"struct<(.*)>", plan)} == {
         "order_id,product_id,quantity,unit_price",
         "order_id,order_date",
@@ -54,7 +54,8 @@ def test_a_customers_orders_filter_the_scan_of_a_large_line_table(spark, sample)
 
 
 def test_only_the_first_courses_of_a_learner_are_shuffled(spark, sample):
-    assert re.search(r"WindowGroupLimit.*3, Partial", executed_plan(first_courses_wide(spark, sample)))
+    plan = executed_plan(first_courses_wide(spark, sample))
+    assert re.search(r"WindowGroupLimit.*3, Partial", plan)
 
 
 def test_a_join_to_totals_splits_its_hot_key(spark):

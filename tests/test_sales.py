@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from tablewright.plans.sales import reports, sql, summary, upkeep
+from tablewright.plans.shop.changes import merge_order_changes
 from tablewright.sources.folder import Folder
 from tablewright.sources.warehouse import Warehouse
 from tests.support import (
@@ -13,7 +14,6 @@ from tests.support import (
     bag,
     records,
     run_sql,
-    sample_dir,
     settings,
     stop_at_call,
     tuples,
@@ -84,7 +84,8 @@ def test_the_regional_report_counts_lines_unless_asked_for_orders(spark, small_s
 def test_a_rebuilt_summary_holds_each_row_once_and_answers_alone(spark, small_shop, output):
     summary.materialize_sales_summary(spark, small_shop, output)
     report = summary.materialize_sales_summary(spark, small_shop, output)
-    footprint = {row.table_name: row for row in Warehouse(spark, output)["summary_footprint"].collect()}
+    sizes = Warehouse(spark, output)["summary_footprint"].collect()
+    footprint = {table.table_name: table for table in sizes}
     assert bag(report) == bag(reports.monthly_category_sales(spark, small_shop))
     assert all(f"{output}/{summary.SUMMARY}/" in file for file in report.inputFiles())
     assert (footprint[summary.SUMMARY].row_count, footprint["shop_order_items"].row_count) == (3, 4)
@@ -116,10 +117,18 @@ def test_the_drift_audit_leaves_the_summary_stale_until_it_is_refreshed(spark, s
     assert upkeep.audit_sales_summary_drift(spark, small_shop, output).isEmpty()
 
 
-def test_the_rollup_has_exact_sales_and_close_order_counts(spark, odd, empty):
-    for data_dir in (sample_dir("sf0.01"), odd, empty):
+def test_a_refresh_is_not_misled_by_other_jobs_in_its_warehouse(spark, small_shop, output):
+    for other_job in (merge_order_changes, summary.materialize_sales_summary):
+        other_job(spark, small_shop, output)
+        refreshed = upkeep.refresh_sales_summary(spark, small_shop, output)
+        assert_matches_sql(refreshed, small_shop, sql.CHANGED_MONTHLY_SALES)
+
+
+def test_the_rollup_has_exact_sales_and_close_order_counts(spark, larger_sample, odd, empty):
+    for data_dir in (larger_sample, odd, empty):
         exact = {row[:2]: row[2:] for row in tuples(run_sql(data_dir, sql.EXACT_SALES_ROLLUP))}
-        rollup = {row[:2]: row[2:] for row in tuples(summary.estimate_sales_rollup(spark, data_dir))}
+        estimates = summary.estimate_sales_rollup(spark, data_dir)
+        rollup = {row[:2]: row[2:] for row in tuples(estimates)}
         assert rollup.keys() == exact.keys()
         for group, (sales, orders) in exact.items():
             assert rollup[group] == (sales, pytest.approx(orders, rel=0.05, abs=2))

@@ -71,8 +71,9 @@ def test_a_single_file_arrives_in_several_increments_and_only_once(spark, odd, o
 
 def test_a_late_change_does_not_revive_a_deleted_line(spark, tmp_path, output):
     tables = write_tables(tmp_path, shop_order_items=records("order_item_id", (1,), (2,)))
+    columns = "change_id entity change_op order_item_id"
     for change in ((9, "line", "delete", 1), (8, "line", "update", 1)):
-        deliver(tmp_path, "order_changes", records("change_id entity change_op order_item_id", change))
+        deliver(tmp_path, "order_changes", records(columns, change))
         lines = sales.stream_line_changes(spark, tables, output)
         assert tuples(lines.select("order_item_id", "last_change_id")) == [(2, None)]
 

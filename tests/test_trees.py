@@ -68,7 +68,8 @@ def test_any_links_are_walked_correctly(spark, parents):
 @pytest.mark.parametrize("length", [4, 5, 6, 24, 25, 26])
 def test_chains_that_end_near_the_reach_of_a_pass_are_not_taken_for_cycles(spark, length):
     parents = chain(0, length, None) | chain(100, length, -1) | {200: 200}
-    ends = {row.node: (row.outcome, row.steps) for row in trees.follow_links(links(spark, parents)).collect()}
+    walks = trees.follow_links(links(spark, parents)).collect()
+    ends = {row.node: (row.outcome, row.steps) for row in walks}
     assert ends[length - 1] == (trees.ROOT, length - 1)
     assert ends[99 + length] == (trees.MISSING, length)
     assert ends[200][0] == trees.CYCLE

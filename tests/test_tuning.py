@@ -15,16 +15,15 @@ from tests.support import (
     bag,
     executed_plan,
     run_sql,
-    sample_dir,
     settings,
     tuples,
     write_tables,
 )
 
 
-@pytest.fixture(params=["sf0.01", "odd", "empty"])
+@pytest.fixture(params=["larger_sample", "odd", "empty"])
 def any_tables(request):
-    return sample_dir("sf0.01") if request.param == "sf0.01" else request.getfixturevalue(request.param)
+    return request.getfixturevalue(request.param)
 
 
 def assert_files_are_sorted_ranges(stored, *columns: str) -> None:
@@ -36,11 +35,13 @@ def assert_files_are_sorted_ranges(stored, *columns: str) -> None:
     assert all(lower[-1] < upper[0] for lower, upper in pairwise(sorted(files.values())))
 
 
-def test_the_catalogue_is_stored_in_disjoint_ranges_and_read_by_pushed_filters(spark, sample, output):
+def test_the_catalogue_lies_in_disjoint_ranges_and_is_read_by_pushed_filters(spark, sample, output):
     found = layouts.cluster_product_catalog(spark, sample, output)
     stored = Warehouse(spark, output)["shop_products"]
     assert bag(stored) == bag(InputFolder(spark, sample)["shop_products"])
-    assert_files_are_sorted_ranges(stored, "category_id", "unit_price", "product_name", "product_id")
+    assert_files_are_sorted_ranges(
+        stored, "category_id", "unit_price", "product_name", "product_id"
+    )
     pushed = executed_plan(found).partition("PushedFilters")[2]
     assert "(category_id," in pushed and "GreaterThanOrEqual(unit_price,1000)" in pushed
 
@@ -91,7 +92,8 @@ def test_bulk_orders_are_totalled_apart_with_the_same_result(spark, odd, output,
 
 
 def test_distinct_estimates_are_within_five_percent(spark, any_tables):
-    found = {row[:2]: row[2:] for row in tuples(statistics.estimate_column_cardinality(spark, any_tables))}
+    estimates = statistics.estimate_column_cardinality(spark, any_tables)
+    found = {row[:2]: row[2:] for row in tuples(estimates)}
     exact = tuples(run_sql(any_tables, sql.COLUMN_STATISTICS))
     assert len(found) == len(exact)
     for table, column, rows, nulls, distinct, *_ in exact:
@@ -136,8 +138,9 @@ def test_histogram_bounds_are_values_at_the_right_ranks(spark, any_tables):
 def test_storage_counts_data_files_in_folders_and_skips_hidden_ones(spark, tmp_path):
     write_tables(tmp_path, **{spec.name: [] for spec in SHOP if spec.name != "shop_orders"})
     # Only the lengths of these made-up files matter; they are never opened.
-    sizes = {"a.parquet": 20_000, "year=1/b.parquet": 17_000, "_SUCCESS": 5, "_metadata": 5, ".c": 5}
-    for name, size in sizes.items():
+    sizes = {"a.parquet": 20_000, "year=1/b.parquet": 17_000}
+    hidden = dict.fromkeys(["_SUCCESS", "_metadata", ".c"], 5)
+    for name, size in (sizes | hidden).items():
         file = tmp_path / "shop_orders.parquet" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(bytes(size))

@@ -1,13 +1,19 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewright.scratch import materialize_measured, scratch_folder
+from tablewright.concurrency import run_concurrently
+from tablewright.scratch import (
+    intermediates_scope,
+    materialize,
+    materialize_measured,
+    scratch_folder,
+)
+from tablewright.sources.folder import Folder
 from tablewright.sources.reading import inline_table
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import MOST_SMALL_PIECES, Warehouse
 from tests.support import Stop, bag
 
 
@@ -95,11 +101,37 @@ def test_routing_makes_a_table_per_route_and_the_expected_empty_ones(spark, outp
     }
 
 
+def test_compaction_keeps_the_rows_and_frees_the_small_pieces(spark, output, table):
+    warehouse, rows = Warehouse(spark, output), [(n, "a") for n in range(MOST_SMALL_PIECES + 1)]
+    with warehouse.commit() as draft:
+        draft.replace("other", table(*rows), partition_by="part")
+        for row in rows:
+            draft.append("t", table(row))
+    pieces = warehouse.paths("t")
+    assert warehouse.unused_folders() == []
+    with warehouse.commit() as draft:
+        draft.compact("t")
+    assert len(warehouse.paths("t")) == 1
+    assert bag(warehouse["t"]) == bag(rows)
+    assert warehouse.unused_folders() == sorted(pieces)
+
+
+def test_a_scope_releases_its_own_intermediates_and_no_others(spark):
+    def exists(rows) -> bool:
+        return Folder(spark, rows.inputFiles()[0]).exists()
+
+    lasting = materialize(spark.range(1))
+    with intermediates_scope(spark):
+        (passing,) = run_concurrently(spark, lambda: materialize(spark.range(1)))
+        assert exists(passing)
+    assert exists(lasting) and not exists(passing)
+
+
 def test_intermediate_results_lie_on_the_shared_storage(spark):
     stored, found = materialize_measured(spark.range(5), rows=F.count("*"))
-    shared = Path(scratch_folder(spark, "any")).parent.name
+    shared = Folder(spark, scratch_folder(spark, "any").rpartition("/")[0]).path()
     assert found == {"rows": 5}
-    assert all(Path(file).parent.parent.name == shared for file in stored.inputFiles())
+    assert all(file.replace(":///", ":/").startswith(shared) for file in stored.inputFiles())
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
