@@ -1,5 +1,6 @@
 """Every job that the command line can run."""
 
+from tablewright.plans import adhoc
 from tablewright.plans.bookshop import dependencies, normalization, unpacking
 from tablewright.plans.categories import adjacency, closure
 from tablewright.plans.courses import repair, summaries, uploads
@@ -32,6 +33,8 @@ JOBS = (
     products.match_product_names,
     products.low_stock_products,
     products.catalog_by_price,
+    orders.latest_orders,
+    orders.orders_of_month,
     orders.quarter_or_pending_orders,
     orders.sales_by_period,
     orders.nest_order_lines_json,
@@ -96,6 +99,7 @@ JOBS = (
     closure.category_depths,
     closure.subtree_products,
     closure.subtree_sales_rollup,
+    closure.audit_closure_drift,
     closure.closure_insert_categories,
     closure.closure_delete_categories,
     closure.closure_move_subtrees,
@@ -114,6 +118,7 @@ JOBS = (
     audits.audit_order_total_drift,
     customers.cleanse_customers,
     customers.merge_customer_masters,
+    adhoc.query_tables,
     sales_streams.stream_sales_summary,
     sales_streams.stream_sales_summary_changes,
     sales_streams.stream_line_changes,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import first_label
 from tablewright.operators.combine import greatest_row, join_grouped, least_row, stack
+from tablewright.operators.summaries import audit_summary_drift
 from tablewright.operators.trees import root_paths
 from tablewright.operators.validation import REASON
 
@@ -38,7 +39,13 @@ def closure_depths(closure: DataFrame) -> DataFrame:
 
 def subtree_items(closure: DataFrame, items: DataFrame, node: str) -> DataFrame:
     """Each item once per ``ancestor`` at or above the node that it hangs on, with the ``depth``."""
-    return join_grouped(items, closure.withColumnRenamed("descendant", node), node)
+    return items.join(closure.withColumnRenamed("descendant", node), node)
+
+
+def audit_closure(closure: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that a closure should not have, lacks, or holds at the wrong depth."""
+    key = ["ancestor", "descendant"]
+    return audit_summary_drift(closure, build_closure(links), key, {"depth": "depth"})
 
 
 def closure_insert(closure: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Nothing here forces a broadcast: Spark broadcasts a side when its size is under
 threshold, and otherwise shuffles and lets adaptive execution split the oversized partitions.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,11 @@ def stack_labelled(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows that any of the tables has, each once."""
+    return stack(tables).distinct()
+
+
 def looks_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -43,9 +48,9 @@ def join_snowflake(
 def join_grouped(
     rows: DataFrame, grouped: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may have a hot key to a table that was just grouped by that key.
+    """Join rows that may have a hot key to a table that was just grouped or joined by that key.
 
-    Such a join would run in the grouping's own stage, where adaptive execution cannot split a
+    Such a join would run in that step's own stage, where adaptive execution cannot split a
     skewed partition. Rebalancing the grouped side, the smaller one, moves it to a stage of its own.
     """
     return rows.join(grouped.hint("rebalance"), on, how)
@@ -76,7 +81,9 @@ def least_row(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFra
     return _pick_row(rows, key, by, F.min_by)
 
 
-def _pick_row(rows: DataFrame, key: Sequence[str], by: Sequence[str], pick) -> DataFrame:
+def _pick_row(
+    rows: DataFrame, key: Sequence[str], by: Sequence[str], pick: Callable[[str, Column], Column]
+) -> DataFrame:
     order = F.struct(*by) if len(by) > 1 else F.col(by[0])
     others = [column for column in rows.columns if column not in key]
     return rows.groupBy(*key).agg(*(pick(column, order).alias(column) for column in others))

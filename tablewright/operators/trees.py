@@ -5,10 +5,13 @@ jumping (Wyllie, 1979): every node goes on from where the node it has reached go
 of passes grows with the logarithm of the depth and no depth limit is needed.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import stack
+from tablewright.operators.lists import join_in_order
 from tablewright.scratch import materialize_measured
 
 ROOT, MISSING, CYCLE = "root", "missing", "cycle"
@@ -23,6 +26,20 @@ def as_links(rows: DataFrame, node: str, parent: str) -> DataFrame:
     return rows.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
 
 
+def tree_parents(rows: DataFrame, node: str, parent: str, labels: Mapping[str, str]) -> DataFrame:
+    """Add to each row columns of its direct parent's row, renamed by ``labels``."""
+    parents = rows.select(node, *labels).toDF(parent, *labels.values())
+    return rows.join(parents, parent, "left").select(*rows.columns, *labels.values())
+
+
+def tree_children(links: DataFrame) -> DataFrame:
+    """Per ``node`` that is linked to, its ``child_count`` and its ``children`` as ordered text."""
+    children = links.dropna().toDF("child", "node")
+    counts = children.groupBy("node").agg(F.count("*").alias("child_count"))
+    listed = join_in_order(children, "node", "child", F.col("child").cast("string"), "children")
+    return counts.join(listed, "node")
+
+
 def follow_links(links: DataFrame) -> DataFrame:
     """Where the walk upward from each ``node`` ends: ``outcome``, ``reached`` and ``steps``.
 

@@ -14,6 +14,7 @@ from tablewright.functions.dates import local_timestamp
 from tablewright.functions.money import line_amount
 from tablewright.operators.closure import (
     PAIR,
+    audit_closure,
     build_closure,
     closure_delete_nodes,
     closure_delete_subtrees,
@@ -25,7 +26,7 @@ from tablewright.operators.closure import (
     judge_moves,
     subtree_items,
 )
-from tablewright.operators.combine import join_preaggregated, stack_labelled
+from tablewright.operators.combine import join_grouped, join_preaggregated, stack_labelled
 from tablewright.operators.trees import as_links
 from tablewright.operators.validation import REASON, quarantine_of, store_judged
 from tablewright.plans.shop.products import CATEGORY
@@ -33,6 +34,7 @@ from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 
 CLOSURE = "category_closure"
+FIRST_BUILT_BEFORE = datetime(2025, 7, 1)
 
 
 def build_category_closure(
@@ -66,10 +68,10 @@ def subtree_products(
     categories = shop["shop_categories"]
     closure = stored_closure(Warehouse(spark, output_dir), categories)
     starts = categories.where(F.col("category_name") == category).select("category_id")
-    nodes = closure_descendants(closure, starts).join(
-        _names(categories).toDF("descendant", "subcategory_name"), "descendant"
-    )
-    return subtree_items(nodes, shop["shop_products"], "subcategory_id").select(
+    below = closure_descendants(closure, starts).withColumnRenamed("descendant", "subcategory_id")
+    names = _names(categories).toDF("subcategory_id", "subcategory_name")
+    nodes = below.join(names, "subcategory_id")
+    return join_grouped(shop["shop_products"], nodes, "subcategory_id").select(
         F.col("ancestor").alias("start_id"),
         "product_id",
         "product_name",
@@ -112,11 +114,27 @@ def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _names(shop["shop_categories"]).join(figures, "category_id")
 
 
+def audit_closure_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_built_before: datetime = FIRST_BUILT_BEFORE,
+) -> DataFrame:
+    """The pairs in which the stored closure no longer agrees with the parent links.
+
+    A warehouse without a closure first gets that of the tree before ``first_built_before``.
+    """
+    categories = InputFolder(spark, data_dir)["shop_categories"]
+    older = _created_before(categories, first_built_before)
+    closure = stored_closure(Warehouse(spark, output_dir), older)
+    return audit_closure(closure, category_links(categories))
+
+
 def closure_insert_categories(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_built_before: datetime = datetime(2025, 7, 1),
+    first_built_before: datetime = FIRST_BUILT_BEFORE,
 ) -> DataFrame:
     """Append to the stored closure the pairs, marked ``is_added``, of the categories it lacks.
 
@@ -124,7 +142,7 @@ def closure_insert_categories(
     """
     categories = InputFolder(spark, data_dir)["shop_categories"]
     warehouse = Warehouse(spark, output_dir)
-    older = categories.where(F.col("created_at") < local_timestamp(first_built_before))
+    older = _created_before(categories, first_built_before)
     added = closure_insert(stored_closure(warehouse, older), category_links(categories))
     with warehouse.commit() as draft:
         draft.add_column(CLOSURE, "is_added", BooleanType())
@@ -176,5 +194,9 @@ def category_closure(categories: DataFrame) -> DataFrame:
     return build_closure(category_links(categories))
 
 
+def _created_before(categories: DataFrame, moment: datetime) -> DataFrame:
+    return categories.where(F.col("created_at") < local_timestamp(moment))
+
+
 def _names(categories: DataFrame) -> DataFrame:
     return categories.select("category_id", "category_name")

@@ -4,23 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import join_preaggregated
-from tablewright.operators.lists import join_in_order
-from tablewright.operators.trees import as_links, root_paths
+from tablewright.operators.trees import as_links, root_paths, tree_children, tree_parents
 from tablewright.sources.reading import InputFolder
 
 
 def employee_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee with their manager's name and all their direct reports."""
     employees = InputFolder(spark, data_dir)["employees"].select("emp_id", "emp_name", "manager_id")
-    managers = employees.select("emp_id", "emp_name").toDF("manager_id", "manager_name")
-    reports = employees.select("manager_id", "emp_id").toDF("emp_id", "report").dropna()
-    return join_preaggregated(
-        employees.join(managers, "manager_id", "left").select(*employees.columns, "manager_name"),
-        "emp_id",
-        reports.groupBy("emp_id").agg(F.count("*").alias("report_count")),
-        join_in_order(reports, "emp_id", "report", F.col("report"), "report_ids"),
-        zero=["report_count"],
-    )
+    managed = tree_parents(employees, "emp_id", "manager_id", {"emp_name": "manager_name"})
+    children = tree_children(as_links(employees, "emp_id", "manager_id"))
+    reports = children.toDF("emp_id", "report_count", "report_ids")
+    return join_preaggregated(managed, "emp_id", reports, zero=["report_count"])
 
 
 def org_chart_levels(spark: SparkSession, data_dir: str) -> DataFrame:

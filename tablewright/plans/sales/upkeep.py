@@ -21,7 +21,7 @@ from tablewright.operators.changes import (
     merge_changes,
     record_changes,
 )
-from tablewright.operators.combine import stack
+from tablewright.operators.combine import stack, union_distinct
 from tablewright.operators.summaries import apply_group_deltas, audit_summary_drift
 from tablewright.operators.validation import accepted, quarantine_new, rejected
 from tablewright.plans.sales.reports import monthly_sales, order_category_sales, sum_by_month
@@ -99,8 +99,8 @@ def apply_changes_to_summary(draft: Draft, shop: Tables, changes: DataFrame) ->
 
     # A changed line affects the order that it leaves as well as the one that it joins.
     homes = line_versions.join(line_changes.where(_IS_NEW), LINES.key, "left_semi")
-    affected = stack([order_changes.where(_IS_NEW), homes]).select("order_id").dropna().distinct()
-    affected = materialize(affected)
+    touched = (order_changes.where(_IS_NEW), homes)
+    affected = materialize(union_distinct(rows.select("order_id") for rows in touched))
     orders = order_versions.join(affected, "order_id", "left_semi")
     lines = materialize(line_versions.join(affected, "order_id", "left_semi"))
     # A line that was once in an affected order may since have been moved or deleted.

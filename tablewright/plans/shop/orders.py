@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import month_start
+from tablewright.functions.dates import in_month, month_start
 from tablewright.functions.money import yen
 from tablewright.operators.lists import nest_as_json
 from tablewright.sources.reading import InputFolder
@@ -16,6 +16,18 @@ NESTED_LINES = (
 )
 
 
+def latest_orders(spark: SparkSession, data_dir: str, customer_id: int = 123) -> DataFrame:
+    """All of one customer's orders, newest first."""
+    orders = InputFolder(spark, data_dir)["shop_orders"]
+    return orders.where(F.col("customer_id") == customer_id).orderBy(F.desc("order_date"))
+
+
+def orders_of_month(spark: SparkSession, data_dir: str, year_month: str = "2024-03") -> DataFrame:
+    """The orders of the month ``yyyy-MM``, found by a date range that the scan can skip data by."""
+    orders = InputFolder(spark, data_dir)["shop_orders"]
+    return orders.where(in_month(F.col("order_date"), year_month))
+
+
 def quarter_or_pending_orders(
     spark: SparkSession,
     data_dir: str,

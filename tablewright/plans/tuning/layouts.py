@@ -16,6 +16,7 @@ from tablewright.operators.layout import (
 )
 from tablewright.operators.selective import look_up
 from tablewright.plans.sales import reports
+from tablewright.plans.shop.orders import latest_orders
 from tablewright.plans.shop.products import CATEGORY, MAX_PRICE, MIN_PRICE
 from tablewright.sources.buckets import bucket_by_key, read_bucketed
 from tablewright.sources.reading import InputFolder, table_bytes
@@ -74,7 +75,7 @@ def cluster_product_catalog(
     """Store the catalogue by category, price and name, and read one category's price band."""
     shop = InputFolder(spark, data_dir)
     order = ["category_id", "unit_price", "product_name", "product_id"]
-    products = _store_clustered(shop, output_dir, "shop_products", order)
+    products = _store_clustered(Warehouse(spark, output_dir), shop, "shop_products", order)
     wanted = shop["shop_categories"].where(F.col("category_name") == category)
     return (
         look_up(products, wanted, "category_id")
@@ -94,9 +95,10 @@ def cluster_orders_by_customer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, customer_id: int = 123
 ) -> DataFrame:
     """Store orders by customer and date, and read one customer's, newest first."""
+    warehouse = Warehouse(spark, output_dir)
     order = ["customer_id", "order_date", "order_id"]
-    orders = _store_clustered(InputFolder(spark, data_dir), output_dir, "shop_orders", order)
-    return orders.where(F.col("customer_id") == customer_id).orderBy(F.desc("order_date"))
+    _store_clustered(warehouse, InputFolder(spark, data_dir), "shop_orders", order)
+    return latest_orders(spark, warehouse.folder.path(), customer_id)
 
 
 def partition_orders_by_month(
@@ -160,7 +162,7 @@ def total_colocated_orders(warehouse: Snapshot) -> DataFrame:
 
 
 def _store_clustered(
-    shop: InputFolder, output_dir: str | None, name: str, order: list[str]
+    warehouse: Warehouse, shop: InputFolder, name: str, order: list[str]
 ) -> DataFrame:
     rows = cluster_by_columns(shop[name], order, file_count(table_bytes(shop, name)))
-    return Warehouse(shop.spark, output_dir).store(name, rows)
+    return warehouse.store(name, rows)

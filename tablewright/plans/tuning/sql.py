@@ -29,10 +29,6 @@ CATEGORY_PRICE_BAND = """
     WHERE category_name = 'Voltware' AND unit_price BETWEEN 1000 AND 5000
 """
 
-ORDERS_OF_CUSTOMER = "SELECT * FROM shop_orders WHERE customer_id = 123"
-
-ORDERS_OF_MONTH = "SELECT * FROM shop_orders WHERE strftime(order_date, '%Y-%m') = '2024-03'"
-
 TABLE_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {spec.name}" for spec in SHOP
 )

@@ -39,6 +39,12 @@ class InputFolder:
             return self._warehouse[name]
         return scan_table(self.spark, CATALOG[name], *self.paths(name))
 
+    def names(self) -> list[str]:
+        """The tables that are there."""
+        if self._warehouse is not None:
+            return list(self._warehouse.tables)
+        return [name for name in CATALOG if self._folder.exists(f"{name}.parquet")]
+
     def paths(self, name: str) -> list[str]:
         """The files or folders that hold a table."""
         if self._warehouse is not None:

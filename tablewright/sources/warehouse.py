@@ -17,7 +17,8 @@ from posixpath import basename
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tablewright.concurrency import run_concurrently
@@ -186,9 +187,12 @@ class Draft(Snapshot):
         return f"{name}/{_WRITE_ID}={uuid.uuid4().hex}"
 
     def _extend(self, name: str, kept: list[str], rows: DataFrame) -> list[str]:
-        table = self.tables[name]
+        """Make the table the ``kept`` paths and ``rows``, and return the paths that hold those."""
+        table, written = self.tables[name], Observation()
         conforming = rows.to(StructType.fromJson(table.schema).toNullable())
-        added = self._write(name, conforming, table.partition_by)
+        counted = conforming.observe(written, F.count("*").alias("rows"))
+        paths = self._write(name, counted, table.partition_by)
+        added = paths if written.get["rows"] else []
         self.tables[name] = StoredTable(table.schema, kept + added, table.partition_by)
         return added
 

@@ -37,6 +37,8 @@ STATED_RESULTS = {
     products.match_product_names: shop_sql.PRODUCT_NAME_MATCHES,
     products.low_stock_products: shop_sql.LOW_STOCK_PRODUCTS,
     products.catalog_by_price: shop_sql.CATALOG_BY_PRICE,
+    orders.latest_orders: shop_sql.ORDERS_OF_CUSTOMER,
+    orders.orders_of_month: shop_sql.ORDERS_OF_MONTH,
     orders.quarter_or_pending_orders: shop_sql.QUARTER_OR_PENDING_ORDERS,
     orders.sales_by_period: shop_sql.SALES_BY_PERIOD,
     orders.nest_order_lines_json: shop_sql.NESTED_ORDER_LINES,
@@ -48,8 +50,8 @@ STATED_RESULTS = {
     layouts.relayout_shop_reports: tuning_sql.REPORT_TOTALS,
     layouts.colocate_orders_and_lines: tuning_sql.ORDERS_WITH_LINE_TOTALS,
     layouts.cluster_product_catalog: tuning_sql.CATEGORY_PRICE_BAND,
-    layouts.cluster_orders_by_customer: tuning_sql.ORDERS_OF_CUSTOMER,
-    layouts.partition_orders_by_month: tuning_sql.ORDERS_OF_MONTH,
+    layouts.cluster_orders_by_customer: shop_sql.ORDERS_OF_CUSTOMER,
+    layouts.partition_orders_by_month: shop_sql.ORDERS_OF_MONTH,
     statistics.table_row_counts: tuning_sql.TABLE_ROW_COUNTS,
     statistics.profile_shop_columns: tuning_sql.COLUMN_STATISTICS,
     statistics.profile_selectivity: tuning_sql.PREDICATE_SELECTIVITY,
@@ -92,6 +94,7 @@ STATED_RESULTS = {
     closure.category_depths: categories_sql.CATEGORY_DEPTHS,
     closure.subtree_products: categories_sql.SUBTREE_PRODUCTS,
     closure.subtree_sales_rollup: categories_sql.SUBTREE_SALES,
+    closure.audit_closure_drift: categories_sql.CLOSURE_DRIFT,
     closure.closure_insert_categories: categories_sql.CLOSURE_AFTER_INSERTS,
     closure.closure_delete_categories: categories_sql.CLOSURES_AFTER_DELETES,
     closure.closure_move_subtrees: categories_sql.CLOSURE_AFTER_MOVES,

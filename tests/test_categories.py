@@ -20,7 +20,20 @@ def test_new_pairs_are_appended_in_files_of_their_own_and_only_once(spark, sampl
     assert len(files) == len(dict(files)) and len(set(dict(files).values())) == 2
     again = closure.closure_insert_categories(spark, sample, output)
     assert_matches_sql(again, sample, sql.CLOSURE_AFTER_INSERTS)
-    assert set(first.inputFiles()) <= set(again.inputFiles())
+    assert set(first.inputFiles()) == set(again.inputFiles())
+
+
+def test_the_audit_finds_surplus_missing_and_misplaced_pairs(spark, tmp_path, output):
+    def tree(name: str, *links: tuple) -> str:
+        categories = records("category_id parent_id", *links)
+        return write_tables(tmp_path / name, shop_categories=categories)
+
+    built = tree("built", (1, None), (2, 1), (3, 2))
+    closure.build_category_closure(spark, built, output)
+    assert closure.audit_closure_drift(spark, built, output).isEmpty()
+    edited = tree("edited", (1, None), (2, 1), (3, 1), (4, None))
+    drift = closure.audit_closure_drift(spark, edited, output)
+    assert bag(drift) == bag([(2, 3, 1, None), (4, 4, None, 0), (1, 3, 2, 1)])
 
 
 def test_refused_moves_are_stored_with_their_reason(spark, tmp_path, output):

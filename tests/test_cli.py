@@ -35,6 +35,12 @@ def test_a_result_is_printed(sample, capsys):
     assert "shop_order_items" in capsys.readouterr().out
 
 
+def test_sql_runs_over_the_tables_of_a_folder(spark, odd, output):
+    statement = sql.QUARTER_OR_PENDING_ORDERS
+    cli.main(["query_tables", "--data-dir", odd, "--statement", statement, "--save-to", output])
+    assert_matches_sql(spark.read.parquet(output), odd, statement)
+
+
 def test_a_result_is_saved_but_never_over_an_existing_folder(spark, sample, output):
     command = ["low_stock_products", "--data-dir", sample, "--save-to", output]
     cli.main(command)

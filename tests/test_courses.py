@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from tablewright.operators import claims
+from tablewright.operators.combine import stack_labelled
 from tablewright.plans.courses import repair, reports, sql, summaries, uploads
 from tablewright.sources.reading import InputFolder, inline_table
 from tablewright.sources.warehouse import Warehouse
@@ -108,6 +109,14 @@ def test_loading_a_year_again_replaces_only_that_year(spark, tmp_path, output):
     assert "shard_year=2024" in shared
 
 
+def test_separate_yearly_tables_merge_although_their_ids_collide(spark, output):
+    schema = "enrollment_id bigint, score int"
+    shards = {year: inline_table(spark, [(1, 5)], schema) for year in (2024, 2025)}
+    with Warehouse(spark, output).commit() as draft:
+        repair.store_enrollment_years(draft, stack_labelled(shards, "shard_year"))
+    assert bag(draft["enrollments"]) == bag([(2024, 1, 5, None), (2025, 1, None, 5)])
+
+
 def test_instructors_keep_their_ids_and_no_id_is_reused(spark, tmp_path, output):
     def ids(*names: str) -> dict[str, str]:
         courses = records("course_id instructor_name", *enumerate(names))
