@@ -104,9 +104,14 @@ def _first_step(links: DataFrame) -> DataFrame:
 def _walk(walks: DataFrame, reach: int = 1) -> DataFrame:
     """Carry on the open walks, which have all made ``reach`` steps, until none can still end."""
     is_open = F.col("outcome").isNull()
+    has_paths = "passed" in walks.columns
     ended: list[DataFrame] = []
     while True:
-        walks = _jump(walks, known=stack([*ended, walks]))
+        known = stack([*ended, walks])
+        if has_paths and reach > _UNPROVEN_PATH_LENGTH:
+            # Long paths compress so well that a small file is no sign that they can be broadcast.
+            known = known.hint("merge")
+        walks = _jump(walks, known)
         reach *= _JUMPS_PER_PASS + 1
         walks, found = materialize_measured(
             walks, open=F.count_if(is_open), longest=F.max(F.when(~is_open, F.col("steps")))
@@ -117,7 +122,7 @@ def _walk(walks: DataFrame, reach: int = 1) -> DataFrame:
             return stack([*ended, walks.fillna({"outcome": CYCLE})])
         ended.append(walks.where(~is_open))
         walks = walks.where(is_open)
-        if "passed" in walks.columns and reach == _UNPROVEN_PATH_LENGTH:
+        if has_paths and reach == _UNPROVEN_PATH_LENGTH:
             outcomes = _walk(stack([*ended, walks]).drop("passed"), reach)
             walks = walks.join(outcomes.where(F.col("outcome") == ROOT), "node", "left_semi")
 

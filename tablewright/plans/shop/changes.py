@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tablewright.concurrency import run_concurrently
+from tablewright.functions.conditions import first_label
 from tablewright.functions.money import yen
 from tablewright.operators.changes import VERSION, ChangeTarget, merge_changes, record_changes
 from tablewright.operators.combine import least_row
 from tablewright.operators.edits import apply_defaults
 from tablewright.operators.keys import greatest_id, number_rows
 from tablewright.operators.selective import narrow_to
-from tablewright.operators.validation import accepted, judge_rows, quarantine_new, rejected
+from tablewright.operators.validation import REASON, accepted, judge_rows, quarantine_new, rejected
 from tablewright.sources.catalog import ORDER_CHANGES, SHOP_ORDERS
 from tablewright.sources.reading import InputFolder
-from tablewright.sources.spec import ForeignKey, Required
 from tablewright.sources.warehouse import Draft, Warehouse
 
 ORDERS = ChangeTarget(
@@ -36,13 +36,6 @@ LINES = ChangeTarget(
     values=("order_id", "product_id", "quantity", "unit_price"),
 )
 
-NEW_LINE_RULES = (
-    Required("order_id"),
-    Required("quantity"),
-    Required("product_id"),
-    ForeignKey("product_id", "shop_products", "product_id"),
-)
-
 
 def merge_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -68,12 +61,8 @@ def append_priced_lines(
     with warehouse.commit() as draft:
         draft.add_column(LINES.table, "change_id", LongType())
         appended = draft[LINES.table].dropna(subset="change_id")
-        judged = judge_rows(inserts.join(appended, "change_id", "left_anti"), NEW_LINE_RULES, shop)
-        priced = (
-            accepted(judged)
-            .select("change_id", "order_id", "product_id", "quantity")
-            .join(shop["shop_products"].select("product_id", "unit_price"), "product_id")
-        )
+        judged = _price(inserts.join(appended, "change_id", "left_anti"), shop["shop_products"])
+        priced = accepted(judged).select("change_id", *LINES.values)
         numbered = number_rows(priced, ["change_id"], LINES.key, after=last_id)
         run_concurrently(
             spark,
@@ -129,5 +118,19 @@ def apply_changes_to_table(draft: Draft, target: ChangeTarget, changes: DataFram
     draft.rewrite_matching(target.table, latest.select(target.key), merge)
 
 
+def _price(inserts: DataFrame, products: DataFrame) -> DataFrame:
+    """Give new lines their product's ``unit_price``, or a ``reject_reason``."""
+    prices = products.select("product_id", "unit_price")
+    reason = first_label(
+        {
+            "order_id is missing": F.col("order_id").isNull(),
+            "quantity is missing": F.col("quantity").isNull(),
+            "product_id is not in shop_products": F.col("unit_price").isNull(),
+        }
+    )
+    offered = inserts.withColumnRenamed("unit_price", "offered_price")
+    return offered.join(prices, "product_id", "left").withColumn(REASON, reason)
+
+
 def _inserts(changes: DataFrame, target: ChangeTarget) -> DataFrame:
     return changes.where((F.col("entity") == target.entity) & (F.col("change_op") == "insert"))
