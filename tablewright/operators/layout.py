@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import holds
@@ -17,13 +17,16 @@ def file_count(table_bytes: int) -> int:
     return max(FEWEST_FILES, math.ceil(table_bytes / TARGET_FILE_BYTES))
 
 
-def cluster_by_columns(rows: DataFrame, columns: Sequence[str | Column], files: int) -> DataFrame:
+def cluster_by_columns(
+    rows: DataFrame, columns: Sequence[str], files: int, within_files: Sequence[str] = ()
+) -> DataFrame:
     """Sort rows into ``files`` ranges, whose minima and maxima let a filter skip most of them.
 
     Put columns tested for equality before those tested by range, and end with the table's key so
-    that even one very common value is divided among files.
+    that even one very common value is divided among files. ``within_files`` gives a second way in:
+    each file is sorted by those columns first, so a filter on them skips most of its pages.
     """
-    return rows.repartitionByRange(files, *columns).sortWithinPartitions(*columns)
+    return rows.repartitionByRange(files, *columns).sortWithinPartitions(*within_files, *columns)
 
 
 def partition_by_column(rows: DataFrame, column: str) -> DataFrame:

@@ -34,7 +34,6 @@ from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 
 CLOSURE = "category_closure"
-FIRST_BUILT_BEFORE = datetime(2025, 7, 1)
 
 
 def build_category_closure(
@@ -114,27 +113,17 @@ def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _names(shop["shop_categories"]).join(figures, "category_id")
 
 
-def audit_closure_drift(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_built_before: datetime = FIRST_BUILT_BEFORE,
-) -> DataFrame:
-    """The pairs in which the stored closure no longer agrees with the parent links.
-
-    A warehouse without a closure first gets that of the tree before ``first_built_before``.
-    """
-    categories = InputFolder(spark, data_dir)["shop_categories"]
-    older = _created_before(categories, first_built_before)
-    closure = stored_closure(Warehouse(spark, output_dir), older)
-    return audit_closure(closure, category_links(categories))
+def audit_closure_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The pairs in which the closure in ``output_dir`` disagrees with the parent links."""
+    links = category_links(InputFolder(spark, data_dir)["shop_categories"])
+    return audit_closure(Warehouse(spark, output_dir)[CLOSURE], links)
 
 
 def closure_insert_categories(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_built_before: datetime = FIRST_BUILT_BEFORE,
+    first_built_before: datetime = datetime(2025, 7, 1),
 ) -> DataFrame:
     """Append to the stored closure the pairs, marked ``is_added``, of the categories it lacks.
 
@@ -142,7 +131,7 @@ def closure_insert_categories(
     """
     categories = InputFolder(spark, data_dir)["shop_categories"]
     warehouse = Warehouse(spark, output_dir)
-    older = _created_before(categories, first_built_before)
+    older = categories.where(F.col("created_at") < local_timestamp(first_built_before))
     added = closure_insert(stored_closure(warehouse, older), category_links(categories))
     with warehouse.commit() as draft:
         draft.add_column(CLOSURE, "is_added", BooleanType())
@@ -194,9 +183,5 @@ def category_closure(categories: DataFrame) -> DataFrame:
     return build_closure(category_links(categories))
 
 
-def _created_before(categories: DataFrame, moment: datetime) -> DataFrame:
-    return categories.where(F.col("created_at") < local_timestamp(moment))
-
-
 def _names(categories: DataFrame) -> DataFrame:
     return categories.select("category_id", "category_name")

@@ -119,11 +119,6 @@ CLOSURE_AFTER_INSERTS = f"""
     FROM ({CATEGORY_CLOSURE})
 """
 
-CLOSURE_DRIFT = f"""
-    SELECT ancestor, descendant, NULL::INT AS stored_depth, depth AS fresh_depth
-    FROM ({CLOSURE_AFTER_INSERTS}) WHERE is_added
-"""
-
 CLOSURES_AFTER_DELETES = " UNION ALL ".join(
     f"""
     SELECT '{mode}' AS delete_mode, * FROM ({closure_of(f"({tree})")}) WHERE descendant IN {_ROOTED}

@@ -67,14 +67,6 @@ COURSES_AFTER_INCREMENT = f"""
     FROM {course_figures()} c JOIN {_EARLIER_FIGURES} earlier USING (course_id)
 """
 
-COURSE_SUMMARY_DRIFT = f"""
-    SELECT course_id, s.enrollment_count AS stored_enrollments,
-           f.enrollment_count AS fresh_enrollments,
-           s.avg_rating AS stored_rating, f.avg_rating AS fresh_rating
-    FROM {_EARLIER_FIGURES} s JOIN {course_figures()} f USING (course_id)
-    WHERE stored_enrollments <> fresh_enrollments OR stored_rating IS DISTINCT FROM fresh_rating
-"""
-
 COURSE_TAGS = """
     SELECT DISTINCT course_id, trim(piece, ' ' || chr(12288)) AS tag_name
     FROM (SELECT course_id, unnest(string_split(tag_list, ',')) AS piece FROM courses)

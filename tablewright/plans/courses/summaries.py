@@ -20,7 +20,6 @@ from tablewright.sources.warehouse import Warehouse
 
 COURSE_SUMMARY = "course_summary"
 CATEGORY_SUMMARY = "category_summary"
-SUMMARIZED_BEFORE = datetime(2025, 12, 1)
 
 
 def denormalize_course_summaries(
@@ -46,7 +45,7 @@ def apply_course_summary_deltas(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    since: datetime = SUMMARIZED_BEFORE,
+    since: datetime = datetime(2025, 12, 1),
 ) -> DataFrame:
     """Summarize what happened before ``since``, then add the rest without reading that again."""
     tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
@@ -68,18 +67,9 @@ def apply_course_summary_deltas(
     )
 
 
-def audit_course_summary_drift(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    summarized_before: datetime = SUMMARIZED_BEFORE,
-) -> DataFrame:
-    """The courses whose stored count or mean rating no longer agrees with the detail tables.
-
-    A warehouse that has no summary yet first gets that of the time before ``summarized_before``.
-    """
+def audit_course_summary_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The courses whose count or mean rating in ``output_dir`` disagrees with the detail tables."""
     tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
-    start_course_summaries(warehouse, tables, summarized_before)
     totals = course_totals(tables["enrollments"], tables["reviews"])
     fresh = add_summary_columns(tables["courses"], totals)
     labels = {"enrollment_count": "enrollments", "avg_rating": "rating"}

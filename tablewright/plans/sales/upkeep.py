@@ -42,7 +42,9 @@ def refresh_sales_summary(
     """Bring the stored monthly summary up to date with ``order_changes``.
 
     Only months whose figures change are rewritten. The applied changes are stored along with the
-    summary, so a repeated or interrupted refresh ends in the same table.
+    summary, so a repeated or interrupted refresh ends in the same table. The orders and lines in
+    ``data_dir`` must stay those that the summary began with; after a new export of them, run
+    ``materialize_sales_summary`` to begin anew.
     """
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     start_summary(warehouse, shop)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
-from tablewright.functions.dates import format_year_month, in_month, month_start
+from tablewright.functions.dates import format_year_month, in_month
 from tablewright.functions.money import yen
 from tablewright.operators.balance import hot_keys
 from tablewright.operators.combine import stack, stack_labelled
@@ -24,6 +24,15 @@ from tablewright.sources.warehouse import Snapshot, Warehouse
 
 ORDER_MONTH = "order_month"
 
+# Per table, the columns that divide it among files, and those that each file is sorted by first.
+REPORT_LAYOUT = {
+    "shop_categories": (["category_id"], []),
+    "shop_customers": (["prefecture", "customer_id"], []),
+    "shop_products": (["category_id", "product_id"], []),
+    "shop_orders": (["order_date", "order_id"], ["customer_id"]),
+    "shop_order_items": (["order_id", "order_item_id"], ["product_id"]),
+}
+
 
 def relayout_shop_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -50,17 +59,9 @@ def relayout_shop_reports(
 
 def arrange_for_reports(shop: InputFolder | Snapshot) -> dict[str, DataFrame]:
     """Each shop table, sorted into files by what the sales reports look it up by."""
-    sort_orders = {
-        "shop_categories": ["category_id"],
-        "shop_customers": ["prefecture", "customer_id"],
-        "shop_products": ["category_id", "product_id"],
-        # Months first and customers within them lets a filter on either one skip data.
-        "shop_orders": [month_start("order_date"), "customer_id", "order_date", "order_id"],
-        "shop_order_items": ["order_id", "product_id", "order_item_id"],
-    }
     return {
-        name: cluster_by_columns(shop[name], columns, file_count(table_bytes(shop, name)))
-        for name, columns in sort_orders.items()
+        name: cluster_by_columns(shop[name], across, file_count(table_bytes(shop, name)), within)
+        for name, (across, within) in REPORT_LAYOUT.items()
     }
 
 

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any Hadoop file system."""
 
 import uuid
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class Folder:
     """A folder, and the files below it addressed by relative name."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(root))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(location).toString()
@@ -28,8 +30,12 @@ class Folder:
         """The entries of a subfolder in name order, without the ones that Spark hides."""
         if not self.exists(name):
             return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        statuses = self._fs.listStatus(self._locate(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Fetched as one text, since a call into the JVM per entry takes minutes for a large table.
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        entries = map(basename, listing.split("\n"))
+        return sorted(entry for entry in entries if entry and not entry.startswith(("_", ".")))
 
     def total_bytes(self, name: str = "") -> int:
         return self._fs.getContentSummary(self._locate(name)).getLength()

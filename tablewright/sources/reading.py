@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tablewright.sources.catalog import CATALOG
 from tablewright.sources.folder import Folder
 from tablewright.sources.spec import TableSpec
-from tablewright.sources.warehouse import COMMITS, Snapshot, Warehouse
+from tablewright.sources.warehouse import Snapshot, Warehouse
 
 SERIES_ROWS_PER_TASK = 5_000_000
 
@@ -31,25 +31,23 @@ class InputFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._folder = Folder(spark, root)
-        self._warehouse = Warehouse(spark, root) if self._folder.exists(COMMITS) else None
+        self._stored = Warehouse(spark, root)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._warehouse is not None:
-            return self._warehouse[name]
+        if name in self._stored:
+            return self._stored[name]
         return scan_table(self.spark, CATALOG[name], *self.paths(name))
 
     def names(self) -> list[str]:
         """The tables that are there."""
-        if self._warehouse is not None:
-            return list(self._warehouse.tables)
-        return [name for name in CATALOG if self._folder.exists(f"{name}.parquet")]
+        plain = (name for name in CATALOG if self._stored.folder.exists(f"{name}.parquet"))
+        return sorted({*plain, *self._stored.tables})
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that hold a table."""
-        if self._warehouse is not None:
-            return self._warehouse.paths(name)
-        return [self._folder.path(f"{name}.parquet")]
+        if name in self._stored:
+            return self._stored.paths(name)
+        return [self._stored.folder.path(f"{name}.parquet")]
 
 
 def table_bytes(home: InputFolder | Snapshot, name: str) -> int:

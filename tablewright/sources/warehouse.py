@@ -25,9 +25,9 @@ from tablewright.concurrency import run_concurrently
 from tablewright.scratch import scratch_folder
 from tablewright.sources.folder import Folder
 
-COMMITS = "_commits"
 SMALL_PIECE_BYTES = 32 * 1024 * 1024
 MOST_SMALL_PIECES = 16
+_COMMITS = "_commits"
 _WRITE_ID = "write_id"
 _ROUTE = "table"
 
@@ -214,8 +214,8 @@ class Warehouse(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         folder = Folder(spark, root or scratch_folder(spark, "warehouse"))
-        commits = folder.names(COMMITS)
-        latest = json.loads(folder.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
+        commits = folder.names(_COMMITS)
+        latest = json.loads(folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
         tables = {name: StoredTable(**table) for name, table in latest.get("tables", {}).items()}
         super().__init__(spark, folder, tables, latest.get("marks", {}))
         self.version = latest.get("version", 0)
@@ -233,7 +233,7 @@ class Warehouse(Snapshot):
         version = self.version + 1
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         manifest = {"version": version, "tables": tables, "marks": draft.marks}
-        self.folder.publish_text(f"{COMMITS}/{version:012d}.json", json.dumps(manifest))
+        self.folder.publish_text(f"{_COMMITS}/{version:012d}.json", json.dumps(manifest))
         self.version, self.tables, self.marks = version, dict(draft.tables), dict(draft.marks)
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -72,7 +72,6 @@ STATED_RESULTS = {
     course_reports.first_courses_wide: courses_sql.FIRST_COURSES,
     summaries.denormalize_course_summaries: courses_sql.DENORMALIZED_COURSES,
     summaries.apply_course_summary_deltas: courses_sql.COURSES_AFTER_INCREMENT,
-    summaries.audit_course_summary_drift: courses_sql.COURSE_SUMMARY_DRIFT,
     repair.repair_legacy_courses: courses_sql.REPAIRED_COURSES,
     repair.explode_course_tags: courses_sql.COURSE_TAGS,
     repair.split_code_table: courses_sql.DECODED_COURSES,
@@ -94,7 +93,6 @@ STATED_RESULTS = {
     closure.category_depths: categories_sql.CATEGORY_DEPTHS,
     closure.subtree_products: categories_sql.SUBTREE_PRODUCTS,
     closure.subtree_sales_rollup: categories_sql.SUBTREE_SALES,
-    closure.audit_closure_drift: categories_sql.CLOSURE_DRIFT,
     closure.closure_insert_categories: categories_sql.CLOSURE_AFTER_INSERTS,
     closure.closure_delete_categories: categories_sql.CLOSURES_AFTER_DELETES,
     closure.closure_move_subtrees: categories_sql.CLOSURE_AFTER_MOVES,

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -79,6 +80,8 @@ def test_summary_columns_are_read_from_the_stored_tables_alone(spark, odd, outpu
 
 
 def test_an_increment_counts_once_and_ends_the_drift(spark, odd, output):
+    warehouse, tables = Warehouse(spark, output), InputFolder(spark, odd)
+    summaries.start_course_summaries(warehouse, tables, before=datetime(2025, 12, 1))
     assert not summaries.audit_course_summary_drift(spark, odd, output).isEmpty()
     for _ in range(2):
         updated = summaries.apply_course_summary_deltas(spark, odd, output)
