@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.reading import count_input_files
+
 HOT_KEY_ROWS = 50_000
 MOST_HOT_KEYS = 1_000
 MERGE_LANES = 256
@@ -24,7 +26,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark sizes scan tasks by the bytes they read, not by the work that follows.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if count_input_files(rows) < cores else rows
 
 
 def merge_lane() -> Column:

@@ -4,7 +4,6 @@ Many candidates are tested in one scan: every row is repeated once per candidate
 partial aggregation, so a common value is reduced before it is shuffled.
 """
 
-import json
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.literals import array_literal
 from tablewright.functions.text import key_text
 from tablewright.operators.balance import merge_lane, spread
 from tablewright.operators.profile import DISTINCT_SKETCH_BITS
@@ -46,12 +46,11 @@ def check_dependencies(rows: DataFrame, dependencies: Sequence[Dependency]) -> D
     cells = _cells(rows, [(d.dependent, *d.determinant) for d in dependencies]).distinct()
     determinant = cells.columns[2:]
     broken = cells.groupBy("candidate", *determinant).count().where(F.col("count") > 1)
+    values = [key_text(determinant[: len(d.determinant)]) for d in dependencies]
     return broken.select(
         _of_candidate([",".join(d.determinant) for d in dependencies]).alias("determinant"),
         _of_candidate([d.dependent for d in dependencies]).alias("dependent"),
-        _of_candidate([key_text(determinant[: len(d.determinant)]) for d in dependencies]).alias(
-            "determinant_value"
-        ),
+        _of_candidate(values).alias("determinant_value"),
         F.col("count").alias("value_count"),
     )
 
@@ -77,7 +76,7 @@ def score_dependencies(rows: DataFrame, pairs: Sequence[Columns]) -> DataFrame:
             F.count("*").alias("determinant_values"),
         )
     )
-    names = _literal(pairs, "array<array<string>>")[F.col("candidate")]
+    names = array_literal(pairs, "array<string>")[F.col("candidate")]
     return scores.select(
         names[F.col("side")].alias("determinant"),
         names[1 - F.col("side")].alias("dependent"),
@@ -130,20 +129,33 @@ def discover_dependencies(rows: DataFrame, most_columns: int = 2) -> list[Depend
     rows = spread(rows)
     found: list[Dependency] = []
     for size in range(1, most_columns + 1):
-        level = list(combinations(rows.columns, size))
-        reach = {columns: determined_by(columns, found) for columns in level}
-        inherited = {
-            columns: [determined_by(fewer, found) for fewer in combinations(columns, size - 1)]
-            for columns in level
-        }
-        # Column sets that determine each other group the rows alike, so one stands for them all.
-        stand_ins = {reach[c]: c for c in level if reach[c] not in inherited[c]}
-        candidates = {c: [d for d in rows.columns if d not in reach[c]] for c in stand_ins.values()}
-        holding = _unrefuted(rows, _unrefuted(rows, candidates, probe=True), probe=False)
-        for columns in level:
-            dependents = reach[columns].union(holding.get(stand_ins.get(reach[columns]), ()))
-            minimal = dependents.difference(columns, *inherited[columns])
-            found += [Dependency(columns, column) for column in rows.columns if column in minimal]
+        found += _discover_level(rows, size, found)
+    return found
+
+
+def _discover_level(rows: DataFrame, size: int, known: Collection[Dependency]) -> list[Dependency]:
+    """The minimal dependencies of ``size`` columns, given all those of fewer."""
+    level = list(combinations(rows.columns, size))
+    implied = {columns: determined_by(columns, known) for columns in level}
+    implied_by_parts = {
+        columns: [determined_by(part, known) for part in combinations(columns, size - 1)]
+        for columns in level
+    }
+    # A set that one of its parts determines can add nothing to what that part does.
+    level = [columns for columns in level if implied[columns] not in implied_by_parts[columns]]
+    # Sets that determine each other group the rows alike, so one is tested for them all.
+    tested_as = {implied[columns]: columns for columns in level}
+    candidates = {
+        columns: [name for name in rows.columns if name not in implied[columns]]
+        for columns in tested_as.values()
+    }
+    holding = _unrefuted(rows, _unrefuted(rows, candidates, probe=True), probe=False)
+
+    found = []
+    for columns in level:
+        dependents = implied[columns].union(holding.get(tested_as[implied[columns]], ()))
+        minimal = dependents.difference(columns, *implied_by_parts[columns])
+        found += [Dependency(columns, name) for name in rows.columns if name in minimal]
     return found
 
 
@@ -173,32 +185,33 @@ def _plausible_pairs(rows: DataFrame, tolerance: float) -> list[Columns]:
 
 def _unrefuted(
     rows: DataFrame, candidates: Mapping[Columns, Sequence[str]], probe: bool
-) -> dict[Columns, list[str]]:
+) -> dict[Columns, Sequence[str]]:
     """Keep each determinant's dependents that have one value in each of its groups.
 
     A probe looks at a slice of the groups and compares hashes. It can miss a counterexample but
     never invent one.
     """
-    candidates = {determinant: open_ for determinant, open_ in candidates.items() if open_}
-    if not candidates:
+    open_ = [(columns, dependents) for columns, dependents in candidates.items() if dependents]
+    if not open_:
         return {}
-    size = len(next(iter(candidates)))
-    cells = _cells(rows, [(*determinant, *open_) for determinant, open_ in candidates.items()])
-    group, dependents = cells.columns[: size + 1], cells.columns[size + 1 :]
+    cells = _cells(rows, [(*columns, *dependents) for columns, dependents in open_])
+    group_width = 1 + len(open_[0][0])
+    group, compared = cells.columns[:group_width], cells.columns[group_width:]
     if probe:
         cells = cells.where(F.pmod(F.xxhash64(*group), PROBE_SLICES) == 0)
-    # Wrapped, so that a null takes part in the comparison.
-    values = [F.xxhash64(cell) if probe else F.struct(cell) for cell in dependents]
-    varying = sum(
-        F.shiftleft((F.min(value) != F.max(value)).cast("bigint"), place)
-        for place, value in enumerate(values)
+    # Either wrapping lets a null take part in the comparison.
+    wrap = F.xxhash64 if probe else F.struct
+    verdicts = (
+        cells.groupBy(group)
+        .agg(*((F.min(wrap(cell)) != F.max(wrap(cell))).alias(cell) for cell in compared))
+        .groupBy("candidate")
+        .agg(*map(F.bool_or, compared))
     )
-    groups = cells.groupBy(group).agg(varying.alias("varying"))
-    refuted = dict(groups.groupBy("candidate").agg(F.bit_or("varying")).collect())
-    return {
-        determinant: [d for place, d in enumerate(open_) if not refuted.get(number, 0) >> place & 1]
-        for number, (determinant, open_) in enumerate(candidates.items())
-    }
+    unrefuted = dict(open_)
+    for number, *varies in verdicts.collect():
+        columns, dependents = open_[number]
+        unrefuted[columns] = [name for name, refuted in zip(dependents, varies) if not refuted]
+    return unrefuted
 
 
 def _cells(rows: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
@@ -212,16 +225,11 @@ def _cells(rows: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
     places = [[*map(used.index, c), *[len(used)] * (width - len(c))] for c in candidates]
     values = F.array(*(F.col(column).cast("string") for column in used), F.lit(None))
     repeated = rows.select(values.alias("values")).select(
-        "values", F.posexplode(_literal(places, "array<array<int>>")).alias("candidate", "at")
+        "values", F.posexplode(array_literal(places, "array<int>")).alias("candidate", "at")
     )
     cells = (F.col("values")[F.col("at")[place]].alias(f"cell_{place}") for place in range(width))
     return repeated.select("candidate", *cells)
 
 
-def _literal(table: Sequence[Sequence], data_type: str) -> Column:
-    """Nested lists as one constant, without an expression for every element."""
-    return F.from_json(F.lit(json.dumps(table)), data_type)
-
-
 def _of_candidate(values: Sequence[str | Column]) -> Column:
     return F.array(*map(F.lit, values))[F.col("candidate")]

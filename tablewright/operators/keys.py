@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.literals import array_literal
 from tablewright.scratch import materialize
 
 # monotonically_increasing_id holds the row's place in its low 33 bits and the partition above.
@@ -28,7 +29,7 @@ def number_rows(
     place = F.col("_slot").bitwiseAND(2**_PLACE_BITS - 1)
     sizes = dict(ranged.groupBy(partition).count().collect())
     earlier_sizes = (sizes.get(earlier, 0) for earlier in range(max(sizes, default=0)))
-    firsts = F.lit(list(accumulate(earlier_sizes, initial=after + 1)))
+    firsts = array_literal(list(accumulate(earlier_sizes, initial=after + 1)), "bigint")
     return ranged.withColumn(name, firsts[partition] + place).drop("_slot")
 
 

@@ -10,11 +10,13 @@ from tablewright.functions.conditions import holds
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 FEWEST_FILES = 8
+# Spark allows no more buckets by default, and a sort into more ranges has too few samples each.
+MOST_FILES = 100_000
 
 
 def file_count(table_bytes: int) -> int:
     """How many files or buckets to write a table of this size in."""
-    return max(FEWEST_FILES, math.ceil(table_bytes / TARGET_FILE_BYTES))
+    return min(max(math.ceil(table_bytes / TARGET_FILE_BYTES), FEWEST_FILES), MOST_FILES)
 
 
 def cluster_by_columns(

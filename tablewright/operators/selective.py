@@ -20,15 +20,15 @@ def look_up(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isin([key[column] for key in few]))
 
 
-def narrow_to(history: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """At least the rows of ``history`` that share a key with the batch.
+def narrow_to(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """At least those rows of a table that share a key with a batch.
 
-    An outer or anti join cannot broadcast its left side, so comparing a small batch with a long
-    history would shuffle the history. Narrowed like this it is only scanned.
+    Spark cannot broadcast the left side of an outer or anti join, nor tell that a joined batch is
+    still small. It would shuffle a large table to meet one; narrowed first, that is only scanned.
     """
-    if looks_broadcastable(history):
-        return history
-    return history.join(batch.select(*key).distinct(), list(key), "left_semi")
+    if looks_broadcastable(table):
+        return table
+    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
 def join_selection(

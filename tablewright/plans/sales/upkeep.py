@@ -22,6 +22,7 @@ from tablewright.operators.changes import (
     record_changes,
 )
 from tablewright.operators.combine import stack, union_distinct
+from tablewright.operators.selective import narrow_to
 from tablewright.operators.summaries import apply_group_deltas, audit_summary_drift
 from tablewright.operators.validation import accepted, quarantine_new, rejected
 from tablewright.plans.sales.reports import monthly_sales, order_category_sales, sum_by_month
@@ -64,7 +65,8 @@ def audit_sales_summary_drift(
         merge_changes(target.rows(shop), latest_changes(changes, target), target.key)
         for target in (ORDERS, LINES)
     )
-    fresh = monthly_sales(_with_details(shop, orders, lines))
+    masters = {name: shop[name] for name in ("shop_products", "shop_categories")}
+    fresh = monthly_sales({**masters, ORDERS.table: orders, LINES.table: lines})
     labels = {"total_sales": "sales", "order_count": "orders"}
     return audit_summary_drift(stored, fresh, SUMMARY_KEY, labels)
 
@@ -96,6 +98,11 @@ def apply_changes_to_summary(draft: Draft, shop: Tables, changes: DataFrame) ->
         partial(_extend_ledger, draft, accepted(judged), LINES),
         partial(quarantine_new, draft, "order_changes", rejected(judged), "change_id"),
     )
+    add_to_summary(draft, SUMMARY, _summary_deltas(shop, order_changes, line_changes))
+
+
+def _summary_deltas(shop: Tables, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
+    """The signed figures by which the changes marked as new move the summary."""
     order_versions = stack([ORDERS.rows(shop), order_changes])
     line_versions = stack([LINES.rows(shop), line_changes])
 
@@ -106,18 +113,19 @@ def apply_changes_to_summary(draft: Draft, shop: Tables, changes: DataFrame) ->
     orders = order_versions.join(affected, "order_id", "left_semi")
     lines = materialize(line_versions.join(affected, "order_id", "left_semi"))
     # A line that was once in an affected order may since have been moved or deleted.
-    lines = stack([lines, line_changes.join(lines, LINES.key, "left_semi")])
+    elsewhere = line_changes.join(lines, LINES.key, "left_semi")
 
     # The two states of an order pass through one computation as if they were two orders.
-    states = _with_details(
-        shop,
-        _before_and_after(orders, ORDERS.key, ["order_date"]),
-        _before_and_after(lines, LINES.key, LINES.values),
-    )
+    states = {
+        ORDERS.table: _before_and_after(orders, ORDERS.key, ["order_date"]),
+        LINES.table: _before_and_after(stack([lines, elsewhere]), LINES.key, LINES.values),
+        "shop_products": narrow_to(shop["shop_products"], lines, "product_id"),
+        "shop_categories": shop["shop_categories"],
+    }
     sales = order_category_sales(states, order_key=["order_id", "sign"])
     signed = sales.withColumn("sales", F.col("sign") * F.col("sales"))
     deltas = sum_by_month(signed, F.sum("sign").alias("order_count"))
-    add_to_summary(draft, SUMMARY, deltas.where("total_sales <> 0 OR order_count <> 0"))
+    return deltas.where("total_sales <> 0 OR order_count <> 0")
 
 
 def _extend_ledger(draft: Draft, changes: DataFrame, target: ChangeTarget) -> DataFrame:
@@ -142,11 +150,6 @@ def _before_and_after(versions: DataFrame, key: str, values: Sequence[str]) -> D
     return states.where(F.col("exists"))
 
 
-def _with_details(shop: Tables, orders: DataFrame, lines: DataFrame) -> Tables:
-    masters = {name: shop[name] for name in ("shop_products", "shop_categories")}
-    return {**masters, ORDERS.table: orders, LINES.table: lines}
-
-
 def _by_month(summary: DataFrame) -> DataFrame:
     """One file per month, written by as many tasks as there are cores."""
     return summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, "year_month")

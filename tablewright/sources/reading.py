@@ -55,6 +55,11 @@ def table_bytes(home: InputFolder | Snapshot, name: str) -> int:
     return sum(Folder(home.spark, path).total_bytes() for path in home.paths(name))
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def scan_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
     """Read a table under its declared schema. Columns that a file lacks read as null."""
     return spark.read.schema(spec.schema).parquet(*paths)

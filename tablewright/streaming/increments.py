@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.scratch import intermediates_scope
 from tablewright.sources.folder import Folder
-from tablewright.sources.reading import InputFolder
+from tablewright.sources.reading import InputFolder, count_input_files
 from tablewright.sources.warehouse import Draft, Warehouse
 
 INCREMENTS = 3
@@ -26,9 +26,8 @@ def stream_table(
     A single file is first cut into pieces below the warehouse, once, keeping the rows in order.
     """
     rows, paths = source[name], source.paths(name)
-    files = len(rows.inputFiles())
     if len(paths) == 1 and Folder(source.spark, paths[0]).is_folder():
-        folder = paths[0]
+        folder, files = paths[0], count_input_files(rows)
     else:
         folder, files = _cut_into_files(rows, warehouse, f"feeds/{name}", increments)
     per_increment = min(max(files // increments, 1), MOST_FILES_PER_INCREMENT)

@@ -66,10 +66,17 @@ def maintain_summary_from_lines(
     """
     nothing_yet = inline_table(warehouse.spark, [], SUMMARY_SCHEMA)
     warehouse.store_once(ARRIVED_SALES, nothing_yet, "year_month")
-    static = {name: shop[name] for name in ("shop_orders", "shop_products", "shop_categories")}
+    orders, products = shop["shop_orders"], shop["shop_products"]
 
     def add_lines(draft: Draft, increment: DataFrame) -> None:
-        sales = order_category_sales({**static, "shop_order_items": increment})
+        sales = order_category_sales(
+            {
+                "shop_order_items": increment,
+                "shop_orders": narrow_to(orders, increment, "order_id"),
+                "shop_products": narrow_to(products, increment, "product_id"),
+                "shop_categories": shop["shop_categories"],
+            }
+        )
         sales = materialize(_mark_new(sales, increment, draft.get(COUNTED_ORDERS)))
         deltas = sum_by_month(sales, F.count_if("is_new").alias("order_count"))
         run_concurrently(

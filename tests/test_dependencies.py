@@ -61,6 +61,16 @@ def test_one_counterexample_among_many_rows_is_found(spark):
     assert Dependency(("pair",), "label") not in discover_dependencies(rows, 1)
 
 
+def test_discovery_handles_a_wide_table(spark):
+    rows = spark.range(300).selectExpr(*(f"id % {n} AS mod_{n}" for n in range(2, 72)))
+    assert set(discover_dependencies(rows, 1)) == {
+        Dependency((f"mod_{n}",), f"mod_{divisor}")
+        for n in range(2, 72)
+        for divisor in range(2, n)
+        if n % divisor == 0
+    }
+
+
 def test_null_is_a_value_on_both_sides_of_a_dependency(spark):
     rows = [(None, 1, "x"), (None, 1, None), (2, 1, None), (2, 1, None)]
     table = inline_table(spark, rows, "a int, b int, c string")

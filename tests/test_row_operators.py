@@ -12,7 +12,7 @@ from tablewright.operators.edits import apply_defaults, delete_where, update_whe
 from tablewright.operators.keys import assign_surrogate_key, number_rows
 from tablewright.operators.lists import join_in_order, nest_as_json
 from tablewright.operators.reshape import long_to_wide, wide_to_long
-from tablewright.operators.selective import MOST_LITERAL_KEYS, join_selection, look_up
+from tablewright.operators.selective import MOST_LITERAL_KEYS, join_selection, look_up, narrow_to
 from tablewright.sources.catalog import SHOP_PRODUCTS
 from tablewright.sources.reading import generate_series, inline_table
 from tests.support import NO_BROADCAST, bag, settings, tuples
@@ -93,6 +93,7 @@ def test_a_selection_of_any_size_finds_all_its_rows(spark, selected):
     with settings(spark, NO_BROADCAST):
         assert bag(join_selection(rows, selection, "key").select("id")) == expected
         assert bag(look_up(rows, selection, "key").select("id")) == expected
+        assert bag(narrow_to(rows, selection, "key").select("id")) == expected
 
 
 def test_a_snowflake_join_gives_the_same_rows_in_both_shapes(spark):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tablewright.operators.layout import file_count
 from tablewright.plans.shop.generator import generate_shop
 from tablewright.plans.tuning import layouts, sql, statistics
 from tablewright.sources.catalog import SHOP
@@ -36,6 +37,11 @@ def assert_files_are_sorted_ranges(stored, *columns: str) -> None:
     assert all(lower[-1] < upper[0] for lower, upper in pairwise(sorted(files.values())))
 
 
+def test_even_a_huge_table_gets_no_more_buckets_than_spark_allows(spark):
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    assert file_count(0) < file_count(10**12) < file_count(10**14) <= most
+
+
 def test_the_catalogue_lies_in_disjoint_ranges_and_is_read_by_pushed_filters(spark, sample, output):
     found = layouts.cluster_product_catalog(spark, sample, output)
     stored = Warehouse(spark, output)["shop_products"]
