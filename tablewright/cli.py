@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -16,6 +17,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, and print the start of its result or save all of it."""
     options = vars(build_parser().parse_args(arguments))
     job, master, save_to, show = map(options.pop, ("job", "master", "save_to", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
     spark = build_session(master)
     result = job(spark, **options)
     if save_to:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.combine import join_grouped
 from tablewright.scratch import materialize, materialize_measured
 
-PASSES_BEFORE_TAIL = 6
-TAIL_CLAIMS = 1_000_000
+PASSES_BEFORE_CHAINS = 6
+CHAIN_CLAIMS = 1_000_000
 
 
 def refused_batches(
@@ -23,8 +23,8 @@ def refused_batches(
 
     A batch that is first in line for every one of its keys is accepted, whatever else happens, and
     all its rivals are refused. Each pass settles all such batches at once and drops the keys that
-    are no longer contested. Only a chain of batches that each wait for the one before takes many
-    passes; once few enough claims are left, that tail is settled in order.
+    are no longer contested. Only a chain of batches that each wait for the one before outlasts a
+    few passes. From then on each pass also settles a bounded run of the earliest claims in order.
     """
     refused = claims.select(batch).where(F.lit(False))
     if taken is not None:
@@ -34,12 +34,13 @@ def refused_batches(
         contested, found = materialize_measured(_contested(claims, batch, key), claims=F.count("*"))
         if found["claims"] == 0:
             return refused
-        if passes >= PASSES_BEFORE_TAIL and found["claims"] <= TAIL_CLAIMS:
-            return refused.union(_settle_in_order(contested, batch, key))
         behind = contested.where(F.col(batch) != F.col("_first"))
         waiting = behind.select(F.col(batch).alias("_first")).distinct()
-        beaten = join_grouped(behind, waiting, "_first", "left_anti").select(batch).distinct()
-        refused = materialize(refused.union(beaten))
+        beaten = join_grouped(behind, waiting, "_first", "left_anti").select(batch)
+        if passes >= PASSES_BEFORE_CHAINS:
+            earliest = _earliest(contested, batch, share=CHAIN_CLAIMS / found["claims"])
+            beaten = beaten.union(_settle_in_order(earliest, batch, key))
+        refused = materialize(refused.union(beaten.distinct()))
         claims = contested.drop("_first").join(refused, batch, "left_anti")
 
 
@@ -49,12 +50,19 @@ def _contested(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
     return join_grouped(claims, queues.where("_length > 1").drop("_length"), list(key))
 
 
+def _earliest(claims: DataFrame, batch: str, share: float) -> DataFrame:
+    """The whole first batches, up to about ``share`` of the claims. Later ones cannot sway them."""
+    if share >= 1:
+        return claims
+    return claims.where(F.col(batch) < claims.agg(F.percentile_approx(batch, share)).first()[0])
+
+
 def _settle_in_order(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
-    """Judge at most `TAIL_CLAIMS` claims one batch after another."""
+    """The batches refused when a bounded run of claims is judged one batch after another."""
 
-    def settle(tail):
+    def settle(run):
         wanted = {}
-        for batch_id, *claimed in tail[[batch, *key]].itertuples(index=False):
+        for batch_id, *claimed in run[[batch, *key]].itertuples(index=False):
             wanted.setdefault(batch_id, set()).add(tuple(claimed))
         taken, losers = set(), []
         for batch_id in sorted(wanted):
@@ -62,6 +70,6 @@ def _settle_in_order(claims: DataFrame, batch: str, key: Sequence[str]) -> DataF
                 taken |= wanted[batch_id]
             else:
                 losers.append(batch_id)
-        return tail.loc[tail[batch].isin(losers), [batch]].drop_duplicates()
+        return run.loc[run[batch].isin(losers), [batch]].drop_duplicates()
 
     return claims.groupBy().applyInPandas(settle, claims.select(batch).schema)

@@ -8,6 +8,7 @@ One process writes to a warehouse at a time; any number may read.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from tablewright.concurrency import run_concurrently
 from tablewright.scratch import scratch_folder
 from tablewright.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 SMALL_PIECE_BYTES = 32 * 1024 * 1024
 MOST_SMALL_PIECES = 16
 _COMMITS = "_commits"
@@ -62,6 +65,8 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"There is no table {name} in {self.folder.path()}")
         return self._read(name, self.tables[name].paths)
 
     def get(self, name: str) -> DataFrame | None:
@@ -234,6 +239,8 @@ class Warehouse(Snapshot):
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         manifest = {"version": version, "tables": tables, "marks": draft.marks}
         self.folder.publish_text(f"{_COMMITS}/{version:012d}.json", json.dumps(manifest))
+        changed = [name for name, table in draft.tables.items() if table != self.tables.get(name)]
+        log.info("Published version %d of %s: %s", version, self.folder.path(), ", ".join(changed))
         self.version, self.tables, self.marks = version, dict(draft.tables), dict(draft.marks)
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

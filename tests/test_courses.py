@@ -58,9 +58,11 @@ def test_later_uploads_are_judged_against_the_stored_reviews(spark, tmp_path, ou
     assert outcomes == bag([(1, "accepted", 1, 1), (2, "conflict", 2, 0), (3, "accepted", 1, 1)])
 
 
-@pytest.mark.parametrize(("length", "tail_claims"), [(400, claims.TAIL_CLAIMS), (16, 0)])
-def test_a_chain_of_rival_batches_alternates(spark, monkeypatch, length, tail_claims):
-    monkeypatch.setattr(claims, "TAIL_CLAIMS", tail_claims)
+@pytest.mark.parametrize(
+    ("length", "chain_claims"), [(400, claims.CHAIN_CLAIMS), (5000, 4000), (16, 0)]
+)
+def test_a_chain_of_rival_batches_alternates(spark, monkeypatch, length, chain_claims):
+    monkeypatch.setattr(claims, "CHAIN_CLAIMS", chain_claims)
     rows = [(2**60 + batch, batch + side) for batch in range(length) for side in (0, 1)]
     Random(0).shuffle(rows)
     table = inline_table(spark, rows, "batch bigint, seat bigint")
