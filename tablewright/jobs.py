@@ -41,6 +41,7 @@ JOBS = (
     changes.merge_order_changes,
     changes.append_priced_lines,
     changes.append_orders_with_defaults,
+    changes.month_end_order_append,
     deletion.delete_cancelled_orders,
     deletion.delete_unpublished_products,
     layouts.relayout_shop_reports,
@@ -73,6 +74,7 @@ JOBS = (
     course_reports.first_courses_wide,
     summaries.denormalize_course_summaries,
     summaries.apply_course_summary_deltas,
+    summaries.add_course_increment,
     summaries.audit_course_summary_drift,
     repair.repair_legacy_courses,
     repair.explode_course_tags,

@@ -109,7 +109,8 @@ def estimate_frequent(rows: DataFrame, least_share: float) -> DataFrame:
 def estimate_quantiles(rows: DataFrame, buckets: int) -> DataFrame:
     """Per integer column the ``buckets + 1`` bounds of an equal-depth histogram.
 
-    The outer bounds are the exact extremes. A column without values has no bounds.
+    The outer bounds are the exact extremes; the inner ones come from a randomized sketch and can
+    differ slightly from run to run. A column without values has no bounds.
     """
     lanes = _sketch_cells(
         rows,

@@ -147,7 +147,8 @@ def synthesize_normal_form(
         "table_no int, table_name string, key_columns string, other_columns string",
     )
     counts = table_row_counts({table.name: draft[table.name] for table in stored})
-    return described.join(counts, "table_name").orderBy("table_no")
+    counted = described.join(counts, "table_name").select(*described.columns, "row_count")
+    return counted.orderBy("table_no")
 
 
 def assign_surrogate_keys(

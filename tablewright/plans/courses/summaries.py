@@ -47,12 +47,15 @@ def apply_course_summary_deltas(
     output_dir: str | None = None,
     since: datetime = datetime(2025, 12, 1),
 ) -> DataFrame:
-    """Summarize what happened before ``since``, then add the rest without reading that again."""
+    """Summarize what happened before ``since``, then add the rest without reading that again.
+
+    That is the summaries' first increment; later ones go through `add_course_increment`.
+    """
     tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     start_course_summaries(warehouse, tables, since)
     enrollments = tables["enrollments"].where(_from(since, "enrolled_at"))
     reviews = tables["reviews"].where(_from(since, "created_at"))
-    add_increment(warehouse, f"since {since.isoformat()}", enrollments, reviews)
+    add_increment(warehouse, "first", enrollments, reviews)
     return (
         warehouse[COURSE_SUMMARY]
         .join(warehouse[CATEGORY_SUMMARY], "category_code")
@@ -67,6 +70,15 @@ def apply_course_summary_deltas(
     )
 
 
+def add_course_increment(
+    spark: SparkSession, data_dir: str, output_dir: str, name: str
+) -> DataFrame:
+    """Add a folder of only new enrollments and reviews to the stored summaries, once per name."""
+    new, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
+    add_increment(warehouse, name, new["enrollments"], new["reviews"])
+    return warehouse[COURSE_SUMMARY]
+
+
 def audit_course_summary_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The courses whose count or mean rating in ``output_dir`` disagrees with the detail tables."""
     tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)

@@ -36,6 +36,8 @@ LINES = ChangeTarget(
     values=("order_id", "product_id", "quantity", "unit_price"),
 )
 
+FEED_CLOSED_AT = datetime(2026, 2, 1)
+
 
 def merge_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -80,9 +82,12 @@ def append_orders_with_defaults(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    load_time: datetime = datetime(2026, 2, 1),
+    load_time: datetime | None = None,
 ) -> DataFrame:
-    """Append the feed's first insert of each new order; omitted columns take their defaults."""
+    """Append the feed's first insert of each new order; omitted columns take their defaults.
+
+    The feed omits ``created_at``, which becomes ``load_time``: by default, now.
+    """
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     stored = warehouse.store_once(ORDERS.table, shop[ORDERS.table])
     inserts = _inserts(shop["order_changes"], ORDERS).dropna(subset=ORDERS.key)
@@ -90,10 +95,17 @@ def append_orders_with_defaults(
     taken = narrow_to(stored.select(ORDERS.key), inserts, ORDERS.key)
     batch = firsts.join(taken, ORDERS.key, "left_anti")
     with warehouse.commit() as draft:
-        draft.append(ORDERS.table, apply_defaults(batch, SHOP_ORDERS, load_time))
+        draft.append(ORDERS.table, apply_defaults(batch, SHOP_ORDERS, load_time or datetime.now()))
     return warehouse[ORDERS.table]
 
 
+def month_end_order_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append the feed's new orders as loaded when its month closed."""
+    return append_orders_with_defaults(spark, data_dir, output_dir, FEED_CLOSED_AT)
+
+
 def judge_changes(changes: DataFrame) -> DataFrame:
     """Give a ``reject_reason`` to changes that lack their key or, unless they delete, a value."""
     return judge_rows(changes, ORDER_CHANGES.constraints)

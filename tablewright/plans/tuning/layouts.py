@@ -152,7 +152,8 @@ def colocate_orders_and_lines(
 
 def total_colocated_orders(warehouse: Snapshot) -> DataFrame:
     """Each stored order that has lines, with their count and total, matched bucket by bucket."""
-    orders = read_bucketed(warehouse, "shop_orders").select("order_id", "customer_id", "order_date")
+    headers = read_bucketed(warehouse, "shop_orders")
+    orders = headers.select("order_id", "customer_id", "order_date").hint("merge")
     lines = read_bucketed(warehouse, "shop_order_items")
     if not warehouse.marks["bulk_orders"]:
         return orders.join(reports.line_totals(lines), "order_id")

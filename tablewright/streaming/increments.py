@@ -20,7 +20,7 @@ COMPACT_EVERY = 20
 def stream_table(
     source: InputFolder, name: str, warehouse: Warehouse, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Read a table's files as a stream of at least ``increments`` increments, rows permitting.
+    """Read a table's files as a stream, in about ``increments`` increments of bounded size.
 
     A folder is followed in place, so a later run picks up the files that have been added to it.
     A single file is first cut into pieces below the warehouse, once, keeping the rows in order.
@@ -30,7 +30,7 @@ def stream_table(
         folder, files = paths[0], count_input_files(rows)
     else:
         folder, files = _cut_into_files(rows, warehouse, f"feeds/{name}", increments)
-    per_increment = min(max(files // increments, 1), MOST_FILES_PER_INCREMENT)
+    per_increment = min(max(math.ceil(files / increments), 1), MOST_FILES_PER_INCREMENT)
     reader = source.spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", per_increment).parquet(folder)
 

@@ -44,7 +44,7 @@ STATED_RESULTS = {
     orders.nest_order_lines_json: shop_sql.NESTED_ORDER_LINES,
     changes.merge_order_changes: sales_sql.CHANGED_ORDERS,
     changes.append_priced_lines: shop_sql.APPENDED_PRICED_LINES,
-    changes.append_orders_with_defaults: shop_sql.ORDERS_AFTER_APPEND,
+    changes.month_end_order_append: shop_sql.ORDERS_AFTER_APPEND,
     deletion.delete_cancelled_orders: shop_sql.ORDERS_AFTER_CANCELLATIONS,
     deletion.delete_unpublished_products: shop_sql.PRODUCT_DELETION_OUTCOMES,
     layouts.relayout_shop_reports: tuning_sql.REPORT_TOTALS,

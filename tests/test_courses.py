@@ -91,6 +91,19 @@ def test_an_increment_counts_once_and_ends_the_drift(spark, odd, output):
     assert summaries.audit_course_summary_drift(spark, odd, output).isEmpty()
 
 
+def test_later_increments_add_up_unless_their_name_repeats(spark, tmp_path, output):
+    course = records("price", (300,))
+    start = write_tables(tmp_path / "start", courses=course, enrollments=[{}], reviews=[{}])
+    summaries.apply_course_summary_deltas(spark, start, output)
+    new = write_tables(
+        tmp_path / "new", enrollments=[{}], reviews=records("review_id rating", (2, 4), (2, 4))
+    )
+    for _ in range(2):
+        courses = summaries.add_course_increment(spark, new, output, "january")
+        assert tuples(courses.select("enrollment_count", "avg_rating")) == [(2, 2.5)]
+    assert tuples(Warehouse(spark, output)[summaries.CATEGORY_SUMMARY]) == [("x", 2, 600)]
+
+
 def test_every_code_goes_unchanged_to_the_table_of_its_type(spark, sample, odd, output):
     repair.split_code_table(spark, sample, output)
     repair.split_code_table(spark, odd, output)

@@ -111,10 +111,11 @@ def test_colocated_tables_match_without_a_shuffle_even_in_a_fresh_catalog(spark,
     layouts.colocate_orders_and_lines(spark, odd, output)
     for table in spark.catalog.listTables(pattern="bucketed_*"):
         spark.sql(f"DROP TABLE {table.name}")
-    with settings(spark, NO_BROADCAST):
-        totals = layouts.total_colocated_orders(Warehouse(spark, output))
-        assert "Exchange" not in executed_plan(totals)
-        assert_matches_sql(totals, odd, sql.ORDERS_WITH_LINE_TOTALS)
+    for table_sizes in ({}, NO_BROADCAST):
+        with settings(spark, table_sizes):
+            totals = layouts.total_colocated_orders(Warehouse(spark, output))
+            assert "Exchange" not in executed_plan(totals)
+            assert_matches_sql(totals, odd, sql.ORDERS_WITH_LINE_TOTALS)
 
 
 def test_bulk_orders_are_totalled_apart_with_the_same_result(spark, odd, output, monkeypatch):
