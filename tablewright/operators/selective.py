@@ -37,10 +37,10 @@ def join_selection(
     """Inner-join or semi-join a large table to rows that were filtered out of another.
 
     Spark takes a filtered table to be as large as the whole, and would shuffle all of ``rows`` to
-    meet a handful of matches. So a selection that looks too large to broadcast is computed first.
+    meet a handful of matches. So unless a side looks small, the selection is computed first.
     Its true size then decides the kind of join, and its keys, or their range, filter the scan.
     """
-    if looks_broadcastable(selection):
+    if looks_broadcastable(rows) or looks_broadcastable(selection):
         return rows.join(selection, key, how)
     selection, keys = materialize_measured(
         selection, count=F.count(key), least=F.min(key), greatest=F.max(key)

@@ -30,6 +30,7 @@ from tablewright.operators.combine import join_grouped, join_preaggregated, stac
 from tablewright.operators.trees import as_links
 from tablewright.operators.validation import REASON, quarantine_of, store_judged
 from tablewright.plans.shop.products import CATEGORY
+from tablewright.scratch import materialize
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 
@@ -83,7 +84,7 @@ def subtree_products(
 def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, revenue and distinct orders of every category's whole subtree."""
     shop = InputFolder(spark, data_dir)
-    closure = category_closure(shop["shop_categories"])
+    closure = materialize(category_closure(shop["shop_categories"]))
     products = shop["shop_products"].select("product_id", "subcategory_id")
     stocked = (
         subtree_items(closure, products.groupBy("subcategory_id").count(), "subcategory_id")

@@ -108,17 +108,16 @@ def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
         .where((F.col("customer_id") == customer_id) & (F.col("order_date") >= since))
         .select("order_id", "order_date")
     )
-    history = (
-        join_selection(shop["shop_order_items"], orders, "order_id")
-        .join(shop["shop_products"].select("product_id", "product_name"), "product_id")
-        .select(
-            "order_id",
-            "order_date",
-            "product_name",
-            "quantity",
-            yen("unit_price"),
-            line_amount().alias("subtotal"),
-        )
+    lines = shop["shop_order_items"].select("order_id", "product_id", "quantity", "unit_price")
+    bought = join_selection(lines, orders, "order_id")
+    names = shop["shop_products"].select("product_id", "product_name")
+    history = join_selection(names, bought, "product_id").select(
+        "order_id",
+        "order_date",
+        "product_name",
+        "quantity",
+        yen("unit_price"),
+        line_amount().alias("subtotal"),
     )
     # A sort reads its input twice, first for the ranges. This keeps it from rescanning the lines.
     return history.hint("rebalance").orderBy(F.desc("order_date"), "order_id")
