@@ -37,9 +37,15 @@ def closure_depths(closure: DataFrame) -> DataFrame:
     return tops.toDF("node", "root", "depth").join(sizes.toDF("node", "subtree_size"), "node")
 
 
-def subtree_items(closure: DataFrame, items: DataFrame, node: str) -> DataFrame:
-    """Each item once per ``ancestor`` at or above the node that it hangs on, with the ``depth``."""
-    return items.join(closure.withColumnRenamed("descendant", node), node)
+def subtree_items(
+    closure: DataFrame, starts: DataFrame, nodes: DataFrame, items: DataFrame, key: str
+) -> DataFrame:
+    """The items at or below each start, with the ``ancestor``, ``depth`` and their node's columns.
+
+    ``key`` is the column that identifies a row of ``nodes``, and that items hang on it by.
+    """
+    below = closure_descendants(closure, starts).withColumnRenamed("descendant", key)
+    return join_grouped(items, below.join(nodes, key), key)
 
 
 def audit_closure(closure: DataFrame, links: DataFrame) -> DataFrame:
@@ -119,9 +125,8 @@ def closure_move(closure: DataFrame, moves: DataFrame) -> DataFrame:
     )
     cuts = least_row(carried, ["descendant"], ["cut"])
     kept = closure.join(cuts, "descendant", "left").where("cut IS NULL OR depth <= cut")
-    gained = subtree_items(closure, cuts, "parent").withColumn(
-        "depth", F.col("depth") + F.col("cut") + 1
-    )
+    above = closure.withColumnRenamed("descendant", "parent")
+    gained = cuts.join(above, "parent").withColumn("depth", F.col("depth") + F.col("cut") + 1)
     return kept.select(*PAIR).union(gained.select(*PAIR))
 
 

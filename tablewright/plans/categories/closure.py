@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType
 
 from tablewright.functions.dates import local_timestamp
 from tablewright.functions.money import line_amount
+from tablewright.operators.balance import hot_keys
 from tablewright.operators.closure import (
     PAIR,
     audit_closure,
@@ -19,18 +20,17 @@ from tablewright.operators.closure import (
     closure_delete_nodes,
     closure_delete_subtrees,
     closure_depths,
-    closure_descendants,
     closure_insert,
     closure_move,
     closure_nodes,
     judge_moves,
     subtree_items,
 )
-from tablewright.operators.combine import join_grouped, join_preaggregated, stack_labelled
-from tablewright.operators.trees import as_links
+from tablewright.operators.combine import join_preaggregated, join_snowflake, stack_labelled
+from tablewright.operators.rollup import roll_up
+from tablewright.operators.trees import as_links, root_paths
 from tablewright.operators.validation import REASON, quarantine_of, store_judged
 from tablewright.plans.shop.products import CATEGORY
-from tablewright.scratch import materialize
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 
@@ -68,10 +68,8 @@ def subtree_products(
     categories = shop["shop_categories"]
     closure = stored_closure(Warehouse(spark, output_dir), categories)
     starts = categories.where(F.col("category_name") == category).select("category_id")
-    below = closure_descendants(closure, starts).withColumnRenamed("descendant", "subcategory_id")
     names = _names(categories).toDF("subcategory_id", "subcategory_name")
-    nodes = below.join(names, "subcategory_id")
-    return join_grouped(shop["shop_products"], nodes, "subcategory_id").select(
+    return subtree_items(closure, starts, names, shop["shop_products"], "subcategory_id").select(
         F.col("ancestor").alias("start_id"),
         "product_id",
         "product_name",
@@ -84,34 +82,25 @@ def subtree_products(
 def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, revenue and distinct orders of every category's whole subtree."""
     shop = InputFolder(spark, data_dir)
-    closure = materialize(category_closure(shop["shop_categories"]))
-    products = shop["shop_products"].select("product_id", "subcategory_id")
-    stocked = (
-        subtree_items(closure, products.groupBy("subcategory_id").count(), "subcategory_id")
-        .groupBy("ancestor")
-        .agg(F.sum("count").alias("product_count"))
-    )
-    # Lines are reduced to one row per order and node before they are repeated for each ancestor.
+    categories, lines = shop["shop_categories"], shop["shop_order_items"]
+    paths = root_paths(category_links(categories)).withColumn("path", F.reverse("path"))
+    hung = shop["shop_products"].select("product_id", F.col("subcategory_id").alias("node"))
+    products = hung.join(paths, "node")
+    stocked = products.select(F.explode("path").alias("category_id")).groupBy("category_id")
     order_sales = (
-        shop["shop_order_items"]
-        .join(products, "product_id")
-        .groupBy("order_id", "subcategory_id")
+        join_snowflake(lines, "product_id", hung, "node", paths)
+        .groupBy("order_id", "path")
         .agg(F.sum(line_amount()).alias("sales"))
         .join(shop["shop_orders"].select("order_id"), "order_id")
     )
-    sold = (
-        subtree_items(closure, order_sales, "subcategory_id")
-        .groupBy("ancestor")
-        .agg(F.sum("sales").alias("total_sales"), F.count_distinct("order_id").alias("order_count"))
-    )
-    figures = join_preaggregated(
-        closure_nodes(closure).toDF("ancestor"),
-        "ancestor",
-        stocked,
-        sold,
+    sold = roll_up(order_sales, "order_id", "sales", hot_keys(lines, "order_id"))
+    return join_preaggregated(
+        _names(categories).join(paths, F.col("category_id") == F.col("node"), "left_semi"),
+        "category_id",
+        stocked.agg(F.count("*").alias("product_count")),
+        sold.toDF("category_id", "total_sales", "order_count"),
         zero=["product_count", "total_sales", "order_count"],
-    ).withColumnRenamed("ancestor", "category_id")
-    return _names(shop["shop_categories"]).join(figures, "category_id")
+    )
 
 
 def audit_closure_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

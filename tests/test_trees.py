@@ -1,10 +1,13 @@
 """Tree walks and closure edits against a node-by-node walk in Python."""
 
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.operators import closure, trees
+from tablewright.operators.rollup import roll_up
 from tablewright.operators.validation import accepted
 from tablewright.sources.reading import inline_table
 from tests.support import bag, tuples
@@ -92,6 +95,24 @@ def test_heirs_skip_any_number_of_deleted_nodes(spark):
     assert heirs == {node: 1 if node < 50 else None for node in deleted}
 
 
+@pytest.mark.parametrize("hot", [[], [0, 3]])
+def test_a_member_counts_once_in_every_subtree_that_it_touches(spark, hot):
+    forest = SMALL_TREE | chain(20, 4, None) | {0: 9}
+    random = Random(0)
+    facts = [
+        (member, walk(forest, node)[0][::-1], random.randint(-5, 9))
+        for member in range(12)
+        for node in random.sample(list(forest), random.randint(1, 8))
+    ]
+    expected = []
+    for node in forest:
+        if below := [fact for fact in facts if node in fact[1]]:
+            members, _, amounts = zip(*below)
+            expected.append((node, sum(amounts), len(set(members))))
+    table = inline_table(spark, facts, "member bigint, path array<bigint>, amount bigint")
+    assert bag(roll_up(table, "member", "amount", hot)) == bag(expected)
+
+
 def test_inserting_equals_rebuilding(spark):
     grown = SMALL_TREE | {10: 5, 11: 10, 12: None, 13: 12, 14: 99, 15: 16, 16: 15}
     added = closure.closure_insert(stored_closure(spark, SMALL_TREE), links(spark, grown))
