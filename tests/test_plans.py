@@ -9,6 +9,7 @@ from tablewright.operators.combine import join_grouped
 from tablewright.plans.courses.reports import first_courses_wide
 from tablewright.plans.sales import reports
 from tablewright.plans.shop import orders, products
+from tablewright.scratch import materialize_measured
 from tests.support import NO_BROADCAST, executed_plan, settings
 
 # Adaptive execution as it is by default, with its size thresholds scaled down to the test's rows.
@@ -46,11 +47,20 @@ def test_the_monthly_report_reads_only_its_columns_and_streams_the_lines(spark,
     assert "BuildLeft" not in plan
 
 
-def test_a_customers_orders_filter_the_scan_of_a_large_line_table(spark, sample):
+def test_a_customers_orders_filter_the_scans_of_large_tables(spark, sample, monkeypatch):
+    stored_steps = []
+
+    def record(rows, **metrics):
+        stored_steps.append(rows)
+        return materialize_measured(rows, **metrics)
+
+    monkeypatch.setattr("tablewright.operators.selective.materialize_measured", record)
     with settings(spark, NO_BROADCAST):
-        plan = executed_plan(reports.customer_order_history(spark, sample))
-    (line_scan,) = (step for step in plan.splitlines() if "shop_order_items" in step)
-    assert "In(order_id" in line_scan.partition("PushedFilters")[2]
+        history = reports.customer_order_history(spark, sample)
+        steps = "".join(map(executed_plan, [*stored_steps, history])).splitlines()
+    for table, key in (("shop_order_items", "order_id"), ("shop_products", "product_id")):
+        (scan,) = (step for step in steps if table in step)
+        assert f"In({key}" in scan.partition("PushedFilters")[2]
 
 
 def test_only_the_first_courses_of_a_learner_are_shuffled(spark, sample):
