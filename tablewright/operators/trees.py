@@ -106,12 +106,14 @@ def _walk(walks: DataFrame, reach: int = 1) -> DataFrame:
     is_open = F.col("outcome").isNull()
     has_paths = "passed" in walks.columns
     ended: list[DataFrame] = []
+
+    def with_ended(latest: DataFrame) -> DataFrame:
+        known = stack([*ended, latest])
+        # Long paths compress so well that a small file is no sign that they can be broadcast.
+        return known.hint("merge") if has_paths and reach > _UNPROVEN_PATH_LENGTH else known
+
     while True:
-        known = stack([*ended, walks])
-        if has_paths and reach > _UNPROVEN_PATH_LENGTH:
-            # Long paths compress so well that a small file is no sign that they can be broadcast.
-            known = known.hint("merge")
-        walks = _jump(walks, known)
+        walks = _jump(walks, known=with_ended(walks))
         reach *= _JUMPS_PER_PASS + 1
         walks, found = materialize_measured(
             walks, open=F.count_if(is_open), longest=F.max(F.when(~is_open, F.col("steps")))
@@ -119,11 +121,11 @@ def _walk(walks: DataFrame, reach: int = 1) -> DataFrame:
         # A walk that ends passes a node at every shorter distance from its end. So if none ended
         # at the edge of this pass's reach, there is no longer one, and the open ones are endless.
         if not found["open"] or (found["longest"] or 0) < reach - 1:
-            return stack([*ended, walks.fillna({"outcome": CYCLE})])
+            return with_ended(walks.fillna({"outcome": CYCLE}))
         ended.append(walks.where(~is_open))
         walks = walks.where(is_open)
         if has_paths and reach == _UNPROVEN_PATH_LENGTH:
-            outcomes = _walk(stack([*ended, walks]).drop("passed"), reach)
+            outcomes = _walk(with_ended(walks).drop("passed"), reach)
             walks = walks.join(outcomes.where(F.col("outcome") == ROOT), "node", "left_semi")
 
 
