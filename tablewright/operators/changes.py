@@ -1,7 +1,8 @@
 """Applying a feed of inserts, updates and deletes that may arrive late or more than once.
 
-Per key the change with the greatest ``change_id`` wins. Winning changes are remembered in a
-ledger, deletes included, so that an older change that turns up later has no effect.
+Per key the change with the greatest ``change_id`` wins. A ledger keeps each key's winning change,
+deletes included, so that an older change that turns up later has no effect. It is stored in ranges
+of the key, and a batch reads and rewrites only the ranges that it falls in.
 """
 
 from dataclasses import dataclass
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.combine import greatest_row
 from tablewright.operators.selective import narrow_to
+from tablewright.scratch import materialize_counted
 from tablewright.sources.reading import Tables
 from tablewright.sources.warehouse import Draft
 
 VERSION = "last_change_id"
 IS_DELETED = "is_deleted"
+PREVIOUS = "previous"
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,29 @@ def latest_changes(changes: DataFrame, target: ChangeTarget) -> DataFrame:
     return greatest_row(own, [target.key], [VERSION])
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """Rows as a ledger holds them before any change has touched them."""
+    return rows.withColumns({VERSION: F.lit(None).cast("bigint"), IS_DELETED: F.lit(False)})
+
+
 def record_changes(
     draft: Draft, ledger: str, changes: DataFrame, target: ChangeTarget
 ) -> DataFrame:
-    """Append to a ledger, and return, the winning changes that are newer than what it has."""
-    key, latest = target.key, latest_changes(changes, target)
-    if ledger in draft:
-        applied = narrow_to(draft[ledger].select(key, VERSION), latest, key)
-        is_stale = (F.col(key) == F.col("_key")) & (F.col(VERSION) <= F.col("_version"))
-        latest = latest.join(applied.toDF("_key", "_version"), is_stale, "left_anti")
-    return draft.append(ledger, latest)
+    """Fold into a ledger, and return, the winning changes that are newer than what it has.
+
+    Each comes with the ledger's ``previous`` row for its key, null if there was none.
+    """
+    key, own = target.key, changes.where(F.col("entity") == target.entity)
+    touched = draft.partitions_of(ledger, own.select(key))
+    stored = draft.read_partitions(ledger, key, touched)
+    earlier = narrow_to(stored, own, key).select(key, F.struct("*").alias(PREVIOUS))
+    is_newer = F.coalesce(F.col(VERSION) > F.col(PREVIOUS)[VERSION], F.lit(True))
+    latest = latest_changes(own, target).join(earlier, key, "left")
+    newer, count = materialize_counted(latest.where(is_newer))
+    if count:
+        folded = stored.join(newer, key, "left_anti").unionByName(newer.select(stored.columns))
+        draft.replace_partitions(ledger, folded, key, touched)
+    return newer
 
 
 def merge_changes(table: DataFrame, latest: DataFrame, key: str) -> DataFrame:

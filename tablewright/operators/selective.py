@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import looks_broadcastable
-from tablewright.scratch import materialize_measured
 
 MOST_LITERAL_KEYS = 200
 
@@ -31,22 +30,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     return table.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
-def join_selection(
-    rows: DataFrame, selection: DataFrame, key: str, how: str = "inner"
-) -> DataFrame:
-    """Inner-join or semi-join a large table to rows that were filtered out of another.
-
-    Spark takes a filtered table to be as large as the whole, and would shuffle all of ``rows`` to
-    meet a handful of matches. So unless a side looks small, the selection is computed first.
-    Its true size then decides the kind of join, and its keys, or their range, filter the scan.
-    """
-    if looks_broadcastable(rows) or looks_broadcastable(selection):
-        return rows.join(selection, key, how)
-    selection, keys = materialize_measured(
-        selection, count=F.count(key), least=F.min(key), greatest=F.max(key)
-    )
-    if keys["count"] <= MOST_LITERAL_KEYS:
-        rows = look_up(rows, selection, key)
-    else:
-        rows = rows.where(F.col(key).between(keys["least"], keys["greatest"]))
-    return rows.join(selection, key, how)
+def within_span(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows from a batch's least key to its greatest, as a filter that lets the scan skip."""
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(least, greatest))

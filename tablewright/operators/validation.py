@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import first_label
+from tablewright.operators.combine import join_grouped
 from tablewright.operators.selective import narrow_to
+from tablewright.scratch import materialize_counted
 from tablewright.sources.reading import Tables
 from tablewright.sources.spec import ForeignKey, RowRule
 from tablewright.sources.warehouse import Draft
@@ -36,14 +38,14 @@ def judge_rows(
 ) -> DataFrame:
     """Add ``reject_reason``: the first of the rules that a row breaks, null if it breaks none.
 
-    ``parents`` holds the tables that foreign keys refer to; their keys must be unique.
+    ``parents`` holds the tables that foreign keys refer to. A repeated parent multiplies no row.
     """
     judged, broken = rows, {}
     for place, rule in enumerate(rules):
         if isinstance(rule, ForeignKey):
             found = f"_found_{place}"
-            keys = parent_keys(rule, parents).withColumn(found, F.lit(True))
-            judged = judged.join(keys, rule.column, "left")
+            keys = parent_keys(rule, parents).distinct().withColumn(found, F.lit(True))
+            judged = join_grouped(judged, keys, rule.column, "left")
             condition = F.col(rule.column).isNotNull() & F.col(found).isNull()
         else:
             condition = rule.is_broken()
@@ -70,10 +72,13 @@ def store_judged(draft: Draft, table: str, judged: DataFrame) -> None:
 def quarantine_new(draft: Draft, table: str, refused: DataFrame, key: str) -> None:
     """Add refused rows to a table's quarantine, each ``key`` once however often it is delivered."""
     name = quarantine_of(table)
-    refused = refused.dropDuplicates([key])
-    if name in draft:
-        refused = refused.join(narrow_to(draft[name].select(key), refused, key), key, "left_anti")
-    draft.append(name, refused)
+    draft.keep_in_ranges(name, refused.schema, key)
+    refused, count = materialize_counted(refused.dropDuplicates([key]))
+    if count and draft.paths(name):
+        stored = draft.read_partitions(name, key, draft.partitions_of(name, refused.select(key)))
+        refused, count = materialize_counted(refused.join(stored, key, "left_anti"))
+    if count:
+        draft.rewrite_partitions(name, refused.select(key), refused.unionByName)
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

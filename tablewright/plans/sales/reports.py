@@ -1,4 +1,8 @@
-"""The sales reports. Every order status counts, and a line is worth the price recorded on it."""
+"""The sales reports. Every order status counts, and a line is worth the price recorded on it.
+
+Each report is one lazy plan and writes nothing. Where the table that it selects from is too large
+to broadcast, Spark builds a Bloom filter of the selected keys and applies it to the next table.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,7 +13,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import format_year_month, month_start
 from tablewright.functions.money import line_amount, yen
 from tablewright.operators.combine import join_snowflake
-from tablewright.operators.selective import join_selection
 from tablewright.sources.reading import InputFolder, Tables
 
 # What the reports are about unless they are told otherwise.
@@ -109,9 +112,9 @@ def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
         .select("order_id", "order_date")
     )
     lines = shop["shop_order_items"].select("order_id", "product_id", "quantity", "unit_price")
-    bought = join_selection(lines, orders, "order_id")
+    bought = lines.join(orders, "order_id")
     names = shop["shop_products"].select("product_id", "product_name")
-    history = join_selection(names, bought, "product_id").select(
+    history = bought.join(names, "product_id").select(
         "order_id",
         "order_date",
         "product_name",
@@ -125,13 +128,13 @@ def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
 
 def period_sales(shop: Tables, first: date, last: date) -> DataFrame:
     orders = shop["shop_orders"].where(F.col("order_date").between(first, last)).select("order_id")
+    # Counting the join key itself would tie the count to the join's partitions, and Spark would
+    # then not split that of a huge order. Its complement is just as distinct.
+    order_count = F.count_distinct(F.bitwise_not("order_id"))
     return (
-        _categorize(join_selection(shop["shop_order_items"], orders, "order_id"), shop)
+        _categorize(shop["shop_order_items"].join(orders, "order_id"), shop)
         .groupBy("category_name")
-        .agg(
-            F.sum(line_amount()).alias("total_sales"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
+        .agg(F.sum(line_amount()).alias("total_sales"), order_count.alias("order_count"))
         .orderBy(F.desc("total_sales"))
     )
 
@@ -143,10 +146,11 @@ def prefecture_sales(shop: Tables, prefecture: str, distinct_orders: bool = Fals
         .select("customer_id", "customer_name")
     )
     orders = shop["shop_orders"].select("order_id", "customer_id")
-    orders = join_selection(orders, customers.select("customer_id"), "customer_id", "left_semi")
+    orders = orders.join(customers, "customer_id", "left_semi")
     order_count = F.count_distinct("order_id") if distinct_orders else F.count("*")
     totals = (
-        join_selection(shop["shop_order_items"], orders, "order_id")
+        shop["shop_order_items"]
+        .join(orders, "order_id")
         .groupBy("customer_id")
         .agg(order_count.alias("order_count"), F.sum(line_amount()).alias("total_sales"))
     )

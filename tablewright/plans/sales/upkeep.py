@@ -1,27 +1,27 @@
 """Keeping the stored monthly summary right while orders and lines change.
 
 An order count cannot be added up over lines or categories, but it can over whole orders. So a
-refresh takes away what the affected orders contributed and adds what they contribute now. Its work
-follows the size of the change: the detail tables are scanned for those orders, and not rewritten.
+refresh takes away what the affected orders contributed and adds what they contribute now. To find
+those orders it keeps three narrow tables, each in ranges of the key that it is searched by: the
+date of each order, the lines of each order, and the order of each line. A batch reads and rewrites
+only the ranges that it touches.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
-from tablewright.functions.conditions import holds
 from tablewright.operators.changes import (
     IS_DELETED,
-    VERSION,
-    ChangeTarget,
+    PREVIOUS,
     latest_changes,
     merge_changes,
     record_changes,
+    unchanged,
 )
-from tablewright.operators.combine import stack, union_distinct
+from tablewright.operators.combine import stack_labelled, union_distinct
 from tablewright.operators.selective import narrow_to
 from tablewright.operators.summaries import apply_group_deltas, audit_summary_drift
 from tablewright.operators.validation import accepted, quarantine_new, rejected
@@ -30,11 +30,11 @@ from tablewright.plans.sales.summary import SUMMARY, SUMMARY_KEY
 from tablewright.plans.shop.changes import LINES, ORDERS, judge_changes
 from tablewright.scratch import materialize, materialize_measured
 from tablewright.sources.reading import InputFolder, Tables
-from tablewright.sources.warehouse import Draft, Warehouse
+from tablewright.sources.warehouse import Draft, Snapshot, Warehouse
 
-_IS_NEW = "is_new"
-# The version of a row that no change has touched: below that of any change.
-_ORIGINAL_VERSION = -(2**63)
+ORDER_DATES = ORDERS.ledger(SUMMARY)
+LINE_ORDERS = LINES.ledger(SUMMARY)
+ORDER_LINES = f"{SUMMARY}_lines"
 
 
 def refresh_sales_summary(
@@ -42,10 +42,9 @@ def refresh_sales_summary(
 ) -> DataFrame:
     """Bring the stored monthly summary up to date with ``order_changes``.
 
-    Only months whose figures change are rewritten. The applied changes are stored along with the
-    summary, so a repeated or interrupted refresh ends in the same table. The orders and lines in
-    ``data_dir`` must stay those that the summary began with; after a new export of them, run
-    ``materialize_sales_summary`` to begin anew.
+    Only months whose figures change are rewritten. The first run also stores what it needs of the
+    orders and lines, and each run folds its changes into that, so a repeated or interrupted refresh
+    ends in the same table. To begin anew from another export, run ``materialize_sales_summary``.
     """
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     start_summary(warehouse, shop)
@@ -75,9 +74,16 @@ def start_summary(warehouse: Warehouse, shop: Tables) -> None:
     """Store the shop's summary with a folder per month, unless such a one is already kept."""
     if SUMMARY in warehouse and warehouse.tables[SUMMARY].partition_by:
         return
+    dates = unchanged(shop[ORDERS.table].select(ORDERS.key, "order_date"))
+    homes = unchanged(shop[LINES.table].select(LINES.key, "order_id"))
     with warehouse.commit() as draft:
-        draft.drop(ORDERS.ledger(SUMMARY), LINES.ledger(SUMMARY))
-        draft.replace(SUMMARY, _by_month(monthly_sales(shop)), "year_month")
+        run_concurrently(
+            draft.spark,
+            partial(draft.replace, SUMMARY, _by_month(monthly_sales(shop)), "year_month"),
+            partial(draft.replace_in_ranges, ORDER_DATES, dates, ORDERS.key),
+            partial(draft.replace_in_ranges, LINE_ORDERS, homes, LINES.key),
+            partial(draft.replace_in_ranges, ORDER_LINES, LINES.rows(shop), "order_id"),
+        )
 
 
 def add_to_summary(draft: Draft, name: str, deltas: DataFrame) -> None:
@@ -90,66 +96,51 @@ def add_to_summary(draft: Draft, name: str, deltas: DataFrame) -> None:
 
 
 def apply_changes_to_summary(draft: Draft, shop: Tables, changes: DataFrame) -> None:
-    """Apply one batch of changes. ``shop`` holds the tables as they were when the summary began."""
-    judged = judge_changes(changes)
+    """Apply one batch of changes. Of ``shop``, only products and categories are read."""
+    before, judged = Snapshot(draft.spark, draft.folder, draft.tables, {}), judge_changes(changes)
     order_changes, line_changes, _ = run_concurrently(
         draft.spark,
-        partial(_extend_ledger, draft, accepted(judged), ORDERS),
-        partial(_extend_ledger, draft, accepted(judged), LINES),
+        partial(record_changes, draft, ORDER_DATES, accepted(judged), ORDERS),
+        partial(record_changes, draft, LINE_ORDERS, accepted(judged), LINES),
         partial(quarantine_new, draft, "order_changes", rejected(judged), "change_id"),
     )
-    add_to_summary(draft, SUMMARY, _summary_deltas(shop, order_changes, line_changes))
+    # A changed line affects the order that it leaves as well as the one that it joins.
+    both_orders = F.explode(F.array("order_id", f"{PREVIOUS}.order_id")).alias("order_id")
+    homes = line_changes.select(both_orders).dropna()
+    merge = partial(merge_changes, latest=line_changes, key=LINES.key)
+    draft.rewrite_partitions(ORDER_LINES, homes, merge)
+    affected = materialize(union_distinct([order_changes.select("order_id"), homes]))
+    add_to_summary(draft, SUMMARY, _summary_deltas(shop, affected, before, draft))
 
 
-def _summary_deltas(shop: Tables, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-    """The signed figures by which the changes marked as new move the summary."""
-    order_versions = stack([ORDERS.rows(shop), order_changes])
-    line_versions = stack([LINES.rows(shop), line_changes])
+def _summary_deltas(
+    shop: Tables, orders: DataFrame, before: Snapshot, after: Snapshot
+) -> DataFrame:
+    """The signed figures by which the given orders have moved the summary."""
 
-    # A changed line affects the order that it leaves as well as the one that it joins.
-    homes = line_versions.join(line_changes.where(_IS_NEW), LINES.key, "left_semi")
-    touched = (order_changes.where(_IS_NEW), homes)
-    affected = materialize(union_distinct(rows.select("order_id") for rows in touched))
-    orders = order_versions.join(affected, "order_id", "left_semi")
-    lines = materialize(line_versions.join(affected, "order_id", "left_semi"))
-    # A line that was once in an affected order may since have been moved or deleted.
-    elsewhere = line_changes.join(lines, LINES.key, "left_semi")
+    def both_states(name: str) -> DataFrame:
+        states = {
+            sign: state.read_partitions(name, "order_id", state.partitions_of(name, orders))
+            for sign, state in ((-1, before), (1, after))
+        }
+        return materialize(stack_labelled(states, "sign").join(orders, "order_id", "left_semi"))
 
+    dates, lines = run_concurrently(
+        after.spark, partial(both_states, ORDER_DATES), partial(both_states, ORDER_LINES)
+    )
     # The two states of an order pass through one computation as if they were two orders.
-    states = {
-        ORDERS.table: _before_and_after(orders, ORDERS.key, ["order_date"]),
-        LINES.table: _before_and_after(stack([lines, elsewhere]), LINES.key, LINES.values),
+    tables = {
+        ORDERS.table: dates.where(~F.col(IS_DELETED)),
+        LINES.table: lines,
         "shop_products": narrow_to(shop["shop_products"], lines, "product_id"),
         "shop_categories": shop["shop_categories"],
     }
-    sales = order_category_sales(states, order_key=["order_id", "sign"])
+    sales = order_category_sales(tables, order_key=["order_id", "sign"])
     signed = sales.withColumn("sales", F.col("sign") * F.col("sales"))
     deltas = sum_by_month(signed, F.sum("sign").alias("order_count"))
     return deltas.where("total_sales <> 0 OR order_count <> 0")
 
 
-def _extend_ledger(draft: Draft, changes: DataFrame, target: ChangeTarget) -> DataFrame:
-    """Record a batch, and return all changes applied so far with the batch's marked as new."""
-    ledger = target.ledger(SUMMARY)
-    earlier = [draft[ledger]] if ledger in draft else []
-    new = record_changes(draft, ledger, changes, target)
-    return stack([new.withColumn(_IS_NEW, F.lit(True)), *earlier])
-
-
-def _before_and_after(versions: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Each row as it was before the new changes, with ``sign`` -1, and as it is now, with 1."""
-
-    def state(sign: int, recency: Column) -> Column:
-        exists = F.max_by(~holds(F.col(IS_DELETED)), recency).alias("exists")
-        latest = (F.max_by(column, recency).alias(column) for column in values)
-        return F.struct(F.lit(sign).alias("sign"), exists, *latest)
-
-    version = F.coalesce(VERSION, F.lit(_ORIGINAL_VERSION))
-    both = F.array(state(-1, F.when(F.col(_IS_NEW).isNull(), version)), state(1, version))
-    states = versions.groupBy(key).agg(both.alias("states")).select(key, F.inline("states"))
-    return states.where(F.col("exists"))
-
-
 def _by_month(summary: DataFrame) -> DataFrame:
     """One file per month, written by as many tasks as there are cores."""
     return summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, "year_month")

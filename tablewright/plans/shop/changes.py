@@ -13,7 +13,13 @@ from pyspark.sql.types import LongType
 from tablewright.concurrency import run_concurrently
 from tablewright.functions.conditions import first_label
 from tablewright.functions.money import yen
-from tablewright.operators.changes import VERSION, ChangeTarget, merge_changes, record_changes
+from tablewright.operators.changes import (
+    VERSION,
+    ChangeTarget,
+    merge_changes,
+    record_changes,
+    unchanged,
+)
 from tablewright.operators.combine import least_row
 from tablewright.operators.edits import apply_defaults
 from tablewright.operators.keys import greatest_id, number_rows
@@ -58,7 +64,7 @@ def append_priced_lines(
     A stored line remembers its ``change_id``, so a retry appends nothing twice.
     """
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
-    inserts = _inserts(shop["order_changes"], LINES).distinct()
+    inserts = feed_inserts(shop["order_changes"], LINES).distinct()
     last_id = greatest_id(warehouse.store_once(LINES.table, shop[LINES.table]), LINES.key)
     with warehouse.commit() as draft:
         draft.add_column(LINES.table, "change_id", LongType())
@@ -90,7 +96,7 @@ def append_orders_with_defaults(
     """
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     stored = warehouse.store_once(ORDERS.table, shop[ORDERS.table])
-    inserts = _inserts(shop["order_changes"], ORDERS).dropna(subset=ORDERS.key)
+    inserts = feed_inserts(shop["order_changes"], ORDERS).dropna(subset=ORDERS.key)
     firsts = least_row(inserts, [ORDERS.key], ["change_id"]).select(ORDERS.key, *ORDERS.values)
     taken = narrow_to(stored.select(ORDERS.key), inserts, ORDERS.key)
     batch = firsts.join(taken, ORDERS.key, "left_anti")
@@ -112,14 +118,18 @@ def judge_changes(changes: DataFrame) -> DataFrame:
 
 
 def start_changing(warehouse: Warehouse, target: ChangeTarget, rows: DataFrame) -> None:
-    """Store a table that changes will be merged into, unless the warehouse already has it."""
-    warehouse.store_once(target.table, rows)
+    """Store a table in ranges of its key, unless the warehouse has it partitioned already."""
     with warehouse.commit() as draft:
+        if target.table not in draft:
+            draft.replace_in_ranges(target.table, rows, target.key)
+        draft.keep_in_ranges(target.table, rows.schema, target.key)
         draft.add_column(target.table, VERSION, LongType())
+        versions = unchanged(rows.select(target.key))
+        draft.keep_in_ranges(target.ledger(target.table), versions.schema, target.key)
 
 
 def apply_changes_to_table(draft: Draft, target: ChangeTarget, changes: DataFrame) -> None:
-    """Merge one batch into a stored table, rewriting only the files that hold a changed row."""
+    """Merge one batch into a stored table, rewriting only the partitions of changed rows."""
     judged = judge_changes(changes.where(F.col("entity") == target.entity))
     latest, _ = run_concurrently(
         draft.spark,
@@ -127,7 +137,7 @@ def apply_changes_to_table(draft: Draft, target: ChangeTarget, changes: DataFram
         partial(quarantine_new, draft, "order_changes", rejected(judged), "change_id"),
     )
     merge = partial(merge_changes, latest=latest, key=target.key)
-    draft.rewrite_matching(target.table, latest.select(target.key), merge)
+    draft.rewrite_partitions(target.table, latest.select(target.key), merge)
 
 
 def _price(inserts: DataFrame, products: DataFrame) -> DataFrame:
@@ -144,5 +154,6 @@ def _price(inserts: DataFrame, products: DataFrame) -> DataFrame:
     return offered.join(prices, "product_id", "left").withColumn(REASON, reason)
 
 
-def _inserts(changes: DataFrame, target: ChangeTarget) -> DataFrame:
+def feed_inserts(changes: DataFrame, target: ChangeTarget) -> DataFrame:
+    """The feed's inserts into one table."""
     return changes.where((F.col("entity") == target.entity) & (F.col("change_op") == "insert"))

@@ -9,9 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.sources.folder import TemporaryFolder
 
@@ -42,6 +44,12 @@ def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    stored, found = materialize_measured(rows, count=F.count("*"))
+    return stored, found["count"]
+
+
 @contextmanager
 def intermediates_scope(spark: SparkSession) -> Iterator[None]:
     """Release what is materialized in the block when it ends, as a long-running job must."""
@@ -61,5 +69,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A folder for sessions that run on this machine alone and name none."""
+    return f"file:{tempfile.mkdtemp(prefix='tablewright-')}"

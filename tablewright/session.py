@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark takes a filtered table to be as large as the whole, and would then build no Bloom
+    # filter from it. The filter's own size stays capped at a few megabytes.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1p",
     # Stream state grows with the data, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

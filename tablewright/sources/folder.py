@@ -40,6 +40,10 @@ class Folder:
     def total_bytes(self, name: str = "") -> int:
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
+    def modified_at(self, name: str = "") -> int:
+        """When a file was last written, in milliseconds since the epoch."""
+        return self._fs.getFileStatus(self._locate(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:

@@ -31,23 +31,23 @@ class InputFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._stored = Warehouse(spark, root)
+        self.stored = Warehouse(spark, root)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._stored:
-            return self._stored[name]
+        if name in self.stored:
+            return self.stored[name]
         return scan_table(self.spark, CATALOG[name], *self.paths(name))
 
     def names(self) -> list[str]:
         """The tables that are there."""
-        plain = (name for name in CATALOG if self._stored.folder.exists(f"{name}.parquet"))
-        return sorted({*plain, *self._stored.tables})
+        plain = (name for name in CATALOG if self.stored.folder.exists(f"{name}.parquet"))
+        return sorted({*plain, *self.stored.tables})
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that hold a table."""
-        if name in self._stored:
-            return self._stored.paths(name)
-        return [self._stored.folder.path(f"{name}.parquet")]
+        if name in self.stored:
+            return self.stored.paths(name)
+        return [self.stored.folder.path(f"{name}.parquet")]
 
 
 def table_bytes(home: InputFolder | Snapshot, name: str) -> int:

@@ -9,12 +9,12 @@ One process writes to a warehouse at a time; any number may read.
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from posixpath import basename
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,23 +25,29 @@ from pyspark.sql.types import DataType, StringType, StructType
 from tablewright.concurrency import run_concurrently
 from tablewright.scratch import scratch_folder
 from tablewright.sources.folder import Folder
+from tablewright.sources.ranges import KEY_RANGE, MOST_RANGE_BYTES, choose_range_starts, range_of
 
 log = logging.getLogger(__name__)
 
-SMALL_PIECE_BYTES = 32 * 1024 * 1024
-MOST_SMALL_PIECES = 16
 _COMMITS = "_commits"
 _WRITE_ID = "write_id"
 _ROUTE = "table"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, and the folders or files below the warehouse that hold its rows."""
+    """A table's schema, and the folders below the warehouse that hold its rows.
+
+    A partitioned table has folders per value of the column ``partition_by`` or, ``in_ranges``, per
+    range of it. If that column is derived from others, ``derived_as`` is the SQL that gives it.
+    """
 
     schema: dict
     paths: list[str]
     partition_by: str | None = None
+    in_ranges: bool = False
+    derived_as: str | None = None
     bucket_by: str | None = None
     buckets: int | None = None
 
@@ -73,7 +79,7 @@ class Snapshot:
         return self[name] if name in self else None
 
     def paths(self, name: str) -> list[str]:
-        """The folders or files that hold a table."""
+        """The folders that hold a table."""
         return [self.folder.path(path) for path in self.tables[name].paths]
 
     def read_partitions(
@@ -82,18 +88,40 @@ class Snapshot:
         """Read some partitions of a table without even listing the folders of the others."""
         return self._read(name, self._partition_paths(name, partition_by, values))
 
+    def partitions_of(self, name: str, keys: DataFrame) -> list:
+        """The partitions that hold the given values of one column.
+
+        Ranges of that column follow from the values alone; otherwise the column is scanned.
+        """
+        table, (key,) = self.tables[name], keys.columns
+        if key != table.partition_by:
+            keys = self[name].join(keys, key, "left_semi")
+        return [row[0] for row in keys.select(_partition_of(table)).distinct().collect()]
+
+    def read_stream(self, name: str, **options: object) -> DataFrame:
+        """The table's files as a stream, which a query can resume after an append."""
+        table = self.tables[name]
+        schema = StructType.fromJson(table.schema)
+        columns, reader = schema.fieldNames(), self.spark.readStream.options(**options)
+        if table.paths and table.partition_by and not table.in_ranges:
+            schema.add(_WRITE_ID, StringType())
+            reader = reader.option("basePath", self.folder.path(name))
+        # A pattern, even for one folder, lets the list grow under the same checkpoint.
+        root, *folders = map(_glob_literal, [self.folder.path(), *(table.paths or [_WRITE_ID])])
+        return reader.schema(schema).parquet(f"{root}/{{{','.join(folders)}}}").select(columns)
+
     def _partition_paths(self, name: str, column: str, values: Collection[object]) -> list[str]:
         table = self.tables[name]
         if table.partition_by != column:
             raise ValueError(f"{name} is not partitioned by {column}")
-        wanted = {str(value) for value in values}
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
         return [path for path in table.paths if _partition_value(path) in wanted]
 
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         located = [self.folder.path(path) for path in paths]
-        if not table.partition_by:
+        if table.in_ranges or not table.partition_by:
             return self.spark.read.schema(schema).parquet(*located)
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add(_WRITE_ID, StringType()))
@@ -113,6 +141,22 @@ class Draft(Snapshot):
         self.tables[name] = StoredTable(rows.schema.jsonValue(), paths, partition_by)
         return self[name]
 
+    def replace_in_ranges(self, name: str, rows: DataFrame, key: str) -> None:
+        """Make ``rows`` the whole table, in ranges of a key. They are read three times."""
+        paths = self._write_ranges(name, rows, key, choose_range_starts(rows, key))
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), paths, key, in_ranges=True)
+
+    def keep_in_ranges(self, name: str, schema: StructType, key: str) -> None:
+        """Make sure that a table is partitioned: start it empty, or rewrite a plain one once."""
+        if name not in self:
+            self.tables[name] = StoredTable(schema.jsonValue(), [], key, in_ranges=True)
+        elif not self.tables[name].partition_by:
+            self.replace_in_ranges(name, self[name], key)
+
+    def derive_partition(self, name: str, sql: str) -> None:
+        """Have every later write work out the table's partition column anew."""
+        self.tables[name] = replace(self.tables[name], derived_as=sql)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, writing them side by side."""
         run_concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
@@ -147,33 +191,14 @@ class Draft(Snapshot):
         outdated = set(self._partition_paths(name, partition_by, values))
         self._extend(name, [path for path in self.tables[name].paths if path not in outdated], rows)
 
-    def rewrite_matching(
+    def rewrite_partitions(
         self, name: str, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Swap the files that hold one of ``keys`` for ``edit`` of their rows; keep the others.
-
-        Only the names of those files leave the executors. The table must not be partitioned.
-        """
-        located = self[name].select(*keys.columns, "_metadata.file_name")
-        holders = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        outdated = {row.file_name for row in holders.collect()}
-        kept, touched = [], []
-        for path in self.tables[name].paths:
-            files = self._files(path)
-            hits = [file for file in files if basename(file) in outdated]
-            kept += [file for file in files if basename(file) not in outdated] if hits else [path]
-            touched += hits
-        self._extend(name, kept, edit(self._read(name, touched)))
-
-    def compact(self, name: str) -> None:
-        """Merge the small pieces that many appends have left in a plain table."""
-        table = self.tables[name]
-        if table.partition_by or len(table.paths) <= MOST_SMALL_PIECES:
-            return
-        small = {path for path in table.paths if self.folder.total_bytes(path) < SMALL_PIECE_BYTES}
-        if len(small) > MOST_SMALL_PIECES:
-            merged = self._read(name, sorted(small)).hint("rebalance")
-            self._extend(name, [path for path in table.paths if path not in small], merged)
+        """Swap the `partitions_of` some keys for ``edit`` of their rows; keep the others."""
+        column, touched = self.tables[name].partition_by, self.partitions_of(name, keys)
+        if touched or keys.columns != [column]:
+            edited = edit(self.read_partitions(name, column, touched))
+            self.replace_partitions(name, edited, column, touched)
 
     def add_column(self, name: str, column: str, data_type: DataType) -> None:
         """Widen a table without rewriting it: the stored rows read null in the new column."""
@@ -193,14 +218,40 @@ class Draft(Snapshot):
 
     def _extend(self, name: str, kept: list[str], rows: DataFrame) -> list[str]:
         """Make the table the ``kept`` paths and ``rows``, and return the paths that hold those."""
-        table, written = self.tables[name], Observation()
-        conforming = rows.to(StructType.fromJson(table.schema).toNullable())
-        counted = conforming.observe(written, F.count("*").alias("rows"))
-        paths = self._write(name, counted, table.partition_by)
-        added = paths if written.get["rows"] else []
-        self.tables[name] = StoredTable(table.schema, kept + added, table.partition_by)
+        table = self.tables[name]
+        if table.derived_as:
+            rows = rows.withColumn(table.partition_by, F.expr(table.derived_as))
+        rows = rows.to(StructType.fromJson(table.schema).toNullable())
+        if table.in_ranges:
+            added = self._write_ranges(name, rows, table.partition_by, _range_starts(table.paths))
+            added = self._split_grown(name, added, shared=_range_starts(kept))
+        elif table.partition_by:
+            added = self._write(name, rows, table.partition_by)
+        else:
+            written = Observation()
+            paths = self._write(name, rows.observe(written, F.count("*").alias("rows")), None)
+            added = paths if written.get["rows"] else []
+        self.tables[name] = replace(table, paths=kept + added, bucket_by=None, buckets=None)
         return added
 
+    def _split_grown(self, name: str, paths: list[str], shared: Collection[int]) -> list[str]:
+        """Divide each large range again, unless it has further rows in another folder."""
+        key, pieces = self.tables[name].partition_by, []
+        for path in paths:
+            start = int(_partition_value(path))
+            if start in shared or self.folder.total_bytes(path) < MOST_RANGE_BYTES:
+                pieces.append(path)
+            else:
+                rows = self._read(name, [path])
+                starts = {start, *choose_range_starts(rows, key)}
+                pieces += self._write_ranges(name, rows, key, starts)
+        return pieces
+
+    def _write_ranges(self, name: str, rows: DataFrame, key: str, starts: set[int]) -> list[str]:
+        # Rebalancing gives a small range one file, and shares a large one among tasks.
+        ranged = rows.withColumn(KEY_RANGE, range_of(key, starts)).hint("rebalance", KEY_RANGE)
+        return self._write(name, ranged, KEY_RANGE)
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         path = self.new_path(name)
         rows.write.parquet(self.folder.path(path), partitionBy=partition_by)
@@ -208,11 +259,6 @@ class Draft(Snapshot):
             return [f"{path}/{partition}" for partition in self.folder.names(path)]
         return [path]
 
-    def _files(self, path: str) -> list[str]:
-        if path.endswith(".parquet"):
-            return [path]
-        return [f"{path}/{file}" for file in self.folder.names(path)]
-
 
 class Warehouse(Snapshot):
     """The latest published tables under ``root``; without a root, a new scratch folder."""
@@ -270,3 +316,17 @@ class Warehouse(Snapshot):
 
 def _partition_value(path: str) -> str:
     return unquote(path.rpartition("=")[2])
+
+
+def _range_starts(paths: Sequence[str]) -> set[int]:
+    return {int(_partition_value(path)) for path in paths}
+
+
+def _partition_of(table: StoredTable) -> Column:
+    if table.in_ranges:
+        return range_of(table.partition_by, _range_starts(table.paths))
+    return F.col(table.partition_by)
+
+
+def _glob_literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

@@ -21,7 +21,7 @@ from tablewright.plans.courses.activity import (
 from tablewright.plans.courses.uploads import ONE_REVIEW_PER
 from tablewright.scratch import materialize
 from tablewright.sources.catalog import REVIEWS
-from tablewright.sources.reading import InputFolder, Tables, inline_table
+from tablewright.sources.reading import InputFolder, Tables
 from tablewright.sources.spec import ForeignKey, RowRule
 from tablewright.sources.warehouse import Draft, Warehouse
 from tablewright.streaming.increments import (
@@ -71,15 +71,22 @@ def maintain_course_totals(
 
     Both streams run in one query, so neither can overwrite the other's update. The reviews seen so
     far are kept in that query's state, so one that is redelivered however late counts once.
+    Only the ranges of courses that an increment mentions are rewritten.
     """
     derived = {"revenue": F.col("enrollment_count") * F.col("price"), "avg_rating": mean_rating()}
     zeros = dict.fromkeys(MEASURES, F.lit(0).cast("bigint"))
     blank = courses.select("course_id", "price").withColumns(zeros)
-    warehouse.store_once(COURSE_TOTALS, blank.withColumns(derived))
+    if COURSE_TOTALS not in warehouse:
+        with warehouse.commit() as draft:
+            draft.replace_in_ranges(COURSE_TOTALS, blank.withColumns(derived), "course_id")
 
     def add_events(draft: Draft, events: DataFrame) -> None:
-        updated = apply_summary_deltas(draft[COURSE_TOTALS], event_totals(events), "course_id")
-        draft.replace(COURSE_TOTALS, updated.withColumns(derived))
+        deltas = materialize(event_totals(events))
+        draft.rewrite_partitions(
+            COURSE_TOTALS,
+            deltas.select("course_id"),
+            lambda stored: apply_summary_deltas(stored, deltas, "course_id").withColumns(derived),
+        )
 
     events = course_events(enrollments, first_arrivals(valid_ratings(reviews)))
     return apply_increments(events, warehouse, COURSE_TOTALS, add_events, interval)
@@ -90,10 +97,11 @@ def maintain_clean_reviews(
 ) -> StreamingQuery:
     """Keep, per user and course, the valid review with the least id; quarantine invalid ones.
 
-    New pairs are appended. A stored file is rewritten only when a review in it is displaced by one
-    with a lesser id that arrived later.
+    The table lies in ranges of the review id. An increment rewrites those of its own reviews, and
+    those of the stored reviews that one with a lesser id displaces.
     """
-    warehouse.store_once(CLEAN_REVIEWS, inline_table(warehouse.spark, [], REVIEWS.schema))
+    with warehouse.commit() as draft:
+        draft.keep_in_ranges(CLEAN_REVIEWS, reviews.schema, "review_id")
 
     def take_in(draft: Draft, increment: DataFrame) -> None:
         refused = rejected(judge_rows(increment, REVIEWS.constraints, parents))
@@ -121,4 +129,4 @@ def _keep_first_reviews(draft: Draft, reviews: DataFrame, parents: Tables) -> No
     def swap(stored: DataFrame) -> DataFrame:
         return stored.join(displaced, "review_id", "left_anti").unionByName(winners.drop("held_id"))
 
-    draft.rewrite_matching(CLEAN_REVIEWS, displaced, swap)
+    draft.rewrite_partitions(CLEAN_REVIEWS, displaced.union(winners.select("review_id")), swap)

@@ -14,7 +14,12 @@ from tablewright.sources.warehouse import Draft, Warehouse
 
 INCREMENTS = 3
 MOST_FILES_PER_INCREMENT = 10_000
-COMPACT_EVERY = 20
+# By default Spark passes over files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
+
+class RewrittenInputError(Exception):
+    """Rows that a stream has taken in are no longer part of its input."""
 
 
 def stream_table(
@@ -22,17 +27,24 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's files as a stream, in about ``increments`` increments of bounded size.
 
-    A folder is followed in place, so a later run picks up the files that have been added to it.
-    A single file is first cut into pieces below the warehouse, once, keeping the rows in order.
+    Files are read where they lie, and each run takes in those that have been added to a plain
+    folder or committed to another job's output. A single file is cut into pieces below the
+    warehouse first. The input may only grow: if a file or a committed folder that was taken in
+    has been replaced, `RewrittenInputError` is raised.
     """
     rows, paths = source[name], source.paths(name)
-    if len(paths) == 1 and Folder(source.spark, paths[0]).is_folder():
-        folder, files = paths[0], count_input_files(rows)
-    else:
+    plain = None if name in source.stored else Folder(source.spark, paths[0])
+    if plain and not plain.is_folder():
+        _note_input(warehouse, name, [f"{paths[0]} as of {plain.modified_at()}"])
         folder, files = _cut_into_files(rows, warehouse, f"feeds/{name}", increments)
+    else:
+        _note_input(warehouse, name, paths)
+        folder, files = plain and plain.path(), count_input_files(rows)
     per_increment = min(max(math.ceil(files / increments), 1), MOST_FILES_PER_INCREMENT)
-    reader = source.spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", per_increment).parquet(folder)
+    options = {"maxFilesPerTrigger": per_increment, "maxFileAge": _ANY_FILE_AGE}
+    if folder:
+        return source.spark.readStream.schema(rows.schema).options(**options).parquet(folder)
+    return source.stored.read_stream(name, **options)
 
 
 def apply_increments(
@@ -57,9 +69,6 @@ def apply_increments(
             return
         with intermediates_scope(warehouse.spark), warehouse.commit() as draft:
             apply(draft, increment)
-            if number % COMPACT_EVERY == 0:
-                for table in list(draft.tables):
-                    draft.compact(table)
             draft.marks[mark] = number
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -88,6 +97,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def _note_input(warehouse: Warehouse, name: str, parts: list[str]) -> None:
+    """Remember what a table consists of, and refuse it if an earlier part is gone."""
+    mark = f"inputs/{name}"
+    if gone := set(warehouse.marks.get(mark, [])).difference(parts):
+        raise RewrittenInputError(
+            f"{name} no longer holds {min(gone)}, which a stream has taken in. Streams follow "
+            "appends only: give this one a new output folder to start from the table as it is."
+        )
+    with warehouse.commit() as draft:
+        draft.marks[mark] = parts
+
+
 def _cut_into_files(
     rows: DataFrame, warehouse: Warehouse, mark: str, pieces: int
 ) -> tuple[str, int]:

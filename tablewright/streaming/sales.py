@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.concurrency import run_concurrently
 from tablewright.functions.money import yen
 from tablewright.operators.changes import VERSION
-from tablewright.operators.selective import narrow_to
+from tablewright.operators.selective import narrow_to, within_span
 from tablewright.plans.sales.reports import order_category_sales, sum_by_month
 from tablewright.plans.sales.summary import SUMMARY
 from tablewright.plans.sales.upkeep import add_to_summary, apply_changes_to_summary, start_summary
@@ -62,26 +62,31 @@ def maintain_summary_from_lines(
     """Sum arriving lines in ``arrived_monthly_sales``; the other tables are static.
 
     ``counted_orders`` remembers which orders each category has counted, so an order whose lines
-    arrive months apart still counts once.
+    arrive months apart still counts once. An increment reads and rewrites only its ranges of it.
     """
     nothing_yet = inline_table(warehouse.spark, [], SUMMARY_SCHEMA)
     warehouse.store_once(ARRIVED_SALES, nothing_yet, "year_month")
     orders, products = shop["shop_orders"], shop["shop_products"]
 
     def add_lines(draft: Draft, increment: DataFrame) -> None:
+        nearby = within_span(orders, increment, "order_id")
         sales = order_category_sales(
             {
                 "shop_order_items": increment,
-                "shop_orders": narrow_to(orders, increment, "order_id"),
+                "shop_orders": narrow_to(nearby, increment, "order_id"),
                 "shop_products": narrow_to(products, increment, "product_id"),
                 "shop_categories": shop["shop_categories"],
             }
         )
-        sales = materialize(_mark_new(sales, increment, draft.get(COUNTED_ORDERS)))
+        draft.keep_in_ranges(COUNTED_ORDERS, sales.select(COUNTED_KEY).schema, "order_id")
+        touched = draft.partitions_of(COUNTED_ORDERS, increment.select("order_id"))
+        counted = draft.read_partitions(COUNTED_ORDERS, "order_id", touched)
+        sales = materialize(_mark_new(sales, increment, counted))
+        counted = counted.unionByName(sales.where("is_new").select(COUNTED_KEY))
         deltas = sum_by_month(sales, F.count_if("is_new").alias("order_count"))
         run_concurrently(
             draft.spark,
-            partial(draft.append, COUNTED_ORDERS, sales.where("is_new").select(COUNTED_KEY)),
+            partial(draft.replace_partitions, COUNTED_ORDERS, counted, "order_id", touched),
             partial(add_to_summary, draft, ARRIVED_SALES, deltas),
         )
 
@@ -112,9 +117,7 @@ def maintain_lines(
     return apply_increments(changes, warehouse, "line_changes", apply, interval)
 
 
-def _mark_new(sales: DataFrame, lines: DataFrame, counted: DataFrame | None) -> DataFrame:
+def _mark_new(sales: DataFrame, lines: DataFrame, counted: DataFrame) -> DataFrame:
     """Add ``is_new``: whether the order has not yet been counted in the category."""
-    if counted is None:
-        return sales.withColumn("is_new", F.lit(True))
     recurring = narrow_to(counted, lines, "order_id").withColumn("is_new", F.lit(False))
     return sales.join(recurring, COUNTED_KEY, "left").fillna({"is_new": True})

@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablewright.plans.sales import reports, sql, summary, upkeep
 from tablewright.plans.shop.changes import merge_order_changes
@@ -109,6 +110,47 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(
     assert Warehouse(spark, output).paths(summary.SUMMARY) == folders
 
 
+@pytest.mark.parametrize(
+    ("job", "kept"),
+    [
+        (merge_order_changes, ["shop_orders"]),
+        (upkeep.refresh_sales_summary, [upkeep.ORDER_DATES, upkeep.LINE_ORDERS, upkeep.ORDER_LINES]),
+    ],
+)
+def test_a_batch_of_one_order_reads_and_rewrites_one_range_of_each_table(
+    spark, tmp_path, output, monkeypatch, job, kept
+):
+    masters = {"shop_products": [{}], "shop_categories": [{}]}
+    start = write_tables(
+        tmp_path / "start",
+        **masters,
+        shop_orders=records("order_id", *zip(range(80))),
+        shop_order_items=records("order_item_id order_id", *((n, n // 2) for n in range(160))),
+        order_changes=[],
+    )
+    job(spark, start, output)
+    before = Warehouse(spark, output)
+    changes = records(
+        "change_id entity change_op order_id order_item_id quantity",
+        (1, "order", "update", 35, None, None),
+        (2, "line", "update", 35, 70, 3),
+    )
+    read, write = set(), DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        read.update("/".join(file.split("/")[-4:-1]) for file in writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    empty = {"shop_orders": [], "shop_order_items": []}
+    job(spark, write_tables(tmp_path / "batch", **masters, **empty, order_changes=changes), output)
+    after = Warehouse(spark, output)
+    for name in kept:
+        ranges = set(before.tables[name].paths)
+        assert len(ranges) == 8
+        assert len(ranges & read) == len(ranges - set(after.tables[name].paths)) == 1
+
+
 def test_the_drift_audit_leaves_the_summary_stale_until_it_is_refreshed(spark, small_shop, output):
     drift = [("2025-02", "Toys", 40, None, 1, None), ("2025-04", "Toys", None, 40, None, 1)]
     assert bag(upkeep.audit_sales_summary_drift(spark, small_shop, output)) == bag(drift)

@@ -1,19 +1,22 @@
 """Streams end where the batch result is, whatever the arrival order and wherever they stop."""
 
+import os
 from datetime import date
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.sources.catalog import CATALOG
 from tablewright.sources.folder import Folder
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming import courses, sales
-from tablewright.streaming.increments import stream_table
+from tablewright.streaming.increments import RewrittenInputError, stream_table
 from tests.odd_rows import odd_tables
 from tests.stated_results import STATED_RESULTS
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     bag,
     deliver,
@@ -58,6 +61,44 @@ def test_a_stream_resumes_after_stops_before_and_after_a_commit(
     assert_matches_sql(job(spark, data_dir, output), data_dir, STATED_RESULTS[job])
 
 
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_a_stream_takes_in_every_append_to_another_jobs_output(spark, tmp_path, output, job):
+    tables = odd_tables(seed=3)
+    feeds = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
+    data_dir, plain_copy = (write_tables(tmp_path / name, **tables) for name in ("in, put", "copy"))
+    source = Warehouse(spark, data_dir)
+    for third in range(3):
+        with source.commit() as draft:
+            for name, rows in feeds.items():
+                deliver(tmp_path / "copy", name, rows[third::3])
+                added = spark.createDataFrame(arrow_table(name, rows[third::3]), CATALOG[name].schema)
+                if name == "enrollments" and not third:
+                    draft.replace(name, added, partition_by="shard_year")
+                else:
+                    draft.append(name, added)
+        result = job(spark, data_dir, output, increments=1)
+        assert_matches_sql(result, plain_copy, STATED_RESULTS[job])
+
+    source.store(name, source[name])
+    with pytest.raises(RewrittenInputError, match=f"{name} no longer holds"):
+        job(spark, data_dir, output)
+
+
+def test_a_replaced_file_is_refused(spark, tmp_path, output):
+    courses.stream_review_intake(spark, write_tables(tmp_path, courses=[], reviews=[]), output)
+    with pytest.raises(RewrittenInputError):
+        courses.stream_review_intake(spark, write_tables(tmp_path, reviews=[{}]), output)
+
+
+def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path, output):
+    tables = write_tables(tmp_path, courses=[{}])
+    deliver(tmp_path, "reviews", [{}])
+    courses.stream_review_intake(spark, tables, output)
+    deliver(tmp_path, "reviews", records("review_id user_id", (2, 2)))
+    os.utime(tmp_path / "reviews.parquet" / "0001.parquet", (10**9, 10**9))
+    assert courses.stream_review_intake(spark, tables, output).count() == 2
+
+
 def test_a_single_file_arrives_in_several_increments_and_only_once(spark, odd, output):
     first = bag(courses.stream_review_intake(spark, odd, output, increments=2))
     stored = Warehouse(spark, output)

@@ -13,7 +13,7 @@ from tablewright.scratch import (
 )
 from tablewright.sources.folder import Folder
 from tablewright.sources.reading import inline_table
-from tablewright.sources.warehouse import MOST_SMALL_PIECES, Warehouse
+from tablewright.sources.warehouse import Warehouse
 from tests.support import Stop, bag
 
 
@@ -78,15 +78,40 @@ def test_partitions_of_an_unpartitioned_table_are_refused(spark, output, table):
         warehouse.read_partitions("t", "part", ["a"])
 
 
-def test_only_files_with_a_matching_row_are_rewritten(spark, output):
-    warehouse = Warehouse(spark, output)
-    files = set(warehouse.store("t", spark.range(0, 40, numPartitions=4)).inputFiles())
-    for removed, untouched in ((5, 3), (35, 2), (6, 2)):
-        keys = spark.range(removed, removed + 1)
+def test_only_the_ranges_of_the_given_keys_are_read_and_rewritten(spark, output):
+    warehouse, ids = Warehouse(spark, output), [n**9 for n in range(-40, 40)]
+    with warehouse.commit() as draft:
+        draft.replace_in_ranges("t", inline_table(spark, [*zip(ids)], "id bigint"), "id")
+    folders = set(warehouse.paths("t"))
+    assert len(folders) == 8
+
+    def remove(key):
+        keys = inline_table(spark, [(key,)], "id bigint")
+
+        def edit(rows):
+            assert len(rows.inputFiles()) == 1
+            return rows.subtract(keys)
+
         with warehouse.commit() as draft:
-            draft.rewrite_matching("t", keys, lambda rows, keys=keys: rows.subtract(keys))
-        assert len(files & set(warehouse["t"].inputFiles())) == untouched
-    assert bag(warehouse["t"]) == bag([(n,) for n in range(40) if n not in (5, 6, 35)])
+            draft.rewrite_partitions("t", keys, edit)
+        return len(folders & set(warehouse.paths("t")))
+
+    assert [remove(key) for key in (ids[0], ids[-1], ids[1])] == [7, 6, 6]
+    assert bag(Warehouse(spark, output)["t"]) == bag([*zip(ids[2:-1])])
+
+
+def test_a_grown_range_is_split_and_every_key_is_still_found(spark, output, table, monkeypatch):
+    monkeypatch.setattr("tablewright.sources.warehouse.MOST_RANGE_BYTES", 1)
+    rows = [(None, "a"), *((n, "a") for n in range(-50, 50))]
+    with Warehouse(spark, output).commit() as draft:
+        draft.keep_in_ranges("t", table().schema, "id")
+        draft.append("t", table(*rows[::2]))
+        assert len(draft.paths("t")) == 8
+        draft.append("t", table(*rows[1::2]))
+    assert bag(draft["t"]) == bag(rows)
+    for row in rows[::25]:
+        held = draft.read_partitions("t", "id", draft.partitions_of("t", table(row).select("id")))
+        assert row in bag(held) and held.count() < 20
 
 
 def test_routing_makes_a_table_per_route_and_the_expected_empty_ones(spark, output, table):
@@ -101,18 +126,15 @@ def test_routing_makes_a_table_per_route_and_the_expected_empty_ones(spark, outp
     }
 
 
-def test_compaction_keeps_the_rows_and_frees_the_small_pieces(spark, output, table):
-    warehouse, rows = Warehouse(spark, output), [(n, "a") for n in range(MOST_SMALL_PIECES + 1)]
+def test_replaced_folders_are_listed_as_unused(spark, output, table):
+    warehouse = Warehouse(spark, output)
     with warehouse.commit() as draft:
-        draft.replace("other", table(*rows), partition_by="part")
-        for row in rows:
+        draft.replace("other", table((1, "a")), partition_by="part")
+        for row in ((1, "a"), (2, "b")):
             draft.append("t", table(row))
     pieces = warehouse.paths("t")
     assert warehouse.unused_folders() == []
-    with warehouse.commit() as draft:
-        draft.compact("t")
-    assert len(warehouse.paths("t")) == 1
-    assert bag(warehouse["t"]) == bag(rows)
+    assert warehouse.store("t", warehouse["t"]).count() == 2
     assert warehouse.unused_folders() == sorted(pieces)
 
 
