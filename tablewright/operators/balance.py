@@ -3,21 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.scratch import materialize_counted
 from tablewright.sources.reading import count_input_files
 
 HOT_KEY_ROWS = 50_000
-MOST_HOT_KEYS = 1_000
 MERGE_LANES = 256
 
 
-def hot_keys(rows: DataFrame, key: str, least_rows: int = HOT_KEY_ROWS) -> list:
-    """The heaviest values of ``key`` among those with ``least_rows`` rows or more.
+def hot_keys(rows: DataFrame, key: str, least_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every value of ``key`` that has ``least_rows`` rows or more, as a stored table.
 
-    Callers spread these over many tasks and treat all other keys the ordinary way, so the list
-    changes how work is divided and never the result.
+    Callers spread these over many tasks and treat all other keys the ordinary way, so they change
+    how work is divided and never the result. If there are none, Spark is told so, and drops the
+    joins to them from its plans.
     """
     sizes = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") >= least_rows)
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    hot, count = materialize_counted(sizes.select(key))
+    return hot if count else hot.limit(0)
+
+
+def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the `hot_keys`."""
+    ordinary, heavy = (rows.join(hot, hot.columns, how) for how in ("left_anti", "left_semi"))
+    return ordinary.select(rows.columns), heavy.select(rows.columns)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablewright.functions.conditions import holds
+from tablewright.operators.balance import split_hot
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 FEWEST_FILES = 8
@@ -36,9 +35,7 @@ def partition_by_column(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def partition_for_buckets(rows: DataFrame, key: str, buckets: int, hot: Sequence = ()) -> DataFrame:
+def partition_for_buckets(rows: DataFrame, key: str, buckets: int, hot: DataFrame) -> DataFrame:
     """Give each bucket's rows to one task, but leave rows of ``hot`` keys spread as they are."""
-    if not hot:
-        return rows.repartition(buckets, key)
-    is_hot = holds(F.col(key).isin(list(hot)))
-    return rows.where(~is_hot).repartition(buckets, key).union(rows.where(is_hot))
+    ordinary, heavy = split_hot(rows, hot)
+    return ordinary.repartition(buckets, key).union(heavy)

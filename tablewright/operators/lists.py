@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.conditions import any_of, holds
+from tablewright.functions.conditions import any_of
 from tablewright.functions.text import (
     IDEOGRAPHIC_SPACE,
     SPACE,
@@ -13,7 +13,7 @@ from tablewright.functions.text import (
     list_length,
     split_trimmed,
 )
-from tablewright.operators.balance import HOT_KEY_ROWS, hot_keys
+from tablewright.operators.balance import HOT_KEY_ROWS, hot_keys, split_hot
 
 
 def is_ragged(lists: Sequence[str]) -> Column:
@@ -57,16 +57,13 @@ def join_in_order(
     pieces = rows.select(key, F.col(order_by).alias("_position"), text.alias(name))
     in_order = F.sort_array(F.collect_list(F.struct("_position", name)))
     joined = F.array_join(in_order[name], ",").alias(name)
-    if hot := hot_keys(rows, key, hot_key_rows):
-        is_hot = holds(F.col(key).isin(hot))
-        ranges = (
-            pieces.where(is_hot)
-            .repartitionByRange(key, "_position")
-            .groupBy(key, F.spark_partition_id().alias("_range"))
-            .agg(F.min("_position").alias("_position"), joined)
-        )
-        pieces = pieces.where(~is_hot).unionByName(ranges.drop("_range"))
-    return pieces.groupBy(key).agg(joined)
+    ordinary, heavy = split_hot(pieces, hot_keys(rows, key, hot_key_rows))
+    ranges = (
+        heavy.repartitionByRange(key, "_position")
+        .groupBy(key, F.spark_partition_id().alias("_range"))
+        .agg(F.min("_position").alias("_position"), joined)
+    )
+    return ordinary.unionByName(ranges.drop("_range")).groupBy(key).agg(joined)
 
 
 def nest_as_json(

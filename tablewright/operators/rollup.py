@@ -1,14 +1,12 @@
 """Sums and exact distinct counts for every subtree of a hierarchy."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.conditions import holds
+from tablewright.operators.balance import split_hot
 
 
-def roll_up(facts: DataFrame, member: str, amount: str, hot: Sequence = ()) -> DataFrame:
+def roll_up(facts: DataFrame, member: str, amount: str, hot: DataFrame) -> DataFrame:
     """Per ``ancestor``, the ``total`` amount and the distinct ``members`` at or below it.
 
     ``facts`` has one row per member and node, with the ``path`` from the root down to that node.
@@ -19,22 +17,18 @@ def roll_up(facts: DataFrame, member: str, amount: str, hot: Sequence = ()) -> D
     repeated. That needs all of a member's nodes in one task, so ``hot`` members are left out of it
     and counted the plain way.
     """
-    is_hot = holds(F.col(member).isin(list(hot)))
+    ordinary, heavy = split_hot(facts, hot)
     in_tree_order = Window.partitionBy(member).orderBy("path")
     shared = F.array_size(F.array_intersect("path", F.lag("path").over(in_tree_order)))
     parts = (
-        facts.where(~is_hot)
-        .withColumn("shared", F.zeroifnull(shared))
+        ordinary.withColumn("shared", F.zeroifnull(shared))
         .groupBy("path", "shared")
         .agg(F.sum(amount).alias("total"), F.count("*").alias("members"))
         .select(F.posexplode("path").alias("level", "ancestor"), "shared", "total", "members")
         .selectExpr("ancestor", "total", "if(level >= shared, members, 0) AS members")
     )
-    if hot:
-        repeated = facts.where(is_hot).withColumn("ancestor", F.explode("path"))
-        parts = parts.union(
-            repeated.groupBy("ancestor").agg(F.sum(amount), F.count_distinct(member))
-        )
+    repeated = heavy.withColumn("ancestor", F.explode("path"))
+    parts = parts.union(repeated.groupBy("ancestor").agg(F.sum(amount), F.count_distinct(member)))
     return parts.groupBy("ancestor").agg(
         F.sum("total").alias("total"), F.sum("members").alias("members")
     )

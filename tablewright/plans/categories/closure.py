@@ -26,11 +26,12 @@ from tablewright.operators.closure import (
     judge_moves,
     subtree_items,
 )
-from tablewright.operators.combine import join_preaggregated, join_snowflake, stack_labelled
+from tablewright.operators.combine import join_preaggregated, stack_labelled
 from tablewright.operators.rollup import roll_up
 from tablewright.operators.trees import as_links, root_paths
 from tablewright.operators.validation import REASON, quarantine_of, store_judged
 from tablewright.plans.shop.products import CATEGORY
+from tablewright.scratch import materialize
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 
@@ -87,13 +88,9 @@ def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     hung = shop["shop_products"].select("product_id", F.col("subcategory_id").alias("node"))
     products = hung.join(paths, "node")
     stocked = products.select(F.explode("path").alias("category_id")).groupBy("category_id")
-    order_sales = (
-        join_snowflake(lines, "product_id", hung, "node", paths)
-        .groupBy("order_id", "path")
-        .agg(F.sum(line_amount()).alias("sales"))
-        .join(shop["shop_orders"].select("order_id"), "order_id")
-    )
-    sold = roll_up(order_sales, "order_id", "sales", hot_keys(lines, "order_id"))
+    node_sales = materialize(sales_per_order_and_node(lines, hung))
+    facts = node_sales.join(paths, "node").join(shop["shop_orders"], "order_id", "left_semi")
+    sold = roll_up(facts, "order_id", "sales", hot_keys(node_sales, "order_id"))
     return join_preaggregated(
         _names(categories).join(paths, F.col("category_id") == F.col("node"), "left_semi"),
         "category_id",
@@ -103,6 +100,12 @@ def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_per_order_and_node(lines: DataFrame, hung: DataFrame) -> DataFrame:
+    """The one pass over the lines. Paths are attached only to these fewer, narrower rows."""
+    sales = F.sum(line_amount()).alias("sales")
+    return lines.join(hung, "product_id").groupBy("order_id", "node").agg(sales)
+
+
 def audit_closure_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The pairs in which the closure in ``output_dir`` disagrees with the parent links."""
     links = category_links(InputFolder(spark, data_dir)["shop_categories"])

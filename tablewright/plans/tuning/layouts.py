@@ -1,12 +1,14 @@
 """Rewriting shop tables so that their frequent reads touch little data. No result changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
-from tablewright.functions.dates import format_year_month, in_month
+from tablewright.functions.dates import in_month
 from tablewright.functions.money import yen
-from tablewright.operators.balance import hot_keys
+from tablewright.operators.balance import hot_keys, split_hot
 from tablewright.operators.combine import stack, stack_labelled
 from tablewright.operators.layout import (
     cluster_by_columns,
@@ -22,7 +24,9 @@ from tablewright.sources.buckets import bucket_by_key, read_bucketed
 from tablewright.sources.reading import InputFolder, table_bytes
 from tablewright.sources.warehouse import Snapshot, Warehouse
 
+BULK_ORDERS = "bulk_orders"
 ORDER_MONTH = "order_month"
+MONTH_OF_ORDER = "date_format(order_date, 'yyyy-MM')"
 
 # Per table, the columns that divide it among files, and those that each file is sorted by first.
 REPORT_LAYOUT = {
@@ -116,13 +120,14 @@ def partition_orders_by_month(
     orders = InputFolder(spark, data_dir)["shop_orders"]
     if only_that_month:
         orders = orders.where(in_month(F.col("order_date"), year_month))
-    dated = orders.withColumn(ORDER_MONTH, format_year_month("order_date"))
+    dated = orders.withColumn(ORDER_MONTH, F.expr(MONTH_OF_ORDER))
     rows = partition_by_column(dated, ORDER_MONTH)
     with Warehouse(spark, output_dir).commit() as draft:
         if only_that_month:
             draft.replace_partitions("shop_orders", rows, ORDER_MONTH, [year_month])
         else:
             draft.replace("shop_orders", rows, ORDER_MONTH)
+        draft.derive_partition("shop_orders", MONTH_OF_ORDER)
     return draft.read_partitions("shop_orders", ORDER_MONTH, [year_month]).drop(ORDER_MONTH)
 
 
@@ -139,14 +144,16 @@ def colocate_orders_and_lines(
     bulk = hot_keys(shop["shop_order_items"], "order_id")
     with Warehouse(spark, output_dir).commit() as draft:
 
-        def store(name: str, hot: list[int]) -> None:
+        def store(name: str, hot: DataFrame) -> None:
             rows = partition_for_buckets(shop[name], "order_id", buckets, hot)
             bucket_by_key(draft, name, rows, "order_id", buckets)
 
         run_concurrently(
-            spark, lambda: store("shop_orders", []), lambda: store("shop_order_items", bulk)
+            spark,
+            partial(store, "shop_orders", bulk.limit(0)),
+            partial(store, "shop_order_items", bulk),
+            partial(draft.replace, BULK_ORDERS, bulk),
         )
-        draft.marks["bulk_orders"] = bulk
     return total_colocated_orders(draft)
 
 
@@ -155,12 +162,13 @@ def total_colocated_orders(warehouse: Snapshot) -> DataFrame:
     headers = read_bucketed(warehouse, "shop_orders")
     orders = headers.select("order_id", "customer_id", "order_date").hint("merge")
     lines = read_bucketed(warehouse, "shop_order_items")
-    if not warehouse.marks["bulk_orders"]:
+    bulk = warehouse[BULK_ORDERS]
+    if bulk.isEmpty():
         return orders.join(reports.line_totals(lines), "order_id")
-    is_bulk = F.col("order_id").isin(warehouse.marks["bulk_orders"])
+    ordinary, _ = split_hot(lines, bulk)
     # Read without their buckets, the files of bulk orders are divided among many tasks.
-    parts = (lines.where(~is_bulk), warehouse["shop_order_items"].where(is_bulk))
-    return stack(orders.join(reports.line_totals(part), "order_id") for part in parts)
+    _, heavy = split_hot(warehouse["shop_order_items"], bulk)
+    return stack(orders.join(reports.line_totals(part), "order_id") for part in (ordinary, heavy))
 
 
 def _store_clustered(

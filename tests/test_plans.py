@@ -1,16 +1,20 @@
 """What results cannot show: pushed filters, pruned columns and hot keys spread over tasks."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tablewright.operators.balance import hot_keys
 from tablewright.operators.combine import join_grouped
+from tablewright.plans.categories import closure
+from tablewright.plans.categories.sql import SUBTREE_SALES
 from tablewright.plans.courses.reports import first_courses_wide
 from tablewright.plans.sales import reports
 from tablewright.plans.shop import orders, products
-from tablewright.scratch import materialize_measured
-from tests.support import NO_BROADCAST, executed_plan, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, executed_plan, settings
 
 # Adaptive execution as it is by default, with its size thresholds scaled down to the test's rows.
 SMALL_SKEW = NO_BROADCAST | {
@@ -47,20 +51,57 @@ def test_the_monthly_report_reads_only_its_columns_and_streams_the_lines(spark,
     assert "BuildLeft" not in plan
 
 
-def test_a_customers_orders_filter_the_scans_of_large_tables(spark, sample, monkeypatch):
-    stored_steps = []
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (reports.customer_order_history, "order_id"),
+        (reports.period_category_sales, "order_id"),
+        (reports.prefecture_customer_sales, "customer_id"),
+    ],
+)
+def test_a_selective_report_stays_lazy_and_filters_at_run_time(spark, sample, job, key):
+    any_scan = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    with settings(spark, NO_BROADCAST | any_scan):
+        report = job(spark, sample)
+        assert all("/shop_" in file for file in report.inputFiles())
+        assert re.search(rf"might_contain.*xxhash64\({key}", executed_plan(report))
+
+
+def test_the_quarterly_report_splits_a_hot_order_in_a_default_session(spark):
+    order_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("order_id")
+    lines = spark.range(0, 60_000, numPartitions=8).select(
+        order_id, F.hash("id").alias("quantity"), F.expr("id % 5 product_id"), F.expr("1 unit_price")
+    )
+    shop = {
+        "shop_order_items": lines,
+        "shop_orders": spark.range(60_000).selectExpr("id order_id", "DATE '2025-05-01' order_date"),
+        "shop_products": spark.range(5).selectExpr("id product_id", "id category_id"),
+        "shop_categories": spark.range(5).selectExpr("id category_id", "string(id) category_name"),
+    }
+    with settings(spark, SMALL_SKEW | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        report = reports.period_sales(shop, reports.QUARTER_FIRST, reports.QUARTER_LAST)
+        assert "skew=true" in executed_plan(report)
+
+
+@pytest.mark.parametrize("hot_from", [2, 50_000])
+def test_the_subtree_rollup_scans_the_lines_once_and_groups_them_by_plain_ids(
+    spark, sample, monkeypatch, hot_from
+):
+    plans, write = [], DataFrameWriter.parquet
 
-    def record(rows, **metrics):
-        stored_steps.append(rows)
-        return materialize_measured(rows, **metrics)
+    def record(writer, *arguments, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
 
-    monkeypatch.setattr("tablewright.operators.selective.materialize_measured", record)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(closure, "hot_keys", partial(hot_keys, least_rows=hot_from))
     with settings(spark, NO_BROADCAST):
-        history = reports.customer_order_history(spark, sample)
-        steps = "".join(map(executed_plan, [*stored_steps, history])).splitlines()
-    for table, key in (("shop_order_items", "order_id"), ("shop_products", "product_id")):
-        (scan,) = (step for step in steps if table in step)
-        assert f"In({key}" in scan.partition("PushedFilters")[2]
+        rollup = closure.subtree_sales_rollup(spark, sample)
+        plans.append(executed_plan(rollup))
+        assert_matches_sql(rollup, sample, SUBTREE_SALES)
+    (scanning,) = (plan for plan in plans if "shop_order_items" in plan)
+    assert scanning.count("shop_order_items") == 1
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+L, node#\d+L\]", scanning)
 
 
 def test_only_the_first_courses_of_a_learner_are_shuffled(spark, sample):

@@ -12,7 +12,7 @@ from tablewright.operators.edits import apply_defaults, delete_where, update_whe
 from tablewright.operators.keys import assign_surrogate_key, number_rows
 from tablewright.operators.lists import join_in_order, nest_as_json
 from tablewright.operators.reshape import long_to_wide, wide_to_long
-from tablewright.operators.selective import MOST_LITERAL_KEYS, join_selection, look_up, narrow_to
+from tablewright.operators.selective import MOST_LITERAL_KEYS, look_up, narrow_to, within_span
 from tablewright.sources.catalog import SHOP_PRODUCTS
 from tablewright.sources.reading import generate_series, inline_table
 from tests.support import NO_BROADCAST, bag, settings, tuples
@@ -67,7 +67,7 @@ def test_spreading_long_rows_gives_back_the_wide_ones(spark):
 def test_a_hot_key_is_joined_in_order_from_several_ranges(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id") % 50 + 1)
     rows = spark.range(3000).withColumn("key", key)
-    assert hot_keys(rows, "key", least_rows=500) == [0]
+    assert tuples(hot_keys(rows, "key", least_rows=500)) == [(0,)]
     expected = {}
     for number, group in sorted(tuples(rows)):
         expected.setdefault(group, []).append(str(number))
@@ -76,6 +76,11 @@ def test_a_hot_key_is_joined_in_order_from_several_ranges(spark):
         assert dict(tuples(joined)) == {group: ",".join(ids) for group, ids in expected.items()}
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(10_001).withColumn("key", F.floor(F.col("id") / 2))
+    assert hot_keys(rows, "key", least_rows=2).count() == 5000
+
+
 def test_nested_json_reads_back_as_the_children(spark):
     notes = [(1, 10, 'a,"b"\n'), (1, 9, ""), (5, 1, "orphan")]
     children = inline_table(spark, notes, "id bigint, place int, note string")
@@ -91,7 +96,8 @@ def test_a_selection_of_any_size_finds_all_its_rows(spark, selected):
     selection = spark.range(10, 10 + 2 * selected, 2).toDF("key")
     expected = bag(rows.join(selection, "key").select("id"))
     with settings(spark, NO_BROADCAST):
-        assert bag(join_selection(rows, selection, "key").select("id")) == expected
+        nearby = within_span(rows, selection, "key")
+        assert bag(nearby.join(selection, "key").select("id")) == expected
         assert bag(look_up(rows, selection, "key").select("id")) == expected
         assert bag(narrow_to(rows, selection, "key").select("id")) == expected
 

@@ -110,7 +110,8 @@ def test_a_member_counts_once_in_every_subtree_that_it_touches(spark, hot):
             members, _, amounts = zip(*below)
             expected.append((node, sum(amounts), len(set(members))))
     table = inline_table(spark, facts, "member bigint, path array<bigint>, amount bigint")
-    assert bag(roll_up(table, "member", "amount", hot)) == bag(expected)
+    hot_members = inline_table(spark, [*zip(hot)], "member bigint")
+    assert bag(roll_up(table, "member", "amount", hot_members)) == bag(expected)
 
 
 def test_inserting_equals_rebuilding(spark):

@@ -1,3 +1,4 @@
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -9,7 +10,7 @@ from tablewright.operators.layout import file_count
 from tablewright.plans.shop.generator import generate_shop
 from tablewright.plans.tuning import layouts, sql, statistics
 from tablewright.sources.catalog import SHOP
-from tablewright.sources.reading import InputFolder
+from tablewright.sources.reading import InputFolder, inline_table
 from tablewright.sources.warehouse import Warehouse
 from tests.support import (
     NO_BROADCAST,
@@ -119,9 +120,13 @@ def test_colocated_tables_match_without_a_shuffle_even_in_a_fresh_catalog(spark,
 
 
 def test_bulk_orders_are_totalled_apart_with_the_same_result(spark, odd, output, monkeypatch):
-    monkeypatch.setattr(layouts, "hot_keys", lambda rows, key: [7, 500])
+    bulk = inline_table(spark, [(7,), (500,)], "order_id bigint")
+    monkeypatch.setattr(layouts, "hot_keys", lambda rows, key: bulk)
     totals = layouts.colocate_orders_and_lines(spark, odd, output)
     assert_matches_sql(totals, odd, sql.ORDERS_WITH_LINE_TOTALS)
+    # In the printed plan, the steps of a union's first branch hang on one column of colons.
+    ordinary = re.search(r"Union\n( *:).*\n(\1.*\n)*", executed_plan(totals))[0]
+    assert "SortMergeJoin" in ordinary and "Exchange hashpartitioning" not in ordinary
     lines = "shop_order_items"
     assert bag(Warehouse(spark, output)[lines]) == bag(InputFolder(spark, odd)[lines])
 
