@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import stack_labelled
-from tablewright.operators.dependencies import (
-    check_dependencies,
-    discover_dependencies,
-    near_dependencies,
-)
-from tablewright.operators.design import Relation, declared_dependencies, synthesize_design
+from tablewright.operators.dependencies import check_dependencies
+from tablewright.operators.design import Relation, declared_dependencies
 from tablewright.operators.keys import assign_surrogate_key
 from tablewright.operators.normalize import (
     audit_design,
+    derive_design,
     extract_entity,
-    judge_by_majority,
     normalize_3nf,
     rejoin,
 )
@@ -120,13 +116,11 @@ def synthesize_normal_form(
 
     A few dirty lines hide a real dependency, so one counts if no more than ``tolerance`` of the
     lines that could break it do. Those lines are kept whole in ``exceptions``: the rejoined tables
-    and the exceptions together are exactly the distinct lines. With a tolerance of 0 the design
-    comes from the exact dependencies of one or two columns, and there are no exceptions.
+    and the exceptions together are exactly the distinct lines. The design then follows from all exact
+    dependencies of one or two columns among the other lines. A tolerance of 0 sets none aside.
     """
     lines = materialize(distinct_lines(spark, data_dir))
-    found = near_dependencies(lines, tolerance) if tolerance else discover_dependencies(lines)
-    design = synthesize_design(lines.columns, found)
-    judged = materialize(judge_by_majority(lines, design))
+    design, judged = derive_design(lines, tolerance)
     tables = {table.name: accepted(judged).select(*table.columns).distinct() for table in design}
     unreadable = rejected(judge_packed(read_packed(spark, data_dir)))
     with Warehouse(spark, output_dir).commit() as draft:

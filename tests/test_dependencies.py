@@ -15,7 +15,7 @@ from tablewright.operators.dependencies import (
     near_dependencies,
 )
 from tablewright.operators.design import Relation, declared_dependencies, synthesize_design
-from tablewright.operators.normalize import audit_design, rejoin
+from tablewright.operators.normalize import audit_design, derive_design, rejoin
 from tablewright.sources.reading import inline_table
 from tests.support import bag
 
@@ -87,6 +87,18 @@ def test_a_nearly_unique_column_is_not_taken_for_a_near_determinant(spark):
     assert near_dependencies(rows, tolerance=0.05) == [Dependency(("town",), "area")]
 
 
+def test_a_two_column_dependency_gets_its_own_table_despite_a_dirty_row(spark):
+    keyed = spark.range(600).selectExpr("id % 10 AS a", "id DIV 10 % 10 AS b", "id DIV 100 AS c")
+    rows = keyed.selectExpr("*", "a * b % 4 AS d", "if(a + b + c = 0, 7, c % 2) AS e")
+    design, judged = derive_design(rows, tolerance=0.05)
+    assert {(table.key, table.attributes) for table in design} == {
+        (("a", "b", "c"), ()),
+        (("a", "b"), ("d",)),
+        (("c",), ("e",)),
+    }
+    assert judged.dropna().count() == 1
+
+
 def test_a_transitive_dependency_gets_its_own_table():
     found = [Dependency((d,), column) for d, column in ("ab", "ac", "ad", "bc", "bd", "cb", "cd")]
     design = synthesize_design(list("abcde"), found)
