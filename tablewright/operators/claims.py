@@ -1,16 +1,22 @@
 """First come, first served among batches that each need all of their keys or none."""
 
+import math
 from collections.abc import Sequence
-from itertools import count
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import join_grouped
-from tablewright.scratch import materialize, materialize_measured
+from tablewright.operators.components import connected_components
+from tablewright.scratch import materialize, materialize_counted
 
-PASSES_BEFORE_CHAINS = 6
-CHAIN_CLAIMS = 1_000_000
+CLAIMS_PER_TASK = 1_000_000
+
+# Verdicts on a batch's claims. The greatest one decides.
+_GRANTED, _UNDECIDED, _REFUSED = range(3)
 
 
 def refused_batches(
@@ -18,58 +24,80 @@ def refused_batches(
 ) -> DataFrame:
     """The batches that claim a key which is ``taken`` or goes to an earlier accepted batch.
 
-    ``claims`` has one row per batch and key. Batches are judged in ascending order, and a refused
-    one blocks nobody.
+    ``claims`` has one row per integer batch and key. Batches are judged in ascending order, and a
+    refused one blocks nobody.
 
     A batch that is first in line for every one of its keys is accepted, whatever else happens, and
-    all its rivals are refused. Each pass settles all such batches at once and drops the keys that
-    are no longer contested. Only a chain of batches that each wait for the one before outlasts a
-    few passes. From then on each pass also settles a bounded run of the earliest claims in order.
+    all its rivals are refused. What stays contested after that are chains of batches that each wait
+    for an earlier one. They fall into independent groups, which are settled side by side.
     """
-    refused = claims.select(batch).where(F.lit(False))
+    blocked = claims.select(batch).limit(0)
     if taken is not None:
-        refused = materialize(claims.join(taken, list(key), "left_semi").select(batch).distinct())
-        claims = claims.join(refused, batch, "left_anti")
-    for passes in count():
-        contested, found = materialize_measured(_contested(claims, batch, key), claims=F.count("*"))
-        if found["claims"] == 0:
-            return refused
-        behind = contested.where(F.col(batch) != F.col("_first"))
-        waiting = behind.select(F.col(batch).alias("_first")).distinct()
-        beaten = join_grouped(behind, waiting, "_first", "left_anti").select(batch)
-        if passes >= PASSES_BEFORE_CHAINS:
-            earliest = _earliest(contested, batch, share=CHAIN_CLAIMS / found["claims"])
-            beaten = beaten.union(_settle_in_order(earliest, batch, key))
-        refused = materialize(refused.union(beaten.distinct()))
-        claims = contested.drop("_first").join(refused, batch, "left_anti")
-
-
-def _contested(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
-    """The claims on keys that several batches want, each with the ``_first`` of those batches."""
-    queues = claims.groupBy(*key).agg(F.min(batch).alias("_first"), F.count("*").alias("_length"))
-    return join_grouped(claims, queues.where("_length > 1").drop("_length"), list(key))
-
-
-def _earliest(claims: DataFrame, batch: str, share: float) -> DataFrame:
-    """The whole first batches, up to about ``share`` of the claims. Later ones cannot sway them."""
-    if share >= 1:
-        return claims
-    return claims.where(F.col(batch) < claims.agg(F.percentile_approx(batch, share)).first()[0])
-
-
-def _settle_in_order(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
-    """The batches refused when a bounded run of claims is judged one batch after another."""
-
-    def settle(run):
-        wanted = {}
-        for batch_id, *claimed in run[[batch, *key]].itertuples(index=False):
-            wanted.setdefault(batch_id, set()).add(tuple(claimed))
-        taken, losers = set(), []
-        for batch_id in sorted(wanted):
-            if taken.isdisjoint(wanted[batch_id]):
-                taken |= wanted[batch_id]
-            else:
-                losers.append(batch_id)
-        return run.loc[run[batch].isin(losers), [batch]].drop_duplicates()
-
-    return claims.groupBy().applyInPandas(settle, claims.select(batch).schema)
+        blocked = materialize(claims.join(taken, list(key), "left_semi").select(batch).distinct())
+    claims = claims.join(blocked, batch, "left_anti").select(batch, F.to_json(F.struct(*key)))
+    contested, count = _contested(claims.toDF("batch", "key"))
+    if not count:
+        return blocked
+    behind = contested.where("batch != first")
+    waiting = behind.select(F.col("batch").alias("first")).distinct()
+    beaten = join_grouped(behind, waiting, "first", "left_anti")
+    beaten = materialize(beaten.select("batch").distinct())
+    return blocked.union(beaten).union(_settle_chains(contested.join(beaten, "batch", "left_anti")))
+
+
+def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
+    """The claims on keys that several batches want, each with the ``first`` of those batches."""
+    queues = claims.groupBy("key").agg(F.min("batch").alias("first"), F.count("*").alias("length"))
+    contested = join_grouped(claims.drop("first"), queues.where("length > 1").drop("length"), "key")
+    return materialize_counted(contested)
+
+
+def _settle_chains(claims: DataFrame) -> DataFrame:
+    """The refused batches, from sorted runs of bounded size.
+
+    A group of rivals that lies within one run is settled in one pass. A larger one is cut, and
+    what a run cannot decide without those before it is left to the next pass.
+    """
+    claims, count = _contested(claims)
+    refused = claims.select("batch").limit(0)
+    if count:
+        groups = connected_components(claims.select("batch", "first")).toDF("batch", "root")
+        grouped = claims.join(groups, "batch", "left")
+        claims = grouped.withColumn("root", F.coalesce("root", "batch"))
+    while count:
+        sized = join_grouped(claims, claims.groupBy("batch").count(), "batch")
+        runs = sized.repartitionByRange(math.ceil(count / CLAIMS_PER_TASK), "root", "batch", "key")
+        judged = _judge_in_order(runs.sortWithinPartitions("root", "batch"))
+        verdicts = materialize(judged.groupBy("batch").agg(F.max("verdict").alias("verdict")))
+        verdict = F.col("verdict")
+        won = claims.join(verdicts.where(verdict == _GRANTED), "batch", "left_semi")
+        open_ = claims.join(verdicts.where(verdict == _UNDECIDED), "batch", "left_semi")
+        too_late = open_.join(won.select("key"), "key", "left_semi").select("batch").distinct()
+        losers = verdicts.where(verdict == _REFUSED).select("batch").union(too_late)
+        refused = materialize(refused.union(losers))
+        claims, count = _contested(open_.join(refused, "batch", "left_anti"))
+    return refused
+
+
+def _judge_in_order(runs: DataFrame) -> DataFrame:
+    """A ``verdict`` on the claims that each ``batch`` has in each partition."""
+
+    def judge(pieces):
+        rows = (row for piece in pieces for row in zip(*piece.to_pydict().values()))
+        # What a later claim on each key would be told.
+        answers, verdicts = {}, {}
+        for (batch, size), claims in groupby(rows, itemgetter(0, 1)):
+            told = {
+                key: answers.get(key, _GRANTED if first == batch else _UNDECIDED)
+                for *_, key, first in claims
+            }
+            verdict = verdicts[batch] = max(told.values())
+            if verdict != _REFUSED:
+                is_certain = verdict == _GRANTED and len(told) == size
+                told = dict.fromkeys(told, _REFUSED if is_certain else _UNDECIDED)
+            answers |= told
+        if verdicts:
+            yield pa.record_batch({"batch": list(verdicts), "verdict": list(verdicts.values())})
+
+    ordered = runs.select("batch", "count", "key", "first")
+    return ordered.mapInArrow(judge, "batch long, verdict long")

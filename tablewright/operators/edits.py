@@ -1,6 +1,6 @@
 """Insert defaults, updates and deletes, each returning the table as it is afterwards."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,13 @@ from tablewright.operators.combine import join_preaggregated
 from tablewright.sources.spec import LOAD_TIME, TableSpec
 
 
-def apply_defaults(batch: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
-    """Give a batch the table's columns. Only omitted ones take a default: a supplied null stays."""
+def apply_defaults(
+    batch: DataFrame, spec: TableSpec, load_time: datetime, beside: Sequence[str] = ()
+) -> DataFrame:
+    """Give a batch the table's columns, after those of its own that are to stay ``beside`` them.
+
+    Only omitted columns take a default: a supplied null stays.
+    """
 
     def value(column: str) -> Column:
         if column in batch.columns:
@@ -21,9 +26,8 @@ def apply_defaults(batch: DataFrame, spec: TableSpec, load_time: datetime) -> Da
         default = spec.defaults.get(column)
         return local_timestamp(load_time) if default is LOAD_TIME else F.lit(default)
 
-    return batch.select(
-        *(value(column).cast(data_type).alias(column) for column, data_type in spec.columns.items())
-    )
+    typed = (value(name).cast(data_type).alias(name) for name, data_type in spec.columns.items())
+    return batch.select(*beside, *typed)
 
 
 def update_where(

@@ -24,12 +24,12 @@ def append_review_batches(
 ) -> DataFrame:
     """Append the uploads that pass every rule, and give each batch's outcome and stored rows."""
     tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
-    validated_append(warehouse, tables["reviews"], tables)
+    append_batches(warehouse, tables["reviews"], tables)
     stored = warehouse["reviews"].groupBy("batch_id").agg(F.count("*").alias("appended_rows"))
     return join_preaggregated(warehouse[BATCHES], "batch_id", stored, zero=["appended_rows"])
 
 
-def validated_append(warehouse: Warehouse, uploads: DataFrame, parents: Tables) -> None:
+def append_batches(warehouse: Warehouse, uploads: DataFrame, parents: Tables) -> None:
     """Judge the batches not judged before, in order; append the accepted, quarantine the rest."""
     uploads = uploads.distinct()
     if BATCHES in warehouse:

@@ -212,3 +212,84 @@ MERGED_CUSTOMERS = f"""
            coalesce(bookshop.accounts, 0) AS bookshop_accounts
     FROM shop FULL JOIN bookshop USING (email_key) WHERE email_key IS NOT NULL
 """
+
+CONSOLIDATED_ORDERS = f"""
+    WITH RECURSIVE emails AS (
+        SELECT 'shop' AS source_name, customer_id::VARCHAR AS customer_id,
+               lower({_tidy("email")}) AS email
+        FROM shop_customers
+        UNION SELECT 'bookshop', customer_id, lower({_tidy("customer_email")}) FROM book_orders_raw
+    ), reached AS (
+        SELECT source_name, customer_id, source_name AS master_source, customer_id AS master_id
+        FROM emails
+        UNION
+        SELECT r.source_name, r.customer_id, other.source_name, other.customer_id
+        FROM reached r
+        JOIN emails own ON own.source_name = master_source AND own.customer_id = master_id
+        JOIN emails other ON other.email = own.email
+    ), masters AS (
+        SELECT * FROM reached
+        QUALIFY row_number() OVER (
+            PARTITION BY source_name, customer_id
+            ORDER BY if(master_source = 'shop', TRY_CAST(master_id AS BIGINT), NULL), master_id
+        ) = 1
+    ), orders AS (
+        SELECT 'shop' AS source_name, order_id::VARCHAR AS order_id,
+               customer_id::VARCHAR AS customer_id
+        FROM shop_orders
+        UNION SELECT 'bookshop', order_id, customer_id FROM book_orders_raw
+    )
+    SELECT * FROM orders LEFT JOIN masters USING (source_name, customer_id)
+"""
+
+
+def _insert_outcomes(offered: str, required: str, has_parents: str, key: str, stored: str) -> str:
+    """The rows of ``offered`` with their outcome, for a table that has a single key to guard."""
+    return f"""
+        SELECT *, coalesce(fault, if(
+            [{key}] IN (SELECT [{key}] FROM {stored})
+            OR row_id > min(row_id) OVER (PARTITION BY fault, {key}), 'repeated_key', 'appended'
+        )) AS outcome
+        FROM (
+            SELECT *, CASE WHEN {required.replace(",", " IS NULL OR")} IS NULL THEN 'missing_value'
+                           WHEN NOT ({has_parents}) THEN 'unknown_parent' END AS fault
+            FROM ({offered})
+        )
+    """
+
+
+_FEED_INSERTS = """
+    SELECT DISTINCT change_id AS row_id, * FROM order_changes WHERE change_op = 'insert'
+"""
+_ORDER_INSERTS = _insert_outcomes(
+    f"{_FEED_INSERTS} AND entity = 'order'",
+    required="order_id, customer_id, order_date, order_status, total_amount",
+    has_parents="customer_id IN (SELECT customer_id FROM shop_customers)",
+    key="order_id",
+    stored="shop_orders",
+)
+_LINE_INSERTS = _insert_outcomes(
+    f"{_FEED_INSERTS} AND entity = 'line'",
+    required="order_item_id, order_id, product_id, quantity, unit_price",
+    has_parents="""
+        product_id IN (SELECT product_id FROM shop_products)
+        AND order_id IN (SELECT order_id FROM shop_orders
+                         UNION SELECT order_id FROM new_orders WHERE outcome = 'appended')
+    """,
+    key="order_item_id",
+    stored="shop_order_items",
+)
+_ENROLLMENT_INSERTS = _insert_outcomes(
+    "SELECT enrollment_id AS row_id, * FROM enrollments WHERE shard_year = 2025",
+    required="user_id, course_id",
+    has_parents="course_id IN (SELECT course_id FROM courses)",
+    key="user_id, course_id",
+    stored="enrollments WHERE shard_year <> 2025",
+)
+
+INSERT_OUTCOMES = f"""
+    WITH new_orders AS ({_ORDER_INSERTS})
+    SELECT 'shop_orders' AS table_name, row_id, outcome FROM new_orders
+    UNION ALL SELECT 'shop_order_items', row_id, outcome FROM ({_LINE_INSERTS})
+    UNION ALL SELECT 'enrollments', row_id, outcome FROM ({_ENROLLMENT_INSERTS})
+"""

@@ -100,6 +100,9 @@ SHOP_ORDERS = TableSpec(
     constraints=(
         Required("order_id"),
         Required("customer_id"),
+        Required("order_date"),
+        Required("order_status"),
+        Required("total_amount"),
         ForeignKey("customer_id", "shop_customers", "customer_id"),
     ),
     defaults={"order_status": "pending", "created_at": LOAD_TIME},
@@ -119,6 +122,8 @@ SHOP_ORDER_ITEMS = TableSpec(
         Required("order_item_id"),
         Required("order_id"),
         Required("product_id"),
+        Required("quantity"),
+        Required("unit_price"),
         ForeignKey("order_id", "shop_orders", "order_id"),
         ForeignKey("product_id", "shop_products", "product_id"),
     ),
