@@ -1,4 +1,4 @@
-"""Dense numbering, surrogate keys, and carrying a changed key into the rows that use it."""
+"""Total orders, dense numbering, surrogate keys, and carrying a changed key to its users."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -33,6 +33,16 @@ def number_rows(
     return ranged.withColumn(name, firsts[partition] + place).drop("_slot")
 
 
+def sort_rows(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The rows in order, each with its ``position`` from 1. A key written ``-name`` descends.
+
+    Null is greater than any value, as in most databases: last going up and first going down.
+    Spark's own default is the opposite.
+    """
+    order = [F.desc_nulls_first(key[1:]) if key[0] == "-" else F.asc_nulls_last(key) for key in keys]
+    return number_rows(rows, order, position).orderBy(position)
+
+
 def greatest_id(rows: DataFrame, column: str) -> int:
     """The greatest id given so far, 0 for an empty table."""
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]

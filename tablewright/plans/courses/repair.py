@@ -4,6 +4,7 @@ Its faults are a list in a column, one table for all codes, a table per year, a
 meanings, a name used as a key, and one record split over two tables.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,7 +87,7 @@ def merge_enrollment_shards(
     if year is not None:
         shards = shards.where(F.col("shard_year") == year)
     with Warehouse(spark, output_dir).commit() as draft:
-        store_enrollment_years(draft, shards)
+        store_enrollment_years(draft, shards, also=[] if year is None else [year])
     return draft["enrollments"]
 
 
@@ -136,13 +137,17 @@ def enrollment_figures() -> list[Column]:
     ]
 
 
-def store_enrollment_years(draft: Draft, shards: DataFrame) -> None:
-    """Replace the years that ``shards`` holds, each in its own folder, and check their counts."""
+def store_enrollment_years(draft: Draft, shards: DataFrame, also: Sequence[int] = ()) -> None:
+    """Replace the years that ``shards`` holds, each in its own folder, and check their counts.
+
+    The years in ``also`` are replaced even if ``shards`` has no row of them, which removes them.
+    """
     expected = _rows_per_year(shards)
+    years = [*expected, *also]
     merged = split_scores(shards)
     merged = merged.select(*ENROLLMENTS.key, *merged.drop(*ENROLLMENTS.key).columns)
-    draft.replace_partitions("enrollments", merged, "shard_year", expected)
-    written = _rows_per_year(draft.read_partitions("enrollments", "shard_year", expected))
+    draft.replace_partitions("enrollments", merged, "shard_year", years)
+    written = _rows_per_year(draft.read_partitions("enrollments", "shard_year", years))
     if written != expected:
         raise IntegrityError(f"Enrollments per year should be {expected} but are {written}")
 

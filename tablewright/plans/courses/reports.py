@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import join_preaggregated, join_snowflake
+from tablewright.operators.keys import sort_rows
 from tablewright.operators.masters import code_list
 from tablewright.operators.reshape import long_to_wide
 from tablewright.plans.courses.activity import add_summary_columns, category_totals, course_totals
@@ -77,6 +78,16 @@ def course_categories(tables: Tables) -> DataFrame:
     return code_list(tables["shared_codes"], "course_category", "category_code", "category_name")
 
 
+def sort_review_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every review once, by course, the best and then the newest first, with its position.
+
+    Reviews without a course come last; those without a rating or a time lead their group.
+    """
+    reviews = InputFolder(spark, data_dir)["reviews"]
+    listed = reviews.select("review_id", "course_id", "user_id", "rating", "created_at").distinct()
+    return sort_rows(listed, ["course_id", "-rating", "-created_at", "review_id"], "list_position")
+
+
 def summarize_categories(tables: Tables, counted_courses: DataFrame) -> DataFrame:
     """Every listed category with the totals of courses that have an ``enrollment_count``."""
     return join_preaggregated(

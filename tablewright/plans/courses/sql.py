@@ -131,3 +131,33 @@ LEARNER_RECORDS = """
         WHERE user_id IS NOT NULL AND course_id IS NOT NULL ORDER BY review_id
     ) USING (user_id, course_id)
 """
+
+REVIEW_LISTING = """
+    SELECT *, row_number() OVER (
+        ORDER BY course_id NULLS LAST, rating DESC NULLS FIRST, created_at DESC NULLS FIRST,
+                 review_id
+    ) AS list_position
+    FROM (SELECT DISTINCT review_id, course_id, user_id, rating, created_at FROM reviews)
+"""
+
+_IS_BACKED = """
+    user_id IS NOT NULL
+    AND [user_id, course_id] IN (SELECT [user_id, course_id] FROM enrollments WHERE progress_pct > 0)
+"""
+
+COURSE_SUMMARY_HISTORY = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS increment_no, course_id, enrollment_count, rating_count, avg_rating,
+           (sum(enrollment_count * price) OVER (PARTITION BY category_code))::BIGINT
+               AS category_revenue
+    FROM {figures}
+    """
+    for number, figures in enumerate(
+        (
+            f"{course_figures()} WHERE created_at < '2023-07-01'",
+            course_figures(),
+            course_figures("progress_pct > 0"),
+            course_figures("progress_pct > 0", _IS_BACKED),
+        )
+    )
+)

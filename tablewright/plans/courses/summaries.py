@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import holds
 from tablewright.functions.dates import local_timestamp
-from tablewright.operators.summaries import apply_summary_deltas, audit_summary_drift
-from tablewright.plans.courses.activity import (
-    add_summary_columns,
-    category_totals,
-    course_totals,
-    mean_rating,
+from tablewright.operators.summaries import audit_summary_drift
+from tablewright.plans.courses.activity import add_summary_columns, course_totals
+from tablewright.plans.courses.increments import (
+    COURSE_SUMMARY,
+    Increment,
+    apply_increment,
+    current_summary,
 )
 from tablewright.plans.courses.reports import summarize_categories
-from tablewright.sources.reading import InputFolder, Tables
+from tablewright.sources.catalog import CATALOG
+from tablewright.sources.reading import InputFolder, Tables, inline_table
 from tablewright.sources.warehouse import Warehouse
 
-COURSE_SUMMARY = "course_summary"
-CATEGORY_SUMMARY = "category_summary"
+HISTORY = "course_summary_history"
+
+_SUMMARIZED_BEFORE = "courses_summarized_before"
+_STATES_RECORDED = "course_states_recorded"
+_COURSE_TABLES = ("courses", "enrollments", "reviews")
 
 
 def denormalize_course_summaries(
@@ -49,34 +54,64 @@ def apply_course_summary_deltas(
 ) -> DataFrame:
     """Summarize what happened before ``since``, then add the rest without reading that again.
 
-    That is the summaries' first increment; later ones go through `add_course_increment`.
+    A later run adds whatever has arrived since, from the time that the first one left off.
     """
     tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     start_course_summaries(warehouse, tables, since)
+    since = min(since, datetime.fromisoformat(warehouse.marks[_SUMMARIZED_BEFORE]))
     enrollments = tables["enrollments"].where(_from(since, "enrolled_at"))
     reviews = tables["reviews"].where(_from(since, "created_at"))
-    add_increment(warehouse, "first", enrollments, reviews)
-    return (
-        warehouse[COURSE_SUMMARY]
-        .join(warehouse[CATEGORY_SUMMARY], "category_code")
-        .select(
-            "course_id",
-            "enrollment_count",
-            "avg_rating",
-            "added_enrollments",
-            "added_ratings",
-            F.col("total_revenue").alias("category_revenue"),
-        )
+    with warehouse.commit() as draft:
+        apply_increment(draft, Increment(tables["courses"], enrollments, reviews))
+    return current_summary(warehouse).select(
+        "course_id",
+        "enrollment_count",
+        "avg_rating",
+        "added_enrollments",
+        "added_ratings",
+        "category_revenue",
     )
 
 
 def add_course_increment(
-    spark: SparkSession, data_dir: str, output_dir: str, name: str
+    spark: SparkSession, data_dir: str, output_dir: str, withdraw: bool = False
 ) -> DataFrame:
-    """Add a folder of only new enrollments and reviews to the stored summaries, once per name."""
+    """Add a folder of courses, enrollments or reviews to the stored summaries, each row once.
+
+    With ``withdraw``, its enrollments and reviews are taken out instead.
+    """
     new, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
-    add_increment(warehouse, name, new["enrollments"], new["reviews"])
-    return warehouse[COURSE_SUMMARY]
+    rows = (
+        new[name] if name in new.names() else inline_table(spark, [], CATALOG[name].schema)
+        for name in _COURSE_TABLES
+    )
+    with warehouse.commit() as draft:
+        apply_increment(draft, Increment(*rows, withdraws=withdraw))
+    return current_summary(warehouse)
+
+
+def maintain_course_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_courses_before: datetime = datetime(2023, 7, 1),
+) -> DataFrame:
+    """Take the summaries through a catalogue clean-up, and return their state after each step.
+
+    They start with the early courses, and then take in the others. Next the enrollments without
+    progress are withdrawn, and last the reviews that no remaining enrollment backs.
+    """
+    tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
+    figures = ["course_id", "enrollment_count", "rating_count", "avg_rating", "category_revenue"]
+    for number, increment in enumerate(_clean_up_steps(tables, first_courses_before)):
+        if number < warehouse.marks.get(_STATES_RECORDED, 0):
+            continue
+        with warehouse.commit() as draft:
+            apply_increment(draft, increment)
+            state = current_summary(draft).select(F.lit(number).alias("increment_no"), *figures)
+            draft.append(HISTORY, state)
+            draft.marks[_STATES_RECORDED] = number + 1
+    return warehouse[HISTORY]
 
 
 def audit_course_summary_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -89,38 +124,31 @@ def audit_course_summary_drift(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def start_course_summaries(warehouse: Warehouse, tables: Tables, before: datetime) -> None:
-    """Store both summaries of the rows before a time or without one, unless they exist."""
-    if COURSE_SUMMARY in warehouse:
+    """Store both summaries of the rows before a time or without one, unless that has been done."""
+    if _SUMMARIZED_BEFORE in warehouse.marks:
         return
-    totals = course_totals(
-        tables["enrollments"].where(~_from(before, "enrolled_at")),
-        tables["reviews"].where(~_from(before, "created_at")),
-    )
+    enrollments = tables["enrollments"].where(~_from(before, "enrolled_at"))
+    reviews = tables["reviews"].where(~_from(before, "created_at"))
     with warehouse.commit() as draft:
-        courses = draft.replace(COURSE_SUMMARY, add_summary_columns(tables["courses"], totals))
-        draft.replace(CATEGORY_SUMMARY, category_totals(courses))
+        apply_increment(draft, Increment(tables["courses"], enrollments, reviews))
+        draft.marks[_SUMMARIZED_BEFORE] = before.isoformat()
 
 
-def add_increment(
-    warehouse: Warehouse, name: str, enrollments: DataFrame, reviews: DataFrame
-) -> None:
-    """Add new rows to both stored summaries. An increment of the same name is applied only once.
+def _clean_up_steps(tables: Tables, first_courses_before: datetime) -> list[Increment]:
+    courses, enrollments, reviews = (tables[name] for name in _COURSE_TABLES)
 
-    ``added_enrollments`` and ``added_ratings`` tell what the latest increment brought a course.
-    """
-    applied = warehouse.marks.get("course_increments", [])
-    if name in applied:
-        return
-    added = {"added_enrollments": F.col("enrollment_count"), "added_ratings": F.col("rating_count")}
-    stored = warehouse[COURSE_SUMMARY].withColumns(dict.fromkeys(added, F.lit(0)))
-    deltas = course_totals(enrollments, reviews).withColumns(added)
-    updated = apply_summary_deltas(stored, deltas, "course_id")
-    with warehouse.commit() as draft:
-        courses = draft.replace(COURSE_SUMMARY, updated.withColumn("avg_rating", mean_rating()))
-        gains = category_totals(courses, "added_enrollments")
-        categories = apply_summary_deltas(draft[CATEGORY_SUMMARY], gains, "category_code")
-        draft.replace(CATEGORY_SUMMARY, categories)
-        draft.marks["course_increments"] = [*applied, name]
+    def adding(some: DataFrame) -> Increment:
+        own = (rows.join(some, "course_id", "left_semi") for rows in (enrollments, reviews))
+        return Increment(some, *own)
+
+    is_later, is_idle = _from(first_courses_before, "created_at"), F.col("progress_pct") <= 0
+    unbacked = reviews.join(enrollments.where(~is_idle), ["user_id", "course_id"], "left_anti")
+    return [
+        adding(courses.where(~is_later)),
+        adding(courses.where(is_later)),
+        Increment(courses.limit(0), enrollments.where(is_idle), reviews.limit(0), withdraws=True),
+        Increment(courses.limit(0), enrollments.limit(0), unbacked, withdraws=True),
+    ]
 
 
 def _from(moment: datetime, column: str) -> Column:

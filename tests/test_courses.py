@@ -9,7 +9,7 @@ from tablewright.operators.combine import stack_labelled
 from tablewright.plans.courses import repair, reports, sql, summaries, uploads
 from tablewright.sources.reading import InputFolder, inline_table
 from tablewright.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, bag, records, tuples, write_tables
+from tests.support import Stop, assert_matches_sql, bag, records, stop_at_call, tuples, write_tables
 
 
 def judge_one_by_one(reviews: list, courses: set[int]) -> list[tuple]:
@@ -59,10 +59,10 @@ def test_later_uploads_are_judged_against_the_stored_reviews(spark, tmp_path, ou
 
 
 @pytest.mark.parametrize(
-    ("length", "chain_claims"), [(400, claims.CHAIN_CLAIMS), (5000, 4000), (16, 0)]
+    ("length", "claims_per_task"), [(400, claims.CLAIMS_PER_TASK), (5000, 4000), (16, 3)]
 )
-def test_a_chain_of_rival_batches_alternates(spark, monkeypatch, length, chain_claims):
-    monkeypatch.setattr(claims, "CHAIN_CLAIMS", chain_claims)
+def test_a_chain_of_rival_batches_alternates(spark, monkeypatch, length, claims_per_task):
+    monkeypatch.setattr(claims, "CLAIMS_PER_TASK", claims_per_task)
     rows = [(2**60 + batch, batch + side) for batch in range(length) for side in (0, 1)]
     Random(0).shuffle(rows)
     table = inline_table(spark, rows, "batch bigint, seat bigint")
@@ -70,6 +70,20 @@ def test_a_chain_of_rival_batches_alternates(spark, monkeypatch, length, chain_c
     assert bag(refused) == bag([(2**60 + batch,) for batch in range(1, length, 2)])
 
 
+def test_tangled_groups_of_rivals_are_settled_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(claims, "CLAIMS_PER_TASK", 25)
+    random, rows, taken, refused = Random(1), [], set(), []
+    for batch in range(600):
+        seats = {(batch % 6, batch // 6 + random.randint(0, 3)) for _ in range(3)}
+        rows += [(batch, *seat) for seat in seats]
+        if seats & taken:
+            refused.append((batch,))
+        else:
+            taken |= seats
+    table = inline_table(spark, rows, "batch bigint, hall int, seat int")
+    assert bag(claims.refused_batches(table, "batch", ["hall", "seat"])) == bag(refused)
+
+
 def test_history_can_be_asked_for_one_user(spark, odd):
     expected = f"SELECT * FROM ({sql.ENROLLMENT_HISTORY}) WHERE user_id = 3"
     assert_matches_sql(reports.enrollment_history(spark, odd, user_id=3), odd, expected)
@@ -91,17 +105,42 @@ def test_an_increment_counts_once_and_ends_the_drift(spark, odd, output):
     assert summaries.audit_course_summary_drift(spark, odd, output).isEmpty()
 
 
-def test_later_increments_add_up_unless_their_name_repeats(spark, tmp_path, output):
-    course = records("price", (300,))
-    start = write_tables(tmp_path / "start", courses=course, enrollments=[{}], reviews=[{}])
-    summaries.apply_course_summary_deltas(spark, start, output)
-    new = write_tables(
-        tmp_path / "new", enrollments=[{}], reviews=records("review_id rating", (2, 4), (2, 4))
-    )
+def test_a_second_run_adds_what_has_arrived_since_the_first(spark, tmp_path, output):
+    enrolled = records("enrollment_id enrolled_at", (1, datetime(2025, 12, 9)))
+    for name, rows, since in (("a", [], datetime(2025, 12, 1)), ("b", enrolled, datetime(2026, 1, 1))):
+        tables = write_tables(tmp_path / name, courses=[{}], enrollments=rows, reviews=[])
+        summary = summaries.apply_course_summary_deltas(spark, tables, output, since)
+        assert tuples(summary.select("enrollment_count", "added_enrollments")) == [(len(rows),) * 2]
+
+
+def test_redeliveries_withdrawals_and_new_courses_equal_a_rebuild(spark, tmp_path, output):
+    def state_after(name: str, withdraw: bool = False, **tables):
+        folder = write_tables(tmp_path / name, **tables)
+        summary = summaries.add_course_increment(spark, folder, output, withdraw)
+        return sorted(
+            tuples(summary.select("course_id", "enrollment_count", "avg_rating", "category_revenue"))
+        )
+
+    courses = records("course_id price", (1, 300), (2, 50))
+    enrollments = records("enrollment_id course_id", (1, 1), (2, 2), (3, 1))
+    reviews = records("review_id rating", (1, 5), (2, 1), (2, 1))
+    first = state_after("a", courses=courses[:1], enrollments=enrollments[:2], reviews=reviews[:1])
+    assert first == [(1, 1, 5.0, 300)]
+    assert state_after("b", enrollments=enrollments, reviews=reviews) == [(1, 2, 3.0, 600)]
+    for name in "cd":
+        withdrawn = state_after(name, True, enrollments=enrollments[:1], reviews=reviews[1:])
+        assert withdrawn == [(1, 1, 5.0, 300)]
+    last = state_after("e", courses=courses, reviews=reviews)
+    assert last == [(1, 1, 5.0, 350), (2, 1, None, 350)]
+
+
+def test_a_stopped_clean_up_goes_on_and_records_each_state_once(spark, odd, output, monkeypatch):
+    stop_at_call(monkeypatch, summaries, "current_summary", call=3)
+    with pytest.raises(Stop):
+        summaries.maintain_course_summaries(spark, odd, output)
     for _ in range(2):
-        courses = summaries.add_course_increment(spark, new, output, "january")
-        assert tuples(courses.select("enrollment_count", "avg_rating")) == [(2, 2.5)]
-    assert tuples(Warehouse(spark, output)[summaries.CATEGORY_SUMMARY]) == [("x", 2, 600)]
+        history = summaries.maintain_course_summaries(spark, odd, output)
+        assert_matches_sql(history, odd, sql.COURSE_SUMMARY_HISTORY)
 
 
 def test_every_code_goes_unchanged_to_the_table_of_its_type(spark, sample, odd, output):
@@ -125,6 +164,7 @@ def test_loading_a_year_again_replaces_only_that_year(spark, tmp_path, output):
     assert bag(second.select("shard_year", "enrollment_id")) == bag([(2024, 1), (2025, 3)])
     (shared,) = set(first.inputFiles()) & set(second.inputFiles())
     assert "shard_year=2024" in shared
+    assert tuples(load("third", 2025, (2024, 9)).select("shard_year", "enrollment_id")) == [(2024, 1)]
 
 
 def test_separate_yearly_tables_merge_although_their_ids_collide(spark, output):
