@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.combine import stack_labelled
-from tablewright.operators.edits import delete_where, on_delete_set_null
+from tablewright.operators.edits import delete_where, on_delete_restrict, on_delete_set_null
 from tablewright.operators.trees import surviving_parents, tree_descendants
 from tablewright.plans.categories.closure import category_links
 from tablewright.plans.shop.products import CATEGORY
@@ -23,6 +23,36 @@ def category_descendants(spark: SparkSession, data_dir: str, category: str = CAT
     return names.join(below.toDF("category_id", "start_id", "depth"), "category_id")
 
 
+def delete_categories_restrict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Delete each retired category that no other category and no product refers to.
+
+    Every request is judged against the tables as given, so a child that is deleted in the same run
+    still blocks its parent.
+    """
+    shop = InputFolder(spark, data_dir)
+    categories = shop[CATEGORIES]
+    requests = categories.where("is_retired")
+    named = F.explode(F.array_distinct(F.array("category_id", "subcategory_id")))
+    references = {
+        "blocking_children": categories.where("parent_id <> category_id").select("parent_id"),
+        "blocking_products": shop["shop_products"].select(named),
+    }
+    children, products = (
+        on_delete_restrict(requests, ids.toDF("category_id"), "category_id").toDF("category_id", name)
+        for name, ids in references.items()
+    )
+    is_free = F.col("blocking_children") + F.col("blocking_products") == 0
+    outcome = F.when(is_free, "deleted").otherwise("refused").alias("outcome")
+    verdicts = children.join(products, "category_id").select("category_id", outcome, *references)
+    with Warehouse(spark, output_dir).commit() as draft:
+        outcomes = draft.replace("category_deletions", verdicts)
+        deleted = outcomes.where(is_free)
+        draft.replace(CATEGORIES, categories.join(deleted, "category_id", "left_anti"))
+    return outcomes
+
+
 def delete_categories_reparent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -136,3 +136,30 @@ CLOSURE_AFTER_MOVES = closure_of(f"""(
               move_to_id, parent_id) AS parent_id
     FROM shop_categories WHERE category_id IN {_ROOTED}
 )""")
+
+CATEGORY_DELETION_OUTCOMES = """
+    WITH blocked AS (
+        SELECT category_id,
+               (SELECT count(*) FROM shop_categories child
+                WHERE child.parent_id = c.category_id AND child.category_id <> c.category_id
+               ) AS blocking_children,
+               (SELECT count(*) FROM shop_products p
+                WHERE c.category_id IN (p.category_id, p.subcategory_id)) AS blocking_products
+        FROM shop_categories c WHERE is_retired
+    )
+    SELECT category_id,
+           if(blocking_children + blocking_products = 0, 'deleted', 'refused') AS outcome,
+           blocking_children, blocking_products
+    FROM blocked
+"""
+
+PRODUCTS_AFTER_REORGANIZING = f"""
+    WITH survivors AS (
+        SELECT descendant, list(ancestor ORDER BY depth) AS upward
+        FROM ({CLOSURE_AFTER_MOVES}) JOIN shop_categories ON category_id = ancestor
+        WHERE NOT is_retired GROUP BY descendant
+    )
+    SELECT product_id, upward[1] AS subcategory_id, upward[-1] AS category_id,
+           len(upward)::INT - 1 AS depth
+    FROM shop_products p LEFT JOIN survivors ON descendant = p.subcategory_id
+"""

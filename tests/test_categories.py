@@ -1,4 +1,4 @@
-from tablewright.plans.categories import adjacency, closure, sql
+from tablewright.plans.categories import adjacency, closure, reorganization, sql
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, bag, records, tuples, write_tables
@@ -62,3 +62,26 @@ def test_cleared_links_are_published_for_both_tables_at_once(spark, odd, output)
     assert stored.version == 1
     assert stored.tables.keys() == {"shop_categories", "shop_products"}
     assert all(stored[name].dtypes == source[name].dtypes for name in stored.tables)
+
+
+def test_reorganizing_moves_first_and_leaves_all_three_tables_agreeing(spark, tmp_path, output):
+    tree = records(
+        "category_id parent_id move_to_id is_retired",
+        (1, None, None, True),
+        (2, 1, 5, True),
+        (3, 2, None, False),
+        (4, None, 3, False),
+        (5, 1, None, False),
+        (6, 6, None, False),
+    )
+    products = records("product_id subcategory_id", (1, 1), (2, 2), (3, 3), (6, 6))
+    tables = write_tables(tmp_path, shop_categories=tree, shop_products=products)
+    assert bag(reorganization.reorganize_catalog(spark, tables, output)) == bag(
+        [(1, None, None, None), (2, 5, 5, 0), (3, 3, 5, 1), (6, None, None, None)]
+    )
+    stored = Warehouse(spark, output)
+    links = stored["shop_categories"].select("category_id", "parent_id")
+    assert bag(links) == bag([(3, 5), (4, None), (5, None)])
+    assert bag(stored[closure.CLOSURE]) == bag([(3, 3, 0), (4, 4, 0), (5, 5, 0), (5, 3, 1)])
+    reports = ("category_moves_rejected", "shop_categories_rejected", "uncategorized_products")
+    assert [sorted(row[0] for row in tuples(stored[name])) for name in reports] == [[4], [6], [1, 6]]
