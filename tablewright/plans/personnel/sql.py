@@ -100,3 +100,19 @@ CURRENT_CERTIFICATIONS = f"""
     LEFT JOIN succession ON succession.code = cert_code
     LEFT JOIN master ON master.code = coalesce(last_code, cert_code)
 """
+
+MIGRATED_EMPLOYEES = f"""
+    WITH current AS (
+        SELECT current_code, row_number() OVER (ORDER BY current_code) AS cert_id
+        FROM {codes("certification", "current_code", "name")} WHERE replaced_by IS NULL
+    )
+    SELECT emp_id, dept_name, division_name, cert_id, current_code,
+           if(first_choice IS NULL, 0, list_count([first_choice, second_choice, third_choice]))
+               AS wish_count
+    FROM employees
+    JOIN {_DEPARTMENTS} d USING (dept_code)
+    LEFT JOIN {codes("division", "division_code", "division_name")} v
+        ON division_code = d.parent_value
+    JOIN ({CURRENT_CERTIFICATIONS}) USING (emp_id)
+    LEFT JOIN current ON current_code = new_code
+"""

@@ -2,7 +2,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from tablewright.plans.personnel import certifications, divisions, sql, views
+from tablewright.plans.personnel import certifications, divisions, migration, sql, views
 from tablewright.sources.folder import Folder
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
@@ -55,3 +55,28 @@ def test_replaced_certifications_leave_the_master_and_loops_are_reported(spark,
     assert bag(stored["employees"].select("emp_id", "cert_code")) == bag(
         remapped.select("emp_id", "new_code")
     )
+
+
+def test_a_certification_keeps_its_id_when_its_code_is_revised(spark, tmp_path, output):
+    staff = records(
+        "emp_id dept_code cert_code first_choice second_choice",
+        ("a", "D", "old", "", ""),
+        ("b", "D", "ring", None, "D"),
+        ("c", "gone", "m", None, None),
+    )
+
+    def migrate(name: str, *revisions: tuple):
+        codes = records("code_value replaced_by", ("old", "m"), ("ring", "ring"), *revisions)
+        codes = [code | {"code_type": "certification"} for code in codes]
+        codes += records("code_type code_value parent_value", ("department", "D", "unlisted"))
+        tables = write_tables(tmp_path / name, employees=staff, shared_codes=codes)
+        return bag(migration.migrate_personnel_schema(spark, tables, output))
+
+    without = ("b", "x", None, None, None, 0)
+    assert migrate("first", ("m", None), ("z", None)) == bag([("a", "x", None, 1, "m", 2), without])
+    revised = migrate("second", ("m", "zz"), ("zz", None), ("z", None), ("a", None))
+    assert revised == bag([("a", "x", None, 1, "zz", 2), without])
+    stored = Warehouse(spark, output)
+    assert bag(stored["certifications"].drop("cert_name")) == bag([(1, "zz"), (2, "z"), (3, "a")])
+    for name, emp_id in (("employees", "c"), ("transfer_wishes", "b"), ("certifications", "b")):
+        assert bag(stored[f"{name}_rejected"].select("emp_id")) == bag([(emp_id,)])
