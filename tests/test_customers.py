@@ -1,6 +1,6 @@
 """Cleansing and merging customer masters. All names and addresses here are made up."""
 
-from tablewright.plans.quality import customers
+from tablewright.plans.quality import consolidation, customers
 from tablewright.sources.warehouse import Warehouse
 from tests.support import bag, records, write_tables
 
@@ -39,3 +39,31 @@ def test_accounts_are_mapped_to_their_person_and_blank_emails_quarantined(spark,
     )
     assert bag(stored["shop_customers_rejected"].select("customer_id")) == bag([(2,)])
     assert bag(stored["book_orders_raw_rejected"].select("customer_id")) == bag([("R2",)])
+
+
+def test_accounts_linked_through_a_chain_of_emails_share_one_master(spark, tmp_path, output):
+    tables = write_tables(
+        tmp_path,
+        shop_customers=records("customer_id email", (10, "A@x"), (9, "b@x\t"), (3, " ")),
+        shop_orders=records("order_id customer_id", (1, 10), (2, 3), (3, 404)),
+        book_orders_raw=records(
+            "order_id customer_id customer_email",
+            ("o1", "c", "a@x"),
+            ("o1", "c", "B@x"),
+            ("o2", "e", "d@x"),
+            ("o3", "d", "d@x"),
+            ("o4", "10", ""),
+        ),
+    )
+    assert bag(consolidation.consolidate_customer_orders(spark, tables, output)) == bag(
+        [
+            ("shop", "1", "10", "shop", "9"),
+            ("shop", "2", "3", "shop", "3"),
+            ("shop", "3", "404", None, None),
+            ("bookshop", "o1", "c", "shop", "9"),
+            ("bookshop", "o2", "e", "bookshop", "d"),
+            ("bookshop", "o3", "d", "bookshop", "d"),
+            ("bookshop", "o4", "10", "bookshop", "10"),
+        ]
+    )
+    assert Warehouse(spark, output)["book_orders_raw"].count() == 5
