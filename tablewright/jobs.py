@@ -2,11 +2,18 @@
 
 from tablewright.plans import adhoc
 from tablewright.plans.bookshop import dependencies, normalization, unpacking
-from tablewright.plans.categories import adjacency, closure
+from tablewright.plans.categories import adjacency, closure, reorganization
 from tablewright.plans.courses import repair, summaries, uploads
 from tablewright.plans.courses import reports as course_reports
-from tablewright.plans.personnel import certifications, divisions, org_chart, transfers, views
-from tablewright.plans.quality import audits, customers
+from tablewright.plans.personnel import (
+    certifications,
+    divisions,
+    migration,
+    org_chart,
+    transfers,
+    views,
+)
+from tablewright.plans.quality import audits, consolidation, customers, inserts
 from tablewright.plans.sales import reports as sales_reports
 from tablewright.plans.sales import summary, upkeep
 from tablewright.plans.shop import build, changes, deletion, generator, loading, orders, products
@@ -72,8 +79,10 @@ JOBS = (
     course_reports.course_category_totals,
     course_reports.tag_enrollment_report,
     course_reports.first_courses_wide,
+    course_reports.sort_review_listing,
     summaries.denormalize_course_summaries,
     summaries.apply_course_summary_deltas,
+    summaries.maintain_course_summaries,
     summaries.add_course_increment,
     summaries.audit_course_summary_drift,
     repair.repair_legacy_courses,
@@ -97,6 +106,7 @@ JOBS = (
     org_chart.employee_managers,
     org_chart.org_chart_levels,
     certifications.remap_certification_codes,
+    migration.migrate_personnel_schema,
     closure.build_category_closure,
     closure.category_depths,
     closure.subtree_products,
@@ -106,9 +116,11 @@ JOBS = (
     closure.closure_delete_categories,
     closure.closure_move_subtrees,
     adjacency.category_descendants,
+    adjacency.delete_categories_restrict,
     adjacency.delete_categories_reparent,
     adjacency.delete_category_subtrees,
     adjacency.delete_categories_set_null,
+    reorganization.reorganize_catalog,
     audits.audit_primary_keys,
     audits.audit_unique_keys,
     audits.audit_required_values,
@@ -120,6 +132,8 @@ JOBS = (
     audits.audit_order_total_drift,
     customers.cleanse_customers,
     customers.merge_customer_masters,
+    consolidation.consolidate_customer_orders,
+    inserts.append_checked_rows,
     adhoc.query_tables,
     sales_streams.stream_sales_summary,
     sales_streams.stream_sales_summary_changes,

@@ -2,14 +2,21 @@
 
 from tablewright.plans.bookshop import dependencies, normalization, unpacking
 from tablewright.plans.bookshop import sql as bookshop_sql
-from tablewright.plans.categories import adjacency, closure
+from tablewright.plans.categories import adjacency, closure, reorganization
 from tablewright.plans.categories import sql as categories_sql
 from tablewright.plans.courses import repair, summaries
 from tablewright.plans.courses import reports as course_reports
 from tablewright.plans.courses import sql as courses_sql
-from tablewright.plans.personnel import certifications, divisions, org_chart, transfers, views
+from tablewright.plans.personnel import (
+    certifications,
+    divisions,
+    migration,
+    org_chart,
+    transfers,
+    views,
+)
 from tablewright.plans.personnel import sql as personnel_sql
-from tablewright.plans.quality import audits, customers
+from tablewright.plans.quality import audits, consolidation, customers, inserts
 from tablewright.plans.quality import sql as quality_sql
 from tablewright.plans.sales import reports as sales_reports
 from tablewright.plans.sales import sql as sales_sql
@@ -70,8 +77,10 @@ STATED_RESULTS = {
     course_reports.course_category_totals: courses_sql.COURSE_CATEGORY_TOTALS,
     course_reports.tag_enrollment_report: courses_sql.TAG_ENROLLMENTS,
     course_reports.first_courses_wide: courses_sql.FIRST_COURSES,
+    course_reports.sort_review_listing: courses_sql.REVIEW_LISTING,
     summaries.denormalize_course_summaries: courses_sql.DENORMALIZED_COURSES,
     summaries.apply_course_summary_deltas: courses_sql.COURSES_AFTER_INCREMENT,
+    summaries.maintain_course_summaries: courses_sql.COURSE_SUMMARY_HISTORY,
     repair.repair_legacy_courses: courses_sql.REPAIRED_COURSES,
     repair.explode_course_tags: courses_sql.COURSE_TAGS,
     repair.split_code_table: courses_sql.DECODED_COURSES,
@@ -89,6 +98,7 @@ STATED_RESULTS = {
     org_chart.employee_managers: personnel_sql.EMPLOYEE_MANAGERS,
     org_chart.org_chart_levels: personnel_sql.ORG_CHART_LEVELS,
     certifications.remap_certification_codes: personnel_sql.CURRENT_CERTIFICATIONS,
+    migration.migrate_personnel_schema: personnel_sql.MIGRATED_EMPLOYEES,
     closure.build_category_closure: categories_sql.CATEGORY_CLOSURE,
     closure.category_depths: categories_sql.CATEGORY_DEPTHS,
     closure.subtree_products: categories_sql.SUBTREE_PRODUCTS,
@@ -97,9 +107,11 @@ STATED_RESULTS = {
     closure.closure_delete_categories: categories_sql.CLOSURES_AFTER_DELETES,
     closure.closure_move_subtrees: categories_sql.CLOSURE_AFTER_MOVES,
     adjacency.category_descendants: categories_sql.CATEGORY_DESCENDANTS,
+    adjacency.delete_categories_restrict: categories_sql.CATEGORY_DELETION_OUTCOMES,
     adjacency.delete_categories_reparent: categories_sql.TREE_AFTER_REPARENTING,
     adjacency.delete_category_subtrees: categories_sql.TREE_WITHOUT_RETIRED_SUBTREES,
     adjacency.delete_categories_set_null: categories_sql.LINKS_AFTER_CLEARING,
+    reorganization.reorganize_catalog: categories_sql.PRODUCTS_AFTER_REORGANIZING,
     audits.audit_primary_keys: quality_sql.PRIMARY_KEY_VIOLATIONS,
     audits.audit_unique_keys: quality_sql.UNIQUE_KEY_VIOLATIONS,
     audits.audit_required_values: quality_sql.MISSING_VALUES,
@@ -111,6 +123,8 @@ STATED_RESULTS = {
     audits.audit_order_total_drift: quality_sql.ORDER_TOTAL_DRIFT,
     customers.cleanse_customers: quality_sql.CLEANSED_CUSTOMERS,
     customers.merge_customer_masters: quality_sql.MERGED_CUSTOMERS,
+    consolidation.consolidate_customer_orders: quality_sql.CONSOLIDATED_ORDERS,
+    inserts.append_checked_rows: quality_sql.INSERT_OUTCOMES,
     sales_streams.stream_sales_summary: sales_sql.MONTHLY_CATEGORY_SALES,
     sales_streams.stream_sales_summary_changes: sales_sql.CHANGED_MONTHLY_SALES,
     sales_streams.stream_line_changes: streaming_sql.CURRENT_LINES,

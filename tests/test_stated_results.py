@@ -5,18 +5,27 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCAST, assert_matches_sql
 
 INPUTS = ("sample", "odd", "empty")
+# Jobs that go on from stored state take other plans where no table can be broadcast.
+_KEEPS_STATE = ("refresh_", "merge_order", "stream_", "append_", "apply_", "maintain_")
+CASES = [(job, tables, True) for job in STATED_RESULTS for tables in INPUTS] + [
+    (job, "odd", False) for job in STATED_RESULTS if job.__name__.startswith(_KEEPS_STATE)
+]
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Runs the selected comparisons side by side, as one tiny job leaves most cores idle."""
     folders = {name: request.getfixturevalue(name) for name in INPUTS}
+    shuffling = spark.newSession()
+    for name, value in NO_BROADCAST.items():
+        shuffling.conf.set(name, value)
 
-    def compare(job, tables):
-        assert_matches_sql(job(spark, folders[tables]), folders[tables], STATED_RESULTS[job])
+    def compare(job, tables, broadcasts):
+        result = job(spark if broadcasts else shuffling, folders[tables])
+        assert_matches_sql(result, folders[tables], STATED_RESULTS[job])
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -24,7 +33,6 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", INPUTS)
-@pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_does(comparisons, request, job, tables):
+@pytest.mark.parametrize(("job", "tables", "broadcasts"), CASES)
+def test_job_returns_what_its_sql_does(comparisons, request, job, tables, broadcasts):
     comparisons[request.node].result()
