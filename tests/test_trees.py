@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.operators import closure, trees
+from tablewright.operators.components import connected_components
 from tablewright.operators.rollup import roll_up
 from tablewright.operators.validation import accepted
 from tablewright.sources.reading import inline_table
@@ -137,3 +138,10 @@ def test_nested_moves_are_made_at_once_and_risky_ones_refused(spark):
     moves = accepted(closure.judge_moves(stored, links(spark, requests)))
     assert dict(tuples(moves)) == granted
     assert bag(closure.closure_move(stored, moves)) == bag(pairs_of(SMALL_TREE | granted))
+
+
+def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+    line = Random(2).sample(range(200), 200)
+    edges = [*zip(line, line[1:]), *((900, leaf) for leaf in range(500, 560)), (7000, 7000)]
+    found = dict(tuples(connected_components(inline_table(spark, edges, "a bigint, b bigint"))))
+    assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 560), 900], 500)
