@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,16 +60,16 @@ def judge_inserts(
     unique keys. A refused row reserves no key, and a key with a null in it repeats none.
     """
     rules = {
-        rule: next(name for kind, name in _REFUSALS.items() if isinstance(rule, kind))
-        for rule in spec.constraints
+        refusal: [rule for rule in spec.constraints if isinstance(rule, kind)]
+        for kind, refusal in _REFUSALS.items()
     }
-    by_refusal = {name: [r for r in rules if rules[r] == name] for name in _REFUSALS.values()}
-    judged = materialize(judge_rows(inserts, sum(by_refusal.values(), []), parents))
+    judged = materialize(judge_rows(inserts, list(dict.fromkeys(chain(*rules.values()))), parents))
     keys = [spec.key, *(rule.columns for rule in spec.rules(Unique))]
-    repeats = _repeating_rows(accepted(judged), stored, keys).withColumn(OUTCOME, F.lit(REPEATED_KEY))
-    reasons = {name: [rule.reason for rule in broken] for name, broken in by_refusal.items()}
+    repeats = _repeating_rows(accepted(judged), stored, keys)
+    marked = judged.join(repeats.withColumn(OUTCOME, F.lit(REPEATED_KEY)), ROW_ID, "left")
+    reasons = {refusal: [rule.reason for rule in own] for refusal, own in rules.items()}
     outcome = F.coalesce(case_mapping(F.col(REASON), reasons), OUTCOME, F.lit(APPENDED))
-    return judged.join(repeats, ROW_ID, "left").withColumn(OUTCOME, outcome)
+    return marked.withColumn(OUTCOME, outcome)
 
 
 def _repeating_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:

@@ -39,7 +39,10 @@ def sort_rows(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     Null is greater than any value, as in most databases: last going up and first going down.
     Spark's own default is the opposite.
     """
-    order = [F.desc_nulls_first(key[1:]) if key[0] == "-" else F.asc_nulls_last(key) for key in keys]
+    order = [
+        F.desc_nulls_first(key[1:]) if key.startswith("-") else F.asc_nulls_last(key)
+        for key in keys
+    ]
     return number_rows(rows, order, position).orderBy(position)
 
 

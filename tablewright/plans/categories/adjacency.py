@@ -32,7 +32,7 @@ def delete_categories_restrict(
     still blocks its parent.
     """
     shop = InputFolder(spark, data_dir)
-    categories = shop[CATEGORIES]
+    categories, key = shop[CATEGORIES], "category_id"
     requests = categories.where("is_retired")
     named = F.explode(F.array_distinct(F.array("category_id", "subcategory_id")))
     references = {
@@ -40,16 +40,16 @@ def delete_categories_restrict(
         "blocking_products": shop["shop_products"].select(named),
     }
     children, products = (
-        on_delete_restrict(requests, ids.toDF("category_id"), "category_id").toDF("category_id", name)
+        on_delete_restrict(requests, ids.toDF(key), key).toDF(key, name)
         for name, ids in references.items()
     )
     is_free = F.col("blocking_children") + F.col("blocking_products") == 0
     outcome = F.when(is_free, "deleted").otherwise("refused").alias("outcome")
-    verdicts = children.join(products, "category_id").select("category_id", outcome, *references)
+    verdicts = children.join(products, key).select(key, outcome, *references)
     with Warehouse(spark, output_dir).commit() as draft:
         outcomes = draft.replace("category_deletions", verdicts)
         deleted = outcomes.where(is_free)
-        draft.replace(CATEGORIES, categories.join(deleted, "category_id", "left_anti"))
+        draft.replace(CATEGORIES, categories.join(deleted, key, "left_anti"))
     return outcomes
 
 

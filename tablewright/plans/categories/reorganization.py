@@ -79,10 +79,11 @@ def _rehang(products: DataFrame, closure: DataFrame, deleted: DataFrame) -> Data
 
 def _relink(categories: DataFrame, closure: DataFrame) -> DataFrame:
     """The categories in the closure, with the parents that it gives them and no pending move."""
-    parent = F.max(F.when(F.col("depth") == 1, F.col("ancestor"))).alias("parent_id")
-    links = closure.where("depth <= 1").groupBy(F.col("descendant").alias("category_id")).agg(parent)
+    parent = F.max(F.when(F.col("depth") == 1, F.col("ancestor")))
+    links = closure.where("depth <= 1").groupBy("descendant").agg(parent)
     settled = categories.drop("parent_id").withColumn("move_to_id", F.lit(None).cast("bigint"))
-    return settled.join(links, "category_id").select(categories.columns)
+    linked = settled.join(links.toDF("category_id", "parent_id"), "category_id")
+    return linked.select(categories.columns)
 
 
 def _dangling(tables: Tables) -> DataFrame:

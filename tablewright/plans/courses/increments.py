@@ -68,13 +68,12 @@ def apply_increment(draft: Draft, increment: Increment) -> None:
     pending = materialize(_sum_by("course_id", deltas, draft[UNLISTED]))
     updated = materialize(_add_totals(courses, pending, number))
     gains = category_totals(updated, "added_enrollments")
+    categories = _sum_by("category_code", draft[CATEGORY_SUMMARY], gains)
     run_concurrently(
         draft.spark,
         partial(draft.replace_partitions, COURSE_SUMMARY, updated, "course_id", touched),
         partial(draft.replace, UNLISTED, pending.join(updated, "course_id", "left_anti")),
-        partial(
-            draft.replace, CATEGORY_SUMMARY, _sum_by("category_code", draft[CATEGORY_SUMMARY], gains)
-        ),
+        partial(draft.replace, CATEGORY_SUMMARY, categories),
     )
     draft.marks[_INCREMENTS_APPLIED] = number
 
@@ -83,7 +82,7 @@ def current_summary(stored: Snapshot) -> DataFrame:
     """Each course with its totals, its ``category_revenue`` and what the last increment added."""
     is_latest = F.col("increment") == stored.marks.get(_INCREMENTS_APPLIED, 0)
     added = ("added_enrollments", "added_ratings")
-    revenues = stored[CATEGORY_SUMMARY].selectExpr("category_code", "total_revenue category_revenue")
+    revenues = stored[CATEGORY_SUMMARY].withColumnRenamed("total_revenue", "category_revenue")
     return (
         stored[COURSE_SUMMARY]
         .join(revenues, "category_code")

@@ -141,8 +141,8 @@ REVIEW_LISTING = """
 """
 
 _IS_BACKED = """
-    user_id IS NOT NULL
-    AND [user_id, course_id] IN (SELECT [user_id, course_id] FROM enrollments WHERE progress_pct > 0)
+    user_id IS NOT NULL AND [user_id, course_id] IN
+    (SELECT [user_id, course_id] FROM enrollments WHERE progress_pct > 0)
 """
 
 COURSE_SUMMARY_HISTORY = " UNION ALL ".join(

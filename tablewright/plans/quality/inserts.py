@@ -43,11 +43,11 @@ def append_checked_rows(
 
 
 def _insert_orders_then_lines(draft: Draft, shop: Tables) -> None:
-    masters, now = {name: shop[name] for name in ("shop_customers", "shop_products")}, datetime.now()
+    masters = {name: shop[name] for name in ("shop_customers", "shop_products")}
     for target in (ORDERS, LINES):
         spec = CATALOG[target.table]
         offered = feed_inserts(shop["order_changes"], target).select(
             F.col("change_id").alias(ROW_ID), target.key, *target.values
         )
-        rows = apply_defaults(offered.distinct(), spec, now, beside=[ROW_ID])
+        rows = apply_defaults(offered.distinct(), spec, datetime.now(), beside=[ROW_ID])
         validated_append(draft, spec, rows, masters | {ORDERS.table: draft[ORDERS.table]})

@@ -84,4 +84,4 @@ def test_reorganizing_moves_first_and_leaves_all_three_tables_agreeing(spark, tm
     assert bag(links) == bag([(3, 5), (4, None), (5, None)])
     assert bag(stored[closure.CLOSURE]) == bag([(3, 3, 0), (4, 4, 0), (5, 5, 0), (5, 3, 1)])
     reports = ("category_moves_rejected", "shop_categories_rejected", "uncategorized_products")
-    assert [sorted(row[0] for row in tuples(stored[name])) for name in reports] == [[4], [6], [1, 6]]
+    assert [{row[0] for row in tuples(stored[name])} for name in reports] == [{4}, {6}, {1, 6}]

@@ -107,8 +107,8 @@ def test_an_increment_counts_once_and_ends_the_drift(spark, odd, output):
 
 def test_a_second_run_adds_what_has_arrived_since_the_first(spark, tmp_path, output):
     enrolled = records("enrollment_id enrolled_at", (1, datetime(2025, 12, 9)))
-    for name, rows, since in (("a", [], datetime(2025, 12, 1)), ("b", enrolled, datetime(2026, 1, 1))):
-        tables = write_tables(tmp_path / name, courses=[{}], enrollments=rows, reviews=[])
+    for rows, since in (([], datetime(2025, 12, 1)), (enrolled, datetime(2026, 1, 1))):
+        tables = write_tables(tmp_path / f"{since:%Y}", courses=[{}], enrollments=rows, reviews=[])
         summary = summaries.apply_course_summary_deltas(spark, tables, output, since)
         assert tuples(summary.select("enrollment_count", "added_enrollments")) == [(len(rows),) * 2]
 
@@ -117,9 +117,8 @@ def test_redeliveries_withdrawals_and_new_courses_equal_a_rebuild(spark, tmp_pat
     def state_after(name: str, withdraw: bool = False, **tables):
         folder = write_tables(tmp_path / name, **tables)
         summary = summaries.add_course_increment(spark, folder, output, withdraw)
-        return sorted(
-            tuples(summary.select("course_id", "enrollment_count", "avg_rating", "category_revenue"))
-        )
+        figures = summary.select("course_id", "enrollment_count", "avg_rating", "category_revenue")
+        return sorted(tuples(figures))
 
     courses = records("course_id price", (1, 300), (2, 50))
     enrollments = records("enrollment_id course_id", (1, 1), (2, 2), (3, 1))
@@ -164,7 +163,8 @@ def test_loading_a_year_again_replaces_only_that_year(spark, tmp_path, output):
     assert bag(second.select("shard_year", "enrollment_id")) == bag([(2024, 1), (2025, 3)])
     (shared,) = set(first.inputFiles()) & set(second.inputFiles())
     assert "shard_year=2024" in shared
-    assert tuples(load("third", 2025, (2024, 9)).select("shard_year", "enrollment_id")) == [(2024, 1)]
+    third = load("third", 2025, (2024, 9))
+    assert tuples(third.select("shard_year", "enrollment_id")) == [(2024, 1)]
 
 
 def test_separate_yearly_tables_merge_although_their_ids_collide(spark, output):

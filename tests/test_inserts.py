@@ -63,7 +63,9 @@ def test_an_appended_order_is_a_parent_and_a_rerun_appends_nothing(spark, tmp_pa
         tmp_path,
         **dict.fromkeys(["shop_orders", "shop_order_items", "shop_customers"], [{}]),
         **dict.fromkeys(["shop_products", "courses"], [{}]),
-        enrollments=records("shard_year enrollment_id user_id", (2024, 1, 1), (2025, 1, 1), (2025, 2, 2)),
+        enrollments=records(
+            "shard_year enrollment_id user_id", (2024, 1, 1), (2025, 1, 1), (2025, 2, 2)
+        ),
         order_changes=feed,
     )
     outcomes = append_checked_rows(spark, tables, output)
@@ -78,7 +80,8 @@ def test_an_appended_order_is_a_parent_and_a_rerun_appends_nothing(spark, tmp_pa
         ("shop_orders", 4, "repeated_key"),
     ]
     stored = Warehouse(spark, output)
-    assert bag(stored["shop_order_items"].select("order_item_id", "order_id")) == bag([(1, 1), (5, 2)])
+    lines = stored["shop_order_items"].select("order_item_id", "order_id")
+    assert bag(lines) == bag([(1, 1), (5, 2)])
     assert stored["shop_orders_inserts_rejected"].count() == 2
     assert_matches_sql(append_checked_rows(spark, tables, output), tables, sql.INSERT_OUTCOMES)
     assert Warehouse(spark, output).version == stored.version

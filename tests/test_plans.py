@@ -68,13 +68,12 @@ def test_a_selective_report_stays_lazy_and_filters_at_run_time(spark, sample, jo
 
 
 def test_the_quarterly_report_splits_a_hot_order_in_a_default_session(spark):
-    order_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("order_id")
-    lines = spark.range(0, 60_000, numPartitions=8).select(
-        order_id, F.hash("id").alias("quantity"), F.expr("id % 5 product_id"), F.expr("1 unit_price")
+    lines = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) order_id", "hash(id) quantity", "id % 5 product_id", "1 unit_price"
     )
     shop = {
         "shop_order_items": lines,
-        "shop_orders": spark.range(60_000).selectExpr("id order_id", "DATE '2025-05-01' order_date"),
+        "shop_orders": spark.range(60_000).selectExpr("id order_id", "DATE '2025-05' order_date"),
         "shop_products": spark.range(5).selectExpr("id product_id", "id category_id"),
         "shop_categories": spark.range(5).selectExpr("id category_id", "string(id) category_name"),
     }

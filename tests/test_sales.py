@@ -114,7 +114,10 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(
     ("job", "kept"),
     [
         (merge_order_changes, ["shop_orders"]),
-        (upkeep.refresh_sales_summary, [upkeep.ORDER_DATES, upkeep.LINE_ORDERS, upkeep.ORDER_LINES]),
+        (
+            upkeep.refresh_sales_summary,
+            [upkeep.ORDER_DATES, upkeep.LINE_ORDERS, upkeep.ORDER_LINES],
+        ),
     ],
 )
 def test_a_batch_of_one_order_reads_and_rewrites_one_range_of_each_table(

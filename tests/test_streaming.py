@@ -71,7 +71,8 @@ def test_a_stream_takes_in_every_append_to_another_jobs_output(spark, tmp_path,
         with source.commit() as draft:
             for name, rows in feeds.items():
                 deliver(tmp_path / "copy", name, rows[third::3])
-                added = spark.createDataFrame(arrow_table(name, rows[third::3]), CATALOG[name].schema)
+                arrived = arrow_table(name, rows[third::3])
+                added = spark.createDataFrame(arrived, CATALOG[name].schema)
                 if name == "enrollments" and not third:
                     draft.replace(name, added, partition_by="shard_year")
                 else:

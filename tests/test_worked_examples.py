@@ -43,7 +43,9 @@ LEARNING = {
         (5, 6, 2, None),
     ),
     "shared_codes": records(
-        "code_type code_value code_name", ("course_category", "x", "X"), ("course_category", "y", "Y")
+        "code_type code_value code_name",
+        ("course_category", "x", "X"),
+        ("course_category", "y", "Y"),
     ),
 }
 STAFF = {
@@ -101,7 +103,11 @@ def test_required_values(run):
         *[(3, "line", "update", None)] * 2,
     )
     assert bag(run(audits.audit_required_values, order_changes=changes, **LEARNING)) == bag(
-        [("reviews.user_id", "4", 1), ("reviews.rating", "5", 1), ("order_changes.quantity", "3", 2)]
+        [
+            ("reviews.user_id", "4", 1),
+            ("reviews.rating", "5", 1),
+            ("order_changes.quantity", "3", 2),
+        ]
     )
 
 
@@ -120,7 +126,8 @@ def test_foreign_keys(run):
 def test_value_ranges(run):
     scores = records("shard_year score", (2024, 0), (2025, 0))
     lines = records("order_item_id quantity", (1, 5), (2, 6))
-    found = run(audits.audit_value_ranges, **LEARNING | {"enrollments": scores}, shop_order_items=lines)
+    tables = LEARNING | {"enrollments": scores, "shop_order_items": lines}
+    found = run(audits.audit_value_ranges, **tables)
     assert bag(found) == bag(
         [("rating", "2", 9, 1), ("satisfaction", "2025,1", 0, 1), ("quantity", "2", 6, 1)]
     )
@@ -208,7 +215,9 @@ def test_book_dependencies(run):
 
 
 def test_course_reports(run):
-    assert bag(run(reports.course_overview, **LEARNING)) == bag([(1, "x", 2, 3.5), (2, "x", 0, None)])
+    assert bag(run(reports.course_overview, **LEARNING)) == bag(
+        [(1, "x", 2, 3.5), (2, "x", 0, None)]
+    )
     assert bag(run(reports.course_category_totals, **LEARNING)) == bag(
         [("x", "X", 2, 600), ("y", "Y", 0, 0)]
     )
