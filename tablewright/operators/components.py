@@ -11,7 +11,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node but the roots.
 
     ``edges`` has two columns of one type. No step adds links or gathers a node's neighbours, so a
-    component may be of any size. A chain of n nodes takes about log n rounds.
+    component may be of any size. A chain of n nodes takes about log n passes.
     """
     high, low = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     oriented = edges.toDF("one", "other").select(high, low).where("high != low").distinct()
