@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.conditions import first_label
 from tablewright.operators.combine import join_grouped
-from tablewright.operators.selective import narrow_to
 from tablewright.scratch import materialize_counted
 from tablewright.sources.reading import Tables
 from tablewright.sources.spec import ForeignKey, RowRule

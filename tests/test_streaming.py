@@ -7,6 +7,9 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.plans.sales.reports import monthly_category_sales
+from tablewright.plans.shop.changes import append_priced_lines
+from tablewright.plans.shop.loading import load_shop_tables
 from tablewright.sources.catalog import CATALOG
 from tablewright.sources.folder import Folder
 from tablewright.sources.reading import InputFolder
@@ -85,6 +88,24 @@ def test_a_stream_takes_in_every_append_to_another_jobs_output(spark, tmp_path,
         job(spark, data_dir, output)
 
 
+def test_a_loaded_shop_is_followed_through_two_appends_of_lines(spark, odd, tmp_path, output):
+    shop = str(tmp_path / "shop")
+    load_shop_tables(spark, odd, shop)
+    summaries = [bag(sales.stream_sales_summary(spark, shop, output))]
+    sold = Warehouse(spark, shop)["shop_order_items"].first()
+    columns = "change_id entity change_op order_id product_id"
+    for change_id in (1, 2):
+        feed = write_tables(
+            tmp_path / f"feed{change_id}",
+            order_changes=records(columns, (change_id, "line", "insert", *sold[1:3])),
+            shop_products=records("product_id", (sold.product_id,)),
+            shop_order_items=[],
+        )
+        append_priced_lines(spark, feed, shop)
+        summaries.append(bag(sales.stream_sales_summary(spark, shop, output)))
+        assert summaries[-2] != summaries[-1] == bag(monthly_category_sales(spark, shop))
+
+
 def test_a_replaced_file_is_refused(spark, tmp_path, output):
     courses.stream_review_intake(spark, write_tables(tmp_path, courses=[], reviews=[]), output)
     with pytest.raises(RewrittenInputError):
