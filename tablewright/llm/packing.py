@@ -143,6 +143,24 @@ def pack_sequences(
     )
 
 
+def fill_sequences(pieces: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The planned sequences themselves, from the ``doc_id`` and ``ids`` of each document.
+
+    A row has ``bin_id``, the unpadded ``ids``, and the ``doc_ids`` and ``starts`` of its pieces,
+    from which a trainer builds its attention mask.
+    """
+    cuts = pieces.groupBy("doc_id").agg(
+        F.collect_list(F.struct("bin_id", "bin_offset", "doc_offset", "n_tokens")).alias("cuts")
+    )
+    placed = tokens.select("doc_id", "ids").join(cuts, "doc_id").select("*", F.inline("cuts"))
+    own_ids = F.slice("ids", (F.col("doc_offset") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    held = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "ids"))).alias("held")
+    bins = placed.withColumn("ids", own_ids).groupBy("bin_id").agg(held)
+    return bins.select("bin_id", F.flatten("held.ids"), "held.doc_id", "held.bin_offset").toDF(
+        "bin_id", "ids", "doc_ids", "starts"
+    )
+
+
 def _conflict_bits(values: pa.ChunkedArray) -> list[int]:
     """One bit for each value that occurs more than once, and none for nulls and the others."""
     tallies = values.drop_null().value_counts().to_pylist()

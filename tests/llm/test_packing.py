@@ -4,14 +4,17 @@ from collections import defaultdict
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablewright.llm.packing import best_fit, pack_documents, pack_sequences
+from tablewright.llm.corpus import read_table
+from tablewright.llm.packing import best_fit, fill_sequences, pack_documents, pack_sequences
 from tablewright.llm.queries import pack_training_sequences
-from tests.llm.support import sample_rows, table, with_clashes
+from tablewright.llm.token_store import write_token_store
+from tests.llm.support import table, with_clashes
 from tests.support import bag, tuples
 
 
 def lengths(spark, rows):
-    return with_clashes(table(spark, rows, "doc_id long, source string, cluster long, n_tokens int"))
+    schema = "doc_id long, source string, cluster long, n_tokens int"
+    return with_clashes(table(spark, rows, schema))
 
 
 def checked_bins(pieces, expected_tokens, capacity):
@@ -61,7 +64,7 @@ def test_conflicts_send_a_piece_on_to_the_next_tightest_bin(spark):
 def test_hot_source_and_cluster_over_several_pools(spark):
     draw = random.Random(1)
     rows = [
-        (at, "hot" if at % 3 == 0 else f"s{at % 17}", 0 if at % 3 == 1 else at, draw.randint(1, 250))
+        (at, f"s{at % 17}" if at % 3 else "hot", 0 if at % 3 == 1 else at, draw.randint(1, 250))
         for at in range(1, 1500)
     ]
     pieces = pack_sequences(lengths(spark, rows), capacity=100, pool_documents=400)
@@ -87,9 +90,20 @@ def test_null_empty_and_long_texts_are_placed(spark, vocabulary):
     assert checked_bins(pack_documents(texts, vocabulary), {1: 1, 2: 1, 3: 10_001}, 2048) == 5
 
 
+def test_planned_sequences_are_filled_from_a_token_store(spark, output, vocabulary):
+    rows = [(1, "a", "one two three four five"), (2, "b", "six")]
+    texts = table(spark, rows, "doc_id long, source string, text string")
+    store = write_token_store(texts, output, vocabulary, end_id=2)
+    filled = fill_sequences(pack_documents(texts, vocabulary, 4), store.fetch(texts))
+    long, short = store[1].tolist(), store[2].tolist()
+    assert sorted(tuples(filled)) == [
+        (0, long[:4], [1], [0]),
+        (1, long[4:] + short, [1, 2], [0, 2]),
+    ]
+
+
 def test_sample_is_packed_tightly(spark, larger_sample, vocabulary):
-    encode = vocabulary.encoder()
-    rows = sample_rows(larger_sample, "documents")
-    tokens = {row["doc_id"]: len(encode(row["text"])) // 2 + 1 for row in rows}
+    rows = read_table(spark, larger_sample, "documents")
+    tokens = dict(tuples(rows.select("doc_id", vocabulary.count_tokens(rows.text) + 1)))
     bins = checked_bins(pack_training_sequences(spark, larger_sample), tokens, 2048)
     assert sum(tokens.values()) > 0.98 * 2048 * bins
