@@ -18,6 +18,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
@@ -151,18 +152,6 @@ def write_token_store(
     spark = documents.sparkSession
     folder = new_folder(spark, path)
     root, cores = folder.path(), spark.sparkContext.defaultParallelism
-    ending = np.array([end_id], vocabulary.id_type).tobytes()
-
-    def write_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
-        if (first := next(rows, None)) is None:
-            return
-        encode, number, offset = vocabulary.encoder(), TaskContext.get().partitionId(), 0
-        with create_file(_shard_path(root, number)) as shard:
-            for doc_id, versions in groupby(chain([first], rows), itemgetter(0)):
-                n_tokens = shard.write(encode(next(versions)[1]) + ending) // len(ending)
-                yield doc_id, number, offset, n_tokens
-                offset += n_tokens
-
     texts = documents.dropna(subset="doc_id").select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
@@ -170,8 +159,9 @@ def write_token_store(
     shards = max(math.ceil((size or 0) / shard_text_bytes), cores)
     index_files = max(math.ceil(count / keys_per_index_file), cores)
     in_order = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    write_shard = partial(_write_shard, root, vocabulary, end_id)
     with releasing_shuffles(spark):
-        map_rows(in_order, write_shard, _PLACES).write.parquet(folder.path("catalog"))
+        in_order.mapInArrow(write_shard, _PLACES).write.parquet(folder.path("catalog"))
 
     catalog = spark.read.schema(_PLACES).parquet(folder.path("catalog"))
     _write_index(catalog, root, index_files)
@@ -183,6 +173,38 @@ def write_token_store(
     return TokenStore.open(spark, path)
 
 
+def _write_shard(
+    root: str, vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write one sorted partition of ids and texts, and give the place of each document."""
+    batches = filter(len, _first_of_each_key(batches))
+    if (first := next(batches, None)) is None:
+        return
+    encode, ending = vocabulary.encoder(), np.array([end_id], vocabulary.id_type).tobytes()
+    number, written = TaskContext.get().partitionId(), 0
+    with create_file(_shard_path(root, number)) as shard:
+        for batch in chain([first], batches):
+            encoded = (ids for some in encode(batch["text"]) for ids in some.to_pylist())
+            sizes = np.array([shard.write(ids + ending) for ids in encoded]) // len(ending)
+            places = {
+                "doc_id": batch["doc_id"],
+                "shard": np.full(len(batch), number, np.int32),
+                "offset": written + np.cumsum(sizes) - sizes,
+                "n_tokens": sizes,
+            }
+            yield pa.record_batch(places)
+            written += sizes.sum()
+
+
+def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    previous = None
+    for batch in filter(len, batches):
+        keys = batch["doc_id"].to_numpy()
+        is_first = np.append(keys[0] != previous, keys[1:] != keys[:-1])
+        previous = keys[-1]
+        yield batch if is_first.all() else batch.filter(is_first)
+
+
 def _by_index_file(rows: DataFrame, index_files: int) -> DataFrame:
     """One partition per index file. XXH64 is one-to-one on integers, so fingerprints are exact."""
     fingerprint = F.xxhash64("doc_id")

@@ -1,15 +1,24 @@
-"""Encoding whole texts with a vocabulary file of the ``tokenizers`` library."""
+"""Encoding whole texts with a vocabulary file of the ``tokenizers`` library.
 
+Plain byte-level BPE never merges across the start or the end of a word. For such a vocabulary,
+texts are cut there in bulk and each distinct piece is encoded only once, which gives the same ids
+several times faster.
+"""
+
+import codecs
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from posixpath import basename, dirname
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +28,21 @@ from tablewright.sources.folder import Folder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 32
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_LATIN_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\x00-\x7f])")
+_BYTES_AT_ONCE = 8 << 20
+_REMEMBERED_PIECES = 1_000_000
+_LONGEST_REMEMBERED_PIECE = 32
+_LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_WORD_ENDINGS = b".,;:!?\n"
+# In UTF-8, all white space beyond ASCII starts with one of these bytes.
+_WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Every character that starts with this byte is a letter, except for these two.
+_LATIN_1_LEAD, _LATIN_1_SIGNS = 0xC3, "×÷".encode()
 # Byte-level vocabularies spell these bytes as the characters from U+0100 on, others as Latin-1.
 _UNPRINTABLE_BYTES = (*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +51,7 @@ class Vocabulary:
 
     definition: Broadcast
     id_type: str
-    splits_at_spaces: bool
+    splits_at_words: bool
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
@@ -48,18 +65,28 @@ class Vocabulary:
         return cls(
             spark.sparkContext.broadcast(definition),
             "<u2" if max(tokenizer.get_vocab().values()) < 2**16 else "<u4",
-            _splits_at_spaces(json.loads(definition)),
+            _splits_at_words(json.loads(definition)),
         )
 
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to its packed ids, with no special token added."""
+    def encoder(self) -> Callable[[pa.Array], Iterator[pa.BinaryArray]]:
+        """A function from texts to the packed ids of each, a few megabytes at a time.
+
+        No special token is added.
+        """
         tokenizer = Tokenizer.from_str(self.definition.value)
-        pack = struct.Struct(f"<{np.dtype(self.id_type).char}").pack
+        known = _PieceIds(tokenizer, self.id_type)
 
-        def encode(text: str) -> bytes:
-            return b"".join(map(pack, tokenizer.encode(text, add_special_tokens=False).ids))
+        def encode(texts: pa.Array) -> Iterator[pa.BinaryArray]:
+            portions = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+            firsts = np.unique(portions, return_index=True)[1]
+            for first, end in pairwise([*firsts, len(texts)]):
+                some = texts[first:end].cast(pa.string())
+                if self.splits_at_words:
+                    yield _encode_in_pieces(some, known)
+                else:
+                    yield pa.array(map(known.encode, some.to_pylist()), pa.binary())
 
-        return _word_by_word(tokenizer, pack, encode) if self.splits_at_spaces else encode
+        return encode
 
     def count_tokens(self, text: Column) -> Column:
         """How many ids a text has; 0 for a null."""
@@ -68,53 +95,75 @@ class Vocabulary:
         def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode, width = self.encoder(), np.dtype(self.id_type).itemsize
             for texts in batches:
-                yield pa.array([len(encode(text.as_py())) // width for text in texts], pa.int64())
+                for ids in encode(texts):
+                    yield pc.divide(pc.binary_length(ids), width).cast(pa.int64())
 
         return counts(F.coalesce(text, F.lit("")))
 
 
-class _Memo(dict):
-    """The results of a function by argument, forgotten together when there are too many."""
+class _PieceIds(dict):
+    """The packed ids of pieces of text, forgotten together when there are too many."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: str):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._pack = struct.Struct(f"<{np.dtype(id_type).char}").pack
 
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self._pack, self._tokenizer.encode(text, add_special_tokens=False).ids))
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._function(word)
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            if len(self) >= _REMEMBERED_WORDS:
+    def __missing__(self, piece: str) -> bytes:
+        if _LATIN_WORD.fullmatch(piece):
+            spelled, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTE_SPELLING)
+            ids = b"".join([self._pack(token.id) for token in self._merge(spelled)])
+        else:
+            ids = self.encode(piece)
+        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+            if len(self) >= _REMEMBERED_PIECES:
                 self.clear()
-            self[word] = ids
+            self[piece] = ids
         return ids
 
 
-def _word_by_word(
-    tokenizer: Tokenizer, pack: Callable[[int], bytes], encode: Callable[[str], bytes]
-) -> Callable[[str], bytes]:
-    """The same ids as ``encode`` gives, several times faster, by merging each word only once."""
-    merge = tokenizer.model.tokenize
-    space = " ".translate(_BYTE_SPELLING)
+def _encode_in_pieces(texts: pa.StringArray, known: _PieceIds) -> pa.BinaryArray:
+    edges = _offsets(texts)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+    cuts = _token_boundaries(data, edges)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    coded = pieces.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    ids = pa.array([known[piece] for piece in distinct], pa.binary()).take(coded.indices)
+    text_edges = pa.py_buffer(_offsets(ids)[np.searchsorted(cuts, edges)])
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, text_edges, ids.buffers()[2]])
+
+
+def _token_boundaries(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The edges of texts in UTF-8 bytes, and places within them that no token can span."""
 
-    def after_space(word: str) -> bytes:
-        letters = _LATIN_LETTERS.match(word)
-        if not letters:
-            return encode(f" {word}")
-        if letters.end() < len(word):
-            return spaced[letters[0]] + unspaced[word[letters.end() :]]
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return b"".join([pack(token.id) for token in merge(space + word)])
+    def is_among(values: bytes) -> np.ndarray:
+        marks = bytes(byte in values for byte in range(256))
+        return np.frombuffer(data.tobytes().translate(marks), bool)
 
-    spaced, unspaced = _Memo(after_space), _Memo(encode)
+    is_solid = ~is_among(bytes(range(ord(" ") + 1)) + _WHITE_SPACE_LEADS)
+    ends_letter = is_among(string.ascii_letters.encode()).copy()
+    ends_letter[1:] |= (data[:-1] == _LATIN_1_LEAD) & ~is_among(_LATIN_1_SIGNS)[1:]
+    is_cut = np.zeros(len(data) + 1, bool)
+    # Before the space that leads a word, unless that word belongs to the next text.
+    is_cut[:-2] = (data[:-1] == ord(" ")) & is_solid[1:]
+    is_cut[edges - 1] = False
+    # Between a letter and punctuation, and after the line break that follows a full stop.
+    is_cut[1:-1] |= ends_letter[:-1] & is_among(_WORD_ENDINGS)[1:]
+    is_cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & is_solid[2:]
+    is_cut[edges] = True
+    return np.flatnonzero(is_cut).astype(np.int32)
 
-    def encode_words(text: str) -> bytes:
-        words = iter(_SPACE_BEFORE_WORD.split(text))
-        return unspaced[next(words)] + b"".join(map(spaced.__getitem__, words))
 
-    return encode_words
+def _offsets(values: pa.Array) -> np.ndarray:
+    """Where each text or byte string starts in its array's data, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_at_words(definition: dict) -> bool:
     """Whether it is plain byte-level BPE, where no token spans the start or the end of a word."""
     splitter = definition["pre_tokenizer"] or {}
     return (
@@ -125,7 +174,7 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(r"<\S+>", token["content"])
+            re.fullmatch(r"<[\w|/]+>", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )

@@ -3,6 +3,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from tablewright.llm.tokenization import DEFAULT_VOCABULARY, Vocabulary
 from tests.llm.support import documents, prose, sample_rows, table
 from tests.support import tuples
 
-AWKWARD_PIECES = [*" \n\t\r\xa0\x1c\x85　'.,×é́ßǅ日𝒳a1", "  ", "'s", "The", "<|endoftext|>"]
+AWKWARD_PIECES = [*" \n\t\r\xa0\x1c\x85　'.,×é́ßǅ日𝒳a1", "  ", ".\n", "'s", "The", "<|endoftext|>"]
 
 
 def tokenizer_path(name):
@@ -28,24 +29,29 @@ def plain_ids():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def encoded(encode, texts):
+    packed = (ids for some in encode(pa.array(["x", *texts])[1:]) for ids in some.to_pylist())
+    return [np.frombuffer(ids, "<u2").tolist() for ids in packed]
+
+
 @pytest.fixture(scope="module")
 def encode(vocabulary):
-    assert vocabulary.splits_at_spaces
+    assert vocabulary.splits_at_words
     return vocabulary.encoder()
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=2)).map("".join))
-def test_word_by_word_encoding_equals_the_library(encode, plain_ids, text):
-    assert np.frombuffer(encode(text), "<u2").tolist() == plain_ids(text)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=2)).map("".join)))
+def test_encoding_in_pieces_equals_the_library(encode, plain_ids, texts):
+    assert encoded(encode, texts) == list(map(plain_ids, texts))
 
 
 def test_other_tokenizers_encode_whole_texts(spark):
     path, text = tokenizer_path("word_bpe_49k.json"), "Plain  words, twice.\nPlain words"
     other = Vocabulary.load(spark, path)
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert not other.splits_at_spaces
-    assert np.frombuffer(other.encoder()(text), other.id_type).tolist() == expected
+    assert not other.splits_at_words
+    assert encoded(other.encoder(), [text]) == [expected]
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 17, 50_000])
