@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,14 @@ from tablewright.llm.page_tokens import Token, tokenize_page
 MAX_TRAINING_PAGES = 10_000
 
 # Before any page is seen: how likely a token is main text, by the zone that it lies in.
-_PRIORS = {"in article": 0.999, "beside article": 0.001, "in densest": 0.95, "beside densest": 0.1}
-_HEADLINE_PRIOR = 0.9
+_PRIORS = {
+    "in article": 0.999,
+    "beside article": 0.001,
+    "in densest": 0.95,
+    "below densest": 0.1,
+    "beside densest": 0.05,
+}
+_LINK_PRIOR = 0.2
 _PRIOR_TOKENS = 20
 _ARTICLE_MARK = r"(?i)<article|<main|articleBody|role\W+main"
 
@@ -35,8 +42,8 @@ class TokenWeights:
     def weight(self, zone: str, kind: str) -> float:
         """The score of one token: above 0 for a word, below 0 for a tag."""
         prior = _PRIORS[zone]
-        if (zone, kind) == ("beside densest", "headline word"):
-            prior = _HEADLINE_PRIOR
+        if kind.startswith("link") and zone != "in article":
+            prior = min(prior, _LINK_PRIOR)
         inside, outside = self.counts.get((zone, kind), (0, 0))
         chance = (inside + _PRIOR_TOKENS * prior) / (inside + outside + _PRIOR_TOKENS)
         return -math.log(1 - chance) if kind.endswith("word") else math.log(chance)
@@ -59,9 +66,14 @@ class TokenWeights:
     def main_text(self, html: str) -> str:
         """What `extract` gives for one page."""
         tokens = tokenize_page(html)
-        zone = _article_zone if any(token.in_article for token in tokens) else _density_zone
-        scores = (self.weight(zone(token), token.kind) * _size(token) for token in tokens)
-        blocks = "".join(token.text for token in tokens[best_stretch(scores)]).split("\n")
+        zone = _article_zone if any(token.in_article for token in tokens) else attrgetter("zone")
+        scores = (
+            0 if token.is_furniture else self.weight(zone(token), token.kind) * _size(token)
+            for token in tokens
+        )
+        stretch = tokens[best_stretch(scores)]
+        kept = (token.text for token in stretch if not (token.is_furniture and token.words))
+        blocks = "".join(kept).split("\n")
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
@@ -70,7 +82,7 @@ def fit_token_weights(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 
     A page is labelled if its main text is wrapped in ``<article>``, ``<main>`` or an element with
     ``itemprop="articleBody"``, by its author or by an annotator. It is counted once as it is and
-    once as if the label were missing, which is what carries over to pages without one. Copies of a
+    once as if nothing in it were marked, which is what carries over to other pages. Copies of a
     page count once, and nulls not at all. Without labelled pages, the priors stand.
     """
     labelled = pages.where(F.col("html").rlike(_ARTICLE_MARK)).select(
@@ -110,8 +122,10 @@ def _count_tokens(pages: Iterator[tuple]) -> Iterator[tuple]:
         tokens = tokenize_page(html)
         if any(token.in_article for token in tokens):
             for token in tokens:
-                for zone in (_article_zone(token), _density_zone(token)):
-                    counts[zone, token.kind, token.in_article] += _size(token)
+                is_inside = token.in_article and not token.is_furniture
+                counts[token.zone, token.kind, is_inside] += _size(token)
+                if not token.is_furniture:
+                    counts[_article_zone(token), token.kind, is_inside] += _size(token)
     for (zone, kind, is_inside), count in counts.items():
         yield (zone, kind, count, 0) if is_inside else (zone, kind, 0, count)
 
@@ -120,9 +134,5 @@ def _article_zone(token: Token) -> str:
     return "in article" if token.in_article else "beside article"
 
 
-def _density_zone(token: Token) -> str:
-    return "in densest" if token.in_densest else "beside densest"
-
-
 def _size(token: Token) -> int:
     return 1 if token.words is None else token.words

@@ -1,8 +1,7 @@
 """A web page as the sequence of tags and words among which its main text is sought."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,9 +15,10 @@ _UNSEEN = set(
     "template textarea title video".split()
 )
 # Elements that hold a block of text, and those that only arrange such blocks.
-_TEXT_BLOCKS = set(
-    "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_TEXT_BLOCKS = _HEADINGS | set(
+    "address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary table tbody "
+    "td tfoot th thead tr ul".split()
 )
 _CONTAINERS = set(
     "article aside body center details dialog div fieldset footer form header hgroup html main "
@@ -45,26 +45,42 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice pager pagination popup promo related replies reply share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words in a class or an id that mark a story, whose own header holds its headline.
+_STORY_WORDS = {"article", "entry", "post", "story"}
 # Class names such as has-sidebar or tag-cookies describe a page and mark nothing.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A marked article must hold the headline, or this share of a page's own words.
 _LEAST_ARTICLE_SHARE = 0.25
+# How many times the words count in a container whose text begins right after a headline.
+_HEADLINE_BONUS = 4
 
 
 class Token(NamedTuple):
-    """A tag, with ``words`` of None, or a run of text. ``text`` is a line break at a block's edge."""
+    """A run of text, or a tag with ``words`` of None and a line break if it bounds a block.
+
+    ``zone`` says whether it lies "in", "below" or "beside" the container that is densest in text.
+    A token ``is_furniture`` if it lies inside what the page marks as a menu, an advert or the like.
+    """
 
     kind: str
     text: str
     words: int | None
+    zone: str
     in_article: bool
-    in_densest: bool
+    is_furniture: bool
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """An element, from its ``first`` event to its ``last``, and what is known about it.
+
+    ``block`` and ``container`` are the nearest such elements, itself included. ``mark`` ranks the
+    ways of marking the main text: 2 for an article, 1 for a main region, 0 for neither.
+    ``own_words`` are those outside links and furniture.
+    """
+
     name: str
     parent: "_Element | None"
     first: int
@@ -72,45 +88,49 @@ class _Element:
     container: "_Element | None" = None
     last: int = 0
     mark: int = 0
+    style_class: str | None = None
     words: int = 0
+    link_words: int = 0
+    own_words: int = 0
     density: float = 0
     is_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
-    in_marked: bool = False
+    in_code: bool = False
+    in_story: bool = False
     has_headline: bool = False
     has_main: bool = False
 
 
 def tokenize_page(html: str) -> list[Token]:
-    """The visible tokens of a page in order. A piece of furniture is one tag, without its words.
-
-    Tokens tell whether they lie in the element that the page marks as its article, if any, and in
-    the container that is densest in text.
-    """
+    """The visible tokens of a page, in order."""
     page = _Outline(html)
     root, *elements = page.elements
     _settle_furniture(root, elements)
-    _weigh_containers(page.events, elements)
-    article, densest = _marked_article(root, elements), _densest_container(root, elements)
+    headlines = _weigh_containers(page.events, elements)
+    article = _marked_article(root, elements)
+    densest = _densest_containers(page.elements, headlines)
+    first = min(densest[0].first + 1, *(headlines.get(one, root.last) for one in densest))
+    span, densest = range(first, densest[-1].last), set(densest)
 
     tokens = []
     for place, (element, text) in enumerate(page.events):
-        zones = place in article, place in densest
-        if not element.is_furniture:
-            tokens.append(Token(*_describe(element, text), *zones))
-        elif place == element.first and not element.parent.is_furniture:
-            tokens.append(Token("furniture", "\n" if element.block is element else "", None, *zones))
+        is_own = element.container in densest or element.block.name == "h1"
+        zone = "beside" if place not in span else "in" if is_own else "below"
+        kind = _describe(element, text)
+        tokens.append(Token(*kind, f"{zone} densest", place in article, element.is_furniture))
     return tokens
 
 
 def _describe(element: _Element, text: str | None) -> tuple[str, str, int | None]:
     if text is not None:
-        kind = "headline" if element.block.name == "h1" else "link" if element.in_link else "plain"
-        return f"{kind} word", text.replace("\n", " "), len(text.split())
-    if element.name in _CONTAINERS:
-        return "container", "\n", None
-    return ("block", "\n", None) if element.block is element else ("inline", "", None)
+        kind = "link word" if element.in_link else "plain word"
+        return kind, text.replace("\n", " "), len(text.split())
+    if element.block is not element:
+        return "inline tag", "", None
+    if element.words == element.link_words > 0 and element.name != "h1":
+        return "link block", "\n", None
+    return "container" if element.name in _CONTAINERS else "text block", "\n", None
 
 
 def _settle_furniture(root: _Element, elements: list[_Element]) -> None:
@@ -119,23 +139,33 @@ def _settle_furniture(root: _Element, elements: list[_Element]) -> None:
         is_wrapper = element.has_main or (
             element.name != "header" and element.has_headline and 2 * element.words > root.words
         )
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
+        element.is_furniture &= not is_wrapper
+        element.is_furniture |= element.parent.is_furniture
+
 
+def _weigh_containers(events: list[tuple], elements: list[_Element]) -> dict[_Element, int]:
+    """Credit words to their container, and half of them to the one around it.
 
-def _weigh_containers(events: list[tuple], elements: list[_Element]) -> None:
-    """Recount ``words`` without furniture and links, and credit them to their two containers."""
-    own = Counter()
+    Returns the containers whose first paragraph follows a headline, each with where that starts.
+    """
+    headlines, headline = {}, None
     for element, text in events:
-        if text and not (element.is_furniture or element.in_link):
-            words = len(text.split())
-            own[element] += words
-            element.container.density += words
-            if element.container.parent:
-                element.container.parent.container.density += words / 2
+        if not text or element.is_furniture or element.in_link or text.isspace():
+            continue
+        words, container = len(text.split()), element.container
+        element.own_words += words
+        if element.block.name == "h1":
+            headline = element.block
+            continue
+        container.density += words
+        if container.parent:
+            container.parent.container.density += words / 2
+        if headline and element.block.name == "p":
+            headlines.setdefault(container, headline.first)
+            headline = None
     for element in reversed(elements):
-        element.words = own[element]
-        own[element.parent] += element.words
-        element.parent.words = own[element.parent]
+        element.parent.own_words += element.own_words
+    return headlines
 
 
 def _marked_article(root: _Element, elements: list[_Element]) -> range:
@@ -143,16 +173,28 @@ def _marked_article(root: _Element, elements: list[_Element]) -> range:
         element
         for element in elements
         if element.mark
-        and element.words
-        and (element.has_headline or element.words >= _LEAST_ARTICLE_SHARE * root.words)
+        and element.own_words
+        and (element.has_headline or element.own_words >= _LEAST_ARTICLE_SHARE * root.own_words)
     )
-    best = max(marked, key=lambda one: (one.has_headline, one.mark, one.words), default=None)
+    best = max(marked, key=lambda one: (one.has_headline, one.mark, one.own_words), default=None)
     return range(best.first + 1, best.last) if best else range(0)
 
 
-def _densest_container(root: _Element, elements: list[_Element]) -> range:
-    best = max([root, *elements], key=lambda one: one.density * (3 if one.has_headline else 1))
-    return range(best.first + 1, best.last)
+def _densest_containers(elements: list[_Element], headlines: dict[_Element, int]) -> list[_Element]:
+    """The container with the most text and, if it is one of several sections, its like."""
+    alike = defaultdict(list)
+    for element in elements:
+        if element.density:
+            has_looks = element.name == "section" or element.style_class
+            looks = (element.parent, element.name, element.style_class) if has_looks else element
+            alike[looks].append(element)
+
+    def density(group: list[_Element]) -> float:
+        densities = [element.density for element in group]
+        is_headed = any(element in headlines for element in group)
+        return _HEADLINE_BONUS * sum(densities) if is_headed else max(densities)
+
+    return max(alike.values(), key=density, default=elements[:1])
 
 
 class _Outline:
@@ -199,7 +241,9 @@ class _Outline:
     def _add_text(self, data: str) -> None:
         if not self._current.is_unseen:
             self.events.append((self._current, data))
-            self._current.words += len(data.split())
+            words = len(data.split())
+            self._current.words += words
+            self._current.link_words += words * self._current.in_link
 
     def _close_current(self) -> str:
         element, parent = self._current, self._current.parent
@@ -207,6 +251,7 @@ class _Outline:
         if not element.is_unseen:
             self.events.append((element, None))
             parent.words += element.words
+            parent.link_words += element.link_words
             parent.has_main |= element.has_main
             is_banner = element.is_furniture and element.name == "header"
             parent.has_headline |= element.has_headline and not is_banner
@@ -225,23 +270,25 @@ def _read_markup(element: _Element, attributes: dict[str, str]) -> None:
         or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
     )
     element.in_link = parent.in_link or (name == "a" and "href" in attributes)
+    element.style_class = attributes.get("class")
     element.has_headline = name == "h1"
     element.has_main = name in ("html", "body", "main") or role == "main"
     if name == "article" or attributes.get("itemprop") == "articleBody":
         element.mark = 2
     elif name == "main" or role == "main":
         element.mark = 1
-    element.in_marked = parent.in_marked or bool(element.mark)
 
-    signs = _FURNITURE_WORDS.intersection(_name_words(attributes)) | _FURNITURE_TAGS & {name}
-    if parent.in_marked:
-        # An article's own header holds its headline.
+    # The classes in code are for colouring it, and the id of a heading repeats its words.
+    element.in_code = parent.in_code or name in ("code", "pre")
+    words = set() if parent.in_code or name in _HEADINGS else _name_words(attributes)
+    is_story = name not in ("html", "body") and bool(element.mark or words & _STORY_WORDS)
+    element.in_story = parent.in_story or is_story
+    signs = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE_TAGS)
+    if element.in_story:
         signs.discard("header")
     element.is_furniture = bool(signs) or role in _FURNITURE_ROLES
 
 
-def _name_words(attributes: dict[str, str]) -> Iterator[str]:
-    for attribute in ("class", "id"):
-        if attribute in attributes:
-            names = _DESCRIPTIVE_NAME.sub("", attributes[attribute])
-            yield from map(str.lower, _NAME_WORD.findall(names))
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes[name] for name in ("class", "id") if name in attributes)
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}

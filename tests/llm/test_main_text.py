@@ -14,6 +14,7 @@ from tablewright.llm.main_text import (
     fit_token_weights,
 )
 from tablewright.llm.queries import extract_page_texts
+from tests.llm.layouts import LABELLED, UNLABELLED, make_page
 from tests.llm.support import prose, sample_rows, table, with_clashes
 from tests.support import bag
 
@@ -32,16 +33,6 @@ def article_text(page):
     return "\n".join(filter(None, blocks))
 
 
-def plain_page(seed, wrapper):
-    """A page with no telling names, and the blocks of its article."""
-    blocks = [prose(seed, 4), *(prose(seed + at, 5 + seed * at % 50) for at in range(1, 5)), "End."]
-    links = "".join(f"<div><a href='/{at}'>{prose(at, 2)}</a></div>" for at in range(8))
-    remarks = "".join(f"<div><div>{prose(at, 2)}</div><p>{prose(at, 20)}</p></div>" for at in (1, 2))
-    article = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
-    page = f"<div>{links}</div><{wrapper}>{article}</{wrapper}><div>{remarks}</div><div>By us</div>"
-    return page, "\n".join(blocks)
-
-
 @given(st.lists(st.integers(-5, 5)))
 def test_the_scan_finds_the_greatest_sum(scores):
     sums = (sum(scores[a:b]) for b in range(len(scores) + 1) for a in range(b + 1))
@@ -78,25 +69,36 @@ def test_broken_markup_gives_tidy_blocks(page):
             f"<div><h1>Title</h1><div><p>{STORY}<p>{STORY}</div></div><article>Teaser</article>",
             f"Title\n{STORY}\n{STORY}",
         ),
-        (f"<table><tr><td><a href=/>Home</a><td>{STORY}<br>More<td>Hits 4</table>", f"{STORY}\nMore"),
+        (f"<table><tr><td><a href=/>Home</a><td>{STORY}<br>More<td>Hits 4", f"{STORY}\nMore"),
+        (
+            f"<div class=post><header><h1>Title</h1></header><p>{STORY}<h2 id=related-work>Related"
+            "</h2><pre>x = 1 <span class=comment># one</span></pre></div>",
+            f"Title\n{STORY}\nRelated\nx = 1 # one",
+        ),
     ],
 )
 def test_pages_by_hand(page, expected):
     assert TokenWeights().main_text(page) == expected
 
 
-def test_learned_weights_carry_over_to_unlabelled_pages(spark):
-    rows = [(seed, plain_page(seed, "article")[0]) for seed in range(40)]
-    weights = fit_token_weights(pages(spark, [*rows, (99, None)]))
-    assert all(
-        (weights.weight(zone, kind) > 0) == kind.endswith("word") for zone, kind in weights.counts
-    )
-    unseen = [plain_page(seed, "div") for seed in range(100, 140)]
-    assert [weights.main_text(page) for page, _ in unseen] == [text for _, text in unseen]
+@pytest.fixture(scope="module")
+def learned(spark):
+    rows = [(seed, make_page(layout, seed)[0]) for layout in LABELLED for seed in range(30)]
+    return fit_token_weights(pages(spark, [*rows, (99, None)]))
+
+
+@pytest.mark.parametrize("layout", LABELLED + UNLABELLED)
+def test_learned_weights_carry_over_to_unseen_pages(learned, layout):
+    unseen = [make_page(layout, seed) for seed in range(100, 140)]
+    assert [learned.main_text(page) for page, _ in unseen] == [text for _, text in unseen]
+
 
-    page, text = plain_page(7, "div")
-    with_small_print = f"{page[: page.index('<div><div><div>')]}<div>{prose(1, 70)}</div>"
-    assert weights.main_text(with_small_print) == text != TokenWeights().main_text(with_small_print)
+def test_words_gain_and_tags_cost_and_learning_drops_long_small_print(learned):
+    for zone, kind in learned.counts:
+        assert (learned.weight(zone, kind) > 0) == kind.endswith("word")
+    story = prose(1, 80)
+    page = f"<div><h1>Title</h1><p>{story}</p></div><div>{prose(2, 200)}</div>"
+    assert learned.main_text(page) == f"Title\n{story}" != TokenWeights().main_text(page)
 
 
 def test_training_is_bounded_and_counts_copies_once(spark):
@@ -107,8 +109,8 @@ def test_training_is_bounded_and_counts_copies_once(spark):
 
 def test_odd_rows_and_empty_table(spark):
     long = prose(1, 100_000)
-    cases = [(1, None, ""), (2, "", ""), (3, "<nav>Home</nav>", ""), (4, "<div>" * 5000 + long, long)]
-    cases += [(None, "<p>Twice", "Twice")] * 2
+    cases = [(1, None, ""), (2, "", ""), (3, "<nav>Home</nav>", "")]
+    cases += [(4, "<div>" * 5000 + long, long), *[(None, "<p>Twice", "Twice")] * 2]
     rows = pages(spark, [case[:2] for case in cases]).withColumnRenamed("row", "text")
     texts = extract_main_text(rows, fit_token_weights(rows))
     assert bag(texts.select("page_id", "text")) == bag([case[::2] for case in cases])
