@@ -8,14 +8,19 @@ but the last return those documents' columns, whatever others they have beside `
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.cli import main
 from tablewright.llm.corpus import read_table
 from tablewright.llm.decontamination import find_overlap
 from tablewright.llm.language_id import fit_language_model, keep_identified
 from tablewright.llm.line_dedup import dedupe_lines
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.simhash import drop_near_duplicates
-from tablewright.llm.staging import stage
+from tablewright.llm.staging import releasing_shuffles
 from tablewright.llm.tokenization import Vocabulary
+from tablewright.scratch import intermediates_scope
+from tablewright.sources.warehouse import Warehouse
+
+_PROGRESS = "corpus_pipeline"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +74,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each one's result written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each one's result written as Parquet and read again.
+
+    The results stay in ``output_dir`` under the stages' names. A run that was stopped goes on after
+    its last finished stage; once all have finished, or for another input, it starts anew.
+    """
+    warehouse, docs = Warehouse(spark, output_dir), read_table(spark, sf_dir, "documents")
+    source, finished = warehouse.marks.get(_PROGRESS, (None, 0))
+    if source != sf_dir or finished == len(STAGES):
+        finished = 0
+    for number, (name, apply) in enumerate(STAGES, start=1):
+        if number > finished:
+            with intermediates_scope(spark), releasing_shuffles(spark), warehouse.commit() as draft:
+                draft.replace(name, apply(spark, docs, sf_dir))
+                draft.marks[_PROGRESS] = [sf_dir, number]
+        docs = warehouse[name]
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])

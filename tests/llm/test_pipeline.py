@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from tablewright.llm.staging import stage
 from tests.llm.support import prose, sample_rows, table, with_clashes
-from tests.support import bag
+from tests.support import Stop, bag, stop_at_call
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LEAK = prose(1, 15)
@@ -50,7 +50,11 @@ def test_an_empty_table_passes_every_stage(spark, folder):
     assert [step.count() for step in results(spark, [], folder)] == [0] * 6
 
 
-def test_most_of_the_sample_is_kept_and_no_copy(spark, sample):
+def test_a_stopped_run_goes_on_and_keeps_most_of_the_sample(spark, sample, output, monkeypatch):
+    stop_at_call(monkeypatch, corpus_pipeline, "drop_near_duplicates")
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, sample, output)
+    stop_at_call(monkeypatch, corpus_pipeline, "dedupe_lines")
+    kept = {piece.doc_id for piece in corpus_pipeline.run(spark, sample, output).collect()}
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample, "documents")}
-    kept = {piece.doc_id for piece in corpus_pipeline.run(spark, sample).collect()}
     assert len({texts[doc_id] for doc_id in kept}) == len(kept) > 0.8 * len(texts)
