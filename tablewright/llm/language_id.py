@@ -191,5 +191,5 @@ def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
             letters[:size] = np.where(is_letter, codes, _SPACE)[is_kept]
             hashes, shorter = np.empty((_ORDERS, size), np.uint32), 0
             for order, row in enumerate(hashes):
-                shorter = np.multiply(letters[order : order + size] ^ shorter, _HASH_MULTIPLIER, row)
-            yield hashes >> 32 - _BUCKET_BITS
+                row[:] = shorter = (letters[order : order + size] ^ shorter) * _HASH_MULTIPLIER
+            yield hashes >> (32 - _BUCKET_BITS)

@@ -52,9 +52,9 @@ def nearest_embeddings(
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a benchmark passage, and digest the items found."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    report = find_overlap(documents, read_table(spark, data_dir, "benchmark")).report()
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    report = find_overlap(documents, benchmark).report()
     return report.select(
         "doc_id",
         "n_words",

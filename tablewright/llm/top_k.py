@@ -156,7 +156,8 @@ class _Block:
             ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)
             owners = np.repeat(np.arange(len(batch)), batch["queries"].value_lengths())
             pairs = np.stack([batch["queries"].flatten().to_numpy(), owners])
-            for queries, rows in np.array_split(pairs, len(owners) * width // _SCORES_AT_ONCE + 1, 1):
+            portions = len(owners) * width // _SCORES_AT_ONCE + 1
+            for queries, rows in np.array_split(pairs, portions, axis=1):
                 partials = self._partials(np.vecdot, query_vectors[queries], vectors[rows])
                 yield _scores(queries, ids[rows], partials.sum(axis=0))
 

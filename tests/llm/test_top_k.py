@@ -24,13 +24,13 @@ def by_all_pairs(queries, candidates, k):
     return best
 
 
-@pytest.mark.parametrize("slices, query_block_bytes", [(2, 1 << 20), (5, 8 * 12 * 30)])
-def test_equals_brute_force_with_ties_copies_and_negatives(spark, slices, query_block_bytes):
+@pytest.mark.parametrize("slices, block_bytes", [(2, 1 << 20), (5, 8 * 12 * 30)])
+def test_equals_brute_force_with_ties_copies_and_negatives(spark, slices, block_bytes):
     draw = random.Random(slices)
     rows = [(at, [draw.randint(-9, 9) for _ in range(12)]) for at in range(2000)]
     rows += [(at, [7, -8] * 6) for at in range(2000, 3000)] + [(3000, [0] * 12)]
     queries = rows[::60]
-    found = top_k_search(vectors(spark, queries), vectors(spark, rows), 5, slices, query_block_bytes)
+    found = top_k_search(vectors(spark, queries), vectors(spark, rows), 5, slices, block_bytes)
     assert bag(found) == bag(by_all_pairs(queries, rows, 5))
 
 

@@ -60,7 +60,8 @@ def test_odd_pages_round_trip_with_revisits(spark, output):
 
 def test_links_are_followed_both_ways_across_files_and_in_chains(spark, tmp_path):
     one = [record("metadata", "m2", "m1"), record("response", "a", "q1"), record("warcinfo", "i")]
-    one += [record("request", "q2", "b"), record("request", "lost", "gone"), record("resource", "c")]
+    one += [record("request", "q2", "b"), record("request", "lost", "gone")]
+    one += [record("resource", "c")]
     other = [record("request", "q1"), record("metadata", "m1", "q1"), record("revisit", "b", "c")]
     other += [record("metadata", "m3", "gone"), record("metadata", "m4", "c"), one[1], one[3]]
     (tmp_path / "one.warc").write_bytes(b"".join(one))
