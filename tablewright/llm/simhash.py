@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tablewright.functions.literals import array_literal
-from tablewright.llm.components import connected_components
 from tablewright.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows
 from tablewright.llm.staging import stage, stage_measured
 from tablewright.operators.balance import spread
+from tablewright.operators.combine import join_grouped
+from tablewright.operators.components import connected_components
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -41,7 +42,7 @@ def near_duplicate_groups(
     """
     members = _group_members(documents, shingle_words, radius)
     names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return members.join(names, "group").select("doc_id", "fingerprint", "component_id")
+    return join_grouped(members, names, "group").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -119,7 +120,9 @@ def hamming_links(
     placed = tables.select("fingerprint", "table", _bucket())
     shared = placed.groupBy("bucket").count().where("count > 1")
     is_crowded = F.col("count") > crowded_bucket
-    members, figures = stage_measured(placed.join(shared, "bucket"), crowded=F.count_if(is_crowded))
+    members, figures = stage_measured(
+        join_grouped(placed, shared, "bucket"), crowded=F.count_if(is_crowded)
+    )
 
     bounded = members.where(~is_crowded).select("fingerprint", "bucket")
     if figures["crowded"]:

@@ -7,7 +7,6 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablewright.llm.components import connected_components
 from tablewright.llm.queries import group_near_duplicates
 from tablewright.llm.simhash import (
     covering_masks,
@@ -64,13 +63,6 @@ def test_links_connect_what_all_close_pairs_would(spark, crowded_bucket):
     assert least_reachable(values, links) == least_reachable(values, close)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = random.Random(2).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 560)), (7000, 7000)]
-    found = dict(tuples(connected_components(table(spark, edges, "a long, b long"))))
-    assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 560), 900], 500)
-
-
 def test_sample_groups_equal_brute_force(spark, sample):
     rows = sample_rows(sample, "documents")
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
