@@ -106,13 +106,8 @@ def in_report_order(monthly: DataFrame) -> DataFrame:
 
 
 def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
-    orders = (
-        shop["shop_orders"]
-        .where((F.col("customer_id") == customer_id) & (F.col("order_date") >= since))
-        .select("order_id", "order_date")
-    )
-    lines = shop["shop_order_items"].select("order_id", "product_id", "quantity", "unit_price")
-    bought = lines.join(orders, "order_id")
+    is_wanted = (F.col("customer_id") == customer_id) & (F.col("order_date") >= since)
+    bought = shop["shop_order_items"].join(shop["shop_orders"].where(is_wanted), "order_id")
     names = shop["shop_products"].select("product_id", "product_name")
     history = bought.join(names, "product_id").select(
         "order_id",
@@ -127,7 +122,7 @@ def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
 
 
 def period_sales(shop: Tables, first: date, last: date) -> DataFrame:
-    orders = shop["shop_orders"].where(F.col("order_date").between(first, last)).select("order_id")
+    orders = shop["shop_orders"].where(F.col("order_date").between(first, last))
     # Counting the join key itself would tie the count to the join's partitions, and Spark would
     # then not split that of a huge order. Its complement is just as distinct.
     order_count = F.count_distinct(F.bitwise_not("order_id"))
@@ -145,8 +140,7 @@ def prefecture_sales(shop: Tables, prefecture: str, distinct_orders: bool = Fals
         .where(F.col("prefecture") == prefecture)
         .select("customer_id", "customer_name")
     )
-    orders = shop["shop_orders"].select("order_id", "customer_id")
-    orders = orders.join(customers, "customer_id", "left_semi")
+    orders = shop["shop_orders"].join(customers, "customer_id", "left_semi")
     order_count = F.count_distinct("order_id") if distinct_orders else F.count("*")
     totals = (
         shop["shop_order_items"]
