@@ -15,6 +15,8 @@ from tablewright.scratch import materialize, materialize_counted
 
 CLAIMS_PER_TASK = 1_000_000
 
+# The batch that stands for the holders of keys which are already taken.
+_BEFORE_ALL = -(2**63)
 # Verdicts on a batch's claims. The greatest one decides.
 _GRANTED, _UNDECIDED, _REFUSED = range(3)
 
@@ -31,25 +33,25 @@ def refused_batches(
     all its rivals are refused. What stays contested after that are chains of batches that each wait
     for an earlier one. They fall into independent groups, which are settled side by side.
     """
-    blocked = claims.select(batch).limit(0)
+    packed_key = F.to_json(F.struct(*key)).alias("key")
+    queued = claims.select(F.col(batch).cast("bigint").alias("batch"), packed_key)
     if taken is not None:
-        blocked = materialize(claims.join(taken, list(key), "left_semi").select(batch).distinct())
-    claims = claims.join(blocked, batch, "left_anti").select(batch, F.to_json(F.struct(*key)))
-    contested, count = _contested(claims.toDF("batch", "key"))
+        queued = queued.union(taken.select(F.lit(_BEFORE_ALL), packed_key))
+    contested, count = _contested(queued)
     if not count:
-        return blocked
+        return claims.select(batch).limit(0)
     behind = contested.where("batch != first")
     waiting = behind.select(F.col("batch").alias("first")).distinct()
     beaten = join_grouped(behind, waiting, "first", "left_anti")
     beaten = materialize(beaten.select("batch").distinct())
-    return blocked.union(beaten).union(_settle_chains(contested.join(beaten, "batch", "left_anti")))
+    return beaten.union(_settle_chains(contested.join(beaten, "batch", "left_anti"))).toDF(batch)
 
 
 def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
     """The claims on keys that several batches want, each with the ``first`` of those batches."""
-    queues = claims.groupBy("key").agg(F.min("batch").alias("first"), F.count("*").alias("length"))
-    contested = join_grouped(claims.drop("first"), queues.where("length > 1").drop("length"), "key")
-    return materialize_counted(contested)
+    queues = claims.groupBy("key").agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
+    rivalled = queues.where("first != last").drop("last")
+    return materialize_counted(join_grouped(claims.drop("first"), rivalled, "key"))
 
 
 def _settle_chains(claims: DataFrame) -> DataFrame:

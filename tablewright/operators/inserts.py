@@ -76,12 +76,13 @@ def _repeating_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[Sequence[
     """Each row is a batch that claims its value of every key."""
 
     def values(table: DataFrame, key: Sequence[str], *beside: str) -> DataFrame:
-        value = F.to_json(F.struct(*(F.col(column).cast("string").alias(column) for column in key)))
-        return table.dropna(subset=list(key)).select(*beside, value.alias("value"))
+        value = F.array(*(F.col(column).cast("string") for column in key)).alias("value")
+        which = F.lit(keys.index(key)).alias("which")
+        return table.dropna(subset=list(key)).select(*beside, which, value)
 
     claims = stack(values(rows, key, ROW_ID) for key in keys)
     taken = stack(
         values(narrow_to(within_span(stored.select(*key), rows, key[0]), rows, *key), key)
         for key in keys
     )
-    return refused_batches(claims, ROW_ID, ["value"], taken)
+    return refused_batches(claims, ROW_ID, ["which", "value"], taken)

@@ -1,12 +1,13 @@
 """Judging rows by a table's constraints, and keeping the refused ones with their reason."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.concurrency import run_concurrently
 from tablewright.functions.conditions import first_label
-from tablewright.operators.combine import join_grouped
 from tablewright.scratch import materialize_counted
 from tablewright.sources.reading import Tables
 from tablewright.sources.spec import ForeignKey, RowRule
@@ -37,21 +38,32 @@ def judge_rows(
 ) -> DataFrame:
     """Add ``reject_reason``: the first of the rules that a row breaks, null if it breaks none.
 
-    ``parents`` holds the tables that foreign keys refer to. A repeated parent multiplies no row.
+    ``parents`` holds the tables that foreign keys refer to. The values that name no parent are
+    worked out at once, from the key columns alone. Usually they are few, and the rows themselves
+    then need no shuffle.
     """
+    references = [rule for rule in rules if isinstance(rule, ForeignKey)]
+    searches = (partial(_unknown_values, rows, rule, parents) for rule in references)
+    unknown = dict(zip(references, run_concurrently(rows.sparkSession, *searches)))
     judged, broken = rows, {}
     for place, rule in enumerate(rules):
         if isinstance(rule, ForeignKey):
-            found = f"_found_{place}"
-            keys = parent_keys(rule, parents).distinct().withColumn(found, F.lit(True))
-            judged = join_grouped(judged, keys, rule.column, "left")
-            condition = F.col(rule.column).isNotNull() & F.col(found).isNull()
+            flag = f"_unknown_{place}"
+            judged = judged.join(unknown[rule].withColumn(flag, F.lit(True)), rule.column, "left")
+            condition = F.col(flag)
         else:
             condition = rule.is_broken()
         broken[rule.reason] = broken.get(rule.reason, F.lit(False)) | condition
     return judged.select(*rows.columns, first_label(broken).alias(REASON))
 
 
+def _unknown_values(rows: DataFrame, rule: ForeignKey, parents: Tables) -> DataFrame:
+    used = rows.select(rule.column).dropna().distinct()
+    orphans = used.join(parent_keys(rule, parents), rule.column, "left_anti")
+    unknown, count = materialize_counted(orphans)
+    return unknown if count else unknown.limit(0)
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col(REASON).isNull()).drop(REASON)
 

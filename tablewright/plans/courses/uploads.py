@@ -9,6 +9,7 @@ from tablewright.concurrency import run_concurrently
 from tablewright.functions.conditions import first_label
 from tablewright.operators.claims import refused_batches
 from tablewright.operators.combine import join_preaggregated
+from tablewright.operators.selective import narrow_to
 from tablewright.operators.validation import REASON, judge_rows, quarantine_of
 from tablewright.scratch import materialize
 from tablewright.sources.catalog import REVIEWS
@@ -64,7 +65,8 @@ def judge_batches(reviews: DataFrame, stored: DataFrame | None) -> DataFrame:
     )
     sound = batches.where(F.col("fault").isNull())
     claims = reviews.join(sound, "batch_id", "left_semi").select("batch_id", *ONE_REVIEW_PER)
-    conflicts = refused_batches(claims, "batch_id", ONE_REVIEW_PER, taken=stored)
+    taken = None if stored is None else narrow_to(stored, claims, *ONE_REVIEW_PER)
+    conflicts = refused_batches(claims, "batch_id", ONE_REVIEW_PER, taken)
     outcome = F.coalesce("fault", "conflict", F.lit("accepted"))
     return batches.join(
         conflicts.withColumn("conflict", F.lit("conflict")), "batch_id", "left"

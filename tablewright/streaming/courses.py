@@ -22,7 +22,6 @@ from tablewright.plans.courses.uploads import ONE_REVIEW_PER
 from tablewright.scratch import materialize
 from tablewright.sources.catalog import REVIEWS
 from tablewright.sources.reading import InputFolder, Tables
-from tablewright.sources.spec import ForeignKey, RowRule
 from tablewright.sources.warehouse import Draft, Warehouse
 from tablewright.streaming.increments import (
     INCREMENTS,
@@ -104,23 +103,20 @@ def maintain_clean_reviews(
         draft.keep_in_ranges(CLEAN_REVIEWS, reviews.schema, "review_id")
 
     def take_in(draft: Draft, increment: DataFrame) -> None:
-        refused = rejected(judge_rows(increment, REVIEWS.constraints, parents))
+        judged = judge_rows(increment, REVIEWS.constraints, parents)
         run_concurrently(
             draft.spark,
-            partial(_keep_first_reviews, draft, increment, parents),
-            partial(quarantine_new, draft, CLEAN_REVIEWS, refused, "review_id"),
+            partial(_keep_first_reviews, draft, materialize(accepted(judged))),
+            partial(quarantine_new, draft, CLEAN_REVIEWS, rejected(judged), "review_id"),
         )
 
     return apply_increments(reviews, warehouse, CLEAN_REVIEWS, take_in, interval)
 
 
-def _keep_first_reviews(draft: Draft, reviews: DataFrame, parents: Tables) -> None:
-    # Reduced to one review per pair before meeting the courses, one of which may be hot.
-    complete = accepted(judge_rows(reviews, REVIEWS.rules(RowRule)))
-    firsts = least_row(complete, ONE_REVIEW_PER, ["review_id"])
+def _keep_first_reviews(draft: Draft, reviews: DataFrame) -> None:
     held = draft[CLEAN_REVIEWS].select(*ONE_REVIEW_PER, F.col("review_id").alias("held_id"))
     winners = materialize(
-        accepted(judge_rows(firsts, REVIEWS.rules(ForeignKey), parents))
+        least_row(reviews, ONE_REVIEW_PER, ["review_id"])
         .join(narrow_to(held, reviews, *ONE_REVIEW_PER), ONE_REVIEW_PER, "left")
         .where("held_id IS NULL OR review_id < held_id")
     )
