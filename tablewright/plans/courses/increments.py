@@ -100,8 +100,9 @@ def _record_events(draft: Draft, increment: Increment) -> DataFrame:
     ratings = valid_ratings(increment.reviews).withColumnRenamed("review_id", "event_id")
     events = stack([enrollments, ratings.withColumn("origin", F.lit("reviews"))])
     events = events.dropna(subset="course_id").withColumn("counts", F.lit(not increment.withdraws))
+    events = materialize(events.dropDuplicates(_EVENT_KEY))
     if EVENTS not in draft:
-        draft.replace_in_ranges(EVENTS, materialize(events.distinct()), "event_id")
+        draft.replace_in_ranges(EVENTS, events, "event_id")
         return _signed_totals(draft[EVENTS].where("counts"), 1)
 
     touched = draft.partitions_of(EVENTS, events.select("event_id"))
@@ -109,9 +110,9 @@ def _record_events(draft: Draft, increment: Increment) -> DataFrame:
     known = narrow_to(stored, events, *_EVENT_KEY)
     if increment.withdraws:
         changed = known.where("counts").join(events, _EVENT_KEY, "left_semi")
-        folded = stored.join(events, _EVENT_KEY, "left_anti").unionByName(events.distinct())
+        folded = stored.join(events, _EVENT_KEY, "left_anti").unionByName(events)
     else:
-        changed = materialize(events.distinct().join(known, _EVENT_KEY, "left_anti"))
+        changed = materialize(events.join(known, _EVENT_KEY, "left_anti"))
         folded = stored.unionByName(changed)
     draft.replace_partitions(EVENTS, folded, "event_id", touched)
     return _signed_totals(changed, -1 if increment.withdraws else 1)
