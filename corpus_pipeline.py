@@ -15,7 +15,7 @@ from tablewright.llm.language_id import fit_language_model, keep_identified
 from tablewright.llm.line_dedup import dedupe_lines
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.simhash import drop_near_duplicates
-from tablewright.llm.staging import releasing_shuffles
+from tablewright.llm.staging import frugal_settings
 from tablewright.llm.tokenization import Vocabulary
 from tablewright.scratch import intermediates_scope
 from tablewright.sources.warehouse import Warehouse
@@ -86,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         finished = 0
     for number, (name, apply) in enumerate(STAGES, start=1):
         if number > finished:
-            with intermediates_scope(spark), releasing_shuffles(spark), warehouse.commit() as draft:
+            with intermediates_scope(spark), frugal_settings(spark), warehouse.commit() as draft:
                 draft.replace(name, apply(spark, docs, sf_dir))
                 draft.marks[_PROGRESS] = [sf_dir, number]
         docs = warehouse[name]

@@ -1,45 +1,49 @@
-"""Intermediate tables of jobs that shuffle a whole corpus more than once.
-
-Spark keeps a finished step's shuffle files until it happens to collect garbage. Releasing them at
-once makes the peak disk use that of the largest step instead of the sum of all steps.
-"""
+"""Intermediate tables of jobs that move a whole corpus, made with little disk and memory."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.scratch import materialize, materialize_measured
+from tablewright.scratch import materialize, materialize_counted, materialize_measured
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Spark keeps a finished step's shuffle files until it happens to collect garbage. Releasing
+    # them at once makes the peak disk use that of the largest step instead of the sum of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of texts lie outside the heap, in the executor and again in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in the block when that action ends."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the block's actions with small Arrow batches, and drop their shuffle files at once."""
+    earlier = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    changed = [name for name, value in _FRUGAL_SETTINGS.items() if earlier[name] != value]
     try:
+        for name in changed:
+            spark.conf.set(name, _FRUGAL_SETTINGS[name])
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        for name in changed:
+            spark.conf.set(name, earlier[name])
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive an executor."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugal_settings(rows.sparkSession):
         return materialize(rows)
 
 
 def stage_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows`` and evaluate the named aggregates in the same pass."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugal_settings(rows.sparkSession):
         return materialize_measured(rows, **metrics)
 
 
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage ``rows`` and count them in the same pass."""
-    staged, figures = stage_measured(rows, count=F.count("*"))
-    return staged, figures["count"]
+    with frugal_settings(rows.sparkSession):
+        return materialize_counted(rows)

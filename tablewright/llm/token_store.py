@@ -33,7 +33,7 @@ from tablewright.functions.literals import array_literal
 from tablewright.llm.batches import map_rows
 from tablewright.llm.files import create_file, new_folder, open_file
 from tablewright.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
-from tablewright.llm.staging import releasing_shuffles
+from tablewright.llm.staging import frugal_settings
 from tablewright.llm.tokenization import Vocabulary
 from tablewright.sources.folder import Folder
 
@@ -160,7 +160,7 @@ def write_token_store(
     index_files = max(math.ceil(count / keys_per_index_file), cores)
     in_order = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     write_shard = partial(_write_shard, root, vocabulary, end_id)
-    with releasing_shuffles(spark):
+    with frugal_settings(spark):
         in_order.mapInArrow(write_shard, _PLACES).write.parquet(folder.path("catalog"))
 
     catalog = spark.read.schema(_PLACES).parquet(folder.path("catalog"))
