@@ -73,11 +73,9 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in CATALOG:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
