@@ -4,7 +4,6 @@ import random
 from collections.abc import Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.support import bag
-
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row doc version position lines dropped words start fingerprint group copy count bucket pool "
@@ -45,13 +42,3 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") ->
 
 def sample_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
-
-
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "embeddings", "pages"):
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        actual, expected = result.toArrow(), pa.table(database.sql(sql))
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert bag(actual) == bag(expected)

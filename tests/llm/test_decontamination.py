@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tablewright.llm import decontamination, sql
 from tablewright.llm.decontamination import find_overlap, winnow, words_of
 from tablewright.llm.queries import benchmark_contamination
-from tests.llm.support import assert_matches_sql, documents, prose, table, with_clashes
-from tests.support import NO_BROADCAST, bag, settings, tuples
+from tests.llm.support import documents, prose, table, with_clashes
+from tests.support import NO_BROADCAST, assert_matches_sql, bag, settings, tuples
 
 
 def benchmark(spark, items):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tablewright.llm import sql
 from tablewright.llm.queries import nearest_embeddings
 from tablewright.llm.top_k import quantize, top_k_search
-from tests.llm.support import assert_matches_sql, table, with_clashes
-from tests.support import bag, tuples
+from tests.llm.support import table, with_clashes
+from tests.support import assert_matches_sql, bag, tuples
 
 
 def vectors(spark, rows):

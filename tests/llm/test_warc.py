@@ -11,8 +11,8 @@ from tablewright.llm import sql
 from tablewright.llm.queries import archive_pages
 from tablewright.llm.staging import stage
 from tablewright.llm.warc import archived_pages, assemble_captures, read_warc, write_warc
-from tests.llm.support import assert_matches_sql, prose, table, with_clashes
-from tests.support import NO_BROADCAST, bag, settings
+from tests.llm.support import prose, table, with_clashes
+from tests.support import NO_BROADCAST, assert_matches_sql, bag, settings
 
 
 def pages(spark, rows):
