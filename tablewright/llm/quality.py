@@ -6,10 +6,8 @@ compiled into one column expression, so scoring a corpus needs neither Python no
 """
 
 import math
-import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -36,8 +34,11 @@ class Condition(NamedTuple):
     is_above: bool
     threshold: float
 
+    def sql(self, number_format: str = ".17e") -> str:
+        return f"{self.statistic} {'>' if self.is_above else '<='} {self.threshold:{number_format}}"
+
     def __str__(self) -> str:
-        return f"{self.statistic} {'>' if self.is_above else '<='} {self.threshold:.4g}"
+        return self.sql(".4g")
 
 
 Rule = tuple[Condition, ...]
@@ -103,12 +104,7 @@ def fit_rule_ensemble(
     tasks = math.ceil((figures["good"] + figures["bad"]) / _EXAMPLES_PER_TASK)
     examples = examples.repartitionById(tasks, F.hash("doc_id")).sortWithinPartitions("doc_id")
     rules = _grow_rules(examples, list(statistics), trees, depth)
-    if not rules:
-        return base_rate
-    lasso = LogisticRegression(regParam=lasso_penalty, elasticNetParam=1.0, standardization=False)
-    fitted = lasso.fit(_with_features(examples, [_indicator(rule) for rule in rules]))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    return _fit_lasso(examples, rules, lasso_penalty) if rules else base_rate
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -120,7 +116,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
 
 def _grow_rules(examples: DataFrame, names: Sequence[str], trees: int, depth: int) -> list[Rule]:
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=_SEED)
-    fitted = forest.fit(_with_features(examples, [F.col(name) for name in names]))
+    fitted = forest.fit(examples.withColumn("features", array_to_vector(F.array(*names))))
     # The Python classes do not expose a tree's nodes.
     roots = (tree._call_java("rootNode") for tree in fitted.trees)
     return sorted({tuple(sorted(path)) for root in roots for path in _paths(root, names)})
@@ -137,16 +133,21 @@ def _paths(node, names: Sequence[str]) -> Iterator[Rule]:
         yield from ((step, *path) for path in _paths(child, names))
 
 
-def _with_features(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+def _fit_lasso(examples: DataFrame, rules: Sequence[Rule], penalty: float) -> RuleEnsemble:
+    """Examples that meet the same rules become one weighted row, as the solver passes often."""
+    met = F.array(*map(_indicator, rules)).alias("met")
+    patterns = stage(examples.select("label", met).groupBy("label", "met").count().coalesce(1))
+    lasso = LogisticRegression(
+        regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="count"
+    )
+    in_order = patterns.sortWithinPartitions("label", "met")
+    fitted = lasso.fit(in_order.withColumn("features", array_to_vector("met")))
+    weights = zip(rules, fitted.coefficients.toArray().tolist())
+    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
 def _indicator(rule: Rule) -> Column:
-    tests = (
-        F.col(name) > threshold if is_above else F.col(name) <= threshold
-        for name, is_above, threshold in rule
-    )
-    return reduce(operator.and_, tests).cast("double")
+    return F.expr(" AND ".join(condition.sql() for condition in rule)).cast("double")
 
 
 def _balanced_sum(terms: Sequence[Column]) -> Column:
