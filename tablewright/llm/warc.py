@@ -30,6 +30,7 @@ from tablewright.llm.warc_format import (
     digest_field,
     parse_records,
 )
+from tablewright.operators.combine import join_grouped
 from tablewright.sources.folder import Folder
 from tablewright.sources.reading import data_files
 
@@ -77,7 +78,7 @@ def write_warc(
     latest = F.max(F.struct("page_id", "capture", "url")).alias("original")
     originals = large.groupBy("digest").agg(latest, F.count("*").alias("copies"))
     revisits = stage(
-        large.join(originals.where("copies > 1"), "digest")
+        join_grouped(large, originals.where("copies > 1"), "digest")
         .where("capture != original.capture")
         .select("capture", "original")
     ).distinct()
@@ -227,9 +228,9 @@ def _find_captures(answers: DataFrame, companions: DataFrame) -> DataFrame:
             .groupBy("name")
             .agg(F.min(claim)["capture_id"].alias("capture_id"))
         )
+        mentions = waiting.select("record_id", F.explode("names").alias("name"))
         judged, figures = stage_measured(
-            waiting.select("record_id", F.explode("names").alias("name"))
-            .join(claims, "name", "left")
+            join_grouped(mentions, claims, "name", "left")
             .groupBy("record_id")
             .agg(F.min("capture_id").alias("capture_id"), F.collect_set("name").alias("names")),
             reached=F.count("capture_id"),
