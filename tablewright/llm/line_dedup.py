@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.literals import array_literal
 from tablewright.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows
 from tablewright.llm.staging import stage, stage_measured
+from tablewright.operators.combine import join_grouped
 
 MAX_EDITS = 1
 MIN_FUZZY_LENGTH = 20
@@ -119,7 +120,7 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     is_close = F.levenshtein("rest", "earliest.rest", max_edits) >= 0
     return (
-        variants.join(earliest.where("lines > 1"), "variant")
+        join_grouped(variants, earliest.where("lines > 1"), "variant")
         .where(F.struct(*_PLACE) > F.col("earliest.place"))
         .where((F.col("context") == F.col("earliest.context")) & is_close)
         .select(*_PLACE)
@@ -169,7 +170,8 @@ def _narrow_down(unsettled: DataFrame) -> DataFrame:
 def _with_shared_context(parts: DataFrame) -> DataFrame:
     """The rows whose ``context`` occurs in lines of different ``hash``."""
     varied = (F.min("hash") != F.max("hash")).alias("varied")
-    return parts.join(parts.groupBy("context").agg(varied).where("varied"), "context", "left_semi")
+    shared = parts.groupBy("context").agg(varied).where("varied")
+    return join_grouped(parts, shared, "context", "left_semi")
 
 
 def _cuts(max_edits: int, blocks: int) -> list[list[tuple[int, int]]]:
