@@ -29,7 +29,7 @@ from tablewright.sources.folder import Folder
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _BYTES_AT_ONCE = 2 << 20
-_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED_PIECE = 32
 _LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _WORD_ENDINGS = b".,;:!?\n"
