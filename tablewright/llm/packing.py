@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.staging import stage_counted
 from tablewright.llm.tokenization import Vocabulary
+from tablewright.operators.combine import join_grouped
 
 SEQUENCE_TOKENS = 2048
 POOL_DOCUMENTS = 8192
@@ -76,12 +78,17 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = SEQUENCE_TOKENS,
+    clusters: DataFrame | None = None,
+    pieces_per_source: int = 1,
 ) -> DataFrame:
-    """`pack_sequences` for ``doc_id``, ``source`` and ``text`` rows. Equal texts are one cluster.
+    """`pack_sequences` for ``doc_id``, ``source`` and ``text`` rows.
 
     A document takes its tokens and one end token, as in a token store, so even a null or empty
-    text is placed.
+    text is placed. Equal texts are one cluster, unless ``clusters`` gives the ``cluster`` of each
+    ``doc_id``: the least if it has several, and none if it is null or not listed.
     """
     lengths = documents.select(
         "doc_id",
@@ -89,11 +96,17 @@ def pack_documents(
         F.xxhash64("text").alias("cluster"),
         (vocabulary.count_tokens(F.col("text")) + 1).alias("n_tokens"),
     )
-    return pack_sequences(lengths, capacity)
+    if clusters is not None:
+        least = clusters.groupBy("doc_id").agg(F.min("cluster").alias("cluster"))
+        lengths = join_grouped(lengths.drop("cluster"), least, "doc_id", "left")
+    return pack_sequences(lengths, capacity, pieces_per_source=pieces_per_source)
 
 
 def pack_sequences(
-    lengths: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_documents: int = POOL_DOCUMENTS
+    lengths: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    pool_documents: int = POOL_DOCUMENTS,
+    pieces_per_source: int = 1,
 ) -> DataFrame:
     """Place every token of ``doc_id``, ``source``, ``cluster`` and ``n_tokens`` rows in a sequence.
 
@@ -102,11 +115,14 @@ def pack_sequences(
     ``pool_documents`` that are packed side by side. So a source or cluster of any size is spread
     evenly, and the result does not depend on how the input is partitioned.
 
-    A null source or cluster conflicts with nothing; pass nulls to lift that constraint, as a source
-    with a third of the documents leaves only three documents to a sequence. Rows equal in all four
-    columns are packed once. A null id is packed like any other. Rows with no tokens or a null
-    count give no piece, and neither does an empty table. Ties go to the lesser id, and to the bin
-    that has waited longest. Other columns are ignored.
+    A source with a third of the documents leaves only three documents to a sequence. Where they
+    are too short to fill it, raise ``pieces_per_source``: each source is then dealt into that many
+    parts, and only pieces of one part conflict.
+
+    A null source or cluster conflicts with nothing. Rows equal in all four columns are packed
+    once. A null id is packed like any other. Rows with no tokens or a null count give no piece,
+    and neither does an empty table. Ties go to the lesser id, and to the bin that has waited
+    longest. Other columns are ignored.
     """
     described = ["doc_id", "source", "cluster"]
     documents, count = stage_counted(lengths.select(*described, F.col("n_tokens").cast("long")))
@@ -116,7 +132,8 @@ def pack_sequences(
     def pack_pool(table: pa.Table) -> pa.Table:
         table = table.sort_by([(name, "ascending") for name in (*described, "n_tokens")])
         whole_bins, tails = np.divmod(table["n_tokens"].to_numpy(), capacity)
-        sources, clusters = _conflict_bits(table["source"]), _conflict_bits(table["cluster"])
+        sources = _conflict_bits(table["source"], pieces_per_source)
+        clusters = _conflict_bits(table["cluster"])
         order = np.argsort(-tails, kind="stable")[: np.count_nonzero(tails)]
         pieces = ((int(tails[row]), sources[row], clusters[row]) for row in order)
         places = np.zeros((len(table), 2), np.int64)
@@ -161,9 +178,12 @@ def fill_sequences(pieces: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def _conflict_bits(values: pa.ChunkedArray) -> list[int]:
-    """One bit for each value that occurs more than once, and none for nulls and the others."""
+def _conflict_bits(values: pa.ChunkedArray, parts: int = 1) -> list[int]:
+    """A repeated value has ``parts`` bits, which its rows take in turn. Other rows get none."""
     tallies = values.drop_null().value_counts().to_pylist()
     repeated = (tally["values"] for tally in tallies if tally["counts"] > 1)
-    bits = {value: 1 << place for place, value in enumerate(repeated)}
-    return [bits.get(value, 0) for value in values.to_pylist()]
+    turns = {
+        value: cycle(range(place * parts, (place + 1) * parts))
+        for place, value in enumerate(repeated)
+    }
+    return [1 << next(turns[value]) if value in turns else 0 for value in values.to_pylist()]

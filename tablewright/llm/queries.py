@@ -24,10 +24,18 @@ def pack_training_sequences(
     data_dir: str,
     capacity: int = SEQUENCE_TOKENS,
     tokenizer: str | None = None,
+    separate_near_duplicates: bool = False,
+    pieces_per_source: int = 1,
 ) -> DataFrame:
-    """Plan training sequences in which no two pieces share a source or a text."""
-    documents = read_table(spark, data_dir, "documents")
-    return pack_documents(documents, Vocabulary.load(spark, tokenizer), capacity)
+    """Plan training sequences in which no two pieces share a source or a text.
+
+    With ``separate_near_duplicates``, texts of one SimHash group count as the same.
+    """
+    documents, clusters = read_table(spark, data_dir, "documents"), None
+    if separate_near_duplicates:
+        clusters = near_duplicate_groups(documents).withColumnRenamed("component_id", "cluster")
+    vocabulary = Vocabulary.load(spark, tokenizer)
+    return pack_documents(documents, vocabulary, capacity, clusters, pieces_per_source)
 
 
 def score_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -8,7 +8,7 @@ from tablewright.llm.corpus import read_table
 from tablewright.llm.packing import best_fit, fill_sequences, pack_documents, pack_sequences
 from tablewright.llm.queries import pack_training_sequences
 from tablewright.llm.token_store import write_token_store
-from tests.llm.support import table, with_clashes
+from tests.llm.support import prose, table, with_clashes
 from tests.support import bag, tuples
 
 
@@ -74,6 +74,27 @@ def test_hot_source_and_cluster_over_several_pools(spark):
     assert bag(pieces) == bag(pack_sequences(lengths(spark, rows[::-1]).repartition(7), 100, 400))
 
 
+def test_a_dominant_source_fills_sequences_once_it_may_repeat(spark):
+    rows = lengths(spark, [(at, f"s{at}" if at >= 100 else "hot", at, 10) for at in range(300)])
+    for allowed, bins in [(1, 100), (4, 30)]:
+        pieces = pack_sequences(rows, capacity=100, pieces_per_source=allowed)
+        shares = pieces.groupBy("bin_id", "source").count().collect()
+        assert sum(share["count"] for share in shares) == 300
+        assert max(share["count"] for share in shares) == allowed
+        assert len({share.bin_id for share in shares}) == bins
+
+
+def test_near_duplicates_can_be_kept_apart(spark, tmp_path):
+    story = prose(1, 100)
+    rows = [(1, "a", story), (2, "b", f"{story} "), (2, "b", f"{story} "), (None, "c", "no id")]
+    texts = table(spark, rows, "doc_id long, source string, text string")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    for separate in (False, True):
+        pieces = pack_training_sequences(spark, str(tmp_path), separate_near_duplicates=separate)
+        places = tuples(pieces.select("doc_id", "bin_id"))
+        assert len(places) == 3 and (dict(places)[1] != dict(places)[2]) == separate
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 3), (2, None, None, 3), (2, None, None, 3), (None, "a", 1, 2)]
     rows += [(3, "a", 2, 0), (4, "a", 3, None), (5, "a", 4, 20)]
