@@ -51,18 +51,35 @@ def dedupe_lines(
     An empty table gives no rows.
     """
     repeats = _repeated_lines(documents, max_edits, min_fuzzy_length)
-    dropped = stage(repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("position").alias("dropped")))
+    positions = F.sort_array(F.collect_set("position")).alias("dropped")
+    dropped = stage(repeats.groupBy(*DOCUMENT_KEY).agg(positions))
+    rebuilt = _without_lines(F.col("row.text"), F.col("dropped"))
+    text = F.when(F.col("dropped").isNotNull(), rebuilt).otherwise(F.col("row.text"))
     marked = keyed_rows(documents).join(dropped, DOCUMENT_KEY, "left")
-    is_changed = F.col("dropped").isNotNull()
-    split = marked.withColumn("lines", F.when(is_changed, F.split("row.text", "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rebuilt = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
-    text = F.when(is_changed, rebuilt).otherwise(F.col("row.text"))
-    return split.select(
+    return marked.select(
         [(text if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns]
     )
 
 
+def _without_lines(text: Column, positions: Column) -> Column:
+    """A text without the lines at some ascending positions.
+
+    No lambda here refers to the text. Spark copies this expression into any later filter on it,
+    and would otherwise split the whole text again for each of its lines.
+    """
+
+    def marks_up_to(position: Column, place: Column) -> Column:
+        kept_before = position - F.coalesce(F.get(positions, place - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(False), kept_before), True)
+
+    kept = F.zip_with(
+        F.split(text, "\n"),
+        F.flatten(F.transform(positions, marks_up_to)),
+        lambda line, is_dropped: F.when(is_dropped, None).otherwise(line),
+    )
+    return F.array_join(kept, "\n")
+
+
 def _repeated_lines(documents: DataFrame, max_edits: int, min_fuzzy_length: int) -> DataFrame:
     """The places of the lines to remove. Exact copies are settled first, by a 128-bit hash."""
     texts = documents.select(*document_key(), "text")

@@ -91,5 +91,12 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    lines = [f"line {number}" for number in range(100_000)]
+    rows = documents(spark, [(1, "\n".join(lines[::3])), (2, "\n".join(lines))])
+    shortened = dedupe_lines(rows).where("doc_id = 2 and text != ''")
+    assert shortened.first().text == "\n".join(line for at, line in enumerate(lines) if at % 3)
+
+
 def test_empty_table(spark):
     assert dedupe_lines(documents(spark, [])).count() == 0
