@@ -10,7 +10,7 @@ from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -50,13 +50,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
-    The least id stays, a null id counting as the greatest. Of repeated rows, one stays.
+    The least id stays, a null id counting as the greatest. Of repeated rows, one stays. The texts
+    are joined only to the keys that lose rows, so they need no shuffle while those are few.
     """
     members = _group_members(documents, shingle_words, radius)
-    firsts = members.groupBy("group").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
-    kept = keyed_rows(documents).join(firsts.select("first.*"), DOCUMENT_KEY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(*DOCUMENT_KEY))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    key = F.struct(*DOCUMENT_KEY)
+    groups = members.groupBy("group").agg(F.min(key).alias("first"), F.count("*").alias("rows"))
+    losers, figures = stage_measured(
+        join_grouped(members, groups.where("rows > 1"), "group")
+        .groupBy(*DOCUMENT_KEY, F.when(key == F.col("first"), F.col("group")).alias("stands_for"))
+        .count()
+        .where("stands_for is null or count > 1"),
+        repeated=F.count("stands_for"),
+    )
+    rows = keyed_rows(documents)
+    kept = rows.join(losers, DOCUMENT_KEY, "left_anti").select("row")
+    if figures["repeated"]:
+        # Grouping by another column than the join's lets Spark split a much-repeated row.
+        repeated = rows.join(losers.dropna(subset="stands_for"), DOCUMENT_KEY).groupBy("stands_for")
+        kept = kept.union(repeated.agg(F.any_value("row").alias("row")).select("row"))
+    return kept.select("row.*")
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -14,8 +14,16 @@ from tablewright.llm.simhash import (
     hamming_links,
     near_duplicate_groups,
 )
+from tablewright.llm.staging import stage
 from tests.llm.support import documents, prose, sample_rows, table
-from tests.support import bag, tuples
+from tests.support import NO_BROADCAST, bag, executed_plan, settings, tuples
+
+# Skew is noticed at the size of a test, and split only where the plan's own shape allows it.
+SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def plain_fingerprint(text):
@@ -97,5 +105,24 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert bag(kept.select("doc_id")) == bag([(1,), (3,), (4,), (5,), (None,)])
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_of_them(spark):
+    rows = stage(documents(spark, [(at, prose(at % 50, 30)) for at in range(60)]))
+    kept = drop_near_duplicates(rows)
+    assert "hashpartitioning" not in executed_plan(kept)
+    assert bag(kept.select("doc_id")) == bag([*zip(range(50))])
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_spark_can_split_a_much_repeated_row(spark, doc_id):
+    others = [(at, prose(at, 30)) for at in range(10, 60)]
+    rows = documents(spark, [(doc_id, prose(1, 30))] * 20_000 + others)
+    kept = drop_near_duplicates(rows)
+    with settings(spark, NO_BROADCAST | SMALL_SKEW):
+        plan = executed_plan(kept)
+    assert plan.count("Join(skew=true)") == 2
+    assert bag(kept.select("doc_id", "text")) == bag([(doc_id, prose(1, 30)), *others])
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert drop_near_duplicates(documents(spark, [])).count() == 0
