@@ -97,6 +97,9 @@ class Vocabulary:
             for texts in batches:
                 for ids in encode(texts):
                     yield pc.divide(pc.binary_length(ids), width).cast(pa.int64())
+            # The worker goes on to other tasks, and would keep the encoder's freed memory.
+            del encode
+            pa.default_memory_pool().release_unused()
 
         return counts(F.coalesce(text, F.lit("")))
 
