@@ -1,5 +1,7 @@
 """Moving between Arrow batches and Python rows inside a task, in bounded memory."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -21,6 +23,13 @@ def map_rows(
     return rows.mapInArrow(lambda batches: _pack(work(_unpack(batches)), arrow_schema), fields)
 
 
+def release_freed_memory() -> None:
+    """Give back to the system what Arrow and the C library hold on to after it was freed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, len(batch), _ROWS_UNPACKED_AT_ONCE):

@@ -24,6 +24,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablewright.llm.batches import release_freed_memory
 from tablewright.sources.folder import Folder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -99,7 +100,7 @@ class Vocabulary:
                     yield pc.divide(pc.binary_length(ids), width).cast(pa.int64())
             # The worker goes on to other tasks, and would keep the encoder's freed memory.
             del encode
-            pa.default_memory_pool().release_unused()
+            release_freed_memory()
 
         return counts(F.coalesce(text, F.lit("")))
 
