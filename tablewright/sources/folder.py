@@ -45,9 +45,12 @@ class Folder:
         return self._fs.getFileStatus(self._locate(name)).getModificationTime()
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str = "") -> bytes:
         stream = self._fs.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
