@@ -14,6 +14,9 @@ JOBS = (
     queries.nearest_embeddings,
     queries.pack_training_sequences,
     queries.export_token_ids,
+    queries.round_trip_sentence_pieces,
+    queries.audit_source_divergence,
+    queries.repair_chat_logs,
 )
 
 if __name__ == "__main__":

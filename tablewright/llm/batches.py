@@ -3,8 +3,11 @@
 import ctypes
 import platform
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +15,7 @@ from pyspark.sql.types import StructType
 _ROWS_UNPACKED_AT_ONCE = 512
 _BATCH_ROWS = 8192
 _BATCH_BYTES = 8 << 20
+_PORTION_BYTES = 2 << 20
 
 
 def map_rows(
@@ -23,6 +27,25 @@ def map_rows(
     return rows.mapInArrow(lambda batches: _pack(work(_unpack(batches)), arrow_schema), fields)
 
 
+def portions(texts: pa.Array) -> Iterator[pa.StringArray]:
+    """A batch of texts in slices of a few megabytes. No text is cut."""
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _PORTION_BYTES
+    firsts = np.unique(numbers, return_index=True)[1]
+    for first, end in pairwise([*firsts, len(texts)]):
+        yield texts[first:end].cast(pa.string())
+
+
+def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the edges between them, from 0."""
+    edges = value_offsets(texts)
+    return np.frombuffer(texts.buffers()[2], np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def value_offsets(values: pa.Array) -> np.ndarray:
+    """Where each text or byte string starts in its array's data, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
+
+
 def release_freed_memory() -> None:
     """Give back to the system what Arrow and the C library hold on to after it was freed."""
     pa.default_memory_pool().release_unused()

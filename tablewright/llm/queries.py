@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.conversations import repair_conversations
 from tablewright.llm.corpus import in_fold, read_table
 from tablewright.llm.decontamination import find_overlap
+from tablewright.llm.divergence import MIN_DOCUMENTS, TOP_TERMS, profile_sources
 from tablewright.llm.language_id import fit_language_model
 from tablewright.llm.line_dedup import MAX_EDITS, dedupe_lines
 from tablewright.llm.main_text import extract_main_text, fit_token_weights
 from tablewright.llm.packing import SEQUENCE_TOKENS, pack_documents
 from tablewright.llm.quality import fit_rule_ensemble
+from tablewright.llm.sentence_pieces import PieceModel, encode_documents
 from tablewright.llm.simhash import near_duplicate_groups
 from tablewright.llm.staging import stage
 from tablewright.llm.token_store import write_token_store
 from tablewright.llm.tokenization import Vocabulary
 from tablewright.llm.top_k import quantize, top_k_search
 from tablewright.llm.warc import archived_pages, assemble_captures, read_warc, write_warc
+from tablewright.operators.combine import stack_labelled
 from tablewright.scratch import scratch_folder
 
 
@@ -135,3 +139,37 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     texts = extract_main_text(pages, fit_token_weights(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def audit_source_divergence(
+    spark: SparkSession, data_dir: str, min_documents: int = MIN_DOCUMENTS, top: int = TOP_TERMS
+) -> DataFrame:
+    """Rank, for each source of a language, the other sources by distance and its own terms."""
+    profiles = profile_sources(read_table(spark, data_dir, "documents"), min_documents)
+    parts = {
+        "pair": stage(profiles.source_distances()).withColumnRenamed("other", "item"),
+        "term": profiles.distinctive_terms(top).withColumnRenamed("term", "item"),
+    }
+    return stack_labelled(parts, "part").select("lang", "source", "part", "item", "value", "rank")
+
+
+def round_trip_sentence_pieces(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Encode every document as sentence pieces and decode it again, with a digest of both."""
+    model, ids = PieceModel.load(spark, model_file), F.col("pieces.ids")
+    return stage(
+        encode_documents(read_table(spark, data_dir, "documents"), model).select(
+            "doc_id",
+            F.size(ids).cast("long").alias("n_tokens"),
+            F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+            F.sha2(model.decode(ids), 256).alias("decoded_sha256"),
+            F.element_at("pieces.ends", -1).cast("long").alias("spanned_bytes"),
+        )
+    )
+
+
+def repair_chat_logs(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+    """Repair the conversations and return their turns or, with ``report``, what was wrong."""
+    repair = repair_conversations(read_table(spark, data_dir, "conversations"))
+    return repair.report() if report else repair.messages()

@@ -67,3 +67,46 @@ SELECT page_id, payload_bytes, payload_digest,
        if(payload_bytes >= 1000 AND page_id < latest, latest, NULL) AS refers_to
 FROM payloads
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(
+               coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+           ) AS text
+    FROM documents
+), uses AS (
+    SELECT document, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS lang_count FROM uses
+    GROUP BY lang, term HAVING count(DISTINCT document) >= 30
+), groups AS (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000::HUGEINT * (coalesce(n, 0) + 5) // sum(coalesce(n, 0) + 5) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_count + 5) // sum(lang_count + 5) OVER own AS q
+    FROM groups JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL)
+        USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM groups JOIN (SELECT lang, source AS item FROM groups) USING (lang)
+    LEFT JOIN distances USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER
+           AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -13,7 +13,6 @@ import string
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from posixpath import basename, dirname
 
 import numpy as np
@@ -24,12 +23,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewright.llm.batches import release_freed_memory
+from tablewright.llm.batches import portions, release_freed_memory, utf8_bytes, value_offsets
 from tablewright.sources.folder import Folder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_BYTES_AT_ONCE = 2 << 20
 _REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED_PIECE = 32
 _LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -57,7 +55,7 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
         """Read a tokenizer's JSON file, by default the byte-level one in ``$TOKENIZER_DIR``."""
-        path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
+        path = path or tokenizer_path(DEFAULT_VOCABULARY)
         text = Folder(spark, dirname(path) or ".").read_text(basename(path))
         tokenizer = Tokenizer.from_str(text)
         tokenizer.no_truncation()
@@ -78,10 +76,7 @@ class Vocabulary:
         known = _PieceIds(tokenizer, self.id_type)
 
         def encode(texts: pa.Array) -> Iterator[pa.BinaryArray]:
-            portions = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
-            firsts = np.unique(portions, return_index=True)[1]
-            for first, end in pairwise([*firsts, len(texts)]):
-                some = texts[first:end].cast(pa.string())
+            for some in portions(texts):
                 if self.splits_at_words:
                     yield _encode_in_pieces(some, known)
                 else:
@@ -105,6 +100,11 @@ class Vocabulary:
         return counts(F.coalesce(text, F.lit("")))
 
 
+def tokenizer_path(name: str) -> str:
+    """A file in the local folder that ``$TOKENIZER_DIR`` names."""
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
 class _PieceIds(dict):
     """The packed ids of pieces of text, forgotten together when there are too many."""
 
@@ -129,15 +129,13 @@ class _PieceIds(dict):
 
 
 def _encode_in_pieces(texts: pa.StringArray, known: _PieceIds) -> pa.BinaryArray:
-    edges = _offsets(texts)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[edges[0] : edges[-1]]
-    edges = edges - edges[0]
+    data, edges = utf8_bytes(texts)
     cuts = _token_boundaries(data, edges)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     coded = pieces.dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     ids = pa.array([known[piece] for piece in distinct], pa.binary()).take(coded.indices)
-    text_edges = pa.py_buffer(_offsets(ids)[np.searchsorted(cuts, edges)])
+    text_edges = pa.py_buffer(value_offsets(ids)[np.searchsorted(cuts, edges)])
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, text_edges, ids.buffers()[2]])
 
 
@@ -162,11 +160,6 @@ def _token_boundaries(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut).astype(np.int32)
 
 
-def _offsets(values: pa.Array) -> np.ndarray:
-    """Where each text or byte string starts in its array's data, and where the last one ends."""
-    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
-
-
 def _splits_at_words(definition: dict) -> bool:
     """Whether it is plain byte-level BPE, where no token spans the start or the end of a word."""
     splitter = definition["pre_tokenizer"] or {}
