@@ -1,53 +1,107 @@
-"""Appending to any declared table only the rows that a database would have let in."""
+"""Appending named loads to any declared table, letting in only what a database would.
+
+A load is judged as if its rows were inserted one by one in the order of their ``row_id``. A ledger
+keeps the outcome of every row under its load and id, with a fingerprint of its values. So ids may
+restart in each load, a load may be repeated or continued, and no row is ever judged twice.
+"""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.concurrency import run_concurrently
-from tablewright.functions.conditions import case_mapping
+from tablewright.functions.conditions import first_label
 from tablewright.operators.claims import refused_batches
 from tablewright.operators.combine import stack
-from tablewright.operators.selective import narrow_to, within_span
-from tablewright.operators.validation import REASON, accepted, judge_rows, quarantine_of
-from tablewright.scratch import materialize
+from tablewright.operators.edits import apply_defaults
+from tablewright.operators.keys import greatest_id, number_rows
+from tablewright.operators.parent_chains import (
+    CAUSE,
+    LOAD,
+    OUTCOME,
+    REPEATED_KEY,
+    ROW_ID,
+    own_cause,
+    pass_refusals_down,
+)
+from tablewright.operators.reduction import Selection
+from tablewright.operators.selective import within_span
+from tablewright.operators.validation import REASON, IntegrityError, judge_rows, quarantine_of
+from tablewright.scratch import materialize, materialize_counted
 from tablewright.sources.reading import Tables
 from tablewright.sources.spec import ForeignKey, Required, RowRule, TableSpec, Unique
-from tablewright.sources.warehouse import Draft
+from tablewright.sources.warehouse import Draft, Snapshot
+
+APPENDED = "appended"
+FINGERPRINT = "fingerprint"
 
-ROW_ID = "row_id"
-OUTCOME = "outcome"
-APPENDED, REPEATED_KEY = "appended", "repeated_key"
 
-# What breaking each kind of constraint is called, in the order in which they are tested.
-_REFUSALS = {Required: "missing_value", RowRule: "invalid_value", ForeignKey: "unknown_parent"}
+class ConflictingLoadError(Exception):
+    """A load has a row without an id, or gives one id to different rows. Nothing was written."""
 
 
-def outcomes_of(table: str) -> str:
+def ledger_of(table: str) -> str:
     """The name of the table that keeps the outcome of every insert offered to ``table``."""
     return f"{table}_inserts"
 
 
-def validated_append(draft: Draft, spec: TableSpec, inserts: DataFrame, parents: Tables) -> None:
-    """Append the inserts that `judge_inserts` lets pass, and quarantine the others.
+def load_outcomes(warehouse: Snapshot, table: str, *loads: str) -> DataFrame:
+    """The ledger of some loads: ``load``, ``row_id``, ``outcome``, ``cause`` and any serial."""
+    return warehouse[ledger_of(table)].where(F.col(LOAD).isin(*loads)).drop(FINGERPRINT)
+
 
-    The stored rows are neither judged nor rewritten. Each ``row_id`` is judged only once, so a
-    retry appends nothing twice.
+def validated_append(
+    draft: Draft,
+    spec: TableSpec,
+    load: str,
+    inserts: DataFrame,
+    parents: Tables,
+    load_time: datetime | None = None,
+) -> None:
+    """Append the rows of a load that `judge_inserts` lets pass, and quarantine the others.
+
+    ``inserts`` has a ``row_id`` of any ordered type and the table's columns; omitted ones take
+    their defaults. If the table declares a ``serial``, appended rows get the ids that follow the
+    greatest stored one. The table is started if need be, and stored rows are never rewritten.
+
+    Copies of a row count once, and so does a row that the load has brought before. If an id comes
+    with other values than before, `ConflictingLoadError` is raised.
     """
-    if outcomes_of(spec.name) in draft:
-        seen = within_span(draft[outcomes_of(spec.name)], inserts, ROW_ID)
-        inserts = inserts.join(seen, ROW_ID, "left_anti")
-    judged = judge_inserts(inserts, spec, draft[spec.name], parents)
+    ledger, quarantine = ledger_of(spec.name), quarantine_of(ledger_of(spec.name))
+    loads, known = draft.marks.get(ledger, []), None
+    if load in loads:
+        known = within_span(draft[ledger].where(F.col(LOAD) == load), inserts, ROW_ID)
+    offered = _unjudged_rows(inserts, spec, load, known, load_time or datetime.now())
+    if known is None:
+        draft.marks[ledger] = [*loads, load]
+    elif not offered.count:
+        return
+    if spec.name not in draft:
+        draft.replace(spec.name, offered.rows.select(*spec.columns).limit(0))
+
+    judged = _judge(offered, spec, draft[spec.name], parents, draft.get(quarantine))
     passes = F.col(OUTCOME) == APPENDED
-    run_concurrently(
+    passed, refused = judged.where(passes), judged.where(~passes)
+    if spec.serial:
+        last_id = greatest_id(draft[spec.name], spec.serial)
+        passed = number_rows(passed, [ROW_ID], spec.serial, after=last_id)
+        judged = passed.unionByName(refused)
+    entries = judged.select(LOAD, ROW_ID, FINGERPRINT, OUTCOME, CAUSE, *filter(None, [spec.serial]))
+    appended, quarantined, entered = run_concurrently(
         draft.spark,
-        partial(draft.append, spec.name, judged.where(passes).select(*spec.columns)),
-        partial(draft.append, quarantine_of(outcomes_of(spec.name)), judged.where(~passes)),
-        partial(draft.append, outcomes_of(spec.name), judged.select(ROW_ID, OUTCOME)),
+        lambda: draft.append(spec.name, passed.select(*spec.columns)).count(),
+        lambda: draft.append(quarantine, refused.drop(FINGERPRINT)).count(),
+        lambda: draft.append(ledger, entries).count(),
     )
+    if not appended + quarantined == entered == offered.count:
+        raise IntegrityError(
+            f"Of {offered.count} new rows in load {load} of {spec.name}, {appended} were "
+            f"appended, {quarantined} quarantined and {entered} entered in the ledger"
+        )
 
 
 def judge_inserts(
@@ -55,34 +109,123 @@ def judge_inserts(
 ) -> DataFrame:
     """Add the ``outcome`` of inserting each row by itself, in the order of a unique ``row_id``.
 
-    The table's constraints come first, and give a ``reject_reason`` too. A row that meets them is
-    a ``repeated_key`` if a stored or an earlier appended row has its primary key or one of its
-    unique keys. A refused row reserves no key, and a key with a null in it repeats none.
+    The first of these tests that a row fails names its outcome:
+
+    1. the constraints on its own values, required ones first, which give a ``reject_reason`` too;
+    2. every declared reference to another table, likewise;
+    3. every reference to the table itself, as `pass_refusals_down` describes;
+    4. ``repeated_key``, if a stored or earlier appended row has its primary or a unique key.
+
+    A refused row reserves no key, and a key with a null in it repeats none. Its ``cause`` is the
+    load and id of the row where the refusal began: its own, unless its parent was refused.
     """
-    rules = {
-        refusal: [rule for rule in spec.constraints if isinstance(rule, kind)]
-        for kind, refusal in _REFUSALS.items()
-    }
-    judged = materialize(judge_rows(inserts, list(dict.fromkeys(chain(*rules.values()))), parents))
+    offered = Selection.of(inserts.withColumn(LOAD, F.lit("")), *_searched_columns(spec))
+    return _judge(offered, spec, stored, parents, refused_before=None).drop(LOAD)
+
+
+def _unjudged_rows(
+    inserts: DataFrame, spec: TableSpec, load: str, known: DataFrame | None, load_time: datetime
+) -> Selection:
+    """The distinct rows of a load that the ledger's ``known`` ones do not include."""
+    # Defaults are left out of the fingerprint, since the load time differs in every attempt.
+    given = [F.col(name) for name in spec.columns if name in inserts.columns]
+    fingerprint = F.xxhash64(*given, *(value.isNull() for value in given))
+    is_sole = F.min(fingerprint) == F.max(fingerprint)
+    rows = (
+        apply_defaults(inserts, spec, load_time, beside=[ROW_ID])
+        .groupBy(F.lit(load).alias(LOAD), ROW_ID)
+        .agg(
+            *(F.first(name).alias(name) for name in spec.columns),
+            F.when(is_sole & F.col(ROW_ID).isNotNull(), F.min(fingerprint)).alias(FINGERPRINT),
+        )
+    )
+    if known is not None:
+        same, earlier = F.col("_known").eqNullSafe(F.col(FINGERPRINT)), F.col("_known").isNotNull()
+        rows = rows.join(known.select(ROW_ID, F.col(FINGERPRINT).alias("_known")), ROW_ID, "left")
+        unless_known = F.when(~earlier, F.col(FINGERPRINT))
+        rows = rows.where(~(earlier & same)).withColumn(FINGERPRINT, unless_known).drop("_known")
+    marked = rows.withColumn("_conflicts", F.col(FINGERPRINT).isNull().cast("int"))
+    offered = Selection.of(marked, "_conflicts", *_searched_columns(spec))
+    if offered.count and any(offered.spans["_conflicts"]):
+        example = offered.rows.where("_conflicts = 1").first()[ROW_ID]
+        problem = "a row without an id" if example is None else f"different rows of id {example}"
+        raise ConflictingLoadError(f"Load {load} of {spec.name} has {problem}")
+    return Selection(offered.rows.drop("_conflicts"), offered.count, offered.spans)
+
+
+def _judge(
+    offered: Selection,
+    spec: TableSpec,
+    stored: DataFrame,
+    parents: Tables,
+    refused_before: DataFrame | None,
+) -> DataFrame:
+    inward = [rule for rule in spec.rules(ForeignKey) if rule.parent == spec.name]
+    outward = [rule for rule in spec.rules(ForeignKey) if rule not in inward]
+    checks = [rule for rule in spec.constraints if isinstance(rule, RowRule)]
+    rules = [*sorted(checks, key=lambda rule: not isinstance(rule, Required)), *outward]
+    checked, contested = run_concurrently(
+        stored.sparkSession,
+        partial(judge_rows, offered.rows, rules, parents, narrow=offered.matching),
+        partial(_contested_keys, offered, stored, _guarded_keys(spec)),
+    )
+    refusals = (first_label({rule.refusal: F.col(REASON) == rule.reason}) for rule in rules)
+    checked = checked.withColumn(OUTCOME, F.coalesce(*refusals, first_label({})))
+
+    def refuse_repeats(rows: DataFrame) -> DataFrame:
+        return rows if contested is None else _refuse_repeats(rows, _guarded_keys(spec), contested)
+
+    if inward:
+        judged = pass_refusals_down(checked, inward, stored, refused_before, refuse_repeats)
+    else:
+        judged = refuse_repeats(checked.withColumn(CAUSE, own_cause()))
+    cause = F.when(F.col(OUTCOME).isNotNull(), F.col(CAUSE))
+    return judged.withColumns({CAUSE: cause, OUTCOME: F.coalesce(OUTCOME, F.lit(APPENDED))})
+
+
+def _guarded_keys(spec: TableSpec) -> list[tuple[str, ...]]:
     keys = [spec.key, *(rule.columns for rule in spec.rules(Unique))]
-    repeats = _repeating_rows(accepted(judged), stored, keys)
-    marked = judged.join(repeats.withColumn(OUTCOME, F.lit(REPEATED_KEY)), ROW_ID, "left")
-    reasons = {refusal: [rule.reason for rule in own] for refusal, own in rules.items()}
-    outcome = F.coalesce(case_mapping(F.col(REASON), reasons), OUTCOME, F.lit(APPENDED))
-    return marked.withColumn(OUTCOME, outcome)
+    return [key for key in keys if spec.serial not in key]
 
 
-def _repeating_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row is a batch that claims its value of every key."""
+def _searched_columns(spec: TableSpec) -> list[str]:
+    references = (rule.column for rule in spec.rules(ForeignKey))
+    return [*(key[0] for key in _guarded_keys(spec)), *references]
 
-    def values(table: DataFrame, key: Sequence[str], *beside: str) -> DataFrame:
-        value = F.array(*(F.col(column).cast("string") for column in key)).alias("value")
-        which = F.lit(keys.index(key)).alias("which")
-        return table.dropna(subset=list(key)).select(*beside, which, value)
 
-    claims = stack(values(rows, key, ROW_ID) for key in keys)
-    taken = stack(
-        values(narrow_to(within_span(stored.select(*key), rows, key[0]), rows, *key), key)
-        for key in keys
-    )
-    return refused_batches(claims, ROW_ID, ["which", "value"], taken)
+def _key_values(rows: DataFrame, key: Sequence[str], *beside: str) -> DataFrame:
+    """Each row's value of a key, in a ``claim`` that no value of another key equals."""
+    claim = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in key)))
+    return rows.dropna(subset=list(key)).select(*beside, claim.alias("claim"))
+
+
+def _contested_keys(
+    offered: Selection, stored: DataFrame, keys: Sequence[Sequence[str]]
+) -> DataFrame | None:
+    """Each ``claim`` that several offered rows make or that ``is_taken``, if there is any."""
+
+    def contested(key: Sequence[str]) -> DataFrame:
+        held = offered.matching(stored.select(*key), *key).withColumn("_held", F.lit(True))
+        uses = stack([offered.rows.select(*key), held]).groupBy(*key)
+        counted = uses.agg(F.count("*").alias("_uses"), (F.count("_held") > 0).alias("is_taken"))
+        return _key_values(counted.where("_uses > 1"), key, "is_taken")
+
+    claims, count = materialize_counted(stack(map(contested, keys))) if keys else (None, 0)
+    return claims if count else None
+
+
+def _refuse_repeats(
+    rows: DataFrame, keys: Sequence[Sequence[str]], contested: DataFrame
+) -> DataFrame:
+    """Each row that has no outcome yet is a batch, which claims its value of every key."""
+    claims = stack(_key_values(rows.where(F.col(OUTCOME).isNull()), key, ROW_ID) for key in keys)
+    claims = claims.join(contested, "claim", "left_semi")
+    taken = contested.where("is_taken")
+    if isinstance(rows.schema[ROW_ID].dataType, IntegralType):
+        repeats = refused_batches(claims, ROW_ID, ["claim"], taken)
+    else:
+        turns = number_rows(claims.select(ROW_ID).distinct(), [ROW_ID], "turn")
+        late = refused_batches(claims.join(turns, ROW_ID), "turn", ["claim"], taken)
+        repeats = turns.join(late, "turn").select(ROW_ID)
+    marked = rows.join(repeats.withColumn("_repeats", F.lit(REPEATED_KEY)), ROW_ID, "left")
+    return materialize(marked.withColumn(OUTCOME, F.coalesce(OUTCOME, "_repeats")).drop("_repeats"))

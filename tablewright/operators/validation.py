@@ -1,6 +1,6 @@
 """Judging rows by a table's constraints, and keeping the refused ones with their reason."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
 from tablewright.functions.conditions import first_label
+from tablewright.operators.reduction import Selection
 from tablewright.scratch import materialize_counted
 from tablewright.sources.reading import Tables
 from tablewright.sources.spec import ForeignKey, RowRule
@@ -34,16 +35,26 @@ def parent_keys(rule: ForeignKey, parents: Tables) -> DataFrame:
 
 
 def judge_rows(
-    rows: DataFrame, rules: Sequence[RowRule | ForeignKey], parents: Tables | None = None
+    rows: DataFrame,
+    rules: Sequence[RowRule | ForeignKey],
+    parents: Tables | None = None,
+    narrow: Callable[[DataFrame, str], DataFrame] = lambda keys, column: keys,
 ) -> DataFrame:
     """Add ``reject_reason``: the first of the rules that a row breaks, null if it breaks none.
 
     ``parents`` holds the tables that foreign keys refer to. The values that name no parent are
     worked out at once, from the key columns alone. Usually they are few, and the rows themselves
-    then need no shuffle.
+    then need no shuffle. For a small batch, ``narrow`` cuts a parent's keys down to those it uses.
     """
+
+    def unknown_values(rule: ForeignKey) -> DataFrame:
+        used = rows.select(rule.column).dropna().distinct()
+        known = narrow(parent_keys(rule, parents), rule.column)
+        unknown, count = materialize_counted(used.join(known, rule.column, "left_anti"))
+        return unknown if count else unknown.limit(0)
+
     references = [rule for rule in rules if isinstance(rule, ForeignKey)]
-    searches = (partial(_unknown_values, rows, rule, parents) for rule in references)
+    searches = (partial(unknown_values, rule) for rule in references)
     unknown = dict(zip(references, run_concurrently(rows.sparkSession, *searches)))
     judged, broken = rows, {}
     for place, rule in enumerate(rules):
@@ -57,13 +68,6 @@ def judge_rows(
     return judged.select(*rows.columns, first_label(broken).alias(REASON))
 
 
-def _unknown_values(rows: DataFrame, rule: ForeignKey, parents: Tables) -> DataFrame:
-    used = rows.select(rule.column).dropna().distinct()
-    orphans = used.join(parent_keys(rule, parents), rule.column, "left_anti")
-    unknown, count = materialize_counted(orphans)
-    return unknown if count else unknown.limit(0)
-
-
 def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col(REASON).isNull()).drop(REASON)
 
@@ -82,14 +86,12 @@ def store_judged(draft: Draft, table: str, judged: DataFrame) -> None:
 
 def quarantine_new(draft: Draft, table: str, refused: DataFrame, key: str) -> None:
     """Add refused rows to a table's quarantine, each ``key`` once however often it is delivered."""
-    name = quarantine_of(table)
-    draft.keep_in_ranges(name, refused.schema, key)
-    refused, count = materialize_counted(refused.dropDuplicates([key]))
-    if count and draft.paths(name):
-        stored = draft.read_partitions(name, key, draft.partitions_of(name, refused.select(key)))
-        refused, count = materialize_counted(refused.join(stored, key, "left_anti"))
-    if count:
-        draft.rewrite_partitions(name, refused.select(key), refused.unionByName)
+    name, refused = quarantine_of(table), refused.dropDuplicates([key])
+    if name not in draft:
+        draft.replace(name, refused)
+    elif (batch := Selection.of(refused, key)).count:
+        stored = batch.matching(draft[name].select(key), key)
+        draft.append(name, batch.rows.join(stored, key, "left_anti"))
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

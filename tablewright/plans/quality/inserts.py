@@ -1,5 +1,6 @@
-"""Checked inserts into the orders, their lines and the enrollments."""
+"""Checked inserts: new orders and lines, yearly enrollments, and the nodes of two hierarchies."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -7,47 +8,149 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
+from tablewright.functions.conditions import holds
+from tablewright.functions.dates import local_timestamp
+from tablewright.operators.audits import audit_foreign_key
 from tablewright.operators.combine import stack_labelled
-from tablewright.operators.edits import apply_defaults
-from tablewright.operators.inserts import ROW_ID, outcomes_of, validated_append
+from tablewright.operators.inserts import load_outcomes, validated_append
+from tablewright.operators.parent_chains import CAUSE, OUTCOME, ROW_ID
+from tablewright.operators.validation import parent_keys, require_none
 from tablewright.plans.shop.changes import LINES, ORDERS, feed_inserts
-from tablewright.sources.catalog import CATALOG, ENROLLMENTS
+from tablewright.sources.catalog import (
+    CATALOG,
+    EMPLOYEES,
+    ENROLLMENT_REGISTER,
+    ENROLLMENTS,
+    SHOP_CATEGORIES,
+)
 from tablewright.sources.reading import InputFolder, Tables
-from tablewright.sources.warehouse import Draft, Warehouse
+from tablewright.sources.spec import ForeignKey, TableSpec
+from tablewright.sources.warehouse import Draft, Snapshot, Warehouse
+
+SECOND_CATEGORY_LOAD = datetime(2025, 7, 1)
 
 
 def append_checked_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, new_year: int = 2025
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    new_year: int = 2025,
+    feed_name: str = "order_changes",
 ) -> DataFrame:
     """Insert the feed's new orders and lines and one year's enrollments, giving each outcome.
 
-    The first run stores the three tables, the enrollments without ``new_year``.
+    The first run stores the three tables, the enrollments without ``new_year``. Each year is a load
+    of its own. So is each ``feed_name``: give a new one to a feed whose change ids start again.
     """
     tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
-    is_new = F.col("shard_year") == new_year
     starts = {
         ORDERS.table: tables[ORDERS.table],
         LINES.table: tables[LINES.table],
-        ENROLLMENTS.name: tables[ENROLLMENTS.name].where(~is_new),
+        ENROLLMENTS.name: tables[ENROLLMENTS.name].where(F.col("shard_year") != new_year),
     }
     with warehouse.commit() as draft:
         draft.replace_all({name: rows for name, rows in starts.items() if name not in draft})
-    enrollments = tables[ENROLLMENTS.name].where(is_new).withColumn(ROW_ID, F.col("enrollment_id"))
     with warehouse.commit() as draft:
         run_concurrently(
             spark,
-            partial(_insert_orders_then_lines, draft, tables),
-            partial(validated_append, draft, ENROLLMENTS, enrollments, tables),
+            partial(_insert_orders_then_lines, draft, tables, feed_name),
+            partial(_insert_year, draft, ENROLLMENTS, tables, new_year),
         )
-    return stack_labelled({name: warehouse[outcomes_of(name)] for name in starts}, "table_name")
+    loads = zip(starts, (feed_name, feed_name, str(new_year)))
+    outcomes = {table: load_outcomes(warehouse, table, load) for table, load in loads}
+    return stack_labelled(outcomes, "table_name").select("table_name", ROW_ID, OUTCOME)
+
+
+def load_enrollment_year(
+    spark: SparkSession, data_dir: str, output_dir: str, year: int
+) -> DataFrame:
+    """Load one yearly table into ``enrollment_register``, and give each row's outcome and id.
+
+    A row is refused if its progress or score is out of range, its course is unknown, or its user
+    is already enrolled in the course. Repeating a year appends only the ids that it lacked before,
+    and fails without writing if a known id has other values.
+    """
+    with Warehouse(spark, output_dir).commit() as draft:
+        _insert_year(draft, ENROLLMENT_REGISTER, InputFolder(spark, data_dir), year)
+    return _register_outcomes(draft, [year])
+
+
+def load_enrollment_years(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load every yearly table, oldest first, into one table with ids of its own.
+
+    Each year is committed by itself, so a run that was stopped goes on with the next one.
+    """
+    tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
+    years = tables[ENROLLMENTS.name].agg(F.sort_array(F.collect_set("shard_year"))).first()[0]
+    # Without any year, one empty load still starts the register.
+    for year in years or [0]:
+        with warehouse.commit() as draft:
+            _insert_year(draft, ENROLLMENT_REGISTER, tables, year)
+    return _register_outcomes(warehouse, years)
+
+
+def append_hierarchy_nodes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    second_load_from: datetime = SECOND_CATEGORY_LOAD,
+) -> DataFrame:
+    """Insert categories and employees in the order of their ids, under their declared references.
+
+    Categories come in two loads, by ``created_at``. A node whose parent was refused is refused too,
+    and ``cause_id`` names the node where that began. Only keys and references are enforced.
+    """
+    tables, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
+    categories, employees = tables[SHOP_CATEGORIES.name], tables[EMPLOYEES.name]
+    is_early = holds(F.col("created_at") < local_timestamp(second_load_from))
+    category_loads = {
+        f"before {second_load_from}": categories.where(is_early),
+        f"from {second_load_from}": categories.where(~is_early),
+    }
+    loads = {SHOP_CATEGORIES.name: category_loads, EMPLOYEES.name: {"all": employees}}
+    with warehouse.commit() as draft:
+        steps = (partial(_insert_nodes, draft, name, loads[name], tables) for name in loads)
+        run_concurrently(spark, *steps)
+    outcomes = {table: load_outcomes(warehouse, table, *own) for table, own in loads.items()}
+    return stack_labelled({name: _as_nodes(rows) for name, rows in outcomes.items()}, "table_name")
 
 
-def _insert_orders_then_lines(draft: Draft, shop: Tables) -> None:
+def _insert_orders_then_lines(draft: Draft, shop: Tables, load: str) -> None:
     masters = {name: shop[name] for name in ("shop_customers", "shop_products")}
     for target in (ORDERS, LINES):
-        spec = CATALOG[target.table]
         offered = feed_inserts(shop["order_changes"], target).select(
             F.col("change_id").alias(ROW_ID), target.key, *target.values
         )
-        rows = apply_defaults(offered.distinct(), spec, datetime.now(), beside=[ROW_ID])
-        validated_append(draft, spec, rows, masters | {ORDERS.table: draft[ORDERS.table]})
+        parents = masters | {ORDERS.table: draft[ORDERS.table]}
+        validated_append(draft, CATALOG[target.table], load, offered, parents)
+
+
+def _insert_year(draft: Draft, spec: TableSpec, tables: Tables, year: int) -> None:
+    rows = tables[ENROLLMENTS.name].where(F.col("shard_year") == year)
+    validated_append(draft, spec, str(year), rows.withColumn(ROW_ID, rows.enrollment_id), tables)
+
+
+def _register_outcomes(warehouse: Snapshot, years: list[int]) -> DataFrame:
+    return load_outcomes(warehouse, ENROLLMENT_REGISTER.name, *map(str, years)).select(
+        F.col("load").cast("int").alias("shard_year"),
+        F.col(ROW_ID).alias("enrollment_id"),
+        OUTCOME,
+        ENROLLMENT_REGISTER.serial,
+    )
+
+
+def _insert_nodes(draft: Draft, table: str, loads: dict[str, DataFrame], parents: Tables) -> None:
+    spec = replace(CATALOG[table], constraints=())
+    for load, rows in loads.items():
+        validated_append(draft, spec, load, rows.withColumn(ROW_ID, F.col(*spec.key)), parents)
+    for rule in spec.rules(ForeignKey):
+        keys = parent_keys(rule, draft if rule.parent == table else parents)
+        orphans = audit_foreign_key(draft[table], keys, rule.column)
+        require_none(orphans, f"A stored row of {table} names no parent")
+
+
+def _as_nodes(outcomes: DataFrame) -> DataFrame:
+    node, cause = (id_.cast("string") for id_ in (F.col(ROW_ID), F.col(CAUSE)[ROW_ID]))
+    return outcomes.select(node.alias("node_id"), OUTCOME, cause.alias("cause_id"))

@@ -1,5 +1,7 @@
 """The declared input tables of the shop, the bookshop, the course platform and personnel."""
 
+from dataclasses import replace
+
 from tablewright.sources.spec import (
     LOAD_TIME,
     Between,
@@ -24,7 +26,8 @@ _WRITES_LINE = "entity = 'line' AND change_op <> 'delete'"
 
 
 def _code(column: str, code_type: str) -> ForeignKey:
-    return ForeignKey(column, "shared_codes", "code_value", f"code_type = '{code_type}'")
+    of_type = f"code_type = '{code_type}'"
+    return ForeignKey(column, "shared_codes", "code_value", of_type, f"unknown_{code_type}")
 
 
 SHOP_CATEGORIES = TableSpec(
@@ -223,6 +226,20 @@ ENROLLMENTS = TableSpec(
     defaults={"enrolled_at": LOAD_TIME, "progress_pct": 0},
 )
 
+# All years in one table, which numbers its own rows and holds them to their ranges.
+ENROLLMENT_REGISTER = TableSpec(
+    name="enrollment_register",
+    columns={"stored_id": "bigint", **ENROLLMENTS.columns},
+    key=("stored_id",),
+    constraints=(
+        *(replace(rule, refusal="out_of_range") for rule in ENROLLMENTS.rules(Between)),
+        *ENROLLMENTS.rules(ForeignKey),
+    ),
+    expectations=tuple(ENROLLMENTS.rules(Unique)),
+    defaults=ENROLLMENTS.defaults,
+    serial="stored_id",
+)
+
 REVIEWS = TableSpec(
     name="reviews",
     columns={

@@ -21,6 +21,8 @@ class Tables(Protocol):
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
+    def __contains__(self, name: str, /) -> bool: ...
+
 
 class InputFolder:
     """The declared tables in a folder.
@@ -38,10 +40,13 @@ class InputFolder:
             return self.stored[name]
         return scan_table(self.spark, CATALOG[name], *self.paths(name))
 
+    def __contains__(self, name: str) -> bool:
+        is_plain = name in CATALOG and self.stored.folder.exists(f"{name}.parquet")
+        return is_plain or name in self.stored
+
     def names(self) -> list[str]:
         """The tables that are there."""
-        plain = (name for name in CATALOG if self.stored.folder.exists(f"{name}.parquet"))
-        return sorted({*plain, *self.stored.tables})
+        return sorted(name for name in {*CATALOG, *self.stored.tables} if name in self)
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that hold a table."""

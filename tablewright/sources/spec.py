@@ -20,10 +20,14 @@ LOAD_TIME = object()
 
 @dataclass(frozen=True)
 class RowRule(ABC):
-    """A rule on one column that is judged from the row alone, for the rows meeting ``where``."""
+    """A rule on one column that is judged from the row alone, for the rows meeting ``where``.
+
+    ``refusal`` is the outcome of an insert that breaks it.
+    """
 
     column: str
     where: str | None = field(default=None, kw_only=True)
+    refusal: str = field(default="invalid_value", kw_only=True)
 
     @property
     @abstractmethod
@@ -43,6 +47,8 @@ class RowRule(ABC):
 class Required(RowRule):
     """The column is not null. Empty text is a value."""
 
+    refusal: str = field(default="missing_value", kw_only=True)
+
     @property
     def reason(self) -> str:
         return f"{self.column} is missing"
@@ -117,6 +123,7 @@ class ForeignKey:
     parent: str
     parent_column: str
     parent_where: str | None = None
+    refusal: str = "unknown_parent"
 
     @property
     def reason(self) -> str:
@@ -140,6 +147,8 @@ class TableSpec:
 
     A load refuses rows that break one of the ``constraints``. The ``expectations`` are rules
     that the data should meet but is not held to: audits report them, and loads let them pass.
+    Checked inserts enforce the references and unique keys among them too, and number the rows that
+    they append in the column ``serial``, if there is one.
     """
 
     name: str
@@ -148,6 +157,7 @@ class TableSpec:
     constraints: tuple[RowRule | ForeignKey, ...] = ()
     expectations: tuple[Rule, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
+    serial: str | None = None
 
     @property
     def schema(self) -> str:
