@@ -54,6 +54,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             option = {"action": argparse.BooleanOptionalAction}
         else:
             option = {"type": _PARSERS.get(kind, kind)}
+        if typing.get_origin(parameter.annotation) is Sequence:
+            option["nargs"] = "+"
         if parameter.default is parameter.empty:
             option["required"] = True
         else:

@@ -1,6 +1,8 @@
 """What the audits and cleansing jobs return, in DuckDB SQL over the input tables."""
 
+from tablewright.plans.quality.references import KEYS, SEARCHED_TABLES
 from tablewright.plans.sales.sql import LINE_TOTALS
+from tablewright.sources.catalog import CATALOG
 
 
 def _key_text(key: str) -> str:
@@ -293,3 +295,97 @@ INSERT_OUTCOMES = f"""
     UNION ALL SELECT 'shop_order_items', row_id, outcome FROM ({_LINE_INSERTS})
     UNION ALL SELECT 'enrollments', row_id, outcome FROM ({_ENROLLMENT_INSERTS})
 """
+
+REGISTERED_ENROLLMENTS = """
+    WITH checked AS (
+        SELECT *, CASE
+            WHEN progress_pct NOT BETWEEN 0 AND 100
+              OR if(shard_year < 2025, score NOT BETWEEN 0 AND 100, score NOT BETWEEN 1 AND 5)
+                THEN 'out_of_range'
+            WHEN course_id NOT IN (SELECT course_id FROM courses) THEN 'unknown_parent'
+        END AS fault
+        FROM enrollments
+    ), judged AS (
+        SELECT shard_year, enrollment_id,
+               coalesce(fault, if(row_number() OVER rivals > 1, 'repeated_key', 'appended'))
+                   AS outcome
+        FROM checked
+        WINDOW rivals AS (PARTITION BY fault, user_id, course_id ORDER BY shard_year, enrollment_id)
+    )
+    SELECT *, if(outcome = 'appended', row_number() OVER alike, NULL) AS stored_id
+    FROM judged WINDOW alike AS (PARTITION BY outcome ORDER BY shard_year, enrollment_id)
+"""
+
+
+def _node_outcomes(table: str, node: str, parent: str, load: str, fault: str) -> str:
+    """Refusals begin at a row's own fault or a parent that comes no earlier, and pass downwards."""
+    return f"""(
+        WITH RECURSIVE nodes AS (
+            SELECT {node} AS id, {parent} AS parent, {load} AS load, {fault} AS fault FROM {table}
+        ), linked AS (
+            SELECT n.*, p.id IS NOT NULL AS follows_parent
+            FROM nodes n LEFT JOIN nodes p ON p.id = n.parent AND (p.load, p.id) < (n.load, n.id)
+        ), refused AS (
+            SELECT id, coalesce(fault, 'unknown_parent') AS outcome, id AS cause FROM linked
+            WHERE fault IS NOT NULL OR (parent <> id AND NOT follows_parent)
+            UNION ALL
+            SELECT n.id, 'refused_parent', cause FROM linked n JOIN refused r ON r.id = n.parent
+            WHERE n.fault IS NULL AND n.follows_parent
+        )
+        SELECT '{table}' AS table_name, id::VARCHAR AS node_id,
+               coalesce(outcome, 'appended') AS outcome, cause::VARCHAR AS cause_id
+        FROM nodes LEFT JOIN refused USING (id)
+    )"""
+
+
+_IN_NO_DEPARTMENT = f"dept_code NOT IN (SELECT {_code_values('department')})"
+
+HIERARCHY_OUTCOMES = " UNION ALL ".join(
+    [
+        _node_outcomes(
+            "shop_categories",
+            "category_id",
+            "parent_id",
+            load="created_at >= TIMESTAMP '2025-07-01'",
+            fault="NULL::VARCHAR",
+        ),
+        _node_outcomes(
+            "employees",
+            "emp_id",
+            "manager_id",
+            load="false",
+            fault=f"if({_IN_NO_DEPARTMENT}, 'unknown_department', NULL)",
+        ),
+    ]
+)
+
+
+def _cells_of(table: str, column: str) -> str:
+    return f"""
+        SELECT '{table}.{column}' AS name, typeof({column}) AS type, {column}::VARCHAR AS value
+        FROM {table} WHERE {column} IS NOT NULL
+    """
+
+
+_KEY_CELLS = " UNION ".join(_cells_of(*key.split(".")) for key in KEYS)
+_ALL_CELLS = " UNION ALL ".join(
+    _cells_of(table, column) for table in SEARCHED_TABLES for column in CATALOG[table].columns
+)
+
+UNDECLARED_REFERENCES = f"""
+    WITH keys AS (
+        {_KEY_CELLS}
+        UNION SELECT 'shared_codes.' || code_type, 'VARCHAR', code_value FROM shared_codes
+    ), targets AS (
+        SELECT name, type, count(*) AS target_keys FROM keys GROUP BY ALL
+    ), uses AS (
+        SELECT *, count(*) AS n FROM ({_ALL_CELLS}) GROUP BY ALL
+    )
+    SELECT s.name AS source_name, t.name AS target_name, sum(n)::BIGINT AS value_rows,
+           sum(if(k.value IS NULL, n, 0))::BIGINT AS orphan_rows, target_keys,
+           count(k.value) AS used_keys
+    FROM uses s
+    JOIN targets t ON t.type = s.type AND t.name <> s.name
+    LEFT JOIN keys k ON k.name = t.name AND k.value = s.value
+    GROUP BY ALL HAVING 20 * orphan_rows <= value_rows
+"""
