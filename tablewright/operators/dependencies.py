@@ -1,4 +1,4 @@
-"""Functional dependencies: testing, scoring and discovering them. Null counts as a value.
+"""Functional dependencies: testing and scoring them. Null counts as a value.
 
 Many candidates are tested in one scan: every row is repeated once per candidate, and grouped with
 partial aggregation, so a common value is reduced before it is shuffled.
@@ -17,9 +17,6 @@ from tablewright.operators.balance import spread
 
 Columns = tuple[str, ...]
 
-# Discovery first looks for counterexamples in one of this many slices of each candidate's groups.
-PROBE_SLICES = 16
-
 
 @dataclass(frozen=True)
 class Dependency:
@@ -113,75 +110,14 @@ def measure_keys(rows: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
     return measures.withColumn("candidate", _of_candidate([",".join(key) for key in candidates]))
 
 
-def discover_dependencies(rows: DataFrame, most_columns: int = 2) -> list[Dependency]:
-    """Every minimal dependency with up to ``most_columns`` determining columns, exactly.
-
-    The search goes level by level as in TANE (Huhtala et al., 1999), skipping what follows from
-    the levels below. Most candidates are plainly false, so a cheap probe refutes those first; the
-    rest are then tested on all rows. Pass stored rows, since each level scans them twice.
-    """
-    rows = spread(rows)
-    found: list[Dependency] = []
-    for size in range(1, most_columns + 1):
-        found += _discover_level(rows, size, found)
-    return found
-
-
-def _discover_level(rows: DataFrame, size: int, known: Collection[Dependency]) -> list[Dependency]:
-    """The minimal dependencies of ``size`` columns, given all those of fewer."""
-    level = list(combinations(rows.columns, size))
-    implied = {columns: determined_by(columns, known) for columns in level}
-    implied_by_parts = {
-        columns: [determined_by(part, known) for part in combinations(columns, size - 1)]
-        for columns in level
-    }
-    # A set that one of its parts determines can add nothing to what that part does.
-    level = [columns for columns in level if implied[columns] not in implied_by_parts[columns]]
-    # Sets that determine each other group the rows alike, so one is tested for them all.
-    tested_as = {implied[columns]: columns for columns in level}
-    candidates = {
-        columns: [name for name in rows.columns if name not in implied[columns]]
-        for columns in tested_as.values()
-    }
-    holding = _unrefuted(rows, _unrefuted(rows, candidates, probe=True), probe=False)
-
-    found = []
-    for columns in level:
-        dependents = implied[columns].union(holding.get(tested_as[implied[columns]], ()))
-        minimal = dependents.difference(columns, *implied_by_parts[columns])
-        found += [Dependency(columns, name) for name in rows.columns if name in minimal]
-    return found
-
-
-def _unrefuted(
-    rows: DataFrame, candidates: Mapping[Columns, Sequence[str]], probe: bool
-) -> dict[Columns, Sequence[str]]:
-    """Keep each determinant's dependents that have one value in each of its groups.
-
-    A probe looks at a slice of the groups and compares hashes. It can miss a counterexample but
-    never invent one.
-    """
-    open_ = [(columns, dependents) for columns, dependents in candidates.items() if dependents]
-    if not open_:
-        return {}
-    cells = _cells(rows, [(*columns, *dependents) for columns, dependents in open_])
-    group_width = 1 + len(open_[0][0])
-    group, compared = cells.columns[:group_width], cells.columns[group_width:]
-    if probe:
-        cells = cells.where(F.pmod(F.xxhash64(*group), PROBE_SLICES) == 0)
-    # Either wrapping lets a null take part in the comparison.
-    wrap = F.xxhash64 if probe else F.struct
-    verdicts = (
-        cells.groupBy(group)
-        .agg(*((F.min(wrap(cell)) != F.max(wrap(cell))).alias(cell) for cell in compared))
-        .groupBy("candidate")
-        .agg(*map(F.bool_or, compared))
-    )
-    unrefuted = dict(open_)
-    for number, *varies in verdicts.collect():
-        columns, dependents = open_[number]
-        unrefuted[columns] = [name for name, refuted in zip(dependents, varies) if not refuted]
-    return unrefuted
+def all_hold(rows: DataFrame, dependents: Mapping[Columns, Sequence[str]]) -> bool:
+    """Whether each determinant determines all the columns that are listed for it."""
+    if not dependents:
+        return True
+    # Repeating a column makes all determinants equally wide without changing their groups.
+    width = max(map(len, dependents))
+    cells = _cells(rows, [(*(key * width)[:width], *dependents[key]) for key in dependents])
+    return cells.distinct().groupBy(cells.columns[: 1 + width]).count().where("count > 1").isEmpty()
 
 
 def _cells(rows: DataFrame, candidates: Sequence[Columns]) -> DataFrame:

@@ -57,6 +57,21 @@ def synthesize_design(columns: Sequence[str], dependencies: Sequence[Dependency]
     return [top, *(table for table in design if table != top)]
 
 
+def without_spare_tables(design: Design) -> list[Relation]:
+    """Leave out, widest key first, the tables that rejoining the others does not need.
+
+    Such a table only records a dependency that spans several others, as accidental ones tend to.
+    It removes no repetition, and every table that stays is still in third normal form.
+    """
+    top, *kept = design
+    columns = determined_by(top.columns, declared_dependencies(design))
+    for table in reversed(sorted(kept, key=lambda table: len(table.key))):
+        others = [other for other in kept if other != table]
+        if determined_by(top.columns, declared_dependencies(others)) == columns:
+            kept = others
+    return [top, *kept]
+
+
 def _minimal_cover(columns: Sequence[str], dependencies: Sequence[Dependency]) -> list[Dependency]:
     """Drop the dependencies that follow from the others, wide and late ones first."""
 

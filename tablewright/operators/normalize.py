@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from tablewright.functions.conditions import first_label
 from tablewright.operators.audits import audit_foreign_key, audit_primary_key
 from tablewright.operators.combine import greatest_row, join_grouped, stack
-from tablewright.operators.dependencies import discover_dependencies, near_dependencies
-from tablewright.operators.design import Design, Relation, parents_of, synthesize_design
+from tablewright.operators.dependencies import near_dependencies
+from tablewright.operators.design import (
+    Design,
+    Relation,
+    parents_of,
+    synthesize_design,
+    without_spare_tables,
+)
+from tablewright.operators.discovery import discover_dependencies
 from tablewright.operators.validation import REASON, accepted
 from tablewright.scratch import materialize
 from tablewright.sources.reading import Tables
@@ -43,18 +50,16 @@ def normalize_3nf(rows: DataFrame, design: Design, recency: str) -> dict[str, Da
     return {relation.name: table(relation) for relation in design}
 
 
-def derive_design(
-    rows: DataFrame, tolerance: float, most_columns: int = 2
-) -> tuple[Design, DataFrame]:
+def derive_design(rows: DataFrame, tolerance: float) -> tuple[Design, DataFrame]:
     """A third normal form for stored rows, and the rows with a ``reject_reason`` if they misfit.
 
     Rows that break a dependency which holds within ``tolerance`` are set aside first. The design
-    comes from every exact dependency of up to ``most_columns`` columns among the rest.
+    comes from every exact dependency among the rest, however many columns it takes.
     """
     near = near_dependencies(rows, tolerance) if tolerance else []
     judged = materialize(judge_by_majority(rows, synthesize_design(rows.columns, near)))
-    exact = discover_dependencies(accepted(judged), most_columns)
-    return synthesize_design(rows.columns, exact), judged
+    exact = discover_dependencies(accepted(judged))
+    return without_spare_tables(synthesize_design(rows.columns, exact)), judged
 
 
 def judge_by_majority(rows: DataFrame, design: Design) -> DataFrame:

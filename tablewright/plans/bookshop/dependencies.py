@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.dependencies import (
     check_dependencies,
-    discover_dependencies,
     measure_keys,
     score_dependencies,
 )
 from tablewright.operators.design import declared_dependencies
+from tablewright.operators.discovery import discover_dependencies
 from tablewright.operators.normalize import count_rejoined
 from tablewright.plans.bookshop.unpacking import DESIGN, book_lines, read_packed
 from tablewright.scratch import materialize

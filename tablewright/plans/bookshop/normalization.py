@@ -117,7 +117,7 @@ def synthesize_normal_form(
     A few dirty lines hide a real dependency, so one counts if no more than ``tolerance`` of the
     lines that could break it do. Those lines are kept whole in ``exceptions``: the rejoined tables
     and the exceptions together are exactly the distinct lines. The design then follows from all
-    exact dependencies of one or two columns among the other lines. A tolerance of 0 keeps all.
+    exact dependencies of any width among the other lines. A tolerance of 0 keeps all.
     """
     lines = materialize(distinct_lines(spark, data_dir))
     design, judged = derive_design(lines, tolerance)

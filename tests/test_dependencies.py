@@ -7,14 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablewright.operators import discovery
 from tablewright.operators.dependencies import (
     Dependency,
     check_dependencies,
     determined_by,
-    discover_dependencies,
     near_dependencies,
 )
 from tablewright.operators.design import Relation, declared_dependencies, synthesize_design
+from tablewright.operators.discovery import discover_dependencies
 from tablewright.operators.normalize import audit_design, derive_design, rejoin
 from tablewright.sources.reading import inline_table
 from tests.support import bag
@@ -56,7 +57,35 @@ def test_discovery_equals_brute_force(spark, count):
     assert set(discover_dependencies(as_table(spark, rows), 3)) == brute_force(rows, 3)
 
 
-def test_one_counterexample_among_many_rows_is_found(spark):
+@pytest.mark.parametrize("probed_rows", [20, 1000])
+def test_determinants_of_any_width_equal_brute_force(spark, monkeypatch, probed_rows):
+    monkeypatch.setattr(discovery, "PROBED_ROWS", probed_rows)
+    random = Random(probed_rows)
+    sources = ([random.randrange(3) for _ in range(5)] for _ in range(100))
+    rows = [(*five, sum(five) % 3 or None, random.randrange(90)) for five in sources]
+    found = discover_dependencies(as_table(spark, rows * 2))
+    assert Dependency(tuple("abcde"), "f") in found
+    assert set(found) == brute_force(rows, len(COLUMNS))
+
+
+def test_counterexamples_that_hashes_hide_are_caught_by_the_exact_test(spark, monkeypatch):
+    search, rows = discovery._agree_sets, related_rows(seed=9, count=9)
+    monkeypatch.setattr(discovery, "_agree_sets", lambda *args: search(*args) if args[-1] else [])
+    assert set(discover_dependencies(as_table(spark, rows), 1)) == brute_force(rows, 1)
+
+
+def test_a_three_column_dependency_gets_its_own_table(spark):
+    digits = (f"id DIV {5**place} % 5 AS {name}" for place, name in enumerate("abcd"))
+    keyed = spark.range(625).selectExpr(*digits)
+    design, _ = derive_design(keyed.selectExpr("*", "(a + b + c) % 2 AS e"), tolerance=0)
+    assert {(table.key, table.attributes) for table in design} == {
+        (("a", "b", "c", "d"), ()),
+        (("a", "b", "c"), ("e",)),
+    }
+
+
+def test_one_counterexample_among_many_rows_is_found(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "PROBED_ROWS", 50)
     rows = spark.range(5000).selectExpr("id div 2 AS pair", "nullif(id div 2, id - 2001) AS label")
     assert Dependency(("pair",), "label") not in discover_dependencies(rows, 1)
 
