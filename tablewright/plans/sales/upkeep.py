@@ -1,10 +1,10 @@
 """Keeping the stored monthly summary right while orders and lines change.
 
-An order count cannot be added up over lines or categories, but it can over whole orders. So a
-refresh takes away what the affected orders contributed and adds what they contribute now. To find
-those orders it keeps three narrow tables, each in ranges of the key that it is searched by: the
-date of each order, the lines of each order, and the order of each line. A batch reads and rewrites
-only the ranges that it touches.
+An order count cannot be added up over lines or categories, but it can over whole orders. So the
+summary is the sum of signed contributions, one per order and category. A refresh logs the changes,
+works out what the affected orders contribute now, and appends the difference from what they have
+contributed so far. Nothing is rewritten but the summary's own rows of the months that moved, so the
+bytes written follow the size of the batch, however its keys are scattered.
 """
 
 from functools import partial
@@ -13,28 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
-from tablewright.operators.changes import (
-    IS_DELETED,
-    PREVIOUS,
-    latest_changes,
-    merge_changes,
-    record_changes,
-    unchanged,
-)
-from tablewright.operators.combine import stack_labelled, union_distinct
-from tablewright.operators.selective import narrow_to
+from tablewright.operators.change_log import current_rows, latest_entries, log_changes
+from tablewright.operators.changes import ChangeTarget, latest_changes, merge_changes, unchanged
+from tablewright.operators.combine import looks_broadcastable, union_distinct
+from tablewright.operators.reduction import Selection
 from tablewright.operators.summaries import apply_group_deltas, audit_summary_drift
 from tablewright.operators.validation import accepted, quarantine_new, rejected
 from tablewright.plans.sales.reports import monthly_sales, order_category_sales, sum_by_month
 from tablewright.plans.sales.summary import SUMMARY, SUMMARY_KEY
 from tablewright.plans.shop.changes import LINES, ORDERS, judge_changes
-from tablewright.scratch import materialize, materialize_measured
+from tablewright.scratch import materialize_measured
 from tablewright.sources.reading import InputFolder, Tables
-from tablewright.sources.warehouse import Draft, Snapshot, Warehouse
+from tablewright.sources.warehouse import Draft, Warehouse
 
 ORDER_DATES = ORDERS.ledger(SUMMARY)
-LINE_ORDERS = LINES.ledger(SUMMARY)
-ORDER_LINES = f"{SUMMARY}_lines"
+ORDER_LINES = LINES.ledger(SUMMARY)
+CONTRIBUTIONS = f"{SUMMARY}_contributions"
 
 
 def refresh_sales_summary(
@@ -43,7 +37,7 @@ def refresh_sales_summary(
     """Bring the stored monthly summary up to date with ``order_changes``.
 
     Only months whose figures change are rewritten. The first run also stores what it needs of the
-    orders and lines, and each run folds its changes into that, so a repeated or interrupted refresh
+    orders and lines, and each run appends its changes to that, so a repeated or interrupted refresh
     ends in the same table. To begin anew from another export, run ``materialize_sales_summary``.
     """
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
@@ -70,20 +64,39 @@ def audit_sales_summary_drift(
     return audit_summary_drift(stored, fresh, SUMMARY_KEY, labels)
 
 
+def compact_sales_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Merge what refreshes have appended, sorted by order, and sum the summary from it anew.
+
+    No figure changes. Run it now and then, so that later refreshes have fewer files to open.
+    """
+    with Warehouse(spark, output_dir).commit() as draft:
+        logs = {
+            ORDER_DATES: latest_entries(draft[ORDER_DATES], ORDERS.key),
+            ORDER_LINES: latest_entries(draft[ORDER_LINES], LINES.key),
+            CONTRIBUTIONS: _net(draft[CONTRIBUTIONS]),
+        }
+        _store_summary(draft, {name: rows.orderBy("order_id") for name, rows in logs.items()})
+    return draft[SUMMARY]
+
+
 def start_summary(warehouse: Warehouse, shop: Tables) -> None:
     """Store the shop's summary with a folder per month, unless such a one is already kept."""
-    if SUMMARY in warehouse and warehouse.tables[SUMMARY].partition_by:
+    if CONTRIBUTIONS in warehouse and warehouse.tables[SUMMARY].partition_by:
         return
-    dates = unchanged(shop[ORDERS.table].select(ORDERS.key, "order_date"))
-    homes = unchanged(shop[LINES.table].select(LINES.key, "order_id"))
+    logs = {
+        ORDER_DATES: unchanged(shop[ORDERS.table].select(ORDERS.key, "order_date")),
+        ORDER_LINES: unchanged(LINES.rows(shop)),
+        CONTRIBUTIONS: _contributions(shop),
+    }
     with warehouse.commit() as draft:
-        run_concurrently(
-            draft.spark,
-            partial(draft.replace, SUMMARY, _by_month(monthly_sales(shop)), "year_month"),
-            partial(draft.replace_in_ranges, ORDER_DATES, dates, ORDERS.key),
-            partial(draft.replace_in_ranges, LINE_ORDERS, homes, LINES.key),
-            partial(draft.replace_in_ranges, ORDER_LINES, LINES.rows(shop), "order_id"),
-        )
+        # Sorting each file needs no shuffle, and lets a search for some orders skip most pages.
+        _store_summary(draft, {name: logs[name].sortWithinPartitions("order_id") for name in logs})
+
+
+def sum_contributions(contributions: DataFrame) -> DataFrame:
+    """The summary's figures from signed ``sales`` and ``orders``, without those that cancel."""
+    totals = sum_by_month(contributions, F.sum("orders").alias("order_count"))
+    return totals.where("total_sales <> 0 OR order_count <> 0")
 
 
 def add_to_summary(draft: Draft, name: str, deltas: DataFrame) -> None:
@@ -97,48 +110,57 @@ def add_to_summary(draft: Draft, name: str, deltas: DataFrame) -> None:
 
 def apply_changes_to_summary(draft: Draft, shop: Tables, changes: DataFrame) -> None:
     """Apply one batch of changes. Of ``shop``, only products and categories are read."""
-    before, judged = Snapshot(draft.spark, draft.folder, draft.tables, {}), judge_changes(changes)
-    order_changes, line_changes, _ = run_concurrently(
+    judged = judge_changes(changes)
+
+    def log(name: str, target: ChangeTarget) -> DataFrame:
+        latest = latest_changes(accepted(judged), target)
+        return log_changes(draft, name, latest, target.key, home="order_id").select("order_id")
+
+    *touched, _ = run_concurrently(
         draft.spark,
-        partial(record_changes, draft, ORDER_DATES, accepted(judged), ORDERS),
-        partial(record_changes, draft, LINE_ORDERS, accepted(judged), LINES),
+        partial(log, ORDER_DATES, ORDERS),
+        partial(log, ORDER_LINES, LINES),
         partial(quarantine_new, draft, "order_changes", rejected(judged), "change_id"),
     )
-    # A changed line affects the order that it leaves as well as the one that it joins.
-    both_orders = F.explode(F.array("order_id", f"{PREVIOUS}.order_id")).alias("order_id")
-    homes = line_changes.select(both_orders).dropna()
-    merge = partial(merge_changes, latest=line_changes, key=LINES.key)
-    draft.rewrite_partitions(ORDER_LINES, homes, merge)
-    affected = materialize(union_distinct([order_changes.select("order_id"), homes]))
-    add_to_summary(draft, SUMMARY, _summary_deltas(shop, affected, before, draft))
+    affected = Selection.of(union_distinct(touched), "order_id")
+    if affected.count:
+        appended = draft.append(CONTRIBUTIONS, _corrections(draft, shop, affected))
+        add_to_summary(draft, SUMMARY, sum_contributions(appended))
 
 
-def _summary_deltas(
-    shop: Tables, orders: DataFrame, before: Snapshot, after: Snapshot
-) -> DataFrame:
-    """The signed figures by which the given orders have moved the summary."""
+def _corrections(draft: Draft, shop: Tables, affected: Selection) -> DataFrame:
+    """What the affected orders contribute now, less what they have contributed so far."""
+    dates, lines, so_far = (
+        affected.matching(draft[name], "order_id")
+        for name in (ORDER_DATES, ORDER_LINES, CONTRIBUTIONS)
+    )
+    lines, products = current_rows(lines, LINES.key, "order_id"), shop["shop_products"]
+    if not looks_broadcastable(products):
+        sold = Selection.of(lines, "product_id")
+        lines, products = sold.rows, sold.matching(products, "product_id")
+    tables = {ORDERS.table: current_rows(dates, ORDERS.key), LINES.table: lines}
+    tables |= {"shop_products": products, "shop_categories": shop["shop_categories"]}
+    withdrawn = so_far.withColumns({name: -F.col(name) for name in ("sales", "orders")})
+    return _net(_contributions(tables).unionByName(withdrawn))
 
-    def both_states(name: str) -> DataFrame:
-        states = {
-            sign: state.read_partitions(name, "order_id", state.partitions_of(name, orders))
-            for sign, state in ((-1, before), (1, after))
-        }
-        return materialize(stack_labelled(states, "sign").join(orders, "order_id", "left_semi"))
 
-    dates, lines = run_concurrently(
-        after.spark, partial(both_states, ORDER_DATES), partial(both_states, ORDER_LINES)
-    )
-    # The two states of an order pass through one computation as if they were two orders.
-    tables = {
-        ORDERS.table: dates.where(~F.col(IS_DELETED)),
-        LINES.table: lines,
-        "shop_products": narrow_to(shop["shop_products"], lines, "product_id"),
-        "shop_categories": shop["shop_categories"],
-    }
-    sales = order_category_sales(tables, order_key=["order_id", "sign"])
-    signed = sales.withColumn("sales", F.col("sign") * F.col("sales"))
-    deltas = sum_by_month(signed, F.sum("sign").alias("order_count"))
-    return deltas.where("total_sales <> 0 OR order_count <> 0")
+def _contributions(shop: Tables) -> DataFrame:
+    return order_category_sales(shop).withColumn("orders", F.lit(1).cast("bigint"))
+
+
+def _net(contributions: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("sales", "orders"))
+    totals = contributions.groupBy("order_id", "category_name", "month").agg(*sums)
+    return totals.where("sales <> 0 OR orders <> 0")
+
+
+def _store_summary(draft: Draft, logs: dict[str, DataFrame]) -> None:
+    def store(name: str) -> None:
+        stored = draft.replace(name, logs[name])
+        if name == CONTRIBUTIONS:
+            draft.replace(SUMMARY, _by_month(sum_contributions(stored)), "year_month")
+
+    run_concurrently(draft.spark, *(partial(store, name) for name in logs))
 
 
 def _by_month(summary: DataFrame) -> DataFrame:
