@@ -1,5 +1,7 @@
 """Keeping tasks even where neither partial aggregation nor adaptive execution can."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tablewright.sources.reading import count_input_files
 
 HOT_KEY_ROWS = 50_000
 MERGE_LANES = 256
+FREQUENT_SHARE, SALT_LANES = 0.005, 128
 
 
 def hot_keys(rows: DataFrame, key: str, least_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -28,6 +31,24 @@ def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ordinary.select(rows.columns), heavy.select(rows.columns)
 
 
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """Every value that has over `FREQUENT_SHARE` of the rows, among at most 200 that may."""
+    return sorted(rows.dropna(subset=key).freqItems([key], FREQUENT_SHARE).first()[0])
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, frequent: Sequence, salt: str
+) -> DataFrame:
+    """An inner join that deals the rows of ``frequent`` keys over lanes, by the column ``salt``.
+
+    A stream that keeps state needs this, since Spark does not split its skewed partitions.
+    """
+    lanes = F.when(F.col(key).isin(list(frequent)), SALT_LANES).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(salt), lanes))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lane"]).drop("_lane")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored table whose rows are about to be multiplied.
 

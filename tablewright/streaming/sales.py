@@ -1,28 +1,38 @@
 """Keeping the monthly sales summary and the order lines current from streams."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.concurrency import run_concurrently
-from tablewright.functions.money import yen
+from tablewright.functions.dates import month_start
+from tablewright.functions.money import line_amount, yen
+from tablewright.operators.balance import frequent_keys, join_salted
 from tablewright.operators.changes import VERSION
-from tablewright.operators.selective import narrow_to, within_span
-from tablewright.plans.sales.reports import order_category_sales, sum_by_month
+from tablewright.operators.combine import looks_broadcastable, stack
+from tablewright.operators.reduction import Selection
 from tablewright.plans.sales.summary import SUMMARY
-from tablewright.plans.sales.upkeep import add_to_summary, apply_changes_to_summary, start_summary
+from tablewright.plans.sales.upkeep import (
+    add_to_summary,
+    apply_changes_to_summary,
+    start_summary,
+    sum_contributions,
+)
 from tablewright.plans.shop.changes import LINES, apply_changes_to_table, start_changing
-from tablewright.scratch import materialize
 from tablewright.sources.reading import InputFolder, Tables, inline_table
 from tablewright.sources.warehouse import Draft, Warehouse
-from tablewright.streaming.increments import INCREMENTS, apply_increments, stream_table
+from tablewright.streaming.increments import (
+    INCREMENTS,
+    apply_increments,
+    first_arrivals,
+    stream_table,
+)
 
 SUMMARY_SCHEMA = "year_month string, category_name string, total_sales bigint, order_count bigint"
 ARRIVED_SALES = "arrived_monthly_sales"
-COUNTED_ORDERS = "counted_orders"
-COUNTED_KEY = ["order_id", "category_name"]
+
+_BEST_SELLERS = "best_sellers"
 
 
 def stream_sales_summary(
@@ -31,7 +41,11 @@ def stream_sales_summary(
     """Build up the monthly sales summary from a stream of order lines."""
     shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     lines = stream_table(shop, "shop_order_items", warehouse, increments)
-    maintain_summary_from_lines(warehouse, shop, lines).awaitTermination()
+    if _BEST_SELLERS not in warehouse.marks and not looks_broadcastable(shop["shop_products"]):
+        with warehouse.commit() as draft:
+            draft.marks[_BEST_SELLERS] = frequent_keys(shop["shop_order_items"], "product_id")
+    hot = warehouse.marks.get(_BEST_SELLERS, ())
+    maintain_summary_from_lines(warehouse, shop, lines, best_sellers=hot).awaitTermination()
     return warehouse[ARRIVED_SALES]
 
 
@@ -57,40 +71,34 @@ def stream_line_changes(
 
 
 def maintain_summary_from_lines(
-    warehouse: Warehouse, shop: Tables, lines: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    shop: Tables,
+    lines: DataFrame,
+    interval: str | None = None,
+    best_sellers: Sequence[int] = (),
 ) -> StreamingQuery:
     """Sum arriving lines in ``arrived_monthly_sales``; the other tables are static.
 
-    ``counted_orders`` remembers which orders each category has counted, so an order whose lines
-    arrive months apart still counts once. An increment reads and rewrites only its ranges of it.
+    Lines get their category in a stream-static join. Spark's state store remembers which orders
+    each category has counted, so an order whose lines arrive months apart still counts once, and a
+    late line costs one lookup. An increment rewrites nothing but its months of the summary.
+    ``best_sellers`` are the products whose lines should be spread over tasks in that join.
     """
     nothing_yet = inline_table(warehouse.spark, [], SUMMARY_SCHEMA)
     warehouse.store_once(ARRIVED_SALES, nothing_yet, "year_month")
-    orders, products = shop["shop_orders"], shop["shop_products"]
-
-    def add_lines(draft: Draft, increment: DataFrame) -> None:
-        nearby = within_span(orders, increment, "order_id")
-        sales = order_category_sales(
-            {
-                "shop_order_items": increment,
-                "shop_orders": narrow_to(nearby, increment, "order_id"),
-                "shop_products": narrow_to(products, increment, "product_id"),
-                "shop_categories": shop["shop_categories"],
-            }
-        )
-        draft.keep_in_ranges(COUNTED_ORDERS, sales.select(COUNTED_KEY).schema, "order_id")
-        touched = draft.partitions_of(COUNTED_ORDERS, increment.select("order_id"))
-        counted = draft.read_partitions(COUNTED_ORDERS, "order_id", touched)
-        sales = materialize(_mark_new(sales, increment, counted))
-        counted = counted.unionByName(sales.where("is_new").select(COUNTED_KEY))
-        deltas = sum_by_month(sales, F.count_if("is_new").alias("order_count"))
-        run_concurrently(
-            draft.spark,
-            partial(draft.replace_partitions, COUNTED_ORDERS, counted, "order_id", touched),
-            partial(add_to_summary, draft, ARRIVED_SALES, deltas),
-        )
-
-    return apply_increments(lines, warehouse, "summary_from_lines", add_lines, interval)
+    key, sold = ["order_id", "category_name"], _with_category_names(lines, shop, best_sellers)
+    amounts = sold.select(*key, line_amount().alias("sales"))
+    first_sales = first_arrivals(sold.select(key)).withColumn("orders", F.lit(1))
+    months = shop["shop_orders"].select("order_id", month_start("order_date").alias("month"))
+
+    def add(draft: Draft, events: DataFrame) -> None:
+        sums = F.sum("sales").alias("sales"), F.count("orders").alias("orders")
+        sales = Selection.of(events.groupBy(key).agg(*sums), "order_id")
+        dated = sales.rows.join(sales.sift(months, "order_id"), "order_id")
+        add_to_summary(draft, ARRIVED_SALES, sum_contributions(dated))
+
+    events = stack([amounts, first_sales])
+    return apply_increments(events, warehouse, "summary_from_lines", add, interval)
 
 
 def maintain_summary_from_changes(
@@ -117,7 +125,10 @@ def maintain_lines(
     return apply_increments(changes, warehouse, "line_changes", apply, interval)
 
 
-def _mark_new(sales: DataFrame, lines: DataFrame, counted: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether the order has not yet been counted in the category."""
-    recurring = narrow_to(counted, lines, "order_id").withColumn("is_new", F.lit(False))
-    return sales.join(recurring, COUNTED_KEY, "left").fillna({"is_new": True})
+def _with_category_names(lines: DataFrame, shop: Tables, best_sellers: Sequence[int]) -> DataFrame:
+    products = shop["shop_products"].select("product_id", "category_id")
+    categories = shop["shop_categories"].select("category_id", "category_name")
+    if looks_broadcastable(products) and looks_broadcastable(categories):
+        return lines.join(products, "product_id").join(categories, "category_id")
+    named = products.join(categories, "category_id")
+    return join_salted(lines, named, "product_id", best_sellers, salt="order_item_id")
