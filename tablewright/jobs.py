@@ -13,11 +13,11 @@ from tablewright.plans.personnel import (
     transfers,
     views,
 )
-from tablewright.plans.quality import audits, consolidation, customers, inserts
+from tablewright.plans.quality import audits, consolidation, customers, inserts, references
 from tablewright.plans.sales import reports as sales_reports
 from tablewright.plans.sales import summary, upkeep
 from tablewright.plans.shop import build, changes, deletion, generator, loading, orders, products
-from tablewright.plans.tuning import layouts, statistics
+from tablewright.plans.tuning import access_paths, colocation, layouts, statistics
 from tablewright.streaming import courses as course_streams
 from tablewright.streaming import sales as sales_streams
 
@@ -30,6 +30,7 @@ JOBS = (
     summary.materialize_sales_summary,
     summary.estimate_sales_rollup,
     upkeep.refresh_sales_summary,
+    upkeep.compact_sales_summary,
     upkeep.audit_sales_summary_drift,
     loading.load_shop_tables,
     build.build_shop_warehouse,
@@ -52,7 +53,11 @@ JOBS = (
     deletion.delete_cancelled_orders,
     deletion.delete_unpublished_products,
     layouts.relayout_shop_reports,
-    layouts.colocate_orders_and_lines,
+    colocation.colocate_orders_and_lines,
+    colocation.maintain_shop_layout,
+    colocation.add_layout_increment,
+    colocation.compact_shop_layout,
+    access_paths.serve_line_lookups,
     layouts.cluster_product_catalog,
     layouts.cluster_orders_by_customer,
     layouts.partition_orders_by_month,
@@ -134,6 +139,10 @@ JOBS = (
     customers.merge_customer_masters,
     consolidation.consolidate_customer_orders,
     inserts.append_checked_rows,
+    inserts.load_enrollment_year,
+    inserts.load_enrollment_years,
+    inserts.append_hierarchy_nodes,
+    references.discover_references,
     adhoc.query_tables,
     sales_streams.stream_sales_summary,
     sales_streams.stream_sales_summary_changes,

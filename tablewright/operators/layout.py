@@ -5,12 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tablewright.operators.balance import split_hot
+from tablewright.operators.hilbert import with_curve_position
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 FEWEST_FILES = 8
 # Spark allows no more buckets by default, and a sort into more ranges has too few samples each.
 MOST_FILES = 100_000
+ROW_GROUPS_PER_FILE = 32
+FEWEST_GROUP_ROWS, MOST_GROUP_ROWS = 20, 250_000
+BLOOM_FALSE_HITS = 0.001
 
 
 def file_count(table_bytes: int) -> int:
@@ -18,24 +21,43 @@ def file_count(table_bytes: int) -> int:
     return min(max(math.ceil(table_bytes / TARGET_FILE_BYTES), FEWEST_FILES), MOST_FILES)
 
 
-def cluster_by_columns(
-    rows: DataFrame, columns: Sequence[str], files: int, within_files: Sequence[str] = ()
-) -> DataFrame:
+def cluster_by_columns(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """Sort rows into ``files`` ranges, whose minima and maxima let a filter skip most of them.
 
     Put columns tested for equality before those tested by range, and end with the table's key so
-    that even one very common value is divided among files. ``within_files`` gives a second way in:
-    each file is sorted by those columns first, so a filter on them skips most of its pages.
+    that even one very common value is divided among files.
     """
-    return rows.repartitionByRange(files, *columns).sortWithinPartitions(*within_files, *columns)
+    return rows.repartitionByRange(files, *columns).sortWithinPartitions(*columns)
+
+
+def cluster_along_curve(rows: DataFrame, columns: Sequence[str], files: int, key: str) -> DataFrame:
+    """Sort rows into ``files`` stretches of a Hilbert curve, so each column alone skips most.
+
+    The table's ``key`` divides among files the rows that are equal in all the columns.
+    """
+    placed = with_curve_position(rows, columns, "_position")
+    return cluster_by_columns(placed, ["_position", key], files).drop("_position")
+
+
+def skipping_options(rows_per_file: int, bloom_columns: Sequence[str] = ()) -> dict[str, str]:
+    """Parquet options for small row groups, with a Bloom filter on each of the given columns.
+
+    Minima and maxima rule out a row group only in columns that the rows are sorted by. A Bloom
+    filter answers for single values of any column, at two to four bytes a row.
+    """
+    group_rows = min(max(rows_per_file // ROW_GROUPS_PER_FILE, FEWEST_GROUP_ROWS), MOST_GROUP_ROWS)
+    options = {"parquet.block.row.count.limit": str(group_rows)}
+    for column in bloom_columns:
+        options |= {
+            f"parquet.bloom.filter.enabled#{column}": "true",
+            f"parquet.bloom.filter.expected.ndv#{column}": str(group_rows),
+            f"parquet.bloom.filter.fpp#{column}": str(BLOOM_FALSE_HITS),
+            # With a dictionary, Parquet would write no filter and have readers load that instead.
+            f"parquet.enable.dictionary#{column}": "false",
+        }
+    return options
 
 
 def partition_by_column(rows: DataFrame, column: str) -> DataFrame:
     """Gather rows for a partitioned write: small partitions in one task, large ones in several."""
     return rows.hint("rebalance", column)
-
-
-def partition_for_buckets(rows: DataFrame, key: str, buckets: int, hot: DataFrame) -> DataFrame:
-    """Give each bucket's rows to one task, but leave rows of ``hot`` keys spread as they are."""
-    ordinary, heavy = split_hot(rows, hot)
-    return ordinary.repartition(buckets, key).union(heavy)

@@ -1,7 +1,7 @@
 """The sales reports. Every order status counts, and a line is worth the price recorded on it.
 
-Each report is one lazy plan and writes nothing. Where the table that it selects from is too large
-to broadcast, Spark builds a Bloom filter of the selected keys and applies it to the next table.
+A selective report lets each selection cut down the next table, so that it shuffles few lines beyond
+its own. In a shop with access paths it also reads few others.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import format_year_month, month_start
 from tablewright.functions.money import line_amount, yen
-from tablewright.operators.combine import join_snowflake
+from tablewright.operators.combine import join_snowflake, looks_broadcastable
+from tablewright.operators.reduction import join_reduced
+from tablewright.plans.sales.order_lines import lines_of_few_orders, lines_of_period
 from tablewright.sources.reading import InputFolder, Tables
 
 # What the reports are about unless they are told otherwise.
@@ -57,7 +59,7 @@ def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = shop["shop_orders"].select("order_id", "order_date", "customer_id")
     customers = shop["shop_customers"].select("customer_id", "customer_name", "prefecture")
     lines = join_snowflake(shop["shop_order_items"], "order_id", orders, "customer_id", customers)
-    lines = _categorize(lines, shop, "product_name", F.col("unit_price").alias("current_price"))
+    lines = categorize(lines, shop, "product_name", F.col("unit_price").alias("current_price"))
     return lines.select(
         "order_item_id",
         "order_id",
@@ -80,7 +82,7 @@ def order_category_sales(shop: Tables, order_key: Sequence[str] = ("order_id",))
     even a huge order enters that join as a handful of rows.
     """
     sales = (
-        _categorize(shop["shop_order_items"], shop)
+        categorize(shop["shop_order_items"], shop)
         .groupBy(*order_key, "category_name")
         .agg(F.sum(line_amount()).alias("sales"))
     )
@@ -105,11 +107,27 @@ def in_report_order(monthly: DataFrame) -> DataFrame:
     return monthly.orderBy("year_month", F.desc("total_sales"))
 
 
-def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
+def orders_of_customer(shop: Tables, customer_id: int, since: date) -> DataFrame:
     is_wanted = (F.col("customer_id") == customer_id) & (F.col("order_date") >= since)
-    bought = shop["shop_order_items"].join(shop["shop_orders"].where(is_wanted), "order_id")
+    return shop["shop_orders"].where(is_wanted).select("order_id", "order_date")
+
+
+def orders_between(shop: Tables, first: date, last: date) -> DataFrame:
+    is_wanted = F.col("order_date").between(first, last)
+    return shop["shop_orders"].where(is_wanted).select("order_id", "order_date")
+
+
+def with_product_names(lines: DataFrame, shop: Tables) -> DataFrame:
+    """Those of a few lines whose product exists, with its name. The catalogue is not shuffled."""
     names = shop["shop_products"].select("product_id", "product_name")
-    history = bought.join(names, "product_id").select(
+    if looks_broadcastable(names):
+        return lines.join(names, "product_id")
+    return join_reduced(names, lines, "product_id")
+
+
+def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
+    bought = lines_of_few_orders(shop, orders_of_customer(shop, customer_id, since))
+    history = with_product_names(bought, shop).select(
         "order_id",
         "order_date",
         "product_name",
@@ -122,12 +140,12 @@ def order_history(shop: Tables, customer_id: int, since: date) -> DataFrame:
 
 
 def period_sales(shop: Tables, first: date, last: date) -> DataFrame:
-    orders = shop["shop_orders"].where(F.col("order_date").between(first, last))
+    lines = lines_of_period(shop, orders_between(shop, first, last))
     # Counting the join key itself would tie the count to the join's partitions, and Spark would
     # then not split that of a huge order. Its complement is just as distinct.
     order_count = F.count_distinct(F.bitwise_not("order_id"))
     return (
-        _categorize(shop["shop_order_items"].join(orders, "order_id"), shop)
+        categorize(lines, shop)
         .groupBy("category_name")
         .agg(F.sum(line_amount()).alias("total_sales"), order_count.alias("order_count"))
         .orderBy(F.desc("total_sales"))
@@ -140,11 +158,11 @@ def prefecture_sales(shop: Tables, prefecture: str, distinct_orders: bool = Fals
         .where(F.col("prefecture") == prefecture)
         .select("customer_id", "customer_name")
     )
-    orders = shop["shop_orders"].join(customers, "customer_id", "left_semi")
+    buyers = shop["shop_orders"].select("order_id", "customer_id")
+    orders = join_reduced(buyers, customers.select("customer_id"), "customer_id", "left_semi")
     order_count = F.count_distinct("order_id") if distinct_orders else F.count("*")
     totals = (
-        shop["shop_order_items"]
-        .join(orders, "order_id")
+        join_reduced(shop["shop_order_items"], orders, "order_id")
         .groupBy("customer_id")
         .agg(order_count.alias("order_count"), F.sum(line_amount()).alias("total_sales"))
     )
@@ -158,7 +176,7 @@ def line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _categorize(lines: DataFrame, shop: Tables, *product_columns: str | Column) -> DataFrame:
+def categorize(lines: DataFrame, shop: Tables, *product_columns: str | Column) -> DataFrame:
     """The lines whose product and category exist, with ``category_name`` and the given columns."""
     products = shop["shop_products"].select("product_id", "category_id", *product_columns)
     categories = shop["shop_categories"].select("category_id", "category_name")

@@ -9,7 +9,7 @@ from tablewright.operators.profile import table_row_counts
 from tablewright.plans.sales.reports import in_report_order, monthly_sales
 from tablewright.plans.sales.summary import SUMMARY
 from tablewright.plans.shop.loading import load_shop
-from tablewright.plans.tuning.layouts import arrange_for_reports
+from tablewright.plans.tuning.access_paths import store_access_paths
 from tablewright.plans.tuning.statistics import shop_cardinalities
 from tablewright.sources.catalog import SHOP
 from tablewright.sources.reading import InputFolder, data_files
@@ -49,7 +49,7 @@ def _store_statistics(draft: Draft) -> None:
 
 
 def _store_layout(draft: Draft) -> None:
-    draft.replace_all(arrange_for_reports(draft))
+    store_access_paths(draft, draft)
 
 
 def _store_summary(draft: Draft) -> None:

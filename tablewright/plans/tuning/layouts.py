@@ -1,49 +1,30 @@
 """Rewriting shop tables so that their frequent reads touch little data. No result changes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.concurrency import run_concurrently
 from tablewright.functions.dates import in_month
 from tablewright.functions.money import yen
-from tablewright.operators.balance import hot_keys, split_hot
-from tablewright.operators.combine import stack, stack_labelled
-from tablewright.operators.layout import (
-    cluster_by_columns,
-    file_count,
-    partition_by_column,
-    partition_for_buckets,
-)
+from tablewright.operators.combine import stack_labelled
+from tablewright.operators.layout import cluster_by_columns, file_count, partition_by_column
 from tablewright.operators.selective import look_up
 from tablewright.plans.sales import reports
 from tablewright.plans.shop.orders import latest_orders
 from tablewright.plans.shop.products import CATEGORY, MAX_PRICE, MIN_PRICE
-from tablewright.sources.buckets import bucket_by_key, read_bucketed
+from tablewright.plans.tuning.access_paths import store_access_paths
 from tablewright.sources.reading import InputFolder, table_bytes
-from tablewright.sources.warehouse import Snapshot, Warehouse
+from tablewright.sources.warehouse import Warehouse
 
-BULK_ORDERS = "bulk_orders"
 ORDER_MONTH = "order_month"
 MONTH_OF_ORDER = "date_format(order_date, 'yyyy-MM')"
 
-# Per table, the columns that divide it among files, and those that each file is sorted by first.
-REPORT_LAYOUT = {
-    "shop_categories": (["category_id"], []),
-    "shop_customers": (["prefecture", "customer_id"], []),
-    "shop_products": (["category_id", "product_id"], []),
-    "shop_orders": (["order_date", "order_id"], ["customer_id"]),
-    "shop_order_items": (["order_id", "order_item_id"], ["product_id"]),
-}
-
 
 def relayout_shop_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Arrange the shop for the four sales reports, store those, and give their rows and totals."""
     with Warehouse(spark, output_dir).commit() as draft:
-        draft.replace_all(arrange_for_reports(InputFolder(spark, data_dir)))
+        store_access_paths(draft, InputFolder(spark, data_dir))
         results = {
             "monthly": reports.in_report_order(reports.monthly_sales(draft)),
             "history": reports.order_history(draft, reports.CUSTOMER_ID, reports.HISTORY_SINCE),
@@ -61,14 +42,6 @@ def relayout_shop_reports(
     return stack_labelled({name: totals(name) for name in results}, "report_name")
 
 
-def arrange_for_reports(shop: InputFolder | Snapshot) -> dict[str, DataFrame]:
-    """Each shop table, sorted into files by what the sales reports look it up by."""
-    return {
-        name: cluster_by_columns(shop[name], across, file_count(table_bytes(shop, name)), within)
-        for name, (across, within) in REPORT_LAYOUT.items()
-    }
-
-
 def cluster_product_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -131,46 +104,6 @@ def partition_orders_by_month(
     return draft.read_partitions("shop_orders", ORDER_MONTH, [year_month]).drop(ORDER_MONTH)
 
 
-def colocate_orders_and_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store orders and lines in the same buckets of ``order_id``, and total each order's lines.
-
-    The lines of a huge order would make one bucket's task run long after all others. They get
-    files of their own within the bucket, and `total_colocated_orders` sums them apart.
-    """
-    shop = InputFolder(spark, data_dir)
-    buckets = file_count(table_bytes(shop, "shop_order_items"))
-    bulk = hot_keys(shop["shop_order_items"], "order_id")
-    with Warehouse(spark, output_dir).commit() as draft:
-
-        def store(name: str, hot: DataFrame) -> None:
-            rows = partition_for_buckets(shop[name], "order_id", buckets, hot)
-            bucket_by_key(draft, name, rows, "order_id", buckets)
-
-        run_concurrently(
-            spark,
-            partial(store, "shop_orders", bulk.limit(0)),
-            partial(store, "shop_order_items", bulk),
-            partial(draft.replace, BULK_ORDERS, bulk),
-        )
-    return total_colocated_orders(draft)
-
-
-def total_colocated_orders(warehouse: Snapshot) -> DataFrame:
-    """Each stored order that has lines, with their count and total, matched bucket by bucket."""
-    headers = read_bucketed(warehouse, "shop_orders")
-    orders = headers.select("order_id", "customer_id", "order_date").hint("merge")
-    lines = read_bucketed(warehouse, "shop_order_items")
-    bulk = warehouse[BULK_ORDERS]
-    if bulk.isEmpty():
-        return orders.join(reports.line_totals(lines), "order_id")
-    ordinary, _ = split_hot(lines, bulk)
-    # Read without their buckets, the files of bulk orders are divided among many tasks.
-    _, heavy = split_hot(warehouse["shop_order_items"], bulk)
-    return stack(orders.join(reports.line_totals(part), "order_id") for part in (ordinary, heavy))
-
-
 def _store_clustered(
     warehouse: Warehouse, shop: InputFolder, name: str, order: list[str]
 ) -> DataFrame:

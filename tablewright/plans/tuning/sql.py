@@ -70,3 +70,31 @@ PREDICATE_SELECTIVITY = " UNION ALL ".join(
         ("price_band", "shop_products", "unit_price BETWEEN 1000 AND 5000"),
     )
 )
+
+MATCHED_MONTHS_BY_INCREMENT = " UNION ALL ".join(
+    f"""(
+        WITH order_changes AS (SELECT * FROM main.order_changes WHERE {has_arrived})
+        SELECT {number} AS increment_no, strftime(order_date, '%Y-%m') AS year_month,
+               count(DISTINCT order_id) AS order_count, count(*) AS line_count,
+               sum(quantity * unit_price::BIGINT)::BIGINT AS line_total
+        FROM ({sales.CHANGED_ORDERS}) JOIN ({sales.CHANGED_LINES}) USING (order_id)
+        GROUP BY year_month
+    )"""
+    for number, has_arrived in enumerate(
+        ["false", "changed_at < DATE '2026-01-11'", "changed_at < DATE '2026-01-21'", "true"]
+    )
+)
+
+LOOKED_UP_LINES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS lookup_name, order_item_id, order_id, order_date, product_name, quantity,
+           l.unit_price::BIGINT AS unit_price, quantity * l.unit_price::BIGINT AS subtotal
+    FROM shop_order_items l JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
+    WHERE {condition}
+    """
+    for name, condition in (
+        ("customer", "customer_id = 42 AND order_date >= DATE '2025-01-01'"),
+        ("period", "order_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'"),
+        ("product", "product_id = 1"),
+    )
+)

@@ -1,46 +1,41 @@
 """Warehouse tables bucketed by a key, which Spark joins and groups on that key with no shuffle.
 
-Spark learns of buckets only from its catalog, so each version of such a table is registered there
-under a name of its own, and registered again in a session that does not know it.
+Rows that are appended to such a table go into the same buckets, in a folder of their own. Spark
+learns of buckets only from its catalog, so the table is registered there with those folders as its
+partitions, and registered again in a session that does not know it.
 """
 
 import hashlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.sources.warehouse import Draft, Snapshot, StoredTable
+from tablewright.sources.warehouse import WRITE_ID, Draft, Snapshot, StoredTable
 
 
 def bucket_by_key(draft: Draft, name: str, rows: DataFrame, key: str, buckets: int) -> None:
-    """Replace a table with bucketed files, sorted by the key.
-
-    Every task writes a file for each bucket that it has rows of, so partition ``rows`` by the key.
-    """
-    path = draft.new_path(name)
-    location = draft.folder.path(path)
-    writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(key)
-    writer.option("path", location).saveAsTable(_catalog_name(location))
-    draft.tables[name] = StoredTable(
-        rows.schema.jsonValue(), [path], bucket_by=key, buckets=buckets
-    )
+    """Replace a table with bucketed files, each sorted by the key."""
+    draft.tables[name] = StoredTable(rows.schema.jsonValue(), [], bucket_by=key, buckets=buckets)
+    draft.append(name, rows)
 
 
 def read_bucketed(warehouse: Snapshot, name: str) -> DataFrame:
-    """Read a table that `bucket_by_key` wrote, one task per bucket."""
-    table = warehouse.tables[name]
+    """Read a table that `bucket_by_key` started, with all appended rows, one task per bucket."""
+    table, spark = warehouse.tables[name], warehouse.spark
     if not table.bucket_by:
         raise ValueError(f"{name} is not bucketed")
-    location = warehouse.folder.path(table.paths[0])
     columns = StructType.fromJson(table.schema).toNullable().toDDL()
-    quoted_location = location.replace("\\", "\\\\").replace("'", "\\'")
-    warehouse.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_catalog_name(location)} ({columns}) USING parquet "
+    location = warehouse.folder.path(name).replace("\\", "\\\\").replace("'", "\\'")
+    definition = (
+        f"({columns}, {WRITE_ID} string) USING parquet PARTITIONED BY ({WRITE_ID}) "
         f"CLUSTERED BY (`{table.bucket_by}`) SORTED BY (`{table.bucket_by}`) "
-        f"INTO {table.buckets} BUCKETS LOCATION '{quoted_location}'"
+        f"INTO {table.buckets} BUCKETS LOCATION '{location}'"
     )
-    return warehouse.spark.table(_catalog_name(location))
-
-
-def _catalog_name(location: str) -> str:
-    return f"bucketed_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
+    listed = f"bucketed_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {listed} {definition}")
+    writes = [path.rpartition("=")[2] for path in table.paths]
+    if writes:
+        partitions = " ".join(f"PARTITION ({WRITE_ID} = '{write}')" for write in writes)
+        spark.sql(f"ALTER TABLE {listed} ADD IF NOT EXISTS {partitions}")
+    return spark.table(listed).where(F.col(WRITE_ID).isin(writes)).drop(WRITE_ID)

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -29,8 +29,9 @@ from tablewright.sources.ranges import KEY_RANGE, MOST_RANGE_BYTES, choose_range
 
 log = logging.getLogger(__name__)
 
+WRITE_ID = "write_id"
+
 _COMMITS = "_commits"
-_WRITE_ID = "write_id"
 _ROUTE = "table"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,6 +42,7 @@ class StoredTable:
 
     A partitioned table has folders per value of the column ``partition_by`` or, ``in_ranges``, per
     range of it. If that column is derived from others, ``derived_as`` is the SQL that gives it.
+    Every write uses the Parquet ``options``. A table ``tied_to`` others lasts until one changes.
     """
 
     schema: dict
@@ -50,6 +52,8 @@ class StoredTable:
     derived_as: str | None = None
     bucket_by: str | None = None
     buckets: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
+    tied_to: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -104,10 +108,10 @@ class Snapshot:
         schema = StructType.fromJson(table.schema)
         columns, reader = schema.fieldNames(), self.spark.readStream.options(**options)
         if table.paths and table.partition_by and not table.in_ranges:
-            schema.add(_WRITE_ID, StringType())
+            schema.add(WRITE_ID, StringType())
             reader = reader.option("basePath", self.folder.path(name))
         # A pattern, even for one folder, lets the list grow under the same checkpoint.
-        root, *folders = map(_glob_literal, [self.folder.path(), *(table.paths or [_WRITE_ID])])
+        root, *folders = map(_glob_literal, [self.folder.path(), *(table.paths or [WRITE_ID])])
         return reader.schema(schema).parquet(f"{root}/{{{','.join(folders)}}}").select(columns)
 
     def _partition_paths(self, name: str, column: str, values: Collection[object]) -> list[str]:
@@ -124,7 +128,7 @@ class Snapshot:
         if table.in_ranges or not table.partition_by:
             return self.spark.read.schema(schema).parquet(*located)
         columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(_WRITE_ID, StringType()))
+        reader = self.spark.read.schema(schema.add(WRITE_ID, StringType()))
         return reader.option("basePath", self.folder.path(name)).parquet(*located).select(columns)
 
 
@@ -135,10 +139,17 @@ class Draft(Snapshot):
     once that a stage or an increment is done.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        paths = self._write(name, rows, partition_by)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), paths, partition_by)
+        schema, options = rows.schema.jsonValue(), dict(options or {})
+        paths = self._write(name, rows, partition_by, **options)
+        self.tables[name] = StoredTable(schema, paths, partition_by, options=options)
         return self[name]
 
     def replace_in_ranges(self, name: str, rows: DataFrame, key: str) -> None:
@@ -157,6 +168,10 @@ class Draft(Snapshot):
         """Have every later write work out the table's partition column anew."""
         self.tables[name] = replace(self.tables[name], derived_as=sql)
 
+    def tie_to(self, name: str, *sources: str) -> None:
+        """Have a later commit drop a table, which was made from others, if it changes one."""
+        self.tables[name] = replace(self.tables[name], tied_to=list(sources))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, writing them side by side."""
         run_concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
@@ -214,7 +229,7 @@ class Draft(Snapshot):
 
     def new_path(self, name: str) -> str:
         """An unused place below the warehouse for files of the table ``name``."""
-        return f"{name}/{_WRITE_ID}={uuid.uuid4().hex}"
+        return f"{name}/{WRITE_ID}={uuid.uuid4().hex}"
 
     def _extend(self, name: str, kept: list[str], rows: DataFrame) -> list[str]:
         """Make the table the ``kept`` paths and ``rows``, and return the paths that hold those."""
@@ -226,12 +241,15 @@ class Draft(Snapshot):
             added = self._write_ranges(name, rows, table.partition_by, _range_starts(table.paths))
             added = self._split_grown(name, added, shared=_range_starts(kept))
         elif table.partition_by:
-            added = self._write(name, rows, table.partition_by)
+            added = self._write(name, rows, table.partition_by, **table.options)
+        elif table.bucket_by:
+            added = self._write_buckets(name, rows, table.bucket_by, table.buckets)
         else:
             written = Observation()
-            paths = self._write(name, rows.observe(written, F.count("*").alias("rows")), None)
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            paths = self._write(name, counted, None, **table.options)
             added = paths if written.get["rows"] else []
-        self.tables[name] = replace(table, paths=kept + added, bucket_by=None, buckets=None)
+        self.tables[name] = replace(table, paths=kept + added)
         return added
 
     def _split_grown(self, name: str, paths: list[str], shared: Collection[int]) -> list[str]:
@@ -252,9 +270,21 @@ class Draft(Snapshot):
         ranged = rows.withColumn(KEY_RANGE, range_of(key, starts)).hint("rebalance", KEY_RANGE)
         return self._write(name, ranged, KEY_RANGE)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write_buckets(self, name: str, rows: DataFrame, key: str, buckets: int) -> list[str]:
+        # Rebalancing gives a small bucket one file, and shares that of a hot key among tasks.
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+        writer = numbered.hint("rebalance", "_bucket").drop("_bucket").write.format("parquet")
+        path, listed = self.new_path(name), f"writing_{uuid.uuid4().hex}"
+        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(listed, path=self.folder.path(path))
+        # Spark writes buckets only for a catalog table. An external one leaves its files behind.
+        self.spark.sql(f"DROP TABLE {listed}")
+        return [path] if self.folder.names(path) else []
+
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None, **options: str
+    ) -> list[str]:
         path = self.new_path(name)
-        rows.write.parquet(self.folder.path(path), partitionBy=partition_by)
+        rows.write.options(**options).parquet(self.folder.path(path), partitionBy=partition_by)
         if partition_by:
             return [f"{path}/{partition}" for partition in self.folder.names(path)]
         return [path]
@@ -281,11 +311,13 @@ class Warehouse(Snapshot):
         yield draft
         if (draft.tables, draft.marks) == (self.tables, self.marks):
             return
+        changed = [name for name, table in draft.tables.items() if table != self.tables.get(name)]
+        unchanged = draft.tables.keys() - changed
+        draft.drop(*(name for name in unchanged if set(self.tables[name].tied_to) - unchanged))
         version = self.version + 1
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         manifest = {"version": version, "tables": tables, "marks": draft.marks}
         self.folder.publish_text(f"{_COMMITS}/{version:012d}.json", json.dumps(manifest))
-        changed = [name for name, table in draft.tables.items() if table != self.tables.get(name)]
         log.info("Published version %d of %s: %s", version, self.folder.path(), ", ".join(changed))
         self.version, self.tables, self.marks = version, dict(draft.tables), dict(draft.marks)
 
@@ -309,7 +341,7 @@ class Warehouse(Snapshot):
             f"{name}/{entry}"
             for name in self.folder.names()
             for entry in self.folder.names(name)
-            if entry.startswith(f"{_WRITE_ID}=")
+            if entry.startswith(f"{WRITE_ID}=")
         )
         return [self.folder.path(path) for path in written if path not in used]
 

@@ -16,14 +16,14 @@ from tablewright.plans.personnel import (
     views,
 )
 from tablewright.plans.personnel import sql as personnel_sql
-from tablewright.plans.quality import audits, consolidation, customers, inserts
+from tablewright.plans.quality import audits, consolidation, customers, inserts, references
 from tablewright.plans.quality import sql as quality_sql
 from tablewright.plans.sales import reports as sales_reports
 from tablewright.plans.sales import sql as sales_sql
 from tablewright.plans.sales import summary, upkeep
 from tablewright.plans.shop import build, changes, deletion, loading, orders, products
 from tablewright.plans.shop import sql as shop_sql
-from tablewright.plans.tuning import layouts, statistics
+from tablewright.plans.tuning import access_paths, colocation, layouts, statistics
 from tablewright.plans.tuning import sql as tuning_sql
 from tablewright.streaming import courses as course_streams
 from tablewright.streaming import sales as sales_streams
@@ -55,7 +55,9 @@ STATED_RESULTS = {
     deletion.delete_cancelled_orders: shop_sql.ORDERS_AFTER_CANCELLATIONS,
     deletion.delete_unpublished_products: shop_sql.PRODUCT_DELETION_OUTCOMES,
     layouts.relayout_shop_reports: tuning_sql.REPORT_TOTALS,
-    layouts.colocate_orders_and_lines: tuning_sql.ORDERS_WITH_LINE_TOTALS,
+    colocation.colocate_orders_and_lines: tuning_sql.ORDERS_WITH_LINE_TOTALS,
+    colocation.maintain_shop_layout: tuning_sql.MATCHED_MONTHS_BY_INCREMENT,
+    access_paths.serve_line_lookups: tuning_sql.LOOKED_UP_LINES,
     layouts.cluster_product_catalog: tuning_sql.CATEGORY_PRICE_BAND,
     layouts.cluster_orders_by_customer: shop_sql.ORDERS_OF_CUSTOMER,
     layouts.partition_orders_by_month: shop_sql.ORDERS_OF_MONTH,
@@ -125,6 +127,9 @@ STATED_RESULTS = {
     customers.merge_customer_masters: quality_sql.MERGED_CUSTOMERS,
     consolidation.consolidate_customer_orders: quality_sql.CONSOLIDATED_ORDERS,
     inserts.append_checked_rows: quality_sql.INSERT_OUTCOMES,
+    inserts.load_enrollment_years: quality_sql.REGISTERED_ENROLLMENTS,
+    inserts.append_hierarchy_nodes: quality_sql.HIERARCHY_OUTCOMES,
+    references.discover_references: quality_sql.UNDECLARED_REFERENCES,
     sales_streams.stream_sales_summary: sales_sql.MONTHLY_CATEGORY_SALES,
     sales_streams.stream_sales_summary_changes: sales_sql.CHANGED_MONTHLY_SALES,
     sales_streams.stream_line_changes: streaming_sql.CURRENT_LINES,

@@ -14,6 +14,8 @@ from tablewright.plans.categories.sql import SUBTREE_SALES
 from tablewright.plans.courses.reports import first_courses_wide
 from tablewright.plans.sales import reports
 from tablewright.plans.shop import orders, products
+from tablewright.sources.reading import InputFolder
+from tests.measuring import executed_steps, shuffled_rows
 from tests.support import NO_BROADCAST, assert_matches_sql, executed_plan, settings
 
 # Adaptive execution as it is by default, with its size thresholds scaled down to the test's rows.
@@ -52,19 +54,18 @@ def test_the_monthly_report_reads_only_its_columns_and_streams_the_lines(spark,
 
 
 @pytest.mark.parametrize(
-    ("job", "key"),
+    "job",
     [
-        (reports.customer_order_history, "order_id"),
-        (reports.period_category_sales, "order_id"),
-        (reports.prefecture_customer_sales, "customer_id"),
+        reports.customer_order_history,
+        reports.period_category_sales,
+        reports.prefecture_customer_sales,
     ],
 )
-def test_a_selective_report_stays_lazy_and_filters_at_run_time(spark, sample, job, key):
-    any_scan = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
-    with settings(spark, NO_BROADCAST | any_scan):
-        report = job(spark, sample)
-        assert all("/shop_" in file for file in report.inputFiles())
-        assert re.search(rf"might_contain.*xxhash64\({key}", executed_plan(report))
+def test_a_selective_report_stays_lazy_or_else_shuffles_few_lines(spark, sample, job):
+    assert all("/shop_" in file for file in job(spark, sample).inputFiles())
+    lines = InputFolder(spark, sample)["shop_order_items"].count()
+    with settings(spark, NO_BROADCAST):
+        assert shuffled_rows(executed_steps(job(spark, sample)), "quantity") < lines / 5
 
 
 def test_the_quarterly_report_splits_a_hot_order_in_a_default_session(spark):

@@ -110,19 +110,7 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(
     assert Warehouse(spark, output).paths(summary.SUMMARY) == folders
 
 
-@pytest.mark.parametrize(
-    ("job", "kept"),
-    [
-        (merge_order_changes, ["shop_orders"]),
-        (
-            upkeep.refresh_sales_summary,
-            [upkeep.ORDER_DATES, upkeep.LINE_ORDERS, upkeep.ORDER_LINES],
-        ),
-    ],
-)
-def test_a_batch_of_one_order_reads_and_rewrites_one_range_of_each_table(
-    spark, tmp_path, output, monkeypatch, job, kept
-):
+def test_a_merge_of_one_order_reads_and_rewrites_one_range(spark, tmp_path, output, monkeypatch):
     masters = {"shop_products": [{}], "shop_categories": [{}]}
     start = write_tables(
         tmp_path / "start",
@@ -131,7 +119,7 @@ def test_a_batch_of_one_order_reads_and_rewrites_one_range_of_each_table(
         shop_order_items=records("order_item_id order_id", *((n, n // 2) for n in range(160))),
         order_changes=[],
     )
-    job(spark, start, output)
+    merge_order_changes(spark, start, output)
     before = Warehouse(spark, output)
     changes = records(
         "change_id entity change_op order_id order_item_id quantity",
@@ -146,12 +134,11 @@ def test_a_batch_of_one_order_reads_and_rewrites_one_range_of_each_table(
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     empty = {"shop_orders": [], "shop_order_items": []}
-    job(spark, write_tables(tmp_path / "batch", **masters, **empty, order_changes=changes), output)
-    after = Warehouse(spark, output)
-    for name in kept:
-        ranges = set(before.tables[name].paths)
-        assert len(ranges) == 8
-        assert len(ranges & read) == len(ranges - set(after.tables[name].paths)) == 1
+    batch = write_tables(tmp_path / "batch", **masters, **empty, order_changes=changes)
+    merge_order_changes(spark, batch, output)
+    ranges, after = set(before.tables["shop_orders"].paths), Warehouse(spark, output)
+    assert len(ranges) == 8
+    assert len(ranges & read) == len(ranges - set(after.tables["shop_orders"].paths)) == 1
 
 
 def test_the_drift_audit_leaves_the_summary_stale_until_it_is_refreshed(spark, small_shop, output):

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 
 from tablewright.operators.layout import file_count
-from tablewright.plans.shop.generator import generate_shop
-from tablewright.plans.tuning import layouts, sql, statistics
+from tablewright.plans.tuning import colocation, layouts, sql, statistics
 from tablewright.sources.catalog import SHOP
 from tablewright.sources.reading import InputFolder, inline_table
 from tablewright.sources.warehouse import Warehouse
@@ -81,48 +80,21 @@ def test_rearranged_tables_keep_every_row_and_column(spark, odd, output):
     assert all(bag(stored[spec.name]) == bag(source[spec.name]) for spec in SHOP)
 
 
-def test_scans_of_rearranged_tables_skip_most_rows_by_either_key(spark, tmp_path, output):
-    def share_read(rows, condition: str) -> float:
-        matching = rows.where(condition)
-        matching.collect()
-        scan = matching._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value() / rows.count()
-
-    generate_shop(spark, str(tmp_path), orders=40_000, lines=80_000)
-    plain = Warehouse(spark, str(tmp_path))
-    # Like large files: many pages, and no dictionary that could rule out a whole file.
-    as_if_large = {
-        "parquet.page.row.count.limit": "200",
-        "parquet.filter.dictionary.enabled": "false",
-        "spark.sql.adaptive.enabled": "false",
-    }
-    with settings(spark, as_if_large), Warehouse(spark, output).commit() as arranged:
-        arranged.replace_all(layouts.arrange_for_reports(plain))
-        for table, condition in (
-            ("shop_orders", "customer_id = 5000"),
-            ("shop_orders", "order_date = '2024-03-05'"),
-            ("shop_order_items", "order_id = 12345"),
-            ("shop_order_items", "product_id = 500"),
-        ):
-            assert share_read(plain[table], condition) > 0.9
-            assert share_read(arranged[table], condition) < 0.3
-
-
 def test_colocated_tables_match_without_a_shuffle_even_in_a_fresh_catalog(spark, odd, output):
-    layouts.colocate_orders_and_lines(spark, odd, output)
+    colocation.colocate_orders_and_lines(spark, odd, output)
     for table in spark.catalog.listTables(pattern="bucketed_*"):
         spark.sql(f"DROP TABLE {table.name}")
     for table_sizes in ({}, NO_BROADCAST):
         with settings(spark, table_sizes):
-            totals = layouts.total_colocated_orders(Warehouse(spark, output))
+            totals = colocation.total_colocated_orders(Warehouse(spark, output))
             assert "Exchange" not in executed_plan(totals)
             assert_matches_sql(totals, odd, sql.ORDERS_WITH_LINE_TOTALS)
 
 
 def test_bulk_orders_are_totalled_apart_with_the_same_result(spark, odd, output, monkeypatch):
     bulk = inline_table(spark, [(7,), (500,)], "order_id bigint")
-    monkeypatch.setattr(layouts, "hot_keys", lambda rows, key: bulk)
-    totals = layouts.colocate_orders_and_lines(spark, odd, output)
+    monkeypatch.setattr(colocation, "hot_keys", lambda rows, key: bulk)
+    totals = colocation.colocate_orders_and_lines(spark, odd, output)
     assert_matches_sql(totals, odd, sql.ORDERS_WITH_LINE_TOTALS)
     # In the printed plan, the steps of a union's first branch hang on one column of colons.
     ordinary = re.search(r"Union\n( *:).*\n(\1.*\n)*", executed_plan(totals))[0]
