@@ -1,7 +1,8 @@
 """The main text of a web page as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Labelled pages tell how often each kind of token is main text. A word then scores the more, the
-more seldom its kind lies outside; a tag costs the more, the more seldom its kind lies inside. One
+Labelled pages tell how often each kind of token is main text, and what tags, roles and class words
+say about an element. A word then scores the more, the more seldom its kind lies outside; a tag
+costs the more, the more seldom its kind lies inside. Both count by the chance of their element. One
 linear scan finds the stretch of the page with the greatest sum.
 """
 
@@ -9,25 +10,21 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import map_rows
-from tablewright.llm.page_tokens import Token, tokenize_page
+from tablewright.llm.page_signs import SignWeights
+from tablewright.llm.page_tokens import Token, labelled_signs, tokenize_page
+from tablewright.llm.staging import stage
 
 MAX_TRAINING_PAGES = 10_000
+MAX_SIGNS = 100_000
 
 # Before any page is seen: how likely a token is main text, by the zone that it lies in.
-_PRIORS = {
-    "in article": 0.999,
-    "beside article": 0.001,
-    "in densest": 0.95,
-    "below densest": 0.1,
-    "beside densest": 0.05,
-}
+_PRIORS = {"in": 0.95, "loose": 0.95, "below": 0.9, "beside": 0.05}
 _LINK_PRIOR = 0.2
 _PRIOR_TOKENS = 20
 _ARTICLE_MARK = r"(?i)<article|<main|articleBody|role\W+main"
@@ -38,11 +35,12 @@ class TokenWeights:
     """For each zone and kind of token, how many lay inside the main text and how many outside."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    signs: SignWeights = field(default_factory=SignWeights)
 
     def weight(self, zone: str, kind: str) -> float:
         """The score of one token: above 0 for a word, below 0 for a tag."""
         prior = _PRIORS[zone]
-        if kind.startswith("link") and zone != "in article":
+        if kind.startswith("link") and zone != "in":
             prior = min(prior, _LINK_PRIOR)
         inside, outside = self.counts.get((zone, kind), (0, 0))
         chance = (inside + _PRIOR_TOKENS * prior) / (inside + outside + _PRIOR_TOKENS)
@@ -52,8 +50,8 @@ class TokenWeights:
         """The main text of a whole page, of any length or depth.
 
         Character references are decoded, white space in a block becomes one space, and blocks are
-        joined by line breaks; ``<br>`` ends a block. Scripts, styles, hidden elements and marked
-        furniture such as menus, adverts, forms and comments are left out even within the article.
+        joined by line breaks; ``<br>`` ends a block. Scripts, styles and hidden elements are left
+        out, and so is what lies in the best stretch but is likelier an advert or the like than not.
         Broken markup is read as far as it goes. A null page, or one without words, gives "".
         """
 
@@ -65,14 +63,10 @@ class TokenWeights:
 
     def main_text(self, html: str) -> str:
         """What `extract` gives for one page."""
-        tokens = tokenize_page(html)
-        zone = _article_zone if any(token.in_article for token in tokens) else attrgetter("zone")
-        scores = (
-            0 if token.is_furniture else self.weight(zone(token), token.kind) * _size(token)
-            for token in tokens
-        )
+        tokens = tokenize_page(html, self.signs)
+        scores = (self.weight(token.zone, token.kind) * _size(token) for token in tokens)
         stretch = tokens[best_stretch(scores)]
-        kept = (token.text for token in stretch if not (token.is_furniture and token.words))
+        kept = (token.text for token in stretch if token.chance >= 0.5 or not token.words)
         blocks = "".join(kept).split("\n")
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
@@ -81,25 +75,35 @@ def fit_token_weights(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     """Learn from the pages whose ``html`` is labelled, at most ``max_pages`` chosen by their hash.
 
     A page is labelled if its main text is wrapped in ``<article>``, ``<main>`` or an element with
-    ``itemprop="articleBody"``, by its author or by an annotator. It is counted once as it is and
-    once as if nothing in it were marked, which is what carries over to other pages. Copies of a
-    page count once, and nulls not at all. Without labelled pages, the priors stand.
+    ``itemprop="articleBody"``, by its author or by an annotator. The mark is the label and earns no
+    score. The weights of the `MAX_SIGNS` commonest signs are learned first, and with them those of
+    the tokens. Copies of a page count once, and nulls not at all. Without labelled pages, as in an
+    empty table, the priors stand.
     """
     labelled = pages.where(F.col("html").rlike(_ARTICLE_MARK)).select(
         F.xxhash64("html").alias("hash"), "html"
     )
     chosen = labelled.select("hash").distinct().orderBy("hash").limit(max_pages)
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    sample = labelled.join(F.broadcast(chosen), "hash").select("html").distinct().repartition(cores)
-    tallies = map_rows(sample, _count_tokens, "zone string, kind string, inside long, outside long")
+    sample = labelled.join(F.broadcast(chosen), "hash").select("html").distinct()
+    sample = stage(sample.repartition(cores))
+
+    uses = map_rows(sample, _count_signs, "sign string, inside double, outside double")
+    totals = uses.groupBy("sign").agg(*(F.sum(side).alias(side) for side in ("inside", "outside")))
+    commonest = totals.orderBy(F.desc(F.col("inside") + F.col("outside")), "sign").take(MAX_SIGNS)
+    signs = SignWeights({sign: tuple(counts) for sign, *counts in commonest})
+
+    schema = "zone string, kind string, inside double, outside double"
+    tallies = map_rows(sample, lambda rows: _count_tokens(rows, signs), schema)
     totals = tallies.groupBy("zone", "kind").sum("inside", "outside").collect()
-    return TokenWeights({(zone, kind): tuple(counts) for zone, kind, *counts in totals})
+    return TokenWeights({(zone, kind): tuple(counts) for zone, kind, *counts in totals}, signs)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """The rows with ``text``, as `TokenWeights.extract` gives it, in place of ``html``.
 
     Every row stays, repeated or not, and so do all other columns; one named ``text`` is replaced.
+    An empty table gives no rows.
     """
     return pages.withColumn("text", weights.extract(F.col("html"))).drop("html")
 
@@ -116,23 +120,21 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
-def _count_tokens(pages: Iterator[tuple]) -> Iterator[tuple]:
+def _count_signs(pages: Iterator[tuple]) -> Iterator[tuple]:
+    for (html,) in pages:
+        yield from ((sign, share, 1 - share) for sign, share in labelled_signs(html))
+
+
+def _count_tokens(pages: Iterator[tuple], signs: SignWeights) -> Iterator[tuple]:
     counts = Counter()
     for (html,) in pages:
-        tokens = tokenize_page(html)
+        tokens = tokenize_page(html, signs)
         if any(token.in_article for token in tokens):
             for token in tokens:
-                is_inside = token.in_article and not token.is_furniture
-                counts[token.zone, token.kind, is_inside] += _size(token)
-                if not token.is_furniture:
-                    counts[_article_zone(token), token.kind, is_inside] += _size(token)
+                counts[token.zone, token.kind, token.in_article] += _size(token)
     for (zone, kind, is_inside), count in counts.items():
         yield (zone, kind, count, 0) if is_inside else (zone, kind, 0, count)
 
 
-def _article_zone(token: Token) -> str:
-    return "in article" if token.in_article else "beside article"
-
-
-def _size(token: Token) -> int:
-    return 1 if token.words is None else token.words
+def _size(token: Token) -> float:
+    return token.chance * (1 if token.words is None else token.words)

@@ -1,11 +1,14 @@
 """A web page as the sequence of tags and words among which its main text is sought."""
 
+import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from tablewright.llm.markup import split_markup
+from tablewright.llm.page_signs import Signs, SignWeights
 
 # Elements that have no content and no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,26 +36,19 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# How pages mark their furniture: by element, by ARIA role, and by words in a class or an id.
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search toolbar".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
+# Containers whose name is a sign. The others say nothing, or are the label.
+_SIGNING_TAGS = set("aside dialog fieldset footer form header menu nav".split())
 # Words in a class or an id that mark a story, whose own header holds its headline.
 _STORY_WORDS = {"article", "entry", "post", "story"}
 # Class names such as has-sidebar or tag-cookies describe a page and mark nothing.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A marked article must hold the headline, or this share of a page's own words.
-_LEAST_ARTICLE_SHARE = 0.25
+# Scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+_CHARACTERS_PER_WORD = 2
+# A container must hold more likely words than this to be taken for the densest.
+_FEWEST_WORDS = 0.25
 # How many times the words count in a container whose text begins right after a headline.
 _HEADLINE_BONUS = 4
 
@@ -60,16 +56,17 @@ _HEADLINE_BONUS = 4
 class Token(NamedTuple):
     """A run of text, or a tag with ``words`` of None and a line break if it bounds a block.
 
-    ``zone`` says whether it lies "in", "below" or "beside" the container that is densest in text.
-    A token ``is_furniture`` if it lies inside what the page marks as a menu, an advert or the like.
+    ``zone`` says whether it lies "in", "below" or "beside" the container that is densest in text,
+    or "loose" if that is the body. ``chance`` is how likely the signs of the elements around it
+    make it main text. ``in_article`` is its label, on a page that marks the main text.
     """
 
     kind: str
     text: str
     words: int | None
     zone: str
+    chance: float
     in_article: bool
-    is_furniture: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -78,7 +75,7 @@ class _Element:
 
     ``block`` and ``container`` are the nearest such elements, itself included. ``mark`` ranks the
     ways of marking the main text: 2 for an article, 1 for a main region, 0 for neither.
-    ``own_words`` are those outside links and furniture.
+    ``doubt`` is the negative log of its own signs' chance, and ``all_doubt`` adds its ancestors'.
     """
 
     name: str
@@ -91,41 +88,69 @@ class _Element:
     style_class: str | None = None
     words: int = 0
     link_words: int = 0
-    own_words: int = 0
     density: float = 0
-    is_furniture: bool = False
+    signs: Signs = ()
+    doubt: float = 0
+    all_doubt: float = 0
     is_unseen: bool = False
     in_link: bool = False
     in_code: bool = False
     in_story: bool = False
     has_headline: bool = False
-    has_main: bool = False
+    has_heading: bool = False
 
 
-def tokenize_page(html: str) -> list[Token]:
+def tokenize_page(html: str, signs: SignWeights) -> list[Token]:
     """The visible tokens of a page, in order."""
-    page = _Outline(html)
-    root, *elements = page.elements
-    _settle_furniture(root, elements)
-    headlines = _weigh_containers(page.events, elements)
-    article = _marked_article(root, elements)
+    page = _Outline(html, signs)
+    root, article = page.elements[0], _marked_article(page.elements)
+    headlines = _weigh_containers(page.events)
     densest = _densest_containers(page.elements, headlines)
+    _trust(densest, page.elements)
     first = min(densest[0].first + 1, *(headlines.get(one, root.last) for one in densest))
+    # Text that lies loose in the body has no bounds, so all containers count as lying beside it.
+    own, nested = ("loose", "beside") if densest[0].name in ("html", "body") else ("in", "below")
     span, densest = range(first, densest[-1].last), set(densest)
+    labelled = range(article.first + 1, article.last) if article else ()
 
     tokens = []
     for place, (element, text) in enumerate(page.events):
         is_own = element.container in densest or element.block.name == "h1"
-        zone = "beside" if place not in span else "in" if is_own else "below"
-        kind = _describe(element, text)
-        tokens.append(Token(*kind, f"{zone} densest", place in article, element.is_furniture))
+        zone = "beside" if place not in span else own if is_own else nested
+        chance = math.exp(-element.all_doubt)
+        tokens.append(Token(*_describe(element, text), zone, chance, place in labelled))
     return tokens
 
 
+def labelled_signs(html: str) -> Iterator[tuple[str, float]]:
+    """Each sign on a page that marks its main text, with how far its element belongs to that.
+
+    What encloses the mark belongs to it, and the outermost elements beside it do not. Adverts and
+    the like are also found within the mark, so there an element counts as convention has it.
+    """
+    page = _Outline(html, SignWeights())
+    if not (article := _marked_article(page.elements)):
+        return
+
+    def encloses(element: _Element) -> bool:
+        return element.first <= article.first and article.last <= element.last
+
+    for element in page.elements[1:]:
+        is_within = article.first < element.first < article.last
+        if element.signs and (is_within or encloses(element.parent)):
+            share = math.exp(-element.doubt) if is_within else float(encloses(element))
+            yield from ((sign, share) for sign, _ in element.signs)
+
+
+def _count_words(text: str) -> int:
+    unspaced = 0 if text.isascii() else len(_UNSPACED.findall(text))
+    return len(text.split()) + unspaced // _CHARACTERS_PER_WORD
+
+
 def _describe(element: _Element, text: str | None) -> tuple[str, str, int | None]:
     if text is not None:
         kind = "link word" if element.in_link else "plain word"
-        return kind, text.replace("\n", " "), len(text.split())
+        return kind, text.replace("\n", " "), _count_words(text)
     if element.block is not element:
         return "inline tag", "", None
     if element.words == element.link_words > 0 and element.name != "h1":
@@ -133,51 +158,49 @@ def _describe(element: _Element, text: str | None) -> tuple[str, str, int | None
     return "container" if element.name in _CONTAINERS else "text block", "\n", None
 
 
-def _settle_furniture(root: _Element, elements: list[_Element]) -> None:
-    """Pass the furniture mark downwards, except from wrappers that hold the whole page."""
-    for element in elements:
-        is_wrapper = element.has_main or (
-            element.name != "header" and element.has_headline and 2 * element.words > root.words
-        )
-        element.is_furniture &= not is_wrapper
-        element.is_furniture |= element.parent.is_furniture
+def _trust(densest: list[_Element], elements: list[_Element]) -> None:
+    """Forgive the signs of all that wraps the densest text, as they hold for none of it or all."""
+    shared = min(element.doubt for element in densest)
+    for element in densest:
+        element.doubt -= shared
+    wrapper = densest[0]
+    while wrapper := wrapper.parent:
+        wrapper.doubt = 0
+    for element in elements[1:]:
+        element.all_doubt = element.parent.all_doubt + element.doubt
 
 
-def _weigh_containers(events: list[tuple], elements: list[_Element]) -> dict[_Element, int]:
-    """Credit words to their container, and half of them to the one around it.
+def _weigh_containers(events: list[tuple]) -> dict[_Element, int]:
+    """Credit words, by their chance, to their container, and half of them to the one around it.
 
-    Returns the containers whose first paragraph follows a headline, each with where that starts.
+    Returns the containers whose first paragraph follows a headline that is about as likely as the
+    paragraph, each with where that headline starts.
     """
     headlines, headline = {}, None
     for element, text in events:
-        if not text or element.is_furniture or element.in_link or text.isspace():
+        if not text or element.in_link or text.isspace():
             continue
-        words, container = len(text.split()), element.container
-        element.own_words += words
+        chance, container = math.exp(-element.all_doubt), element.container
+        words = _count_words(text) * chance
         if element.block.name == "h1":
-            headline = element.block
-            continue
+            # A headline is not running text, but a page may have nothing else.
+            headline, words = element.block, chance
         container.density += words
         if container.parent:
             container.parent.container.density += words / 2
         if headline and element.block.name == "p":
-            headlines.setdefault(container, headline.first)
-            headline = None
-    for element in reversed(elements):
-        element.parent.own_words += element.own_words
+            if abs(element.all_doubt - headline.all_doubt) < math.log(2):
+                headlines.setdefault(container, headline.first)
+                headline = None
     return headlines
 
 
-def _marked_article(root: _Element, elements: list[_Element]) -> range:
-    marked = (
-        element
-        for element in elements
-        if element.mark
-        and element.own_words
-        and (element.has_headline or element.own_words >= _LEAST_ARTICLE_SHARE * root.own_words)
-    )
-    best = max(marked, key=lambda one: (one.has_headline, one.mark, one.own_words), default=None)
-    return range(best.first + 1, best.last) if best else range(0)
+def _marked_article(elements: list[_Element]) -> _Element | None:
+    def merit(element: _Element) -> tuple:
+        own_words = (element.words - element.link_words) * math.exp(-element.all_doubt)
+        return element.has_headline, element.mark, own_words
+
+    return max((one for one in elements if one.mark and one.words), key=merit, default=None)
 
 
 def _densest_containers(elements: list[_Element], headlines: dict[_Element, int]) -> list[_Element]:
@@ -194,13 +217,14 @@ def _densest_containers(elements: list[_Element], headlines: dict[_Element, int]
         is_headed = any(element in headlines for element in group)
         return _HEADLINE_BONUS * sum(densities) if is_headed else max(densities)
 
-    return max(alike.values(), key=density, default=elements[:1])
+    groups = (group for group in alike.values() if density(group) > _FEWEST_WORDS)
+    return max(groups, key=density, default=elements[:1])
 
 
 class _Outline:
     """Lists ``elements``, and as ``events`` each start tag, end tag and text with its element."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, signs: SignWeights):
         root = _Element("html", None, first=-1)
         root.block = root.container = root
         self.elements, self.events = [root], []
@@ -215,6 +239,10 @@ class _Outline:
         while self._current is not root:
             self._close_current()
         root.last = len(self.events)
+        for element in self.elements[1:]:
+            if element.signs:
+                element.doubt = -math.log(signs.chance(element.signs, element.has_heading))
+            element.all_doubt = element.parent.all_doubt + element.doubt
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
@@ -241,7 +269,7 @@ class _Outline:
     def _add_text(self, data: str) -> None:
         if not self._current.is_unseen:
             self.events.append((self._current, data))
-            words = len(data.split())
+            words = _count_words(data)
             self._current.words += words
             self._current.link_words += words * self._current.in_link
 
@@ -252,9 +280,8 @@ class _Outline:
             self.events.append((element, None))
             parent.words += element.words
             parent.link_words += element.link_words
-            parent.has_main |= element.has_main
-            is_banner = element.is_furniture and element.name == "header"
-            parent.has_headline |= element.has_headline and not is_banner
+            parent.has_headline |= element.has_headline
+            parent.has_heading |= element.name in _HEADINGS
         self._current = parent
         self._open[element.name] -= 1
         return element.name
@@ -272,21 +299,22 @@ def _read_markup(element: _Element, attributes: dict[str, str]) -> None:
     element.in_link = parent.in_link or (name == "a" and "href" in attributes)
     element.style_class = attributes.get("class")
     element.has_headline = name == "h1"
-    element.has_main = name in ("html", "body", "main") or role == "main"
     if name == "article" or attributes.get("itemprop") == "articleBody":
         element.mark = 2
     elif name == "main" or role == "main":
         element.mark = 1
 
-    # The classes in code are for colouring it, and the id of a heading repeats its words.
+    # Classes in code colour it, those of the page describe it, and a heading's id repeats it.
     element.in_code = parent.in_code or name in ("code", "pre")
-    words = set() if parent.in_code or name in _HEADINGS else _name_words(attributes)
-    is_story = name not in ("html", "body") and bool(element.mark or words & _STORY_WORDS)
-    element.in_story = parent.in_story or is_story
-    signs = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE_TAGS)
+    is_mute = parent.in_code or name in _HEADINGS or name in ("html", "body")
+    words = set() if is_mute or not attributes else _name_words(attributes)
+    element.in_story = parent.in_story or bool(element.mark or words & _STORY_WORDS)
+    tags = {name} & _SIGNING_TAGS
     if element.in_story:
-        signs.discard("header")
-    element.is_furniture = bool(signs) or role in _FURNITURE_ROLES
+        words, tags = words - {"header"}, tags - {"header"}
+    if words or tags or role:
+        whole = [(f"<{tag}>", 1) for tag in tags] + [(f"@{role}", 1)] * bool(role)
+        element.signs = (*whole, *((word, 1 / len(words)) for word in sorted(words)))
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:

@@ -103,8 +103,8 @@ def test_words_gain_and_tags_cost_and_learning_drops_long_small_print(learned):
 
 def test_training_is_bounded_and_counts_copies_once(spark):
     rows = pages(spark, [(at, f"<article>word{at % 5}</article>") for at in range(20)])
-    assert fit_token_weights(rows).counts["in article", "plain word"] == (5, 0)
-    assert fit_token_weights(rows, max_pages=3).counts["in article", "plain word"] == (3, 0)
+    assert fit_token_weights(rows).counts["in", "plain word"] == (5, 0)
+    assert fit_token_weights(rows, max_pages=3).counts["in", "plain word"] == (3, 0)
 
 
 def test_odd_rows_and_empty_table(spark):
@@ -125,8 +125,51 @@ def test_sample_pages_give_their_articles(spark, larger_sample):
     )
 
 
-def test_held_out_sample_pages_without_their_labels(spark, larger_sample):
+@pytest.fixture(scope="module")
+def from_samples(spark, larger_sample):
     given = [row["html"] for row in sample_rows(larger_sample, "pages")]
-    weights = fit_token_weights(pages(spark, list(enumerate(given[::2]))))
-    for page in given[1::2]:
-        assert weights.main_text(page.replace("article>", "div>")) == article_text(page)
+    return fit_token_weights(pages(spark, list(enumerate(given[::2]))))
+
+
+def test_held_out_sample_pages_without_their_labels(from_samples, larger_sample):
+    for page in (row["html"] for row in sample_rows(larger_sample, "pages")[1::2]):
+        assert from_samples.main_text(page.replace("article>", "div>")) == article_text(page)
+
+
+POST = f"<article class='post comments-open'><h2>Title</h2><p>{STORY}</p></article>"
+SECTIONS = "".join(
+    f"<section id={name}><h2>Part</h2><p>{STORY}</p></section>"
+    for name in ("related-work", "market-share", "social-policy")
+)
+
+
+@pytest.mark.parametrize(
+    "middle, expected",
+    [
+        (
+            f"<article><h1>Title</h1><p>{STORY}</p>{SECTIONS}</article>",
+            f"Title\n{STORY}" + f"\nPart\n{STORY}" * 3,
+        ),
+        (f"<article>{SECTIONS}</article>", "\n".join([f"Part\n{STORY}"] * 3)),
+        (POST, f"Title\n{STORY}"),
+        (f"<div class=content-sidebar-wrap>{POST}<aside>More</aside></div>", f"Title\n{STORY}"),
+        (f"<form>{POST}<div class=comments><p>{STORY * 3}</div></form>", f"Title\n{STORY}"),
+        (f"<article><p>{'本文です。' * 190}</article><div>All rights kept</div>", "本文です。" * 190),
+        (f"<article><p>Closed now.</article><div class=comments>{STORY * 9}</div>", "Closed now."),
+        ("<article><h1>Only a title</h1></article>", "Only a title"),
+        ("<article></article>", ""),
+    ],
+)
+def test_no_single_word_in_the_markup_erases_an_article(from_samples, middle, expected):
+    around = "<body><nav><a href=/>Home</a></nav><div class=ad>Buy it now</div>{}<footer>Imprint"
+    assert from_samples.main_text(around.format(middle)) == expected
+
+
+def test_a_sites_own_class_names_are_learned_from_its_labels(spark):
+    def page(seed, tag):
+        patter = f"<div class=kasten><p>{prose(seed + 500, 90)}</div>"
+        return f"<body>{patter}<{tag} class=inhalt><p>{prose(seed, 20)}</{tag}>{patter}"
+
+    weights = fit_token_weights(pages(spark, [(n, page(n, "article")) for n in range(400)]))
+    unmarked = page(400, "div")
+    assert weights.main_text(unmarked) == prose(400, 20) != TokenWeights().main_text(unmarked)
