@@ -25,7 +25,6 @@ from tablewright.llm.staging import stage, stage_measured
 from tablewright.operators.combine import join_grouped
 
 MAX_EDITS = 1
-MIN_FUZZY_LENGTH = 20
 
 _BLOCKS = 16
 _SHORT_ENOUGH = 16
@@ -35,15 +34,15 @@ _CONTENT = ["hash", "second_hash"]
 
 
 def dedupe_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_length: int = MIN_FUZZY_LENGTH
+    documents: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_length: int = 0
 ) -> DataFrame:
     """The documents without each line that is within ``max_edits`` of an earlier line.
 
     Earlier means a lesser ``doc_id``, or further up in the same text; that line may itself be
     removed. Edits are Levenshtein's, on characters, after trimming spaces, tabs and carriage
-    returns. A line under ``min_fuzzy_length`` characters only matches its exact copies, as one
-    edit would change its meaning. Lines of any length count whole. With more than one edit, the
-    variants of a line that resembles another grow as its length to that power.
+    returns. Lines of any length count whole. Where one edit would change the meaning of a short
+    line, set ``min_fuzzy_length``: shorter lines then match only their exact copies. With more than
+    one edit, the variants of a line that resembles another grow as its length to that power.
 
     Every row stays and only ``text`` changes, to an empty string if no line is left. Blank lines
     and null texts stay as they are. A null id comes after all others. Rows equal in id and text

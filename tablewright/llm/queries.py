@@ -97,10 +97,10 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(
-    spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS
+    spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS, min_fuzzy_length: int = 0
 ) -> DataFrame:
     """Return every document without the lines that nearly repeat an earlier line."""
-    documents = dedupe_lines(read_table(spark, data_dir, "documents"), max_edits)
+    documents = dedupe_lines(read_table(spark, data_dir, "documents"), max_edits, min_fuzzy_length)
     return documents.withColumn("n_chars", F.length("text").cast("long"))
 
 

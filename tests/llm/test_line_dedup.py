@@ -63,7 +63,7 @@ def test_equals_comparing_all_pairs(spark, max_edits, min_fuzzy_length, most_wor
 
 def test_sample_equals_comparing_all_pairs(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample, "documents")]
-    expected = [(doc_id, text, len(text)) for doc_id, text in by_all_pairs(rows, 1, 20)]
+    expected = [(doc_id, text, len(text)) for doc_id, text in by_all_pairs(rows, 1, 0)]
     result = remove_repeated_lines(spark, sample)
     assert bag(result.select("doc_id", "text", "n_chars")) == bag(expected)
 
@@ -74,8 +74,8 @@ def test_odd_rows(spark):
         (1, None, None),
         (2, "", ""),
         (3, f"{notice}\n\nYes\n \n{notice}\r", f"{notice}\n\nYes\n "),
-        (4, "All rights reserved, 2025\nYet\n  Yes", "Yet"),
-        (4, "All rights reserved, 2025\nYet\n  Yes", "Yet"),
+        (4, "All rights reserved, 2025\nYet\n  Yes\nNo", "No"),
+        (4, "All rights reserved, 2025\nYet\n  Yes\nNo", "No"),
         (4, "Another text under a taken id", "Another text under a taken id"),
         (5, "All rights reserved, 2035", ""),
         (None, "Last of all\nOnly here", "Only here"),
@@ -94,9 +94,15 @@ def test_odd_rows(spark):
 def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
     lines = [f"line {number}" for number in range(100_000)]
     rows = documents(spark, [(1, "\n".join(lines[::3])), (2, "\n".join(lines))])
-    shortened = dedupe_lines(rows).where("doc_id = 2 and text != ''")
+    shortened = dedupe_lines(rows, min_fuzzy_length=20).where("doc_id = 2 and text != ''")
     assert shortened.first().text == "\n".join(line for at, line in enumerate(lines) if at % 3)
 
 
+def test_short_lines_match_like_any_other_unless_told_otherwise(spark):
+    rows = documents(spark, [(1, "Share this article\nShare this article!")])
+    assert dedupe_lines(rows).first().text == "Share this article"
+    assert dedupe_lines(rows, min_fuzzy_length=20).first().text.endswith("!")
+
+
 def test_empty_table(spark):
     assert dedupe_lines(documents(spark, [])).count() == 0
