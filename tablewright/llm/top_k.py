@@ -3,9 +3,11 @@
 The dimensions are cut into m slices. For a query, each slice of each batch of candidates is a local
 list of partial scores, and a score is the sum of a candidate's m entries.
 
-1. Each list nominates its best entries. Their k-th best score is a cutoff that the answer reaches.
-2. The cutoff is broadcast. A candidate that reaches it has an entry of at least cutoff / m, so the
-   lists report just those entries. An entry that is not reported is less, which bounds the score.
+1. Each list nominates the best entries of its longest vectors. Their k-th best score is a cutoff
+   that the answer reaches.
+2. The cutoff is broadcast. A candidate that reaches it is long enough to, and has an entry of at
+   least cutoff / m, so the lists report just those entries, for at most k candidates a batch. An
+   entry that is not reported is less, which bounds the score.
 3. Candidates whose bound still reaches the k-th best known score have their scores resolved.
 
 Queries go in blocks of bounded size. The first two phases scan the candidates where they lie.
@@ -31,7 +33,9 @@ QUERY_BLOCK_BYTES = 32 << 20
 _SCORES = "query long, vec_id long, score long"
 _SCORES_AT_ONCE = 1_000_000
 _EXACT_IN_DOUBLE = 2.0**53
-_GREATEST_SCORE = 2**62 - 1
+_LEAST_SCORE, _GREATEST_SCORE = -(2**63), 2**63 - 1
+_NOMINATING_SHARE = 4
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -55,8 +59,8 @@ def top_k_search(
     and ties go to the lesser id. With fewer than ``k`` candidates it gets all, perhaps none.
 
     Rows with a null id, vector or component take no part. Of rows with one id, that with the least
-    vector does. A short vector is filled with zeros, so an empty one scores 0. Scores saturate near
-    2**62 instead of overflowing. Other columns are ignored.
+    vector does. A short vector is filled with zeros, so an empty one scores 0. Scores are exact;
+    one beyond a long fails the job. Other columns are ignored, and an empty table gives no rows.
     """
     candidates, _, candidate_width = _usable_vectors(candidates)
     queries, count, query_width = _usable_vectors(queries)
@@ -121,7 +125,11 @@ class _Block:
 
     def nominate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The heads of the lists. Entries may be negative, so only whole scores make a cutoff."""
-        for queries, ids, partials, allowed in self._lists(batches):
+
+        def longest(queries: np.ndarray, norms: np.ndarray) -> int:
+            return max(len(norms) // _NOMINATING_SHARE, self.k + 1)
+
+        for queries, ids, partials, allowed in self._lists(batches, longest):
             depth = min(self.k + 1, len(ids))
             is_head = np.zeros_like(allowed)
             for partial in partials:
@@ -133,20 +141,27 @@ class _Block:
         self, batches: Iterator[pa.RecordBatch], cutoffs: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
         """An upper bound on the score of each candidate that has an entry at the threshold."""
-        for queries, ids, partials, allowed in self._lists(batches):
-            thresholds = -(-cutoffs[queries] // self.slices)
-            is_reported = (partials >= thresholds[:, None]) & allowed
-            # Copies of one vector pass together. They are ranked here, rather than sent as pairs.
-            crowded = is_reported.any(axis=0).sum(axis=1) > max(8 * self.k, len(ids) // 16)
-            for row in np.flatnonzero(crowded):
-                winners = np.lexsort((ids, -partials[:, row].sum(axis=0), ~allowed[row]))[: self.k]
-                is_reported[:, row] = False
-                is_reported[:, row, winners] = True
-            rows, columns = np.nonzero(is_reported.any(axis=0))
-            seen = is_reported[:, rows, columns]
-            bounds = np.where(seen, partials[:, rows, columns], thresholds[rows] - 1).sum(axis=0)
-            batch = _scores(queries[rows], ids[columns], bounds)
-            yield batch.append_column("is_exact", pa.array(seen.all(axis=0)))
+        query_norms = _norms(self.queries.value[1]) * _ROUNDING_MARGIN
+
+        def long_enough(queries: np.ndarray, norms: np.ndarray) -> int:
+            needed = cutoffs[queries] / np.maximum(query_norms[queries], 1)
+            return np.count_nonzero(norms >= needed.min())
+
+        for queries, ids, partials, allowed in self._lists(batches, long_enough):
+            totals = partials.sum(axis=0)
+            reaches = (totals >= cutoffs[queries, None]) & allowed
+            # Copies of one vector pass together, but only k of a batch can be in the answer.
+            for row in np.flatnonzero(reaches.sum(axis=1) > self.k):
+                rivals = np.flatnonzero(reaches[row])
+                order = np.lexsort((ids[rivals], ~totals[row, rivals].astype(np.int64)))
+                reaches[row, rivals[order[self.k :]]] = False
+            rows, columns = np.nonzero(reaches)
+            entries, thresholds = partials[:, rows, columns], cutoffs[queries[rows]] // self.slices
+            seen = entries >= thresholds
+            bounds = np.where(seen, entries, thresholds - 1).sum(axis=0)
+            is_exact = seen.all(axis=0) & (bounds <= _GREATEST_SCORE)
+            batch = _scores(queries[rows], ids[columns], np.minimum(bounds, _GREATEST_SCORE))
+            yield batch.append_column("is_exact", pa.array(is_exact))
 
     def resolve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The exact scores of candidates for the ``queries`` that are listed beside them."""
@@ -161,39 +176,42 @@ class _Block:
                 partials = self._partials(np.vecdot, query_vectors[queries], vectors[rows])
                 yield _scores(queries, ids[rows], partials.sum(axis=0))
 
-    def _lists(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Some queries, some candidates' ids, their partial scores, and which pairs count."""
+    def _lists(
+        self, batches: Iterator[pa.RecordBatch], depth: Callable[[np.ndarray, np.ndarray], int]
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Some queries, some candidates' ids, their partial scores, and which pairs count.
+
+        ``depth`` says, from the queries and a batch's norms, how many of its longest to score.
+        """
         query_ids, query_vectors = self.queries.value
         for batch in filter(len, batches):
-            ids = batch["vec_id"].to_numpy()
             vectors = _matrix(batch["vector"], query_vectors.shape[1])
-            step = max(_SCORES_AT_ONCE // len(ids), 1)
+            norms, step = _norms(vectors), max(_SCORES_AT_ONCE // len(batch), 1)
+            by_length = np.argsort(-norms)
+            ids, vectors = batch["vec_id"].to_numpy()[by_length], vectors[by_length]
             for first in range(0, len(query_ids), step):
                 queries = np.arange(first, min(first + step, len(query_ids)))
-                partials = self._partials(np.inner, query_vectors[queries], vectors)
-                yield queries, ids, partials, query_ids[queries, None] != ids
+                if count := depth(queries, norms):
+                    partials = self._partials(np.inner, query_vectors[queries], vectors[:count])
+                    yield queries, ids[:count], partials, query_ids[queries, None] != ids[:count]
 
     def _partials(self, multiply: Callable, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        sliced = zip(np.array_split(left, self.slices, 1), np.array_split(right, self.slices, 1))
-        limit = _GREATEST_SCORE // self.slices
-        return np.stack([_exact_product(multiply, *pair, limit) for pair in sliced])
+        """Exact inner products per slice, in the fastest type that holds their sum."""
+        greatest = _norms(left).max(initial=0) * _norms(right).max(initial=0) * _ROUNDING_MARGIN
+        whole = np.int64 if greatest * self.slices < _GREATEST_SCORE else object
+        kind = float if greatest < _EXACT_IN_DOUBLE else whole
+        sliced = (np.array_split(side.astype(kind), self.slices, 1) for side in (left, right))
+        return np.stack(list(map(multiply, *sliced))).astype(whole)
 
 
-def _exact_product(
-    multiply: Callable, left: np.ndarray, right: np.ndarray, limit: int
-) -> np.ndarray:
-    """Integer inner products within ``limit``, in the faster doubles wherever these are exact."""
-    doubles = left.astype(float), right.astype(float)
-    estimate = multiply(*doubles)
-    greatest_term = np.abs(doubles[0]).max(initial=0) * np.abs(doubles[1]).max(initial=0)
-    if greatest_term * left.shape[1] < _EXACT_IN_DOUBLE:
-        return estimate.astype(np.int64)
-    saturated = np.where(estimate < 0, -limit, limit)
-    return np.where(np.abs(estimate) < limit, multiply(left, right), saturated)
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(float), axis=1)
 
 
 def _scores(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"query": queries, "vec_id": ids, "score": scores})
+    if not _LEAST_SCORE <= scores.min(initial=0) <= scores.max(initial=0) <= _GREATEST_SCORE:
+        raise OverflowError("An inner product is beyond the range of a long")
+    return pa.record_batch({"query": queries, "vec_id": ids, "score": scores.astype(np.int64)})
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

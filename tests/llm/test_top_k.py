@@ -2,9 +2,10 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tablewright.llm import sql
+from tablewright.llm import sql, top_k
 from tablewright.llm.queries import nearest_embeddings
 from tablewright.llm.top_k import quantize, top_k_search
 from tests.llm.support import table, with_clashes
@@ -40,10 +41,22 @@ def test_odd_rows(spark):
     assert bag(top_k_search(rows, rows, 5)) == bag(by_all_pairs(usable, usable, 5))
 
 
-def test_scores_saturate(spark):
-    rows = vectors(spark, [(1, [2**62] * 2), (2, [2**62] * 2), (3, [-(2**62)] * 2)])
-    found = tuples(top_k_search(rows.where("vec_id = 1"), rows, 2).orderBy("rank"))
-    assert found == [(1, 1, 2, 2**62 - 2), (1, 2, 3, 2 - 2**62)]
+def test_scores_are_exact_up_to_the_ends_of_a_long_and_fail_beyond(spark):
+    queries = [(0, [2 * 10**9, 2 * 10**9])]
+    rows = list(enumerate([[2 * 10**9], [3 * 10**9 + 1], [2**62, 7 - 2**62], [0, -(2**32)]], 1))
+    found = top_k_search(vectors(spark, queries), vectors(spark, rows), 3)
+    assert bag(found) == bag(by_all_pairs(queries, rows, 3))
+    with pytest.raises(PythonException, match="beyond the range of a long"):
+        top_k_search(vectors(spark, queries), vectors(spark, [(1, [2**62, 0])]), 3)
+
+
+def test_few_pairs_are_staged_and_short_vectors_lose_no_match(spark, monkeypatch):
+    draw, sizes, stage = random.Random(0), [], top_k.stage
+    rows = [(at, [draw.randint(-9, 9) * (at % 50) for _ in range(16)]) for at in range(6000)]
+    monkeypatch.setattr(top_k, "stage", lambda step: sizes.append(step.count()) or stage(step))
+    found = top_k_search(vectors(spark, rows[::299]), vectors(spark, rows), 5)
+    assert bag(found) == bag(by_all_pairs(rows[::299], rows, 5))
+    assert max(sizes) < 5 * found.count()
 
 
 def test_empty_tables(spark):
