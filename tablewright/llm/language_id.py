@@ -9,6 +9,7 @@ a penalty.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 256
 LANGUAGE_PENALTY = 10.0
 MIN_CONFIDENCE = 0.5
 
 _ORDERS = 4
 _BUCKET_BITS = 18
+_DENSE_LANGUAGES = 32
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _BACKGROUND_WEIGHT = 0.02
 _STRETCH_LETTERS = 32
@@ -45,13 +46,14 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each n-gram bucket (row) in each language (column): 1 MB a language.
+    """Per language, the n-gram buckets that it has used and their ``shares``: 8 bytes for each.
 
-    A last column, in which all n-grams are equally likely, stands for any other language.
+    ``background`` has the share of every bucket in all languages together.
     """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    shares: list[tuple[np.ndarray, np.ndarray]]
+    background: np.ndarray
 
     def identify(self, text: Column, penalty: float = LANGUAGE_PENALTY) -> Column:
         """What a whole text of any length is written in, as a struct.
@@ -89,35 +91,52 @@ class LanguageModel:
         return mixture[0][0], score, confidence, mixture
 
     def _stretch_likelihoods(self, buckets: np.ndarray) -> np.ndarray:
+        """A row per stretch, a column per language, and a last one for any other language."""
+        if len(self.languages) <= _DENSE_LANGUAGES:
+            tables = [self._whole_table]
+        else:
+            used, buckets = np.unique(buckets, return_inverse=True)
+            tables = (column[:, None] for column in self._log_probabilities(used))
+        starts = np.arange(0, buckets.shape[1], _STRETCH_LETTERS)
+        by_letter = (table.take(buckets, axis=0).sum(axis=0) for table in tables)
         # The n-grams that start at one letter overlap, so they are averaged and not summed.
-        by_letter = self.log_probabilities.take(buckets, axis=0).sum(axis=0)
-        return np.add.reduceat(by_letter, np.arange(0, len(by_letter), _STRETCH_LETTERS)) / _ORDERS
+        return np.hstack([np.add.reduceat(logs, starts) for logs in by_letter]) / _ORDERS
+
+    @cached_property
+    def _whole_table(self) -> np.ndarray:
+        every_bucket = np.arange(2**_BUCKET_BITS, dtype=np.uint32)
+        return np.stack(list(self._log_probabilities(every_bucket)), axis=1)
+
+    def _log_probabilities(self, buckets: np.ndarray) -> Iterator[np.ndarray]:
+        # Smoothing towards all languages makes an n-gram that none has seen speak for none.
+        floor = _BACKGROUND_WEIGHT * self.background[buckets]
+        for seen, shares in self.shares:
+            places = np.searchsorted(seen[:-1], buckets)
+            own = np.where(seen[places] == buckets, shares[places], 0)
+            yield np.log((1 - _BACKGROUND_WEIGHT) * own + floor)
+        yield np.full_like(floor, -math.log(2**_BUCKET_BITS))
 
 
 def fit_language_model(examples: DataFrame) -> LanguageModel:
     """Count the n-grams of every ``text`` under its ``lang``.
 
     Rows that lack either teach nothing, repeated rows count again, and other columns are ignored.
-    Only the counts per language and bucket are collected, so `MOST_LANGUAGES` bounds the model;
-    more labels than that are an error.
+    Only the counts per language and bucket are collected, so a language takes at most 2 MB of the
+    model, and one with little text far less. An empty table gives a model without languages.
     """
     labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
-    names = examples.select("lang").dropna().distinct()
-    if names.count() > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     tallies = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
     totals = tallies.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
+    totals = totals.sort_by([("lang", "ascending"), ("bucket", "ascending")])
 
-    languages = pc.unique(totals["lang"]).sort()
-    counts = np.zeros((2**_BUCKET_BITS, len(languages)), np.float32)
-    columns = pc.index_in(totals["lang"], languages).to_numpy()
-    counts[totals["bucket"].to_numpy(), columns] = totals["count"].to_numpy()
-    own = counts / counts.sum(axis=0, dtype=float).astype(np.float32)
-    # Smoothing towards all languages makes an n-gram that none has seen speak for none.
-    background = (own.sum(axis=1, keepdims=True) + 1 / len(own)) / (len(languages) + 1)
-    smoothed = (1 - _BACKGROUND_WEIGHT) * own + _BACKGROUND_WEIGHT * background
-    foreign = np.full_like(background, 1 / len(own))
-    return LanguageModel(languages.to_pylist(), np.log(np.hstack([smoothed, foreign])))
+    sizes, shares = pc.value_counts(totals["lang"]).to_pylist(), []
+    background = np.full(2**_BUCKET_BITS, 2.0**-_BUCKET_BITS, np.float32)
+    for size in sizes:
+        own, totals = totals[: size["counts"]], totals[size["counts"] :]
+        seen, counts = own["bucket"].to_numpy(), own["count"].to_numpy()
+        shares.append((seen.astype(np.uint32), (counts / counts.sum()).astype(np.float32)))
+        background[seen] += shares[-1][1]
+    return LanguageModel([size["values"] for size in sizes], shares, background / (len(sizes) + 1))
 
 
 def keep_identified(
@@ -125,8 +144,10 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, of which more than ``min_confidence`` is in their selected languages.
 
-    Null texts and texts without letters go, and so do all rows under a model without languages.
+    Null texts and texts without letters go. A model without languages can reject no other.
     """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     return documents.where(model.identify(F.col("text"))["confidence"] > min_confidence)
 
 
