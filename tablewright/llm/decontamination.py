@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows
 from tablewright.llm.staging import stage, stage_measured
+from tablewright.operators.combine import join_grouped
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -28,20 +29,23 @@ _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum(
 
 @dataclass(frozen=True)
 class Overlap:
-    """What a corpus shares with a benchmark, as `find_overlap` returns it."""
+    """What a corpus shares with a benchmark, as `find_overlap` returns it.
+
+    ``windows`` has each occurrence of a window once, however many of ``item_windows`` hold it.
+    """
 
     documents: DataFrame
     word_counts: DataFrame
     windows: DataFrame
+    item_windows: DataFrame
 
     def spans(self) -> DataFrame:
         """``doc_id``, ``item_id``, ``first_word`` (from 0) and ``n_words`` of each maximal span."""
         owner = ["doc_id", *DOCUMENT_KEY, "item_id"]
         in_order = Window.partitionBy(*owner).orderBy("start", "end")
         is_new = F.coalesce(F.col("start") > _reach(owner), F.lit(True))
-        numbered = self.windows.withColumn("is_new", is_new).withColumn(
-            "span", F.count_if("is_new").over(in_order)
-        )
+        by_item = self.windows.join(self.item_windows, "window").withColumn("is_new", is_new)
+        numbered = by_item.withColumn("span", F.count_if("is_new").over(in_order))
         spans = numbered.groupBy(*owner, "span").agg(
             F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words")
         )
@@ -50,10 +54,14 @@ class Overlap:
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_words``, ``n_hit`` words and the sorted ``item_ids``."""
         fresh_words = F.col("end") - F.least("end", F.greatest("start", _reach(DOCUMENT_KEY)))
-        hits = (
-            self.windows.withColumn("fresh_words", fresh_words)
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.sum("fresh_words").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
+        covered = self.windows.select(*DOCUMENT_KEY, "window", fresh_words.alias("fresh_words"))
+        used = covered.groupBy(*DOCUMENT_KEY, "window").agg(F.sum("fresh_words").alias("words"))
+        owners = self.item_windows.groupBy("window").agg(F.collect_set("item_id").alias("items"))
+        # A window's words are counted with the first of its items only.
+        listed = join_grouped(used, owners, "window").select("*", F.posexplode_outer("items"))
+        hits = listed.groupBy(*DOCUMENT_KEY).agg(
+            F.sum(F.when(F.zeroifnull("pos") == 0, F.col("words"))).alias("n_hit"),
+            F.collect_set("col").alias("item_ids"),
         )
         return self.word_counts.join(hits, DOCUMENT_KEY, "left").select(
             "doc_id",
@@ -114,9 +122,8 @@ def find_overlap(
     return Overlap(
         documents,
         word_counts=found.where("is_first").select("doc_id", *DOCUMENT_KEY, "n_words"),
-        windows=stage(
-            candidates.join(test_windows.select("window", "item_id"), "window").drop("window")
-        ),
+        windows=stage(candidates.join(test_windows, "window", "left_semi")),
+        item_windows=test_windows.select("window", "item_id"),
     )
 
 

@@ -92,6 +92,14 @@ def test_odd_rows_spans_and_clean_documents(spark):
     assert bag(clean.select("doc_id", "text")) == bag([(1, None), (2, ""), (3, nine)])
 
 
+def test_a_stem_that_many_items_share_is_staged_once_per_use(spark):
+    stem = prose(1, 10)
+    items = [(number, f"{stem} {prose(number + 2, 3)}") for number in range(500)]
+    overlap = find_overlap(documents(spark, [(1, f"{stem} 0 " * 2000)]), benchmark(spark, items))
+    assert overlap.windows.count() == 2000
+    assert tuples(overlap.report()) == [(1, 22_000, 20_000, list(range(500)))]
+
+
 def test_empty_tables(spark):
     some, none = [(1, "some words")], []
     assert not find_overlap(documents(spark, none), benchmark(spark, some)).report().count()
