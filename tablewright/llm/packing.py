@@ -164,12 +164,18 @@ def fill_sequences(pieces: DataFrame, tokens: DataFrame) -> DataFrame:
     """The planned sequences themselves, from the ``doc_id`` and ``ids`` of each document.
 
     A row has ``bin_id``, the unpadded ``ids``, and the ``doc_ids`` and ``starts`` of its pieces,
-    from which a trainer builds its attention mask.
+    from which a trainer builds its attention mask. Repeated rows of ``tokens`` count once. The job
+    fails if an id has not exactly its planned number of tokens, as when it is null, is missing from
+    ``tokens``, or was planned for several texts. An empty plan gives no rows.
     """
     cuts = pieces.groupBy("doc_id").agg(
-        F.collect_list(F.struct("bin_id", "bin_offset", "doc_offset", "n_tokens")).alias("cuts")
+        F.collect_list(F.struct("bin_id", "bin_offset", "doc_offset", "n_tokens")).alias("cuts"),
+        F.sum("n_tokens").alias("planned"),
     )
-    placed = tokens.select("doc_id", "ids").join(cuts, "doc_id").select("*", F.inline("cuts"))
+    given = cuts.join(tokens.select("doc_id", "ids").dropDuplicates(["doc_id"]), "doc_id", "left")
+    complaint = F.format_string("Document %s has not its %s planned tokens", "doc_id", "planned")
+    checked = F.when(F.size("ids") == F.col("planned"), F.col("cuts"))
+    placed = given.select("doc_id", "ids", F.inline(checked.otherwise(F.raise_error(complaint))))
     own_ids = F.slice("ids", (F.col("doc_offset") + 1).cast("int"), F.col("n_tokens").cast("int"))
     held = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "ids"))).alias("held")
     bins = placed.withColumn("ids", own_ids).groupBy("bin_id").agg(held)

@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tablewright.llm.corpus import read_table
 from tablewright.llm.packing import best_fit, fill_sequences, pack_documents, pack_sequences
@@ -123,6 +125,31 @@ def test_planned_sequences_are_filled_from_a_token_store(spark, output, vocabula
     ]
 
 
+@pytest.mark.parametrize("other_id", [1, None])
+def test_a_plan_that_the_tokens_cannot_fill_fails(spark, output, vocabulary, other_id):
+    rows = [(1, "a", "one two three"), (other_id, "b", "four")]
+    texts = table(spark, rows, "doc_id long, source string, text string")
+    store = write_token_store(texts, output, vocabulary, end_id=2)
+    with pytest.raises(PySparkException, match="planned tokens"):
+        fill_sequences(pack_documents(texts, vocabulary), store.fetch(texts)).collect()
+
+
+def test_the_job_equals_trying_every_bin_for_every_piece(spark, sample, vocabulary):
+    rows = read_table(spark, sample, "documents")
+    sized = tuples(rows.select("doc_id", "source", "text", vocabulary.count_tokens(rows.text) + 1))
+    whole, bins = [(doc_id,) for doc_id, *_, size in sized for _ in range(size // 2048)], []
+    for doc_id, source, text, size in sorted(sized, key=lambda row: (-(row[3] % 2048), row[0])):
+        if tail := size % 2048:
+            fitting = (b for b in bins if b[0] >= tail and not b[1] & {source, text})
+            room, marks, held = chosen = min(fitting, key=lambda b: b[0], default=(2048, set(), ()))
+            bins = [b for b in bins if b is not chosen]
+            bins.append((room - tail, marks | {source, text}, (*held, doc_id)))
+    found = defaultdict(tuple)
+    for piece in pack_training_sequences(spark, sample).orderBy("bin_offset").collect():
+        found[piece.bin_id] += (piece.doc_id,)
+    assert bag(list(found.values())) == bag(whole + [held for *_, held in bins])
+
+
 def test_sample_is_packed_tightly(spark, larger_sample, vocabulary):
     rows = read_table(spark, larger_sample, "documents")
     tokens = dict(tuples(rows.select("doc_id", vocabulary.count_tokens(rows.text) + 1)))
