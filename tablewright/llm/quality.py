@@ -61,7 +61,7 @@ class RuleEnsemble:
 
         Only the statistics that a rule uses are computed, over the whole text. A null text scores
         as an empty one. Every row stays, equal texts score alike, and no other column plays a
-        part; one named ``score`` is replaced.
+        part; one named ``score`` is replaced. An empty table gives no rows.
         """
         statistics = text_statistics(F.col("text"))
         used = sorted({condition.statistic for rule in self.weights for condition in rule})

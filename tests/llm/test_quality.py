@@ -1,9 +1,13 @@
 import math
+import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import queries
+from tablewright.llm.corpus import in_fold, read_table
 from tablewright.llm.quality import Condition, RuleEnsemble, fit_rule_ensemble
 from tablewright.llm.queries import score_quality
 from tablewright.llm.text_statistics import text_statistics
@@ -81,6 +85,55 @@ def test_without_a_telling_rule_the_base_rate_stands(spark, taught, max_examples
     assert rules.score(documents(spark, [])).count() == 0
 
 
+def plain_statistics(text):
+    words, lines = text.encode().split(), [line for line in text.split("\n") if line]
+    n_words, n_lines, size = (max(len(parts), 1) for parts in (words, lines, text))
+    classes = {
+        "capital": str.isupper,
+        "digit": "0123456789".count,
+        "pause": ".,;:".count,
+        "exclamation": "!?".count,
+        "symbol": "#$%&*+/<=>@[\\]^_`{|}~".count,
+    }
+    return {f"{name}_share": sum(map(is_one, text)) / size for name, is_one in classes.items()} | {
+        "words": len(words),
+        "characters_per_word": len(text) / n_words,
+        "words_per_line": len(words) / n_lines,
+        "distinct_word_share": len(set(words)) / n_words,
+        "vocabulary_growth": math.log(len(set(words)) + 2) / math.log(len(words) + 2),
+        "echoed_word_share": sum(one == other for one, other in pairwise(words[1:])) / n_words,
+        "distinct_line_share": len(set(lines)) / n_lines,
+        "finished_line_share": len(re.findall(r'[.!?"]\r?$', text, re.MULTILINE)) / n_lines,
+    }
+
+
+def test_scores_are_the_rules_applied_by_hand_and_ignore_held_out_labels(
+    spark, sample, tmp_path, monkeypatch
+):
+    fitted = []
+
+    def fit(*examples):
+        fitted.append(fit_rule_ensemble(*examples))
+        return fitted[-1]
+
+    def by_hand(text):
+        figures, log_odds = plain_statistics(text), fitted[0].intercept
+        for rule, weight in fitted[0].weights.items():
+            log_odds += weight * all((figures[name] > bar) == above for name, above, bar in rule)
+        return 1 / (1 + math.exp(-log_odds))
+
+    monkeypatch.setattr(queries, "fit_rule_ensemble", fit)
+    scores = dict(tuples(score_quality(spark, sample).select("doc_id", "score")))
+    expected = {row["doc_id"]: by_hand(row["text"]) for row in sample_rows(sample, "documents")}
+    assert fitted[0].weights and scores == pytest.approx(expected)
+
+    flipped = F.when(in_fold(0, 5), 1 - F.col("quality")).otherwise(F.col("quality"))
+    scrambled = read_table(spark, sample, "labels").withColumn("quality", flipped)
+    scrambled.write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    assert dict(tuples(score_quality(spark, str(tmp_path)).select("doc_id", "score"))) == scores
+
+
 def test_held_out_accuracy(spark, larger_sample):
     truth = {row["doc_id"]: row["quality"] for row in sample_rows(larger_sample, "labels")}
     rows = tuples(score_quality(spark, larger_sample))

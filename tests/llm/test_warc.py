@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 from datetime import UTC, datetime
+from email import message_from_bytes
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tablewright.llm import sql
 from tablewright.llm.queries import archive_pages
 from tablewright.llm.staging import stage
 from tablewright.llm.warc import archived_pages, assemble_captures, read_warc, write_warc
-from tests.llm.support import prose, table, with_clashes
+from tests.llm.support import prose, sample_rows, table, with_clashes
 from tests.support import NO_BROADCAST, assert_matches_sql, bag, settings
 
 
@@ -25,6 +26,27 @@ def record(kind, name, *concurrent_to):
     return f"{head}Content-Length: 2\r\n\r\nhi\r\n\r\n".encode()
 
 
+def test_another_parser_finds_every_page_in_the_written_records(spark, sample, output):
+    archive_pages(spark, sample, output)
+    rest = b"".join(gzip.decompress(file.read_bytes()) for file in Path(output).glob("*.warc.gz"))
+    records = {}
+    while rest:
+        head, _, rest = rest.partition(b"\r\n\r\n")
+        version, _, fields = head.partition(b"\r\n")
+        header = message_from_bytes(fields)
+        size = int(header["Content-Length"])
+        assert version == b"WARC/1.1" and rest[size : size + 4] == b"\r\n\r\n"
+        records[header["WARC-Record-ID"]], rest = (header, rest[:size]), rest[size + 4 :]
+
+    found = []
+    for name, (header, _) in records.items():
+        assert set(header.get_all("WARC-Concurrent-To", [])) <= records.keys()
+        if header["WARC-Type"] in ("response", "revisit"):
+            _, response = records[header.get("WARC-Refers-To", name)]
+            found.append((header["WARC-Target-URI"], response.partition(b"\r\n\r\n")[2].decode()))
+    assert bag(found) == bag([(row["url"], row["html"]) for row in sample_rows(sample, "pages")])
+
+
 def test_odd_pages_round_trip_with_revisits(spark, output):
     large, small, long = "é" * 500, "x" * 999, prose(1, 300_000)
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
