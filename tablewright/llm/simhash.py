@@ -46,14 +46,21 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     The least id stays, a null id counting as the greatest. Of repeated rows, one stays. The texts
     are joined only to the keys that lose rows, so they need no shuffle while those are few.
+
+    Once repeated lines are gone, what is left of a near copy no longer resembles its model. So
+    ``uncut`` may give the ``doc_id`` and ``text`` from before: a document also links through the
+    fingerprint of a text there that has its id and all its lines.
     """
-    members = _group_members(documents, shingle_words, radius)
+    members = _group_members(documents, shingle_words, radius, uncut)
     key = F.struct(*DOCUMENT_KEY)
     groups = members.groupBy("group").agg(F.min(key).alias("first"), F.count("*").alias("rows"))
     losers, figures = stage_measured(
@@ -170,12 +177,23 @@ def _spanning_forest(fingerprints: np.ndarray, radius: int) -> Iterator[tuple[in
             yield from zip(reached, repeat(root))
 
 
-def _group_members(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+def _group_members(
+    documents: DataFrame, shingle_words: int, radius: int, uncut: DataFrame | None = None
+) -> DataFrame:
     """Each row's id, key and fingerprint, and ``group``, the least fingerprint connected to it."""
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    rows = stage(documents.select("doc_id", *document_key(), fingerprint))
-    distinct = spread(stage(rows.select("fingerprint").distinct()))
-    roots = connected_components(hamming_links(distinct, radius)).toDF("fingerprint", "root")
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    extra = [] if uncut is None else [lines.alias("lines")]
+    rows = stage(documents.select("doc_id", *document_key(), fingerprint, *extra))
+    aliases = rows.select("fingerprint", F.col("fingerprint").alias("former")).limit(0)
+    if uncut is not None:
+        before = uncut.select("doc_id", fingerprint.alias("former"), lines.alias("former_lines"))
+        remnants = rows.join(stage(before.distinct()), "doc_id").where("fingerprint != former")
+        remnants = remnants.where(F.size(F.array_except("lines", "former_lines")) == 0)
+        aliases = stage(remnants.select("fingerprint", "former").distinct())
+    distinct = spread(stage(rows.select("fingerprint").union(aliases.select("former")).distinct()))
+    links = hamming_links(distinct, radius).union(aliases)
+    roots = connected_components(links).toDF("fingerprint", "root")
     return rows.join(roots, "fingerprint", "left").withColumn(
         "group", F.coalesce("root", "fingerprint")
     )
