@@ -18,6 +18,7 @@ from tablewright.llm.simhash import drop_near_duplicates
 from tablewright.llm.staging import frugal_settings
 from tablewright.llm.tokenization import Vocabulary
 from tablewright.scratch import intermediates_scope
+from tablewright.sources.folder import Folder
 from tablewright.sources.warehouse import Warehouse
 
 _PROGRESS = "corpus_pipeline"
@@ -27,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are not recognizably in the languages of the labelled ones.
 
     Null texts and texts without letters go. A document with a null ``lang`` is judged by its text
-    like any other; if no document has a ``lang``, none is recognized. Repeated rows fare alike.
+    like any other; if no document has a ``lang``, all texts with a letter stay. Texts of any length
+    are read whole, a tie between languages drops nothing, and repeated rows fare alike.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -35,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that nearly repeat an earlier one, and update ``n_chars``.
 
-    Documents that are null or left blank go. Repeated rows fare alike.
+    Of tied lines, that of the least id and then the uppermost stays. Texts and lines of any length
+    count whole. Documents that are null or left blank go. Repeated rows fare alike.
     """
     shortened = dedupe_lines(docs).where(F.col("text").rlike(r"\S"))
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
@@ -44,15 +47,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the least id, a null id last.
 
-    Null and blank texts are one group.
+    Texts of any length count whole, both as they are and, if lines were cut from them, as they are
+    in the input folder. Null and blank texts are one group, and of repeated rows one stays.
     """
-    return drop_near_duplicates(docs)
+    has_input = Folder(spark, sf_dir).exists("documents.parquet")
+    uncut = read_table(spark, sf_dir, "documents") if has_input else None
+    return drop_near_duplicates(docs, uncut=uncut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words, or a whole item, with the benchmark.
 
-    Null and empty texts are clean, and repeated rows fare alike.
+    Texts of any length are searched whole, and each is judged alone, so there are no ties. Null and
+    empty texts are clean, and repeated rows fare alike.
     """
     return find_overlap(docs, read_table(spark, sf_dir, "benchmark")).clean_documents()
 
@@ -60,7 +67,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in a training sequence, with a row per piece.
 
-    A null or empty text takes its end token, and a repeated row is placed once.
+    A long text fills as many sequences as it needs, and a null or empty one takes its end token. Of
+    equally long pieces, that of the lesser id is placed first. A repeated row is placed once.
     """
     return pack_documents(docs, Vocabulary.load(spark))
 
