@@ -46,6 +46,22 @@ def test_each_stage_removes_its_own_kind(spark, folder):
     assert {piece.doc_id for piece in pieces.collect()} == {1, 8, None}
 
 
+def test_a_near_copy_goes_though_line_dedup_left_only_a_remnant_of_it(spark, folder):
+    story = "\n".join(prose(seed, 200) for seed in range(10, 60))
+    texts = [(1, f"{story}\n{prose(2, 6)}"), (2, f"{story}\n{prose(3, 6)}"), (3, prose(4, 50))]
+    # The input's third text is a near copy too, but not the one that the stages were given.
+    exported = [*texts[:2], (3, story)]
+    table(spark, exported, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    _, _, cut, deduped, *_ = results(spark, texts, folder)
+    assert cut.where("doc_id = 2").first().text == prose(3, 6)
+    assert bag(deduped.select("doc_id")) == bag([(1,), (3,)])
+
+
+def test_an_unlabelled_corpus_does_not_vanish(spark, folder):
+    rows = table(spark, [(1, prose(1, 9), None, None, None), (2, "", None, "s", 0)], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, rows, folder).count() == 1
+
+
 def test_an_empty_table_passes_every_stage(spark, folder):
     assert [step.count() for step in results(spark, [], folder)] == [0] * 6
 
