@@ -49,6 +49,18 @@ class Selection:
         spans = {key: (found[f"min {key}"], found[f"max {key}"]) for key in whole}
         return cls(stored, found["count"], {k: None if None in s else s for k, s in spans.items()})
 
+    @classmethod
+    def of_few(cls, rows: DataFrame, key: str) -> "Selection":
+        """Like `of` for an integer key, but up to `MOST_PUSHED_KEYS` rows are not even stored."""
+        head = rows.limit(MOST_PUSHED_KEYS + 1).toArrow()
+        if len(head) > MOST_PUSHED_KEYS:
+            return cls.of(rows, key)
+        values = sorted(head[key].drop_null().unique().to_pylist())
+        held = rows.sparkSession.createDataFrame(head, rows.schema)
+        if not values:
+            return cls(held, len(head), {key: None})
+        return cls(held, len(head), {key: (values[0], values[-1])}, {key: _among(key, values)})
+
     def sift(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of a table whose key is selected, and perhaps some others. None is shuffled."""
         if key not in self.spans:
@@ -71,12 +83,9 @@ class Selection:
         return nearby.join(keys, list(key), "left_semi").select(table.columns)
 
     def _scan_filter(self, key: str) -> Column:
-        """As SQL text, since ``isin`` would call into the JVM once per key."""
         keys = self.rows.select(key).dropna()
         if self.count <= MOST_PUSHED_KEYS:
-            values = sorted({value for (value,) in keys.collect()})
-            is_listed = F.expr(f"`{key}` IN ({', '.join(map(str, values))})")
-            return _within(key, list(zip(values, values))) & is_listed
+            return _among(key, sorted({value for (value,) in keys.collect()}))
         least, greatest = self.spans[key]
         cell = F.shiftright(key, max((greatest - least).bit_length() - _CELL_BITS, 0))
         cells = keys.groupBy(cell).agg(F.min(key), F.max(key)).collect()
@@ -102,6 +111,12 @@ def covering_ranges(ranges: Sequence[tuple[int, int]], most: int) -> list[tuple[
     return [(ranges[first][0], ranges[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, 0])]
 
 
+def _among(key: str, values: Sequence[int]) -> Column:
+    """As SQL text, since ``isin`` would call into the JVM once per value."""
+    is_listed = F.expr(f"`{key}` IN ({', '.join(map(str, values))})")
+    return _within(key, list(zip(values, values))) & is_listed
+
+
 def _within(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
     fewer = covering_ranges(ranges, MOST_PUSHED_RANGES)
     return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in fewer))

@@ -20,7 +20,7 @@ def lines_of_few_orders(shop: Tables, orders: DataFrame) -> DataFrame:
     """
     if LINES_BY_MONTH not in shop:
         return join_reduced(shop["shop_order_items"], orders, "order_id")
-    selected = Selection.of(orders, "order_id")
+    selected = Selection.of_few(orders, "order_id")
     return selected.sift(shop["shop_order_items"], "order_id").join(selected.rows, "order_id")
 
 

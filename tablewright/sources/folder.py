@@ -5,6 +5,9 @@ from posixpath import basename
 
 from pyspark.sql import SparkSession
 
+# A longer answer from the JVM takes two packets, and the second waits 40 ms for an acknowledgement.
+_BYTES_PER_CALL = 6000
+
 
 class Folder:
     """A folder, and the files below it addressed by relative name."""
@@ -50,7 +53,7 @@ class Folder:
     def read_bytes(self, name: str = "") -> bytes:
         stream = self._fs.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(_BYTES_PER_CALL), b""))
         finally:
             stream.close()
 
