@@ -30,6 +30,7 @@ JOBS = (
     summary.materialize_sales_summary,
     summary.estimate_sales_rollup,
     upkeep.refresh_sales_summary,
+    upkeep.sales_summary_corrections,
     upkeep.compact_sales_summary,
     upkeep.audit_sales_summary_drift,
     loading.load_shop_tables,
@@ -71,6 +72,7 @@ JOBS = (
     unpacking.explode_book_orders,
     dependencies.check_book_dependencies,
     dependencies.discover_book_dependencies,
+    dependencies.discover_all_book_dependencies,
     dependencies.score_near_dependencies,
     dependencies.find_candidate_keys,
     dependencies.audit_lossless_split,

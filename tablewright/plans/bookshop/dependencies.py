@@ -33,14 +33,19 @@ def check_book_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_book_dependencies(
-    spark: SparkSession, data_dir: str, most_columns: int = 2
+    spark: SparkSession, data_dir: str, most_columns: int | None = 2
 ) -> DataFrame:
-    """Every minimal dependency that holds in the data, accidental ones included."""
+    """Every minimal dependency of up to ``most_columns`` columns, accidental ones included."""
     found = discover_dependencies(materialize(distinct_lines(spark, data_dir)), most_columns)
     rows = [(",".join(sorted(d.determinant)), d.dependent) for d in found]
     return inline_table(spark, rows, "determinant string, dependent string")
 
 
+def discover_all_book_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minimal dependency that holds in the data, however many columns it takes."""
+    return discover_book_dependencies(spark, data_dir, most_columns=None)
+
+
 def score_near_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of columns, the lines to remove for the first to determine the second."""
     lines = materialize(distinct_lines(spark, data_dir))

@@ -56,6 +56,16 @@ MONTHLY_CATEGORY_SALES = summary_of(sold_lines())
 
 CHANGED_MONTHLY_SALES = summary_of(sold_lines(f"({CHANGED_ORDERS})", f"({CHANGED_LINES})"))
 
+SUMMARY_CORRECTIONS = f"""
+    SELECT order_id, year_month, category_name, sum(sign * amount)::BIGINT AS sales_change,
+           sum(DISTINCT sign)::BIGINT AS order_change
+    FROM (
+        SELECT *, 1 AS sign FROM ({sold_lines(f"({CHANGED_ORDERS})", f"({CHANGED_LINES})")})
+        UNION ALL SELECT *, -1 FROM ({sold_lines()})
+    )
+    GROUP BY ALL HAVING sales_change <> 0 OR order_change <> 0
+"""
+
 CUSTOMER_ORDER_HISTORY = """
     SELECT order_id, order_date, product_name, quantity, l.unit_price::BIGINT AS unit_price,
            quantity * l.unit_price::BIGINT AS subtotal

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
+from tablewright.functions.dates import format_year_month
 from tablewright.operators.change_log import current_rows, latest_entries, log_changes
 from tablewright.operators.changes import ChangeTarget, latest_changes, merge_changes, unchanged
 from tablewright.operators.combine import looks_broadcastable, union_distinct
@@ -29,6 +30,7 @@ from tablewright.sources.warehouse import Draft, Warehouse
 ORDER_DATES = ORDERS.ledger(SUMMARY)
 ORDER_LINES = LINES.ledger(SUMMARY)
 CONTRIBUTIONS = f"{SUMMARY}_contributions"
+IS_CORRECTION = "is_correction"
 
 
 def refresh_sales_summary(
@@ -64,6 +66,24 @@ def audit_sales_summary_drift(
     return audit_summary_drift(stored, fresh, SUMMARY_KEY, labels)
 
 
+def sales_summary_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the summary, and list by order what has moved it since it was built or compacted.
+
+    An order that was redated appears twice: taken from one month and added to another.
+    """
+    output_dir = Warehouse(spark, output_dir).folder.path()
+    refresh_sales_summary(spark, data_dir, output_dir)
+    return _net(Warehouse(spark, output_dir)[CONTRIBUTIONS].where(IS_CORRECTION)).select(
+        "order_id",
+        format_year_month("month").alias("year_month"),
+        "category_name",
+        F.col("sales").alias("sales_change"),
+        F.col("orders").alias("order_change"),
+    )
+
+
 def compact_sales_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """Merge what refreshes have appended, sorted by order, and sum the summary from it anew.
 
@@ -124,8 +144,8 @@ def apply_changes_to_summary(draft: Draft, shop: Tables, changes: DataFrame) ->
     )
     affected = Selection.of(union_distinct(touched), "order_id")
     if affected.count:
-        appended = draft.append(CONTRIBUTIONS, _corrections(draft, shop, affected))
-        add_to_summary(draft, SUMMARY, sum_contributions(appended))
+        corrections = _corrections(draft, shop, affected).withColumn(IS_CORRECTION, F.lit(True))
+        add_to_summary(draft, SUMMARY, sum_contributions(draft.append(CONTRIBUTIONS, corrections)))
 
 
 def _corrections(draft: Draft, shop: Tables, affected: Selection) -> DataFrame:
@@ -141,7 +161,7 @@ def _corrections(draft: Draft, shop: Tables, affected: Selection) -> DataFrame:
     tables = {ORDERS.table: current_rows(dates, ORDERS.key), LINES.table: lines}
     tables |= {"shop_products": products, "shop_categories": shop["shop_categories"]}
     withdrawn = so_far.withColumns({name: -F.col(name) for name in ("sales", "orders")})
-    return _net(_contributions(tables).unionByName(withdrawn))
+    return _net(_contributions(tables).unionByName(withdrawn.drop(IS_CORRECTION)))
 
 
 def _contributions(shop: Tables) -> DataFrame:
@@ -155,12 +175,13 @@ def _net(contributions: DataFrame) -> DataFrame:
 
 
 def _store_summary(draft: Draft, logs: dict[str, DataFrame]) -> None:
-    def store(name: str) -> None:
-        stored = draft.replace(name, logs[name])
-        if name == CONTRIBUTIONS:
-            draft.replace(SUMMARY, _by_month(sum_contributions(stored)), "year_month")
+    def summarize() -> None:
+        base = logs[CONTRIBUTIONS].withColumn(IS_CORRECTION, F.lit(False))
+        totals = sum_contributions(draft.replace(CONTRIBUTIONS, base))
+        draft.replace(SUMMARY, _by_month(totals), "year_month")
 
-    run_concurrently(draft.spark, *(partial(store, name) for name in logs))
+    copies = (partial(draft.replace, name, logs[name]) for name in (ORDER_DATES, ORDER_LINES))
+    run_concurrently(draft.spark, summarize, *copies)
 
 
 def _by_month(summary: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ STATED_RESULTS = {
     sales_reports.order_line_details: sales_sql.ORDER_LINE_DETAILS,
     summary.materialize_sales_summary: sales_sql.MONTHLY_CATEGORY_SALES,
     upkeep.refresh_sales_summary: sales_sql.CHANGED_MONTHLY_SALES,
+    upkeep.sales_summary_corrections: sales_sql.SUMMARY_CORRECTIONS,
     upkeep.audit_sales_summary_drift: sales_sql.SALES_SUMMARY_DRIFT,
     loading.load_shop_tables: shop_sql.LOADED_ROW_COUNTS,
     build.build_shop_warehouse: shop_sql.LOADED_MONTHLY_SALES,

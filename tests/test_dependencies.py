@@ -1,5 +1,6 @@
 """Dependency discovery against brute force, and designs against exact rejoins."""
 
+from functools import cache
 from itertools import combinations
 from random import Random
 
@@ -17,8 +18,10 @@ from tablewright.operators.dependencies import (
 from tablewright.operators.design import Relation, declared_dependencies, synthesize_design
 from tablewright.operators.discovery import discover_dependencies
 from tablewright.operators.normalize import audit_design, derive_design, rejoin
+from tablewright.plans.bookshop.dependencies import discover_all_book_dependencies
+from tablewright.plans.bookshop.sql import DISTINCT_BOOK_LINES
 from tablewright.sources.reading import inline_table
-from tests.support import bag
+from tests.support import bag, run_sql, tuples
 
 COLUMNS = tuple("abcdefg")
 
@@ -68,6 +71,25 @@ def test_determinants_of_any_width_equal_brute_force(spark, monkeypatch, probed_
     assert set(found) == brute_force(rows, len(COLUMNS))
 
 
+def test_the_bookshops_dependencies_equal_counting_every_set_of_columns(spark, sample):
+    lines = run_sql(sample, DISTINCT_BOOK_LINES).to_pydict()
+    groups = cache(lambda names: len(set(zip(*map(lines.get, names)))))
+
+    def holds(determinant: tuple[str, ...], dependent: str) -> bool:
+        return groups(frozenset(determinant)) == groups(frozenset((*determinant, dependent)))
+
+    expected = {
+        (",".join(determinant), dependent)
+        for size in range(1, len(lines))
+        for determinant in combinations(sorted(lines), size)
+        for dependent in lines.keys() - determinant
+        if holds(determinant, dependent)
+        if not any(holds(part, dependent) for part in combinations(determinant, size - 1))
+    }
+    assert max(determinant.count(",") for determinant, _ in expected) > 1
+    assert set(tuples(discover_all_book_dependencies(spark, sample))) == expected
+
+
 def test_counterexamples_that_hashes_hide_are_caught_by_the_exact_test(spark, monkeypatch):
     search, rows = discovery._agree_sets, related_rows(seed=9, count=9)
     monkeypatch.setattr(discovery, "_agree_sets", lambda *args: search(*args) if args[-1] else [])
