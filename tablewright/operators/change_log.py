@@ -50,18 +50,16 @@ def log_changes(
     return draft.append(name, newer.select(F.inline(F.array_compact(entries))))
 
 
-def current_rows(log: DataFrame, key: str, home: str | None = None) -> DataFrame:
+def current_rows(log: DataFrame, *key: str) -> DataFrame:
     """The rows that a log stands for, or that the entries of some of its homes do.
 
-    This needs no shuffle if the log is read in buckets of its home.
+    If the log is read in buckets of its home, add that column to the ``key`` to spare the shuffle.
     """
-    newest_first = Window.partitionBy(*filter(None, [home, key])).orderBy(F.desc(VERSION))
-    ranked = log.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where((F.col("_age") == 1) & ~F.col(IS_DELETED)).drop("_age", IS_DELETED)
+    return latest_entries(log, *key).where(~F.col(IS_DELETED)).drop(IS_DELETED)
 
 
-def latest_entries(log: DataFrame, key: str) -> DataFrame:
+def latest_entries(log: DataFrame, *key: str) -> DataFrame:
     """The shortest log that means the same: one entry per key, the deletions of gone keys too."""
-    newest_first = Window.partitionBy(key).orderBy(F.desc(VERSION), IS_DELETED)
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(VERSION), IS_DELETED)
     ranked = log.withColumn("_age", F.row_number().over(newest_first))
     return ranked.where(F.col("_age") == 1).drop("_age")

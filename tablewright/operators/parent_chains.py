@@ -59,24 +59,24 @@ def pass_refusals_down(
 
 def _needed_parents(
     rows: DataFrame, rule: ForeignKey, stored: DataFrame, refused_before: DataFrame | None
-) -> DataFrame:
-    """The rows whose ``wanted`` parent only this load can bring, with any ``earlier`` refusal."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``wanted`` parent, and the ones not yet stored, with any ``earlier`` refusal."""
     parent = F.col(rule.column)
     is_open = F.col(OUTCOME).isNull() & ~parent.eqNullSafe(F.col(rule.parent_column))
     asking = rows.where(is_open & parent.isNotNull()).select(LOAD, ROW_ID, parent.alias("wanted"))
     asking = Selection.of(asking, "wanted")
     offers = F.col(rule.parent_column).alias("wanted")
     present = asking.matching(stored.where(rule.parent_where or "true").select(offers), "wanted")
-    needs = asking.rows.join(present, "wanted", "left_anti")
+    absent = asking.rows.select("wanted").distinct().join(present, "wanted", "left_anti")
     if refused_before is None:
-        return needs.withColumn("earlier", F.when(F.lit(False), own_cause()))
+        return asking.rows, absent.withColumn("earlier", F.lit(None))
     refusals = asking.matching(refused_before.select(offers, CAUSE), "wanted")
     causes = refusals.groupBy("wanted").agg(F.min(CAUSE).alias("earlier"))
-    return join_grouped(needs, causes, "wanted", "left")
+    return asking.rows, absent.join(causes, "wanted", "left")
 
 
 def _point_to_parents(
-    judged: DataFrame, references: Sequence[ForeignKey], needs: Sequence[DataFrame]
+    judged: DataFrame, references: Sequence[ForeignKey], needs: Sequence[tuple]
 ) -> DataFrame:
     """Per row in need, the ``parent`` row that decides its fate, or else its outcome and cause.
 
@@ -97,7 +97,8 @@ def _point_to_parents(
         inherited = inherited.when(~was_offered, F.col("earlier"))
         parent = F.when(is_held, F.col("holder")).when(was_offered & ~lost_key, F.col("first"))
         outcome = F.when(inherited.isNotNull(), REFUSED_PARENT).when(~was_offered, rule.refusal)
-        return join_grouped(needs[number], offers, "wanted", "left").select(
+        asking, absent = needs[number]
+        return join_grouped(asking, absent.join(offers, "wanted", "left"), "wanted").select(
             ROW_ID,
             F.struct(is_held.alias("is_held"), F.lit(number).alias("number")).alias("precedence"),
             parent.alias("parent"),

@@ -154,7 +154,7 @@ def _corrections(draft: Draft, shop: Tables, affected: Selection) -> DataFrame:
         affected.matching(draft[name], "order_id")
         for name in (ORDER_DATES, ORDER_LINES, CONTRIBUTIONS)
     )
-    lines, products = current_rows(lines, LINES.key, "order_id"), shop["shop_products"]
+    lines, products = current_rows(lines, LINES.key), shop["shop_products"]
     if not looks_broadcastable(products):
         sold = Selection.of(lines, "product_id")
         lines, products = sold.rows, sold.matching(products, "product_id")

@@ -4,7 +4,6 @@ Matching a header to its lines then needs no shuffle. The exception is an order
 bucket's task would run long after all others: ``bulk_orders`` lists those, to be summed apart.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -52,7 +51,7 @@ def colocate_orders_and_lines(
 
 def total_colocated_orders(warehouse: Snapshot) -> DataFrame:
     """Each stored order that has lines, with their count and total, matched bucket by bucket."""
-    return _with_totals(read_bucketed(warehouse, ORDERS.table), warehouse, LINES.table, line_totals)
+    return _with_totals(read_bucketed(warehouse, ORDERS.table), _split_bulk(warehouse, LINES.table))
 
 
 def maintain_shop_layout(
@@ -130,16 +129,15 @@ def current_orders(warehouse: Snapshot) -> DataFrame:
 
 def current_lines(warehouse: Snapshot) -> DataFrame:
     """The lines after all increments so far, partitioned like `current_orders`."""
-    return current_rows(read_bucketed(warehouse, LINE_LOG), LINES.key, "order_id")
+    return current_rows(read_bucketed(warehouse, LINE_LOG), "order_id", LINES.key)
 
 
 def total_current_orders(warehouse: Snapshot) -> DataFrame:
     """Each of the `current_orders` that has lines, with their count and total."""
-
-    def totals(entries: DataFrame) -> DataFrame:
-        return line_totals(current_rows(entries, LINES.key, "order_id"))
-
-    return _with_totals(current_orders(warehouse), warehouse, LINE_LOG, totals)
+    ordinary, *bulk = _split_bulk(warehouse, LINE_LOG)
+    lines = [current_rows(ordinary, "order_id", LINES.key)]
+    lines += [current_rows(entries, LINES.key) for entries in bulk]
+    return _with_totals(current_orders(warehouse), lines)
 
 
 def _is_before(moment: datetime) -> Column:
@@ -163,17 +161,20 @@ def _store_in_buckets(draft: Draft, tables: dict[str, DataFrame], line_bytes: in
     )
 
 
-def _with_totals(
-    headers: DataFrame, warehouse: Snapshot, lines: str, totals: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    orders = headers.select("order_id", "customer_id", "order_date").hint("merge")
+def _split_bulk(warehouse: Snapshot, lines: str) -> list[DataFrame]:
+    """The lines of ordinary orders in their buckets and, if there are any, those of bulk orders."""
     bulk = warehouse[BULK_ORDERS]
     if bulk.isEmpty():
-        return orders.join(totals(read_bucketed(warehouse, lines)), "order_id")
+        return [read_bucketed(warehouse, lines)]
     ordinary, _ = split_hot(read_bucketed(warehouse, lines), bulk)
     # Read without their buckets, the files of bulk orders are divided among many tasks.
     _, heavy = split_hot(warehouse[lines], bulk)
-    return stack(orders.join(totals(part), "order_id") for part in (ordinary, heavy))
+    return [ordinary, heavy]
+
+
+def _with_totals(headers: DataFrame, lines: list[DataFrame]) -> DataFrame:
+    orders = headers.select("order_id", "customer_id", "order_date").hint("merge")
+    return stack(orders.join(line_totals(part), "order_id") for part in lines)
 
 
 def _record_state(draft: Draft, number: int) -> None:

@@ -20,6 +20,7 @@ from tablewright.plans.sales.upkeep import (
     sum_contributions,
 )
 from tablewright.plans.shop.changes import LINES, apply_changes_to_table, start_changing
+from tablewright.scratch import materialize
 from tablewright.sources.reading import InputFolder, Tables, inline_table
 from tablewright.sources.warehouse import Draft, Warehouse
 from tablewright.streaming.increments import (
@@ -130,5 +131,5 @@ def _with_category_names(lines: DataFrame, shop: Tables, best_sellers: Sequence[
     categories = shop["shop_categories"].select("category_id", "category_name")
     if looks_broadcastable(products) and looks_broadcastable(categories):
         return lines.join(products, "product_id").join(categories, "category_id")
-    named = products.join(categories, "category_id")
+    named = materialize(products.join(categories, "category_id").drop("category_id"))
     return join_salted(lines, named, "product_id", best_sellers, salt="order_item_id")

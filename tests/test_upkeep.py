@@ -1,6 +1,5 @@
 """What keeping a summary or a layout current writes and reads follows the batch, not the tables."""
 
-import re
 from datetime import date, datetime
 from random import Random
 
@@ -175,7 +174,7 @@ def test_an_order_that_grows_huge_is_summed_apart_from_then_on(spark, odd, tmp_p
     totals = colocation.add_layout_increment(spark, feed, output)
     stored = Warehouse(spark, output)
     assert bag(stored[colocation.BULK_ORDERS]) == bag([(7,)])
-    assert re.search(r"hashpartitioning\(order_id#\d+L, order_item_id", executed_plan(totals))
+    assert "hashpartitioning(order_item_id" in executed_plan(totals)
     in_buckets = line_totals(colocation.current_lines(stored))
     expected = colocation.current_orders(stored).join(in_buckets, "order_id")
     assert bag(totals) == bag(expected.select(totals.columns))
