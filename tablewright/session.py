@@ -12,7 +12,7 @@ SETTINGS = {
     # Spark takes a filtered table to be as large as the whole, and would then build no Bloom
     # filter from it. The filter's own size stays capped at a few megabytes.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1p",
-    # A folder per month of some years is listed sooner by the driver than by starting a job.
+    # A folder per month of some years is listed sooner directly than by starting a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Stream state grows with the data, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
