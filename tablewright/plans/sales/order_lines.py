@@ -34,4 +34,4 @@ def lines_of_period(shop: Tables, orders: DataFrame) -> DataFrame:
     # Spark prunes only from a broadcast. The orders may be too many for one; months never are.
     months = F.broadcast(orders.select(month_start("order_date").alias(LINE_MONTH)).distinct())
     lines = shop[LINES_BY_MONTH].join(months, LINE_MONTH, "left_semi").drop(LINE_MONTH)
-    return lines.join(orders, "order_id")
+    return join_reduced(lines, orders, "order_id")

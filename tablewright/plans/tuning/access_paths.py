@@ -1,6 +1,7 @@
 """The shop's access paths: what indexes on customer, order date and product do in a database.
 
 - Orders lie along a Hilbert curve of customer and date, so either alone skips most row groups.
+  Bloom filters find single customers and order ids.
 - Lines lie in the order of their ``order_id``, with a Bloom filter on it in every row group.
 - A second copy of the lines lies under the month of their order, each file sorted by product. It
   is dropped as soon as a job changes the orders or the lines, so no report can read a stale one.
@@ -46,7 +47,7 @@ ARRANGEMENTS = {
     ORDERS: partial(cluster_along_curve, columns=["customer_id", "order_date"], key="order_id"),
     LINES: partial(cluster_by_columns, columns=["order_id", "order_item_id"]),
 }
-BLOOM_FILTERS = {ORDERS: ["customer_id"], LINES: ["order_id"]}
+BLOOM_FILTERS = {ORDERS: ["customer_id", "order_id"], LINES: ["order_id"]}
 
 
 def serve_line_lookups(

@@ -109,6 +109,9 @@ def test_a_customers_history_skips_most_lines(spark, plain, arranged, monkeypatc
         assert 0 < share_read() < 0.1
         with settings(spark, {"parquet.filter.bloom.enabled": "false"}):
             assert share_read() > 0.5
+        # A customer with too many orders to push still gets them all.
+        monkeypatch.setattr(reduction, "MOST_PUSHED_KEYS", 2)
+        assert share_read() > 0.5
 
 
 @pytest.mark.parametrize("session", [{}, LARGE_TABLES])
