@@ -71,6 +71,8 @@ def validated_append(
     Copies of a row count once, and so does a row that the load has brought before. If an id comes
     with other values than before, `ConflictingLoadError` is raised.
     """
+    if reserved := spec.columns.keys() & {LOAD, ROW_ID, FINGERPRINT, OUTCOME, CAUSE, REASON}:
+        raise ValueError(f"Checked inserts need the column name {min(reserved)} for themselves")
     ledger, quarantine = ledger_of(spec.name), quarantine_of(ledger_of(spec.name))
     loads, known = draft.marks.get(ledger, []), None
     if load in loads:

@@ -19,8 +19,18 @@ from tablewright.sources.folder import Folder
 from tablewright.sources.reading import inline_table
 from tablewright.sources.spec import ForeignKey, Required, TableSpec, Unique
 from tablewright.sources.warehouse import Warehouse
-from tests.measuring import only_appended
-from tests.support import Stop, assert_matches_sql, bag, records, stop_at_call, tuples, write_tables
+from tests.measuring import only_appended, shuffled_rows, written_steps
+from tests.support import (
+    NO_BROADCAST,
+    Stop,
+    assert_matches_sql,
+    bag,
+    records,
+    settings,
+    stop_at_call,
+    tuples,
+    write_tables,
+)
 
 PEOPLE = TableSpec(
     name="people",
@@ -174,6 +184,21 @@ def test_a_load_whose_ids_do_not_tell_its_rows_apart_is_refused(spark, rows, pro
     assert not draft.tables
 
 
+def test_a_scattered_load_shuffles_neither_its_parents_nor_the_stored_rows(spark):
+    to_owner = ForeignKey("owner", "owners", "id")
+    spec = TableSpec("pets", {"id": "bigint", "owner": "bigint"}, ("id",), (to_owner,))
+    offered = spark.range(3000).selectExpr("id AS row_id", "101 * id AS id", "110 * id AS owner")
+    with Warehouse(spark).commit() as draft:
+        draft.replace("owners", spark.range(300_000))
+        draft.replace("pets", spark.range(0, 600_000, 2).selectExpr("id", "0L AS owner"))
+        with settings(spark, NO_BROADCAST), written_steps() as steps:
+            validated_append(draft, spec, "only", offered, draft)
+    # Beside the matches, a hashed bitmap lets through about one row in 64.
+    assert max(shuffled_rows(steps, "id"), shuffled_rows(steps, "owner")) < 3000 + 300_000 / 50
+    outcomes = load_outcomes(draft, "pets", "only").groupBy("outcome").count()
+    assert dict(tuples(outcomes)) == {"appended": 1364, "repeated_key": 1364, "unknown_parent": 272}
+
+
 def test_a_load_that_loses_a_row_is_not_published(spark, monkeypatch):
     spec, judge = TableSpec("plain", {"id": "bigint"}, ("id",)), checked._judge
     monkeypatch.setattr(checked, "_judge", lambda *given: judge(*given).where("id > 0"))
