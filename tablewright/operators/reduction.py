@@ -27,6 +27,8 @@ MOST_BITMAP_BITS = 1 << 30
 
 # A bitmap that must hash its keys lets through about one in this many other rows.
 _BITS_PER_KEY, _FEWEST_BITS_PER_KEY = 64, 2
+# Ranges that cover more of their span than this skip too little to be worth testing on each row.
+_MOST_COVERED = 0.9
 _CELL_BITS = 10
 _WORDS_PER_BITMAP = 512
 
@@ -118,7 +120,9 @@ def _among(key: str, values: Sequence[int]) -> Column:
 
 
 def _within(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
-    fewer = covering_ranges(ranges, MOST_PUSHED_RANGES)
+    fewer, span = covering_ranges(ranges, MOST_PUSHED_RANGES), ranges[-1][1] - ranges[0][0]
+    if sum(high - low for low, high in fewer) > _MOST_COVERED * span:
+        fewer = covering_ranges(ranges, 1)
     return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in fewer))
 
 
