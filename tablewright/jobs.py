@@ -17,7 +17,7 @@ from tablewright.plans.quality import audits, consolidation, customers, inserts,
 from tablewright.plans.sales import reports as sales_reports
 from tablewright.plans.sales import summary, upkeep
 from tablewright.plans.shop import build, changes, deletion, generator, loading, orders, products
-from tablewright.plans.tuning import access_paths, colocation, layouts, statistics
+from tablewright.plans.tuning import access_paths, colocation, layouts, path_upkeep, statistics
 from tablewright.streaming import courses as course_streams
 from tablewright.streaming import sales as sales_streams
 
@@ -59,6 +59,7 @@ JOBS = (
     colocation.add_layout_increment,
     colocation.compact_shop_layout,
     access_paths.serve_line_lookups,
+    path_upkeep.append_along_access_paths,
     layouts.cluster_product_catalog,
     layouts.cluster_orders_by_customer,
     layouts.partition_orders_by_month,

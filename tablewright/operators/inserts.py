@@ -5,7 +5,7 @@ keeps the outcome of every row under its load and id, with a fingerprint of its
 restart in each load, a load may be repeated or continued, and no row is ever judged twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -61,12 +61,14 @@ def validated_append(
     inserts: DataFrame,
     parents: Tables,
     load_time: datetime | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Append the rows of a load that `judge_inserts` lets pass, and quarantine the others.
 
     ``inserts`` has a ``row_id`` of any ordered type and the table's columns; omitted ones take
     their defaults. If the table declares a ``serial``, appended rows get the ids that follow the
     greatest stored one. The table is started if need be, and stored rows are never rewritten.
+    ``arrange`` divides the appended rows among files and orders them, to keep a table's layout.
 
     Copies of a row count once, and so does a row that the load has brought before. If an id comes
     with other values than before, `ConflictingLoadError` is raised.
@@ -95,7 +97,7 @@ def validated_append(
     entries = judged.select(LOAD, ROW_ID, FINGERPRINT, OUTCOME, CAUSE, *filter(None, [spec.serial]))
     appended, quarantined, entered = run_concurrently(
         draft.spark,
-        lambda: draft.append(spec.name, passed.select(*spec.columns)).count(),
+        lambda: draft.append(spec.name, arrange(passed.select(*spec.columns))).count(),
         lambda: draft.append(quarantine, refused.drop(FINGERPRINT)).count(),
         lambda: draft.append(ledger, entries).count(),
     )

@@ -13,12 +13,14 @@ the work and never the result.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablewright.operators.combine import looks_broadcastable
+from tablewright.concurrency import run_concurrently
+from tablewright.operators.combine import looks_broadcastable, stack
 from tablewright.scratch import materialize_measured
 
 MOST_PUSHED_KEYS = 2_000
@@ -105,6 +107,23 @@ def join_reduced(table: DataFrame, selected: DataFrame, key: str, how: str = "in
     return selection.sift(table, key).join(selection.rows, key, how)
 
 
+def join_appended(
+    left: DataFrame, new_left: DataFrame, right: DataFrame, new_right: DataFrame, key: str
+) -> DataFrame:
+    """The rows that the inner join of two tables gains when both are appended to.
+
+    The new rows of each side meet the stored rows of the other, which their keys cut down, and then
+    each other. The two stored tables are never joined.
+    """
+
+    def meet(stored: DataFrame, new: DataFrame) -> DataFrame:
+        selection = Selection.of(new, key)
+        return selection.sift(stored, key).join(selection.rows, key)
+
+    halves = partial(meet, left, new_right), partial(meet, right, new_left)
+    return stack([new_left.join(new_right, key), *run_concurrently(left.sparkSession, *halves)])
+
+
 def covering_ranges(ranges: Sequence[tuple[int, int]], most: int) -> list[tuple[int, int]]:
     """Merge ascending, disjoint ranges into at most so many, keeping the widest gaps open."""
     gaps = {after: ranges[after][0] - ranges[after - 1][1] for after in range(1, len(ranges))}

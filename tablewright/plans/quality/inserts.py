@@ -15,6 +15,7 @@ from tablewright.operators.combine import stack_labelled
 from tablewright.operators.inserts import load_outcomes, validated_append
 from tablewright.operators.parent_chains import CAUSE, OUTCOME, ROW_ID
 from tablewright.operators.validation import parent_keys, require_none
+from tablewright.plans.sales.order_lines import extend_lines_by_month
 from tablewright.plans.shop.changes import LINES, ORDERS, feed_inserts
 from tablewright.sources.catalog import (
     CATALOG,
@@ -56,6 +57,7 @@ def append_checked_rows(
             partial(_insert_orders_then_lines, draft, tables, feed_name),
             partial(_insert_year, draft, ENROLLMENTS, tables, new_year),
         )
+        extend_lines_by_month(draft, warehouse)
     loads = zip(starts, (feed_name, feed_name, str(new_year)))
     outcomes = {table: load_outcomes(warehouse, table, load) for table, load in loads}
     return stack_labelled(outcomes, "table_name").select("table_name", ROW_ID, OUTCOME)

@@ -296,6 +296,19 @@ INSERT_OUTCOMES = f"""
     UNION ALL SELECT 'enrollments', row_id, outcome FROM ({_ENROLLMENT_INSERTS})
 """
 
+SHOP_AFTER_INSERTS = f"""
+    new_orders AS ({_ORDER_INSERTS}),
+    all_orders AS (
+        SELECT order_id, customer_id, order_date FROM shop_orders UNION ALL
+        SELECT order_id, customer_id, order_date FROM new_orders WHERE outcome = 'appended'
+    ),
+    all_lines AS (
+        SELECT order_item_id, order_id, product_id, quantity, unit_price FROM shop_order_items
+        UNION ALL SELECT order_item_id, order_id, product_id, quantity, unit_price
+        FROM ({_LINE_INSERTS}) WHERE outcome = 'appended'
+    )
+"""
+
 REGISTERED_ENROLLMENTS = """
     WITH checked AS (
         SELECT *, CASE

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_start
-from tablewright.operators.reduction import Selection, join_reduced
+from tablewright.operators.layout import partition_by_column
+from tablewright.operators.reduction import Selection, join_appended, join_reduced
 from tablewright.sources.reading import Tables
+from tablewright.sources.warehouse import Draft, Snapshot
 
 # A second copy of the lines that have an order, by the month of that order and then by product.
 LINES_BY_MONTH = "order_lines_by_month"
@@ -35,3 +37,34 @@ def lines_of_period(shop: Tables, orders: DataFrame) -> DataFrame:
     months = F.broadcast(orders.select(month_start("order_date").alias(LINE_MONTH)).distinct())
     lines = shop[LINES_BY_MONTH].join(months, LINE_MONTH, "left_semi").drop(LINE_MONTH)
     return join_reduced(lines, orders, "order_id")
+
+
+def order_months(orders: DataFrame) -> DataFrame:
+    """Each ``order_id`` with the month under which its lines lie."""
+    return orders.select("order_id", month_start("order_date").alias(LINE_MONTH))
+
+
+def by_month_and_product(dated_lines: DataFrame) -> DataFrame:
+    """Lines with their `order_months`, gathered and sorted as the copy by month stores them."""
+    by_month = partition_by_column(dated_lines, LINE_MONTH)
+    return by_month.sortWithinPartitions(LINE_MONTH, "product_id")
+
+
+def extend_lines_by_month(draft: Draft, before: Snapshot) -> None:
+    """Carry a draft's appended orders and lines into the copy by month, if the shop has one.
+
+    Call it once, after the draft's last change to either table. New lines go under the months of
+    their orders, and so do stored lines whose order has only now arrived. If the draft has also
+    rewritten orders or lines, the copy is left to be dropped by the commit.
+    """
+    if LINES_BY_MONTH not in draft:
+        return
+    lines, orders = sources = "shop_order_items", "shop_orders"
+    new_lines, new_orders = (draft.appended_since(name, before) for name in sources)
+    if new_lines is None or new_orders is None:
+        return
+    if any(draft.tables[name].paths != before.tables[name].paths for name in sources):
+        months = order_months(before[orders]), order_months(new_orders)
+        gained = join_appended(before[lines], new_lines, *months, "order_id")
+        draft.append(LINES_BY_MONTH, by_month_and_product(gained))
+    draft.tie_to(LINES_BY_MONTH, orders, lines)

@@ -25,6 +25,7 @@ from tablewright.operators.edits import apply_defaults
 from tablewright.operators.keys import greatest_id, number_rows
 from tablewright.operators.selective import narrow_to
 from tablewright.operators.validation import REASON, accepted, judge_rows, quarantine_new, rejected
+from tablewright.plans.sales.order_lines import extend_lines_by_month
 from tablewright.sources.catalog import ORDER_CHANGES, SHOP_ORDERS
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Draft, Warehouse
@@ -77,6 +78,7 @@ def append_priced_lines(
             partial(draft.append, LINES.table, numbered),
             partial(quarantine_new, draft, "line_inserts", rejected(judged), "change_id"),
         )
+        extend_lines_by_month(draft, warehouse)
     return (
         warehouse[LINES.table]
         .join(inserts, "change_id", "left_semi")
@@ -102,6 +104,7 @@ def append_orders_with_defaults(
     batch = firsts.join(taken, ORDERS.key, "left_anti")
     with warehouse.commit() as draft:
         draft.append(ORDERS.table, apply_defaults(batch, SHOP_ORDERS, load_time or datetime.now()))
+        extend_lines_by_month(draft, warehouse)
     return warehouse[ORDERS.table]
 
 

@@ -2,8 +2,9 @@
 
 - Orders lie along a Hilbert curve of customer and date, so either alone skips most row groups.
 - Lines lie in the order of their ``order_id``, with a Bloom filter on it in every row group.
-- A second copy of the lines lies under the month of their order, each file sorted by product. It
-  is dropped as soon as a job changes the orders or the lines, so no report can read a stale one.
+- A second copy of the lines lies under the month of their order, each file sorted by product. The
+  jobs that append orders or lines extend it in the same commit. Any other change to those tables
+  drops it, so no report can read a stale one.
 """
 
 from datetime import date
@@ -13,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
-from tablewright.functions.dates import month_start
 from tablewright.functions.money import line_amount, yen
 from tablewright.operators.combine import stack_labelled
 from tablewright.operators.layout import (
     cluster_along_curve,
     cluster_by_columns,
     file_count,
-    partition_by_column,
     skipping_options,
 )
 from tablewright.operators.reduction import Selection
@@ -28,8 +27,10 @@ from tablewright.plans.sales import reports
 from tablewright.plans.sales.order_lines import (
     LINE_MONTH,
     LINES_BY_MONTH,
+    by_month_and_product,
     lines_of_few_orders,
     lines_of_period,
+    order_months,
 )
 from tablewright.sources.reading import InputFolder, Tables, inline_table, table_bytes
 from tablewright.sources.warehouse import Draft, Snapshot, Warehouse
@@ -65,11 +66,7 @@ def serve_line_lookups(
     just look up. ``access_path_storage`` has each table's bytes with and without them.
     """
     warehouse = Warehouse(spark, output_dir)
-    if LINES_BY_MONTH not in warehouse:
-        has_tables = all(name in warehouse for name in LOOKUP_TABLES)
-        source = warehouse if has_tables else InputFolder(spark, data_dir)
-        with warehouse.commit() as draft:
-            store_access_paths(draft, source, LOOKUP_TABLES)
+    start_access_paths(warehouse, data_dir)
     found = run_concurrently(
         spark,
         partial(lines_by_customer, warehouse, customer_id, since),
@@ -79,6 +76,15 @@ def serve_line_lookups(
     return stack_labelled(dict(zip(("customer", "period", "product"), found)), "lookup_name")
 
 
+def start_access_paths(warehouse: Warehouse, data_dir: str) -> None:
+    """Arrange a warehouse's orders, lines and products, or else those of ``data_dir``, once."""
+    if LINES_BY_MONTH not in warehouse:
+        has_tables = all(name in warehouse for name in LOOKUP_TABLES)
+        source = warehouse if has_tables else InputFolder(warehouse.spark, data_dir)
+        with warehouse.commit() as draft:
+            store_access_paths(draft, source, LOOKUP_TABLES)
+
+
 def store_access_paths(
     draft: Draft, shop: InputFolder | Snapshot, tables: tuple[str, ...] = tuple(ARRANGEMENTS)
 ) -> None:
@@ -127,9 +133,9 @@ def lines_by_product(shop: Tables, product_id: int) -> DataFrame:
 
 
 def _store_lines_by_month(draft: Draft, shop: Tables, least_files: int) -> None:
-    months = shop[ORDERS].select("order_id", month_start("order_date").alias(LINE_MONTH))
+    months = order_months(shop[ORDERS])
     dated = shop[LINES].join(months, "order_id").select(*shop[LINES].columns, LINE_MONTH)
-    rows = partition_by_column(dated, LINE_MONTH).sortWithinPartitions(LINE_MONTH, "product_id")
+    rows = by_month_and_product(dated)
     files = max(months.select(LINE_MONTH).distinct().count(), least_files)
     draft.replace(LINES_BY_MONTH, rows, LINE_MONTH, skipping_options(shop[LINES].count() // files))
 

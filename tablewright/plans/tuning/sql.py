@@ -1,5 +1,6 @@
 """What the layout and statistics jobs return, in DuckDB SQL over the input tables."""
 
+from tablewright.plans.quality.sql import SHOP_AFTER_INSERTS
 from tablewright.plans.sales import sql as sales
 from tablewright.sources.catalog import SHOP
 
@@ -85,16 +86,26 @@ MATCHED_MONTHS_BY_INCREMENT = " UNION ALL ".join(
     )
 )
 
-LOOKED_UP_LINES = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS lookup_name, order_item_id, order_id, order_date, product_name, quantity,
-           l.unit_price::BIGINT AS unit_price, quantity * l.unit_price::BIGINT AS subtotal
-    FROM shop_order_items l JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
-    WHERE {condition}
-    """
-    for name, condition in (
-        ("customer", "customer_id = 42 AND order_date >= DATE '2025-01-01'"),
-        ("period", "order_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'"),
-        ("product", "product_id = 1"),
+
+def _looked_up_lines(lines: str, orders: str, first: str, last: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS lookup_name, order_item_id, order_id, order_date, product_name, quantity,
+               l.unit_price::BIGINT AS unit_price, quantity * l.unit_price::BIGINT AS subtotal
+        FROM {lines} l JOIN {orders} USING (order_id) JOIN shop_products USING (product_id)
+        WHERE {condition}
+        """
+        for name, condition in (
+            ("customer", "customer_id = 42 AND order_date >= DATE '2025-01-01'"),
+            ("period", f"order_date BETWEEN DATE '{first}' AND DATE '{last}'"),
+            ("product", "product_id = 1"),
+        )
     )
-)
+
+
+LOOKED_UP_LINES = _looked_up_lines("shop_order_items", "shop_orders", "2025-04-01", "2025-06-30")
+
+LOOKED_UP_LINES_AFTER_INSERTS = f"""
+    WITH {SHOP_AFTER_INSERTS}
+    {_looked_up_lines("all_lines", "all_orders", "2025-12-01", "2026-01-31")}
+"""

@@ -92,6 +92,13 @@ class Snapshot:
         """Read some partitions of a table without even listing the folders of the others."""
         return self._read(name, self._partition_paths(name, partition_by, values))
 
+    def appended_since(self, name: str, earlier: "Snapshot") -> DataFrame | None:
+        """The rows that a table has gained, or `None` if any earlier row has been rewritten."""
+        paths, known = self.tables[name].paths, set(earlier.tables[name].paths)
+        if not known.issubset(paths):
+            return None
+        return self._read(name, [path for path in paths if path not in known])
+
     def partitions_of(self, name: str, keys: DataFrame) -> list:
         """The partitions that hold the given values of one column.
 
@@ -139,6 +146,8 @@ class Draft(Snapshot):
     once that a stage or an increment is done.
     """
 
+    newly_tied: frozenset[str] = frozenset()
+
     def replace(
         self,
         name: str,
@@ -169,8 +178,9 @@ class Draft(Snapshot):
         self.tables[name] = replace(self.tables[name], derived_as=sql)
 
     def tie_to(self, name: str, *sources: str) -> None:
-        """Have a later commit drop a table, which was made from others, if it changes one."""
+        """Declare a table current with its sources, until a later commit changes one of them."""
         self.tables[name] = replace(self.tables[name], tied_to=list(sources))
+        self.newly_tied |= {name}
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, writing them side by side."""
@@ -313,7 +323,8 @@ class Warehouse(Snapshot):
             return
         changed = [name for name, table in draft.tables.items() if table != self.tables.get(name)]
         unchanged = draft.tables.keys() - changed
-        draft.drop(*(name for name in unchanged if set(self.tables[name].tied_to) - unchanged))
+        stale = {name for name in unchanged if set(self.tables[name].tied_to) - unchanged}
+        draft.drop(*(stale - draft.newly_tied))
         version = self.version + 1
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         manifest = {"version": version, "tables": tables, "marks": draft.marks}

@@ -23,7 +23,7 @@ from tablewright.plans.sales import sql as sales_sql
 from tablewright.plans.sales import summary, upkeep
 from tablewright.plans.shop import build, changes, deletion, loading, orders, products
 from tablewright.plans.shop import sql as shop_sql
-from tablewright.plans.tuning import access_paths, colocation, layouts, statistics
+from tablewright.plans.tuning import access_paths, colocation, layouts, path_upkeep, statistics
 from tablewright.plans.tuning import sql as tuning_sql
 from tablewright.streaming import courses as course_streams
 from tablewright.streaming import sales as sales_streams
@@ -59,6 +59,7 @@ STATED_RESULTS = {
     colocation.colocate_orders_and_lines: tuning_sql.ORDERS_WITH_LINE_TOTALS,
     colocation.maintain_shop_layout: tuning_sql.MATCHED_MONTHS_BY_INCREMENT,
     access_paths.serve_line_lookups: tuning_sql.LOOKED_UP_LINES,
+    path_upkeep.append_along_access_paths: tuning_sql.LOOKED_UP_LINES_AFTER_INSERTS,
     layouts.cluster_product_catalog: tuning_sql.CATEGORY_PRICE_BAND,
     layouts.cluster_orders_by_customer: shop_sql.ORDERS_OF_CUSTOMER,
     layouts.partition_orders_by_month: shop_sql.ORDERS_OF_MONTH,
