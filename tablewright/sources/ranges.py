@@ -1,7 +1,7 @@
 """Dividing a table by ranges of an integer key. A range is named by the least key it may hold."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,21 @@ def choose_range_starts(rows: DataFrame, key: str) -> set[int]:
 
 
 def range_of(key: str, starts: Iterable[int]) -> Column:
-    """The greatest start at or below a key, by bisection. A null key lies in the first range."""
+    """The greatest start at or below a key. A null key lies in the first range."""
     starts = sorted({FIRST_RANGE, *starts})
     if len(starts) == 1:
         return F.lit(FIRST_RANGE)
+    return array_literal(starts, "bigint")[range_number(key, starts)]
+
+
+def range_number(key: str, starts: Sequence[int]) -> Column:
+    """The place of the last of the ascending starts at or below a key, by bisection; else 0."""
+    if len(starts) == 1:
+        return F.lit(0)
     known = array_literal(starts, "bigint")
     steps = [2**power for power in reversed(range((len(starts) - 1).bit_length()))]
 
     def advance(place: Column, step: Column) -> Column:
         return F.when(F.get(known, place + step) <= F.col(key), place + step).otherwise(place)
 
-    return known[F.aggregate(array_literal(steps, "int"), F.lit(0), advance)]
+    return F.aggregate(array_literal(steps, "int"), F.lit(0), advance)
