@@ -25,7 +25,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -33,9 +33,10 @@ from tablewright.functions.literals import array_literal
 from tablewright.llm.batches import map_rows
 from tablewright.llm.files import create_file, new_folder, open_file
 from tablewright.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
-from tablewright.llm.staging import frugal_settings
+from tablewright.llm.staging import frugal_settings, stage_measured
 from tablewright.llm.tokenization import Vocabulary
 from tablewright.sources.folder import Folder
+from tablewright.sources.ranges import range_number
 
 SHARD_TEXT_BYTES = 128 << 20
 KEYS_PER_INDEX_FILE = 1_000_000
@@ -48,6 +49,7 @@ _ENTRY_TYPE = np.dtype(
 )
 _SPARK_HASH_SEED = 42
 _KEYS_LOOKED_UP_AT_ONCE = 65_536
+_SIZES_SUMMED_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -148,6 +150,9 @@ def write_token_store(
     A null or empty text is stored as the end id alone. A row with a null id has no key and is left
     out. Of rows with one id, that with the least text is stored. Other columns are ignored, and an
     empty table gives an empty store. ``path`` must be new or empty.
+
+    Without its last document, a shard holds under ``shard_text_bytes`` of text, however the long
+    texts are spread over the ids. Rows with one id are reduced before they are shuffled.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, path)
@@ -155,10 +160,21 @@ def write_token_store(
     texts = documents.dropna(subset="doc_id").select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
-    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = max(math.ceil((size or 0) / shard_text_bytes), cores)
-    index_files = max(math.ceil(count / keys_per_index_file), cores)
-    in_order = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    # The end id counts as a byte, so that empty texts fill a shard too.
+    size, rows = F.max(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows")
+    text_sizes, total = stage_measured(
+        texts.groupBy("doc_id").agg(size, rows),
+        keys=F.count("*"),
+        repeated=F.count_if(F.col("rows") > 1),
+        size=F.sum("size"),
+    )
+    if total["repeated"]:
+        texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    shard_size = min(shard_text_bytes, math.ceil((total["size"] or 1) / cores))
+    first_keys = _first_keys(text_sizes, total["keys"], shard_size)
+    index_files = max(math.ceil(total["keys"] / keys_per_index_file), cores)
+    dealt = texts.repartitionById(len(first_keys), range_number("doc_id", first_keys))
+    in_order = dealt.sortWithinPartitions("doc_id")
     write_shard = partial(_write_shard, root, vocabulary, end_id)
     with frugal_settings(spark):
         in_order.mapInArrow(write_shard, _PLACES).write.parquet(folder.path("catalog"))
@@ -173,11 +189,21 @@ def write_token_store(
     return TokenStore.open(spark, path)
 
 
+def _first_keys(text_sizes: DataFrame, keys: int, shard_size: int) -> list[int]:
+    """The least key of each shard. Ranges of keys are cut by their own running sums of bytes."""
+    ranges = text_sizes.repartitionByRange(keys // _SIZES_SUMMED_PER_TASK + 1, "doc_id")
+    size_before = F.sum("size").over(Window.partitionBy("range").orderBy("doc_id")) - F.col("size")
+    cut = ranges.withColumn("range", F.spark_partition_id()).withColumn(
+        "piece", F.floor(size_before / shard_size)
+    )
+    return sorted(row[-1] for row in cut.groupBy("range", "piece").min("doc_id").collect()) or [0]
+
+
 def _write_shard(
     root: str, vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one sorted partition of ids and texts, and give the place of each document."""
-    batches = filter(len, _first_of_each_key(batches))
+    batches = filter(len, batches)
     if (first := next(batches, None)) is None:
         return
     encode, ending = vocabulary.encoder(), np.array([end_id], vocabulary.id_type).tobytes()
@@ -196,15 +222,6 @@ def _write_shard(
             written += sizes.sum()
 
 
-def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    previous = None
-    for batch in filter(len, batches):
-        keys = batch["doc_id"].to_numpy()
-        is_first = np.append(keys[0] != previous, keys[1:] != keys[:-1])
-        previous = keys[-1]
-        yield batch if is_first.all() else batch.filter(is_first)
-
-
 def _by_index_file(rows: DataFrame, index_files: int) -> DataFrame:
     """One partition per index file. XXH64 is one-to-one on integers, so fingerprints are exact."""
     fingerprint = F.xxhash64("doc_id")

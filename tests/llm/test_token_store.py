@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tablewright.llm import token_store
 from tablewright.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from tablewright.llm.queries import export_token_ids
 from tablewright.llm.token_store import TokenStore, write_token_store
@@ -87,6 +88,22 @@ def test_odd_rows_round_trip_by_key_and_as_raw_files(spark, tmp_path, vocabulary
         write_token_store(rows, str(folder), vocabulary, 2)
 
 
+@pytest.mark.parametrize("sizes_per_task", [100, 10_000])
+def test_shards_are_cut_by_bytes_when_long_texts_have_neighbouring_ids(
+    spark, output, vocabulary, plain_ids, monkeypatch, sizes_per_task
+):
+    monkeypatch.setattr(token_store, "_SIZES_SUMMED_PER_TASK", sizes_per_task)
+    texts = {key: prose(key, 500 if key < 30 else 1) for key in range(400)}
+    rows = documents(spark, [*texts.items(), *[(3, texts[3])] * 200])
+    store = write_token_store(rows, output, vocabulary, 2, shard_text_bytes=8000)
+    shards = {}
+    for key, shard, *_ in sorted(tuples(store.locate(store.keys(spark)))):
+        shards.setdefault(shard, []).append(len(texts[key].encode()))
+    assert list(shards) == list(range(len(shards)))
+    assert max(sum(sizes[:-1]) for sizes in shards.values()) < 8000
+    assert all(store[key].tolist() == [*plain_ids(text), 2] for key, text in texts.items())
+
+
 def test_empty_table(spark, output, vocabulary):
     store = write_token_store(documents(spark, []), output, vocabulary, 2)
     assert store.n_tokens == store.keys(spark).count() == 0
