@@ -12,8 +12,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain
 from urllib.parse import quote
 
 from pyspark import TaskContext
@@ -74,6 +73,9 @@ def write_warc(
     listed, figures = stage_measured(
         captures.withColumn("size", F.length("payload")).drop("payload"), size=F.sum("size")
     )
+    if not listed.groupBy("capture").count().where("count > 1").isEmpty():
+        # Copies of a row are combined where they are read, or they would all go to one task.
+        captures = captures.dropDuplicates(["capture"])
     large = listed.where(F.col("size") >= min_revisit_bytes)
     latest = F.max(F.struct("page_id", "capture", "url")).alias("original")
     originals = large.groupBy("digest").agg(latest, F.count("*").alias("copies"))
@@ -88,8 +90,8 @@ def write_warc(
             return
         name, count = f"{root}/{TaskContext.get().partitionId():07d}.warc.gz", 0
         with create_file(name) as file:
-            for _, repeats in groupby(chain([first], rows), itemgetter(0)):
-                file.write(b"".join(_capture_records(date, *next(repeats))))
+            for row in chain([first], rows):
+                file.write(b"".join(_capture_records(date, *row)))
                 count += 1
         yield name, count
 
