@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows
 from tablewright.llm.staging import stage, stage_measured
 from tablewright.operators.combine import join_grouped
+from tablewright.operators.reduction import Selection
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -100,16 +101,21 @@ def find_overlap(
         count=F.count("*"),
     )
     known = test_windows.select("fingerprint", F.lit(True).alias("is_hit")).distinct()
-    if figures["count"] <= MOST_BROADCAST_FINGERPRINTS:
-        known = F.broadcast(known)
-
     texts = documents.select("doc_id", *document_key(), words_of(F.col("text")).alias("words"))
     fingerprints = winnow(texts, sorted(figures["lengths"]) or [window_words], gram_words)
-    # One row per document is kept to carry its word count, so the corpus is split only once.
-    found = stage(fingerprints.join(known, "fingerprint", "left").where("is_hit or is_first"))
+    if figures["count"] <= MOST_BROADCAST_FINGERPRINTS:
+        # One row per document is kept to carry its word count, so the corpus is split only once.
+        marked = fingerprints.join(F.broadcast(known), "fingerprint", "left")
+        found = stage(marked.where("is_hit or is_first"))
+        hits, counted = found.where("is_hit"), found.where("is_first")
+    else:
+        # A bitmap of bounded size keeps nearly all passages that cannot match out of the shuffle.
+        wanted = Selection.of(known, "fingerprint")
+        hits = wanted.sift(fingerprints, "fingerprint").join(wanted.rows, "fingerprint")
+        counted = texts.withColumn("n_words", F.size("words"))
 
     step = F.explode(F.sequence(F.lit(0), F.size("passage") - F.col("length")))
-    extended = found.where("is_hit").withColumn("step", step)
+    extended = hits.withColumn("step", step)
     window = F.array_join(F.slice("passage", F.col("step") + 1, F.col("length")), " ")
     start = F.col("start") + F.col("step")
     candidates = extended.select(
@@ -121,7 +127,7 @@ def find_overlap(
     )
     return Overlap(
         documents,
-        word_counts=found.where("is_first").select("doc_id", *DOCUMENT_KEY, "n_words"),
+        word_counts=counted.select("doc_id", *DOCUMENT_KEY, "n_words"),
         windows=stage(candidates.join(test_windows, "window", "left_semi")),
         item_windows=test_windows.select("window", "item_id"),
     )

@@ -8,6 +8,7 @@ from tablewright.llm import decontamination, sql
 from tablewright.llm.decontamination import find_overlap, winnow, words_of
 from tablewright.llm.queries import benchmark_contamination
 from tests.llm.support import documents, prose, table, with_clashes
+from tests.measuring import shuffled_rows, written_steps
 from tests.support import NO_BROADCAST, assert_matches_sql, bag, settings, tuples
 
 
@@ -100,6 +101,16 @@ def test_a_stem_that_many_items_share_is_staged_once_per_use(spark):
     assert tuples(overlap.report()) == [(1, 22_000, 20_000, list(range(500)))]
 
 
+def test_a_benchmark_too_large_to_broadcast_shuffles_few_passages(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_BROADCAST_FINGERPRINTS", 0)
+    items = [(number, prose(number, 100)) for number in range(120)]
+    rows = [(1, prose(500, 50_000)), (2, items[7][1])]
+    with settings(spark, NO_BROADCAST), written_steps() as steps:
+        overlap = find_overlap(documents(spark, rows), benchmark(spark, items))
+    assert 0 < shuffled_rows(steps, "passage") < 500
+    assert sorted(tuples(overlap.report())) == [(1, 50_000, 0, []), (2, 100, 100, [7])]
+
+
 def test_empty_tables(spark):
     some, none = [(1, "some words")], []
     assert not find_overlap(documents(spark, none), benchmark(spark, some)).report().count()
