@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.concurrency import run_concurrently
-from tablewright.operators.combine import least_row
-from tablewright.operators.selective import narrow_to
+from tablewright.functions.conditions import any_of, holds
+from tablewright.operators.combine import least_row, stack
+from tablewright.operators.reduction import Selection
 from tablewright.operators.summaries import apply_summary_deltas
-from tablewright.operators.validation import accepted, judge_rows, quarantine_new, rejected
+from tablewright.operators.validation import (
+    accepted,
+    judge_rows,
+    quarantine_new,
+    quarantine_of,
+    rejected,
+)
 from tablewright.plans.courses.activity import (
     MEASURES,
     course_events,
@@ -19,14 +26,16 @@ from tablewright.plans.courses.activity import (
     valid_ratings,
 )
 from tablewright.plans.courses.uploads import ONE_REVIEW_PER
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, materialize_measured
 from tablewright.sources.catalog import REVIEWS
 from tablewright.sources.reading import InputFolder, Tables
+from tablewright.sources.spec import RowRule
 from tablewright.sources.warehouse import Draft, Warehouse
 from tablewright.streaming.increments import (
     INCREMENTS,
     apply_increments,
     first_arrivals,
+    returning_keys,
     stream_table,
 )
 
@@ -96,33 +105,71 @@ def maintain_clean_reviews(
 ) -> StreamingQuery:
     """Keep, per user and course, the valid review with the least id; quarantine invalid ones.
 
-    The table lies in ranges of the review id. An increment rewrites those of its own reviews, and
-    those of the stored reviews that one with a lesser id displaces.
+    Spark's state store remembers the ids that each user and course has had. So a first review, a
+    later one and a redelivered one are all settled without reading the table, and a displaced one
+    is looked up by its id. The table lies in ranges of that id, and an increment rewrites those of
+    the reviews that it adds or displaces. Nothing but this query may write to it.
     """
     with warehouse.commit() as draft:
         draft.keep_in_ranges(CLEAN_REVIEWS, reviews.schema, "review_id")
+    faults = any_of(rule.is_broken() for rule in REVIEWS.constraints if isinstance(rule, RowRule))
+    history = returning_keys(reviews.where(~holds(faults)), ONE_REVIEW_PER, "review_id")
 
     def take_in(draft: Draft, increment: DataFrame) -> None:
-        judged = judge_rows(increment, REVIEWS.constraints, parents)
+        events = materialize(increment)
+        arrived = events.where("least_id IS NULL").select(reviews.columns)
+        returning = events.where("least_id IS NOT NULL").select(history.columns)
+        judged = judge_rows(arrived, REVIEWS.constraints, parents)
+        refused = draft.get(quarantine_of(CLEAN_REVIEWS))
         run_concurrently(
             draft.spark,
-            partial(_keep_first_reviews, draft, materialize(accepted(judged))),
+            partial(_keep_first_reviews, draft, accepted(judged), returning, refused),
             partial(quarantine_new, draft, CLEAN_REVIEWS, rejected(judged), "review_id"),
         )
 
-    return apply_increments(reviews, warehouse, CLEAN_REVIEWS, take_in, interval)
+    return apply_increments(stack([reviews, history]), warehouse, CLEAN_REVIEWS, take_in, interval)
 
 
-def _keep_first_reviews(draft: Draft, reviews: DataFrame) -> None:
-    held = draft[CLEAN_REVIEWS].select(*ONE_REVIEW_PER, F.col("review_id").alias("held_id"))
-    winners = materialize(
-        least_row(reviews, ONE_REVIEW_PER, ["review_id"])
-        .join(narrow_to(held, reviews, *ONE_REVIEW_PER), ONE_REVIEW_PER, "left")
-        .where("held_id IS NULL OR review_id < held_id")
+def _keep_first_reviews(
+    draft: Draft, reviews: DataFrame, returning: DataFrame, refused: DataFrame | None
+) -> None:
+    settled = returning.where("NOT has_just_come")
+    if refused is not None:
+        # The state also counts a review that was refused because its course was not yet known.
+        settled = settled.join(refused, F.col("least_id") == refused["review_id"], "left_anti")
+    firsts = least_row(reviews, ONE_REVIEW_PER, ["review_id"])
+    contenders, found = materialize_measured(
+        firsts.join(settled, ONE_REVIEW_PER, "left_anti").join(returning, ONE_REVIEW_PER, "left"),
+        rivals=F.count("least_id"),
     )
+    winners = contenders.withColumn("held_id", F.lit(None).cast("bigint"))
+    if found["rivals"]:
+        rivals = contenders.where("least_id IS NOT NULL").select(returning.columns)
+        met = contenders.join(_held_ids(draft[CLEAN_REVIEWS], rivals), ONE_REVIEW_PER, "left")
+        winners = materialize(met.where("held_id IS NULL OR review_id < held_id"))
     displaced = winners.select(F.col("held_id").alias("review_id")).dropna()
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stored.join(displaced, "review_id", "left_anti").unionByName(winners.drop("held_id"))
+        kept = stored.join(displaced, "review_id", "left_anti")
+        return kept.unionByName(winners.select(reviews.columns))
 
     draft.rewrite_partitions(CLEAN_REVIEWS, displaced.union(winners.select("review_id")), swap)
+
+
+def _held_ids(clean: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The ``held_id`` of each of the `returning_keys` that has a stored review.
+
+    If a key has had two ids, that is the greater. Only for the others are the ids between searched.
+    """
+    held = clean.select(*ONE_REVIEW_PER, F.col("review_id").alias("held_id"))
+    likely = Selection.of(rivals.withColumnRenamed("greatest_id", "held_id"), "held_id")
+    found = materialize(likely.matching(held, "held_id", *ONE_REVIEW_PER))
+    others, ids = materialize_measured(
+        rivals.join(found, ONE_REVIEW_PER, "left_anti"),
+        least=F.min("least_id"),
+        greatest=F.max("greatest_id"),
+    )
+    if ids["least"] is None:
+        return found
+    between = held.where(F.col("held_id").between(ids["least"], ids["greatest"]))
+    return found.unionByName(between.join(others, ONE_REVIEW_PER, "left_semi"))

@@ -1,7 +1,7 @@
 """Reading a table as a stream, and applying each increment to a warehouse exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,27 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def returning_keys(stream: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """The keys of each increment that an earlier one had too, and what is known of their ids.
+
+    That is the ``least_id`` and ``greatest_id`` so far, and whether the least ``has_just_come``.
+    Like `first_arrivals` this is an aggregate, with a few numbers of state per key.
+    """
+    least, now = F.min(F.struct(row_id, "_arrival")), F.max("_arrival")
+    return (
+        stream.withColumn("_arrival", F.current_timestamp())
+        .groupBy(*key)
+        .agg(
+            least[row_id].alias("least_id"),
+            F.max(row_id).alias("greatest_id"),
+            (least["_arrival"] == now).alias("has_just_come"),
+            (F.min("_arrival") < now).alias("_returns"),
+        )
+        .where("_returns")
+        .drop("_returns")
+    )
+
+
 def _note_input(warehouse: Warehouse, name: str, parts: list[str]) -> None:
     """Remember what a table consists of, and refuse it if an earlier part is gone."""
     mark = f"inputs/{name}"

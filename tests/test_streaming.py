@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,14 +17,17 @@ from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming import courses, sales
 from tablewright.streaming.increments import RewrittenInputError, stream_table
+from tests.measuring import scanned, written_steps
 from tests.odd_rows import odd_tables
 from tests.stated_results import STATED_RESULTS
 from tests.support import (
+    NO_BROADCAST,
     arrow_table,
     assert_matches_sql,
     bag,
     deliver,
     records,
+    settings,
     stop_at_call,
     tuples,
     write_tables,
@@ -166,3 +170,33 @@ def test_a_running_query_lets_an_earlier_review_displace_a_stored_one(spark, tmp
     finally:
         query.stop()
     assert tuples(warehouse[courses.CLEAN_REVIEWS].select("review_id", "rating")) == [(5, 4)]
+
+
+def test_stored_reviews_are_searched_only_for_a_displaced_one(spark, tmp_path, output):
+    def take_in(*rows, known=(1,)):
+        tables = write_tables(tmp_path, courses=records("course_id", *zip(known)))
+        deliver(tmp_path, "reviews", records("review_id user_id course_id", *rows))
+        with patch.object(courses, "_held_ids", wraps=courses._held_ids) as search:
+            clean = courses.stream_review_intake(spark, tables, output)
+        return sorted(review.review_id for review in clean.collect()), search.called
+
+    assert take_in((50, 1, 1), (60, 2, 1), (5, 1, 2)) == ([50, 60], False)
+    assert take_in((50, 1, 1), (70, 2, 1), (80, 3, 1)) == ([50, 60, 80], False)
+    # Review 60 is neither the least nor the greatest of its user, and review 5 was never stored.
+    late = take_in((40, 1, 1), (55, 2, 1), (90, 1, 2), known=(1, 2))
+    assert late == ([40, 55, 80, 90], True)
+    assert take_in((95, 1, 2), (30, 1, 1), known=(1, 2)) == ([30, 55, 80, 90], True)
+
+
+def test_an_increment_reads_only_the_ranges_of_reviews_that_it_changes(spark, tmp_path, output):
+    tables, columns = write_tables(tmp_path, courses=[{}]), "review_id user_id"
+    deliver(tmp_path, "reviews", records(columns, *((2 * n, n) for n in range(8000))))
+    courses.stream_review_intake(spark, tables, output)
+    with Warehouse(spark, output).commit() as draft:
+        draft.replace_in_ranges(courses.CLEAN_REVIEWS, draft[courses.CLEAN_REVIEWS], "review_id")
+    second_reviews = ((20_000 + n, n) for n in range(0, 8000, 100))
+    deliver(tmp_path, "reviews", records(columns, *second_reviews, (2, 1), (15_997, 7999)))
+    with settings(spark, NO_BROADCAST), written_steps() as steps:
+        clean = courses.stream_review_intake(spark, tables, output)
+    assert 0 < scanned(steps, courses.CLEAN_REVIEWS) < 8000 / 3
+    assert_matches_sql(clean, tables, STATED_RESULTS[courses.stream_review_intake])
