@@ -3,9 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tablewright.operators.combine import stack_labelled
 from tablewright.operators.hilbert import with_curve_position
+from tablewright.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 FEWEST_FILES = 8
@@ -61,3 +64,26 @@ def skipping_options(rows_per_file: int, bloom_columns: Sequence[str] = ()) -> d
 def partition_by_column(rows: DataFrame, column: str) -> DataFrame:
     """Gather rows for a partitioned write: small partitions in one task, large ones in several."""
     return rows.hint("rebalance", column)
+
+
+def measure_file_overlap(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, how many of a table's ``files`` the minima and maxima cannot rule out.
+
+    ``most_files_opened`` is exact for the worst value, and ``mean_files_opened`` averages over the
+    least value of each file. A file with only nulls does not count. The table is scanned once, and
+    what is then sorted is two values per file.
+    """
+    ends = (F.array(F.min(name), F.max(name)).alias(name) for name in columns)
+    spans = materialize(stored.groupBy(F.input_file_name()).agg(*ends).select(*columns))
+    opens = F.col("pos") == 0
+    depth = F.sum(F.when(opens, 1).otherwise(-1)).over(Window.orderBy("col", "pos"))
+
+    def sweep(name: str) -> DataFrame:
+        edges = spans.select(F.posexplode(name)).dropna().withColumn("depth", depth)
+        return edges.where(opens).agg(
+            F.count("*").alias("files"),
+            F.zeroifnull(F.avg("depth")).alias("mean_files_opened"),
+            F.zeroifnull(F.max("depth")).alias("most_files_opened"),
+        )
+
+    return stack_labelled({name: sweep(name) for name in columns}, "column_name")

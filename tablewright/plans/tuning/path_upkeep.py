@@ -2,7 +2,7 @@
 
 A batch is arranged by itself and stored beside the earlier files, so it writes in proportion to its
 own size. Its keys are checked through the very paths that it extends. Every batch adds a few files
-that each lookup must open; `store_access_paths` on the warehouse itself merges them again.
+that a lookup may have to open: an audit tells how many, and compaction merges them again.
 """
 
 import math
@@ -12,11 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.concurrency import run_concurrently
+from tablewright.operators.combine import stack_labelled
 from tablewright.operators.inserts import validated_append
-from tablewright.operators.layout import MOST_FILES
+from tablewright.operators.layout import MOST_FILES, measure_file_overlap
 from tablewright.operators.parent_chains import ROW_ID
 from tablewright.plans.sales import reports
-from tablewright.plans.sales.order_lines import extend_lines_by_month
+from tablewright.plans.sales.order_lines import (
+    LINE_MONTH,
+    LINES_BY_MONTH,
+    by_month_and_product,
+    extend_lines_by_month,
+)
 from tablewright.plans.shop.changes import LINES, ORDERS, feed_inserts
 from tablewright.plans.tuning.access_paths import (
     ARRANGEMENTS,
@@ -28,10 +35,15 @@ from tablewright.plans.tuning.access_paths import (
 from tablewright.scratch import materialize_counted
 from tablewright.sources.catalog import CATALOG
 from tablewright.sources.reading import InputFolder
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import Snapshot, Warehouse
 
 RECENT_FIRST, RECENT_LAST = date(2025, 12, 1), date(2026, 1, 31)
 BATCH_ROWS_PER_FILE = 8_000_000
+LOOKUP_COLUMNS = {
+    ORDERS.table: ["customer_id", "order_date", "order_id"],
+    LINES.table: ["order_id", "order_item_id"],
+    LINES_BY_MONTH: [LINE_MONTH],
+}
 
 
 def append_along_access_paths(
@@ -62,6 +74,34 @@ def append_along_access_paths(
     return serve_line_lookups(spark, data_dir, warehouse.folder.path(), *wanted)
 
 
+def audit_access_paths(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count, per lookup column of the arranged shop, the files that one lookup must open.
+
+    The access paths are built first if ``output_dir`` has none. Figures that have grown with the
+    appends mean that it is time for ``compact_access_paths``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    start_access_paths(warehouse, data_dir)
+    return _file_overlaps(warehouse)
+
+
+def compact_access_paths(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Merge the batches that were appended to an arranged shop, and audit its paths anew.
+
+    No row changes. The orders and lines as first arranged stay where they are, and so do the months
+    of the copy that no batch has added to.
+    """
+    with Warehouse(spark, output_dir).commit() as draft:
+        sources = ORDERS.table, LINES.table
+        draft.tie_to(LINES_BY_MONTH, *sources)
+        arrangements = {name: partial(_arrange_batch, name) for name in sources}
+        arrangements[LINES_BY_MONTH] = by_month_and_product
+        run_concurrently(spark, *(partial(draft.merge_appends, *a) for a in arrangements.items()))
+    return _file_overlaps(draft)
+
+
 def insert_along_paths(
     warehouse: Warehouse, load: str, orders: DataFrame, lines: DataFrame, customers: DataFrame
 ) -> None:
@@ -79,3 +119,9 @@ def _arrange_batch(name: str, rows: DataFrame) -> DataFrame:
     stored, count = materialize_counted(rows)
     files = min(math.ceil(count / BATCH_ROWS_PER_FILE), MOST_FILES)
     return ARRANGEMENTS[name](stored, files=files) if count else stored
+
+
+def _file_overlaps(shop: Snapshot) -> DataFrame:
+    scans = (partial(measure_file_overlap, shop[name], by) for name, by in LOOKUP_COLUMNS.items())
+    overlaps = dict(zip(LOOKUP_COLUMNS, run_concurrently(shop.spark, *scans)))
+    return stack_labelled(overlaps, "table_name")

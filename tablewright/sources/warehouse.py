@@ -11,6 +11,7 @@ import json
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -206,6 +207,21 @@ class Draft(Snapshot):
             return self.replace(name, rows)
         return self._read(name, self._extend(name, self.tables[name].paths, rows))
 
+    def merge_appends(self, name: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite, through ``arrange``, what appends have spread over several folders.
+
+        That is every partition with more than one or, in a plain table, all but the first folder.
+        """
+        table = self.tables[name]
+        if table.partition_by:
+            folders = Counter(map(_partition_value, table.paths))
+            merged = {path for path in table.paths if folders[_partition_value(path)] > 1}
+        else:
+            merged = set(table.paths[1:])
+        if len(merged) > 1:
+            kept = [path for path in table.paths if path not in merged]
+            self._extend(name, kept, arrange(self._read(name, sorted(merged))))
+
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Collection[object]
     ) -> None:

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.layout import measure_file_overlap
 from tablewright.operators.reduction import join_appended
 from tablewright.plans.quality.inserts import append_checked_rows
 from tablewright.plans.sales import reports
@@ -13,12 +14,17 @@ from tablewright.plans.sales.order_lines import LINES_BY_MONTH, extend_lines_by_
 from tablewright.plans.shop.changes import append_orders_with_defaults, append_priced_lines
 from tablewright.plans.shop.generator import generate_shop
 from tablewright.plans.tuning.access_paths import LINES, ORDERS, start_access_paths
-from tablewright.plans.tuning.path_upkeep import append_along_access_paths, insert_along_paths
+from tablewright.plans.tuning.path_upkeep import (
+    append_along_access_paths,
+    audit_access_paths,
+    compact_access_paths,
+    insert_along_paths,
+)
 from tablewright.sources.folder import Folder
-from tablewright.sources.reading import inline_table, table_bytes
+from tablewright.sources.reading import InputFolder, inline_table, table_bytes
 from tablewright.sources.warehouse import Warehouse
 from tests.measuring import added_bytes, executed_steps, only_appended, scanned
-from tests.support import Stop, bag, records, stop_at_call, tuples, write_tables
+from tests.support import Stop, bag, deliver, records, stop_at_call, tuples, write_tables
 
 
 def assert_copy_is_current(shop):
@@ -106,3 +112,48 @@ def test_a_batch_writes_little_and_reports_still_skip(spark, output):
     steps = executed_steps(reports.period_sales(shop, date(2026, 2, 1), date(2026, 2, 28)))
     assert scanned(steps, LINES_BY_MONTH) == 597 and not scanned(steps, LINES)
     assert 0 < scanned(executed_steps(shop[LINES].where("order_id = 50100")), LINES) < 600
+
+
+def test_file_overlap_equals_trying_every_value(spark, tmp_path):
+    draw = Random(1)
+    files = [[low + draw.randrange(6) for _ in range(3)] for low in draw.choices(range(20), k=9)]
+    for scores in [*files, [7], [None]]:
+        deliver(tmp_path, "enrollments", records("score", *zip([*scores, None])))
+    files.append([7])
+    opened = [sum(min(file) <= value <= max(file) for file in files) for value in range(30)]
+    mean = sum(opened[min(file)] for file in files) / len(files)
+    stored = InputFolder(spark, str(tmp_path))["enrollments"]
+    assert bag(measure_file_overlap(stored, ["score", "enrolled_at"])) == bag(
+        [("score", 10, mean, max(opened)), ("enrolled_at", 11, 11.0, 11)]
+    )
+
+
+def test_an_empty_shop_has_no_file_to_open(spark, empty):
+    assert {row[2:] for row in tuples(audit_access_paths(spark, empty))} == {(0, 0, 0)}
+
+
+def test_compaction_merges_the_batches_and_leaves_the_rest(spark, sample, output):
+    def most_opened(audit) -> dict:
+        return {(row.table_name, row.column_name): row.most_files_opened for row in audit.collect()}
+
+    by_order, by_month = (LINES, "order_id"), (LINES_BY_MONTH, "order_month")
+    built = most_opened(audit_access_paths(spark, sample, output))
+    shop, base = Warehouse(spark, output), Warehouse(spark, output)
+    march = base[LINES_BY_MONTH].where("order_month = '2024-03-01'").drop("order_month")
+    for batch in (1, 2, 3):
+        with shop.commit() as draft:
+            fresh_id = F.col("order_item_id") + (batch << 50)
+            draft.append(LINES, march.withColumn("order_item_id", fresh_id))
+            extend_lines_by_month(draft, shop)
+    worn = most_opened(audit_access_paths(spark, sample, output))
+    merged = most_opened(compact_access_paths(spark, output))
+    assert [figures[by_month] for figures in (built, worn, merged)] == [1, 4, 1]
+    assert merged[by_order] == worn[by_order] - 2
+
+    compacted = Warehouse(spark, output)
+    assert bag(compacted[LINES]) == bag(shop[LINES])
+    assert_copy_is_current(compacted)
+    assert only_appended(base, compacted, ORDERS, LINES)
+    assert len(set(base.paths(LINES_BY_MONTH)) - set(compacted.paths(LINES_BY_MONTH))) == 1
+    compact_access_paths(spark, output)
+    assert Warehouse(spark, output).version == compacted.version
