@@ -96,7 +96,7 @@ def compact_access_paths(spark: SparkSession, output_dir: str) -> DataFrame:
     with Warehouse(spark, output_dir).commit() as draft:
         sources = ORDERS.table, LINES.table
         draft.tie_to(LINES_BY_MONTH, *sources)
-        arrangements = {name: partial(_arrange_batch, name) for name in sources}
+        arrangements = {name: partial(arrange_batch, name) for name in sources}
         arrangements[LINES_BY_MONTH] = by_month_and_product
         run_concurrently(spark, *(partial(draft.merge_appends, *a) for a in arrangements.items()))
     return _file_overlaps(draft)
@@ -110,12 +110,13 @@ def insert_along_paths(
         for name, inserts in ((ORDERS.table, orders), (LINES.table, lines)):
             parents = {parent: draft[parent] for parent in (ORDERS.table, PRODUCTS)}
             parents["shop_customers"] = customers
-            arrange = partial(_arrange_batch, name)
+            arrange = partial(arrange_batch, name)
             validated_append(draft, CATALOG[name], load, inserts, parents, arrange=arrange)
         extend_lines_by_month(draft, warehouse)
 
 
-def _arrange_batch(name: str, rows: DataFrame) -> DataFrame:
+def arrange_batch(name: str, rows: DataFrame) -> DataFrame:
+    """New rows of a shop table in that table's order, in as few files as their number allows."""
     stored, count = materialize_counted(rows)
     files = min(math.ceil(count / BATCH_ROWS_PER_FILE), MOST_FILES)
     return ARRANGEMENTS[name](stored, files=files) if count else stored
