@@ -60,6 +60,7 @@ JOBS = (
     colocation.compact_shop_layout,
     access_paths.serve_line_lookups,
     path_upkeep.append_along_access_paths,
+    path_upkeep.change_along_access_paths,
     path_upkeep.audit_access_paths,
     path_upkeep.compact_access_paths,
     layouts.cluster_product_catalog,

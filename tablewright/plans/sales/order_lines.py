@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_start
+from tablewright.operators.changes import ChangeTarget
+from tablewright.operators.combine import stack_labelled
+from tablewright.operators.file_merge import Revision
 from tablewright.operators.layout import partition_by_column
 from tablewright.operators.reduction import Selection, join_appended, join_reduced
+from tablewright.scratch import materialize
 from tablewright.sources.reading import Tables
 from tablewright.sources.warehouse import Draft, Snapshot
 
@@ -68,3 +72,31 @@ def extend_lines_by_month(draft: Draft, before: Snapshot) -> None:
         gained = join_appended(before[lines], new_lines, *months, "order_id")
         draft.append(LINES_BY_MONTH, by_month_and_product(gained))
     draft.tie_to(LINES_BY_MONTH, orders, lines)
+
+
+def revise_lines_by_month(draft: Draft, target: ChangeTarget, revision: Revision) -> None:
+    """Carry a merge into the orders, or one into the lines, over to the copy by month.
+
+    Call it after each merge, before the other table changes. Rows that differ in nothing that the
+    copy holds cancel. The others meet the other table, which their order ids cut down, and so give
+    the lines that leave and enter each month. A month that only gains lines is appended to.
+    """
+    lines, orders = "shop_order_items", "shop_orders"
+    copied, key = draft[LINES_BY_MONTH].columns, target.key
+    signed = stack_labelled({-1: revision.before, 1: revision.after}, "_sign")
+    if target.table == orders:
+        signed = signed.select("_sign", key, month_start("order_date").alias(LINE_MONTH))
+        other = draft[lines]
+    else:
+        signed = signed.select("_sign", *(name for name in copied if name != LINE_MONTH))
+        other = order_months(draft[orders])
+    net = signed.groupBy(signed.columns[1:]).agg(F.sum("_sign").alias("_sign"))
+    moved = Selection.of(signed.join(net.where("_sign <> 0"), key, "left_semi"), "order_id")
+    if moved.count:
+        delta = materialize(moved.sift(other, "order_id").join(moved.rows, "order_id"))
+        lost, gained = delta.where("_sign < 0"), delta.where("_sign > 0").select(copied)
+        months = [month for (month,) in lost.select(LINE_MONTH).distinct().collect()]
+        stored = draft.read_partitions(LINES_BY_MONTH, LINE_MONTH, months)
+        revised = stored.join(moved.rows, key, "left_anti").unionByName(gained)
+        draft.replace_partitions(LINES_BY_MONTH, by_month_and_product(revised), LINE_MONTH, months)
+    draft.tie_to(LINES_BY_MONTH, orders, lines)

@@ -25,7 +25,8 @@ from tablewright.operators.edits import apply_defaults
 from tablewright.operators.keys import greatest_id, number_rows
 from tablewright.operators.selective import narrow_to
 from tablewright.operators.validation import REASON, accepted, judge_rows, quarantine_new, rejected
-from tablewright.plans.sales.order_lines import extend_lines_by_month
+from tablewright.plans.sales.order_lines import LINES_BY_MONTH, extend_lines_by_month
+from tablewright.plans.tuning.path_merge import merge_along_paths
 from tablewright.sources.catalog import ORDER_CHANGES, SHOP_ORDERS
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Draft, Warehouse
@@ -121,26 +122,35 @@ def judge_changes(changes: DataFrame) -> DataFrame:
 
 
 def start_changing(warehouse: Warehouse, target: ChangeTarget, rows: DataFrame) -> None:
-    """Store a table in ranges of its key, unless the warehouse has it partitioned already."""
+    """Store a table in ranges of its key, unless it is partitioned or has access paths already."""
     with warehouse.commit() as draft:
         if target.table not in draft:
             draft.replace_in_ranges(target.table, rows, target.key)
-        draft.keep_in_ranges(target.table, rows.schema, target.key)
+        if LINES_BY_MONTH in draft:
+            draft.tie_to(LINES_BY_MONTH, ORDERS.table, LINES.table)
+        else:
+            draft.keep_in_ranges(target.table, rows.schema, target.key)
         draft.add_column(target.table, VERSION, LongType())
         versions = unchanged(rows.select(target.key))
         draft.keep_in_ranges(target.ledger(target.table), versions.schema, target.key)
 
 
 def apply_changes_to_table(draft: Draft, target: ChangeTarget, changes: DataFrame) -> None:
-    """Merge one batch into a stored table, rewriting only the partitions of changed rows."""
+    """Merge one batch into a stored table, rewriting only the partitions of changed rows.
+
+    In a shop with access paths it is their files, and the paths are kept.
+    """
     judged = judge_changes(changes.where(F.col("entity") == target.entity))
     latest, _ = run_concurrently(
         draft.spark,
         partial(record_changes, draft, target.ledger(target.table), accepted(judged), target),
         partial(quarantine_new, draft, "order_changes", rejected(judged), "change_id"),
     )
-    merge = partial(merge_changes, latest=latest, key=target.key)
-    draft.rewrite_partitions(target.table, latest.select(target.key), merge)
+    if LINES_BY_MONTH in draft:
+        merge_along_paths(draft, target, latest)
+    else:
+        merge = partial(merge_changes, latest=latest, key=target.key)
+        draft.rewrite_partitions(target.table, latest.select(target.key), merge)
 
 
 def _price(inserts: DataFrame, products: DataFrame) -> DataFrame:

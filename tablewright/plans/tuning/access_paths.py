@@ -3,8 +3,8 @@
 - Orders lie along a Hilbert curve of customer and date, so either alone skips most row groups.
 - Lines lie in the order of their ``order_id``, with a Bloom filter on it in every row group.
 - A second copy of the lines lies under the month of their order, each file sorted by product. The
-  jobs that append orders or lines extend it in the same commit. Any other change to those tables
-  drops it, so no report can read a stale one.
+  jobs that append or merge orders or lines keep it current in the same commit. Any other change to
+  those tables drops it, so no report can read a stale one.
 """
 
 from datetime import date

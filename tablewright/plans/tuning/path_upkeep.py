@@ -1,11 +1,11 @@
-"""Keeping the shop's access paths through inserts, as a database keeps its indexes.
+"""Keeping the shop's access paths through changes, as a database keeps its indexes.
 
-A batch is arranged by itself and stored beside the earlier files, so it writes in proportion to its
-own size. Its keys are checked through the very paths that it extends. Every batch adds a few files
-that a lookup may have to open: an audit tells how many, and compaction merges them again.
+A batch of inserts is arranged by itself and stored beside the earlier files, so it writes in
+proportion to its own size. Its keys are checked through the very paths that it extends. Updates and
+deletes replace the files that they fall in. Every batch may add a few files that a lookup has to
+open: an audit tells how many, and compaction merges them again.
 """
 
-import math
 from datetime import date
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.concurrency import run_concurrently
 from tablewright.operators.combine import stack_labelled
 from tablewright.operators.inserts import validated_append
-from tablewright.operators.layout import MOST_FILES, measure_file_overlap
+from tablewright.operators.layout import measure_file_overlap
 from tablewright.operators.parent_chains import ROW_ID
 from tablewright.plans.sales import reports
 from tablewright.plans.sales.order_lines import (
@@ -24,7 +24,13 @@ from tablewright.plans.sales.order_lines import (
     by_month_and_product,
     extend_lines_by_month,
 )
-from tablewright.plans.shop.changes import LINES, ORDERS, feed_inserts
+from tablewright.plans.shop.changes import (
+    LINES,
+    ORDERS,
+    apply_changes_to_table,
+    feed_inserts,
+    start_changing,
+)
 from tablewright.plans.tuning.access_paths import (
     ARRANGEMENTS,
     PRODUCT_ID,
@@ -32,13 +38,12 @@ from tablewright.plans.tuning.access_paths import (
     serve_line_lookups,
     start_access_paths,
 )
-from tablewright.scratch import materialize_counted
+from tablewright.plans.tuning.path_merge import arrange_batch
 from tablewright.sources.catalog import CATALOG
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Snapshot, Warehouse
 
 RECENT_FIRST, RECENT_LAST = date(2025, 12, 1), date(2026, 1, 31)
-BATCH_ROWS_PER_FILE = 8_000_000
 LOOKUP_COLUMNS = {
     ORDERS.table: ["customer_id", "order_date", "order_id"],
     LINES.table: ["order_id", "order_item_id"],
@@ -74,6 +79,33 @@ def append_along_access_paths(
     return serve_line_lookups(spark, data_dir, warehouse.folder.path(), *wanted)
 
 
+def change_along_access_paths(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    customer_id: int = reports.CUSTOMER_ID,
+    since: date = reports.HISTORY_SINCE,
+    first: date = RECENT_FIRST,
+    last: date = RECENT_LAST,
+    product_id: int = PRODUCT_ID,
+) -> DataFrame:
+    """Merge the feed's inserts, updates and deletes into the arranged shop, then look up lines.
+
+    The first run builds the access paths. Changes are judged as in ``merge_order_changes``, so a
+    late or repeated one does nothing. Orders, lines and paths change in one commit, and the lookups
+    are those of ``serve_line_lookups``.
+    """
+    shop, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
+    start_access_paths(warehouse, data_dir)
+    for target in (ORDERS, LINES):
+        start_changing(warehouse, target, warehouse[target.table])
+    with warehouse.commit() as draft:
+        for target in (ORDERS, LINES):
+            apply_changes_to_table(draft, target, shop["order_changes"])
+    wanted = customer_id, since, first, last, product_id
+    return serve_line_lookups(spark, data_dir, warehouse.folder.path(), *wanted)
+
+
 def audit_access_paths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -115,13 +147,6 @@ def insert_along_paths(
         extend_lines_by_month(draft, warehouse)
 
 
-def arrange_batch(name: str, rows: DataFrame) -> DataFrame:
-    """New rows of a shop table in that table's order, in as few files as their number allows."""
-    stored, count = materialize_counted(rows)
-    files = min(math.ceil(count / BATCH_ROWS_PER_FILE), MOST_FILES)
-    return ARRANGEMENTS[name](stored, files=files) if count else stored
-
-
 def _file_overlaps(shop: Snapshot) -> DataFrame:
     scans = (partial(measure_file_overlap, shop[name], by) for name, by in LOOKUP_COLUMNS.items())
     overlaps = dict(zip(LOOKUP_COLUMNS, run_concurrently(shop.spark, *scans)))

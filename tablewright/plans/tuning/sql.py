@@ -109,3 +109,7 @@ LOOKED_UP_LINES_AFTER_INSERTS = f"""
     WITH {SHOP_AFTER_INSERTS}
     {_looked_up_lines("all_lines", "all_orders", "2025-12-01", "2026-01-31")}
 """
+
+LOOKED_UP_LINES_AFTER_CHANGES = _looked_up_lines(
+    f"({sales.CHANGED_LINES})", f"({sales.CHANGED_ORDERS})", "2025-12-01", "2026-01-31"
+)

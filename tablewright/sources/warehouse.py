@@ -210,15 +210,15 @@ class Draft(Snapshot):
     def merge_appends(self, name: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite, through ``arrange``, what appends have spread over several folders.
 
-        That is every partition with more than one or, in a plain table, all but the first folder.
+        That is every partition with more than one or, in a plain table, all but the first write.
         """
         table = self.tables[name]
         if table.partition_by:
             folders = Counter(map(_partition_value, table.paths))
             merged = {path for path in table.paths if folders[_partition_value(path)] > 1}
         else:
-            merged = set(table.paths[1:])
-        if len(merged) > 1:
+            merged = {path for path in table.paths if _write_of(path) != _write_of(table.paths[0])}
+        if len(set(map(_write_of, merged))) > 1:
             kept = [path for path in table.paths if path not in merged]
             self._extend(name, kept, arrange(self._read(name, sorted(merged))))
 
@@ -362,8 +362,7 @@ class Warehouse(Snapshot):
 
         That is safe once no job is writing and no reader of an earlier version is left.
         """
-        listed = (path for table in self.tables.values() for path in table.paths)
-        used = {"/".join(path.split("/")[:2]) for path in listed}
+        used = {_write_of(path) for table in self.tables.values() for path in table.paths}
         written = (
             f"{name}/{entry}"
             for name in self.folder.names()
@@ -373,6 +372,10 @@ class Warehouse(Snapshot):
         return [self.folder.path(path) for path in written if path not in used]
 
 
+def _write_of(path: str) -> str:
+    return "/".join(path.split("/")[:2])
+
+
 def _partition_value(path: str) -> str:
     return unquote(path.rpartition("=")[2])
 

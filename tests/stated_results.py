@@ -60,6 +60,7 @@ STATED_RESULTS = {
     colocation.maintain_shop_layout: tuning_sql.MATCHED_MONTHS_BY_INCREMENT,
     access_paths.serve_line_lookups: tuning_sql.LOOKED_UP_LINES,
     path_upkeep.append_along_access_paths: tuning_sql.LOOKED_UP_LINES_AFTER_INSERTS,
+    path_upkeep.change_along_access_paths: tuning_sql.LOOKED_UP_LINES_AFTER_CHANGES,
     layouts.cluster_product_catalog: tuning_sql.CATEGORY_PRICE_BAND,
     layouts.cluster_orders_by_customer: shop_sql.ORDERS_OF_CUSTOMER,
     layouts.partition_orders_by_month: shop_sql.ORDERS_OF_MONTH,
