@@ -83,7 +83,8 @@ def revise_lines_by_month(draft: Draft, target: ChangeTarget, revision: Revision
     """
     lines, orders = "shop_order_items", "shop_orders"
     copied, key = draft[LINES_BY_MONTH].columns, target.key
-    signed = stack_labelled({-1: revision.before, 1: revision.after}, "_sign")
+    # Stored, as it is read twice and Spark misjudges how a union of shuffled joins is partitioned.
+    signed = materialize(stack_labelled({-1: revision.before, 1: revision.after}, "_sign"))
     if target.table == orders:
         signed = signed.select("_sign", key, month_start("order_date").alias(LINE_MONTH))
         other = draft[lines]

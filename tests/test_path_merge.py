@@ -8,7 +8,11 @@ from tablewright.plans.sales import reports
 from tablewright.plans.sales.order_lines import LINES_BY_MONTH
 from tablewright.plans.shop.changes import merge_order_changes
 from tablewright.plans.tuning.access_paths import LINES, ORDERS, start_access_paths
-from tablewright.plans.tuning.path_upkeep import change_along_access_paths, compact_access_paths
+from tablewright.plans.tuning.path_upkeep import (
+    append_along_access_paths,
+    change_along_access_paths,
+    compact_access_paths,
+)
 from tablewright.sources.folder import Folder
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming.sales import stream_line_changes
@@ -26,6 +30,7 @@ def year(spark, tmp_path, output):
     tables = write_tables(
         tmp_path,
         shop_categories=[{}],
+        shop_customers=[{}],
         shop_products=[{}],
         shop_orders=records("order_id customer_id order_date", *orders),
         shop_order_items=records("order_item_id order_id", *((n, n // 2) for n in range(2400))),
@@ -101,3 +106,17 @@ def test_lines_follow_their_orders_through_a_stop(spark, year, tmp_path, output,
     assert_copy_is_current(shop)
     january()
     assert Warehouse(spark, output).version == shop.version
+
+
+def test_checked_inserts_go_on_from_a_merge(spark, year, tmp_path, output):
+    deliver(tmp_path, "order_changes", records(CHANGE, (1, "order", "delete", 7, None, None)))
+    merge_order_changes(spark, year, output)
+    assert Warehouse(spark, output)[LINES_BY_MONTH].count() == 2398
+
+    day = date(2026, 1, 5)
+    freed, taken = (2, "order", "insert", 7, None, day), (3, "order", "insert", 8, None, day)
+    deliver(tmp_path, "order_changes", records(CHANGE, freed, taken))
+    found = append_along_access_paths(spark, year, output, first=day)
+    period = found.where("lookup_name = 'period'").select("order_item_id", "order_id")
+    assert sorted(tuples(period)) == [(14, 7), (15, 7)]
+    assert_copy_is_current(Warehouse(spark, output))

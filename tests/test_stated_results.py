@@ -9,7 +9,10 @@ from tests.support import NO_BROADCAST, assert_matches_sql
 
 INPUTS = ("sample", "odd", "empty")
 # Jobs that go on from stored state take other plans where no table can be broadcast.
-_KEEPS_STATE = ("refresh_", "merge_order", "stream_", "append_", "apply_", "maintain_", "load_enr")
+_KEEPS_STATE = (
+    *("refresh_", "merge_order", "stream_", "append_"),
+    *("apply_", "maintain_", "load_enr", "change_"),
+)
 CASES = [(job, tables, True) for job in STATED_RESULTS for tables in INPUTS] + [
     (job, "odd", False) for job in STATED_RESULTS if job.__name__.startswith(_KEEPS_STATE)
 ]
