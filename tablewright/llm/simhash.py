@@ -140,8 +140,9 @@ def hamming_links(
     placed = tables.select("fingerprint", "table", _bucket())
     shared = placed.groupBy("bucket").count().where("count > 1")
     is_crowded = F.col("count") > crowded_bucket
+    # Spark takes exploded rows to be as small as their source, and would broadcast them all.
     members, figures = stage_measured(
-        join_grouped(placed, shared, "bucket"), crowded=F.count_if(is_crowded)
+        join_grouped(placed.hint("merge"), shared, "bucket"), crowded=F.count_if(is_crowded)
     )
 
     bounded = members.where(~is_crowded).select("fingerprint", "bucket")
@@ -188,7 +189,9 @@ def _group_members(
     aliases = rows.select("fingerprint", F.col("fingerprint").alias("former")).limit(0)
     if uncut is not None:
         before = uncut.select("doc_id", fingerprint.alias("former"), lines.alias("former_lines"))
-        remnants = rows.join(stage(before.distinct()), "doc_id").where("fingerprint != former")
+        # Repeated lines compress so well that a small file is no sign that it can be broadcast.
+        before = stage(before.distinct()).hint("merge")
+        remnants = rows.join(before, "doc_id").where("fingerprint != former")
         remnants = remnants.where(F.size(F.array_except("lines", "former_lines")) == 0)
         aliases = stage(remnants.select("fingerprint", "former").distinct())
     distinct = spread(stage(rows.select("fingerprint").union(aliases.select("former")).distinct()))

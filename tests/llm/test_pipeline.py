@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from tablewright.llm.staging import stage
 from tests.llm.support import prose, sample_rows, table, with_clashes
+from tests.measuring import metric_values, written_steps
 from tests.support import Stop, bag, stop_at_call
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -57,6 +58,17 @@ def test_a_near_copy_goes_though_line_dedup_left_only_a_remnant_of_it(spark, fol
     assert bag(deduped.select("doc_id")) == bag([(1,), (3,)])
 
 
+def test_near_dedup_broadcasts_neither_bucket_rows_nor_lines(spark, folder):
+    texts = [(at, prose(at % 180, 400) + f" end{at}") for at in range(200)]
+    table(spark, texts, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    with written_steps() as steps:
+        corpus_pipeline.keep_one_of_each_group(spark, given, folder)
+    assert max(metric_values(steps, "BroadcastExchange", "numOutputRows")) <= len(texts)
+    sent = (step.schema().toDDL() for step in steps if step.nodeName() == "BroadcastExchange")
+    assert not any("lines" in columns for columns in sent)
+
+
 def test_an_unlabelled_corpus_does_not_vanish(spark, folder):
     rows = table(spark, [(1, prose(1, 9), None, None, None), (2, "", None, "s", 0)], DOCUMENTS)
     assert corpus_pipeline.keep_known_languages(spark, rows, folder).count() == 1

@@ -61,6 +61,11 @@ def shuffled_rows(steps: list, column: str) -> int:
     return max(moved, default=0)
 
 
+def metric_values(steps: list, kind: str, metric: str) -> list[int]:
+    """A metric of each step of one kind."""
+    return [step.metrics().apply(metric).value() for step in steps if step.nodeName() == kind]
+
+
 def added_bytes(before: Snapshot, after: Snapshot) -> Counter:
     """Per table, the size of the Parquet files that it has gained."""
     sizes = Counter()
