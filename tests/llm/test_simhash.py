@@ -16,6 +16,7 @@ from tablewright.llm.simhash import (
 )
 from tablewright.llm.staging import stage
 from tests.llm.support import documents, prose, sample_rows, table
+from tests.measuring import metric_values, written_steps
 from tests.support import NO_BROADCAST, bag, executed_plan, settings, tuples
 
 # Skew is noticed at the size of a test, and split only where the plan's own shape allows it.
@@ -123,6 +124,16 @@ def test_spark_can_split_a_much_repeated_row(spark, doc_id):
     assert bag(kept.select("doc_id", "text")) == bag([(doc_id, prose(1, 30)), *others])
 
 
+def test_fingerprints_are_not_broadcast_once_per_mask(spark):
+    texts = [(at, prose(at % 180, 400) + f" end{at}") for at in range(200)]
+    with written_steps() as steps:
+        groups = near_duplicate_groups(documents(spark, texts))
+    assert max(metric_values(steps, "BroadcastExchange", "numOutputRows")) <= len(texts)
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
+    close = [(a, b) for a, b in combinations(prints, 2) if is_close(prints[a], prints[b])]
+    assert dict(tuples(groups.drop("fingerprint"))) == least_reachable(prints, close)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, [])).count() == 0
