@@ -1,16 +1,22 @@
 """Keeping tasks even where neither partial aggregation nor adaptive execution can."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.combine import estimated_bytes, looks_broadcastable
 from tablewright.scratch import materialize_counted
 from tablewright.sources.reading import count_input_files
 
 HOT_KEY_ROWS = 50_000
 MERGE_LANES = 256
 FREQUENT_SHARE, SALT_LANES = 0.005, 128
+# Adaptive execution sizes tasks by compressed bytes, of which a narrow row has a handful. A sort or
+# a hash table takes about a hundred for it, so steps that hold their rows are sized by rows.
+ROWS_PER_TASK = 500_000
+
+_SAMPLES_PER_TASK = 500
 
 
 def hot_keys(rows: DataFrame, key: str, least_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -37,18 +43,76 @@ def frequent_keys(rows: DataFrame, key: str) -> list:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, frequent: Sequence, salt: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    frequent: Sequence,
+    salt: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner join that deals the rows of ``frequent`` keys over lanes, by the column ``salt``.
 
-    A stream that keeps state needs this, since Spark does not split its skewed partitions.
+    A stream that keeps state needs this, since Spark does not split its skewed partitions. With
+    ``tasks``, the join runs in at least that many.
     """
     lanes = F.when(F.col(key).isin(list(frequent)), SALT_LANES).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(salt), lanes))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    if tasks:
+        dealt = dealt.repartition(tasks, key, "_lane")
+        copied = copied.repartition(tasks, key, "_lane").hint("merge")
     return dealt.join(copied, [key, "_lane"]).drop("_lane")
 
 
+def task_count(rows: DataFrame, row_count: int) -> int:
+    """Enough tasks for `ROWS_PER_TASK` of ``row_count`` rows in each, and for every core."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, row_count // ROWS_PER_TASK + 1)
+
+
+def join_evenly(rows: DataFrame, lookup: DataFrame, key: str, salt: str) -> DataFrame:
+    """An inner join that shuffles about `ROWS_PER_TASK` rows to a task, however common a key is.
+
+    Unless the lookup can be broadcast or the rows are few, their keys are read once beforehand to
+    divide the work. ``salt`` is a column that tells the rows of one key apart.
+    """
+    tasks, frequent = (None, []) if looks_broadcastable(lookup) else _divide(rows, F.col(key))
+    if not tasks:
+        return rows.join(lookup, key)
+    return join_salted(rows, lookup, key, frequent, salt, tasks)
+
+
+def group_evenly(
+    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``aggregate``, which groups by ``key``, in tasks of about `ROWS_PER_TASK` rows.
+
+    This suits keys that seldom repeat, where partial aggregation would hold a whole scan task and
+    reduce little. Keys too common for one task are aggregated apart, the plain way.
+    """
+    digest = F.xxhash64(key)
+    tasks, frequent = _divide(rows, digest)
+    if not tasks:
+        return aggregate(rows)
+    is_frequent = digest.isin(frequent)
+    ordinary = aggregate(rows.where(~is_frequent).repartition(tasks, key))
+    return ordinary.union(aggregate(rows.where(is_frequent))) if frequent else ordinary
+
+
+def _divide(rows: DataFrame, key: Column) -> tuple[int | None, list]:
+    """The tasks that the rows need, if more than one, and the keys that fill a quarter of a task.
+
+    Both come from a sample. They change how work is divided and never the result.
+    """
+    if estimated_bytes(rows) <= ROWS_PER_TASK:
+        return None, []
+    share = min(_SAMPLES_PER_TASK / ROWS_PER_TASK, 1.0)
+    sample = rows.select(key.alias("key")).sample(share, seed=0)
+    sizes = sample.groupBy("key").agg((F.count("*") / share).cast("bigint").alias("rows"))
+    large = F.collect_list(F.when(F.col("rows") >= ROWS_PER_TASK / 4, F.col("key")))
+    row_count, frequent = sizes.agg(F.zeroifnull(F.sum("rows")), large).first()
+    return task_count(rows, row_count) if row_count > ROWS_PER_TASK else None, frequent
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored table whose rows are about to be multiplied.
 

@@ -26,23 +26,33 @@ def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
     return stack(tables).distinct()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, for which no row is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def looks_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_snowflake(
-    facts: DataFrame, key: str, dimension: DataFrame, parent_key: str, parent: DataFrame
+    facts: DataFrame,
+    key: str,
+    dimension: DataFrame,
+    parent_key: str,
+    parent: DataFrame,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = DataFrame.join,
 ) -> DataFrame:
     """Join facts to a dimension and to that dimension's parent, shuffling the facts at most once.
 
     A large parent joins the dimension first. A small one comes last, because Spark takes any join
-    result to be huge and would then no longer broadcast a small dimension.
+    result to be huge and would then no longer broadcast a small dimension. The facts meet the
+    dimension by ``join``.
     """
     if looks_broadcastable(parent):
-        return facts.join(dimension, key).join(parent, parent_key)
-    return facts.join(dimension.join(parent, parent_key), key)
+        return join(facts, dimension, key).join(parent, parent_key)
+    return join(facts, dimension.join(parent, parent_key), key)
 
 
 def join_grouped(

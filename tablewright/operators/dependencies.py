@@ -1,22 +1,35 @@
 """Functional dependencies: testing and scoring them. Null counts as a value.
 
-Many candidates are tested in one scan: every row is repeated once per candidate, and grouped with
-partial aggregation, so a common value is reduced before it is shuffled.
+Many candidates are tested at once: every row is repeated once per candidate, and grouped with
+partial aggregation, so a common value is reduced before it is shuffled. Scoring has too many
+candidates for that, and repeats a row only once per column.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array_literal
 from tablewright.functions.text import key_text
-from tablewright.operators.balance import spread
+from tablewright.operators.balance import HOT_KEY_ROWS, hot_keys, split_hot, task_count
+from tablewright.operators.combine import stack, stack_labelled
+from tablewright.scratch import materialize_counted
+from tablewright.sources.reading import inline_table
 
 Columns = tuple[str, ...]
 
+_SAMPLES_PER_HOT_VALUE = 100
+# Pairs are screened on a share of the groups that is this many times the tolerance.
+_SCREENED_TOLERANCES = 3
+_SCORES = (
+    "determinant string, dependent string, "
+    "conflict_rows bigint, row_count bigint, determinant_values bigint"
+)
+
 
 @dataclass(frozen=True)
 class Dependency:
@@ -55,28 +68,23 @@ def score_dependencies(rows: DataFrame, pairs: Sequence[Columns]) -> DataFrame:
     Kivinen and Mannila (1995). With it come ``row_count`` and ``determinant_values``. A table
     without rows gives no scores.
     """
-    together = _cells(spread(rows), pairs).groupBy("candidate", "cell_0", "cell_1").count()
-    # One count of value pairs serves both directions.
-    sides = F.posexplode(F.array("cell_0", "cell_1")).alias("side", "value")
-    scores = (
-        together.select("candidate", sides, "count")
-        .groupBy("candidate", "side", "value")
-        .agg(F.sum("count").alias("total"), F.max("count").alias("agreeing"))
-        .groupBy("candidate", "side")
-        .agg(
-            F.sum(F.col("total") - F.col("agreeing")).alias("conflict_rows"),
-            F.sum("total").alias("row_count"),
-            F.count("*").alias("determinant_values"),
-        )
-    )
-    names = array_literal(pairs, "array<string>")[F.col("candidate")]
-    return scores.select(
-        names[F.col("side")].alias("determinant"),
-        names[1 - F.col("side")].alias("dependent"),
-        "conflict_rows",
-        "row_count",
-        "determinant_values",
-    )
+    row_count, columns = _in_anchor_order(rows, list(dict.fromkeys(chain(*pairs))))
+    if not row_count or not pairs:
+        return inline_table(rows.sparkSession, [], _SCORES)
+    directed = [way for one, other in pairs for way in ((one, other), (other, one))]
+    # One count of value pairs serves both directions, so a pair goes with its earlier column only.
+    partners = {
+        anchor: [other for other in columns[place + 1 :] if (anchor, other) in directed]
+        for place, anchor in enumerate(columns)
+    }
+    texts = {name: F.col(name).cast("string") for name in columns}
+    agreeing = _count_agreeing(_bundles(rows, partners, texts), partners, row_count, both_ways=True)
+    able = {name: agreeing[name, name] for name in columns}
+    scores = [
+        (one, other, able[one] - agreeing[one, other], row_count, row_count - able[one])
+        for one, other in directed
+    ]
+    return inline_table(rows.sparkSession, scores, _SCORES)
 
 
 def near_dependencies(rows: DataFrame, tolerance: float) -> list[Dependency]:
@@ -85,7 +93,7 @@ def near_dependencies(rows: DataFrame, tolerance: float) -> list[Dependency]:
     The first row of each determinant value cannot conflict. Leaving those out keeps a nearly
     unique column from seeming to determine everything.
     """
-    pairs = list(combinations(rows.columns, 2))
+    pairs = _screen_pairs(rows, tolerance)
     able = F.col("row_count") - F.col("determinant_values")
     near = score_dependencies(rows, pairs).where(F.col("conflict_rows") <= tolerance * able)
     return [Dependency((pair.determinant,), pair.dependent) for pair in near.collect()]
@@ -110,14 +118,131 @@ def measure_keys(rows: DataFrame, candidates: Sequence[Columns]) -> DataFrame:
     return measures.withColumn("candidate", _of_candidate([",".join(key) for key in candidates]))
 
 
-def all_hold(rows: DataFrame, dependents: Mapping[Columns, Sequence[str]]) -> bool:
-    """Whether each determinant determines all the columns that are listed for it."""
+def disputed_rows(
+    rows: DataFrame, dependents: Mapping[Columns, Sequence[str]], seed: int = 0
+) -> DataFrame:
+    """The distinct rows of every group in which a determinant's listed columns are not all equal.
+
+    If there are none, all these dependencies hold exactly: dependents are compared by value, and
+    though determinants are hashed with ``seed``, a collision can only add rows.
+    """
     if not dependents:
-        return True
-    # Repeating a column makes all determinants equally wide without changing their groups.
-    width = max(map(len, dependents))
-    cells = _cells(rows, [(*(key * width)[:width], *dependents[key]) for key in dependents])
-    return cells.distinct().groupBy(cells.columns[: 1 + width]).count().where("count > 1").isEmpty()
+        return rows.limit(0)
+
+    def texts(columns: Sequence[str]) -> list[Column]:
+        return [F.col(name).cast("string").alias(f"cell_{at}") for at, name in enumerate(columns)]
+
+    # A hash skips nulls, so it is also told where they are.
+    groups = {
+        key: F.xxhash64(F.lit(seed), F.lit(number), *map(F.isnull, key), *texts(key))
+        for number, key in enumerate(dependents)
+    }
+    cells = (rows.select(groups[key].alias("group"), *texts(dependents[key])) for key in groups)
+    variants = stack(cells).distinct().groupBy("group").count()
+    disputed, count = materialize_counted(variants.where("count > 1").select("group"))
+    if not count:
+        return rows.limit(0)
+    each_group = F.explode(F.array(*groups.values())).alias("group")
+    placed = rows.select(F.struct("*").alias("row"), each_group)
+    return placed.join(disputed, "group", "left_semi").select("row.*").distinct()
+
+
+def _screen_pairs(rows: DataFrame, tolerance: float) -> list[Columns]:
+    """The pairs of columns, less those that are proved beyond ``tolerance`` in both directions.
+
+    Conflicts are counted in a share of each column's groups, between one-byte digests of the other
+    columns. Both can only lose conflicts, so no pair that is within the tolerance is left out.
+    """
+    pairs, share = list(combinations(rows.columns, 2)), _SCREENED_TOLERANCES * tolerance
+    # Each direction is screened by itself, so from half of the groups on scoring is less work.
+    if not pairs or share >= 0.5:
+        return pairs
+    row_count = rows.count()
+    partners = {name: [other for other in rows.columns if other != name] for name in rows.columns}
+    digests = {name: (F.hash(F.col(name).cast("string")) % 128).cast("byte") for name in partners}
+    is_screened = F.pmod(F.xxhash64("value"), 2**16) < share * 2**16
+    screened = _bundles(rows, partners, digests).where(is_screened)
+    agreeing = _count_agreeing(screened, partners, int(share * row_count), both_ways=False)
+
+    def may_hold(one: str, other: str) -> bool:
+        return agreeing[one, one] - agreeing[one, other] <= tolerance * row_count
+
+    return [(one, other) for one, other in pairs if may_hold(one, other) or may_hold(other, one)]
+
+
+def _in_anchor_order(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[str]]:
+    """The number of rows, and the columns with the longest first but those of few values last.
+
+    A column is shuffled along with every earlier one, and few values would make few groups.
+    """
+    texts = [F.col(name).cast("string") for name in columns]
+    measures = (
+        F.array(F.approx_count_distinct(text, 0.25), F.zeroifnull(F.sum(F.octet_length(text))))
+        for text in texts
+    )
+    row_count, *found = rows.agg(F.count("*"), *measures).first()
+    ranks = {name: (values**2 < row_count, -size) for name, (values, size) in zip(columns, found)}
+    return row_count, sorted(columns, key=ranks.get)
+
+
+def _bundles(
+    rows: DataFrame, partners: Mapping[str, Sequence[str]], cells: Mapping[str, Column]
+) -> DataFrame:
+    """Each row once per ``anchor`` number, with that column's ``value`` and its partners' cells.
+
+    The first of the ``partners`` is always null, and stands for the anchor itself.
+    """
+
+    def bundle(anchor: str) -> DataFrame:
+        others = F.array(F.lit(None), *(cells[name] for name in partners[anchor]))
+        return rows.select(F.col(anchor).cast("string").alias("value"), others.alias("partners"))
+
+    return stack_labelled(dict(enumerate(map(bundle, partners))), "anchor")
+
+
+def _count_agreeing(
+    bundles: DataFrame, partners: Mapping[str, Sequence[str]], row_count: int, both_ways: bool
+) -> Counter:
+    """Per determinant and dependent, the rows that repeat the commonest dependent of their group.
+
+    The `_bundles` of ``row_count`` rows are shuffled by their value and only then taken apart into
+    pairs, of which those that occur once go no further. Values too common for one task are taken
+    apart first. Anchors are determinants, and with ``both_ways`` their partners are too.
+    """
+    names = [(anchor, *others) for anchor, others in partners.items()]
+    keyed = bundles.withColumn("group", F.xxhash64("anchor", "value"))
+    sample = keyed.select("group").sample(_SAMPLES_PER_HOT_VALUE / HOT_KEY_ROWS, seed=0)
+    ordinary, heavy = split_hot(keyed, hot_keys(sample, "group", _SAMPLES_PER_HOT_VALUE))
+    tasks = task_count(bundles, row_count * sum(map(len, names)))
+    pair, is_reverse = ("anchor", "place", "is_reverse"), F.col("is_reverse")
+
+    def repeats(part: DataFrame) -> DataFrame:
+        return (
+            part.select("anchor", "value", F.posexplode("partners").alias("place", "partner"))
+            .groupBy("anchor", "value", "place", "partner")
+            .count()
+            .where("count > 1")
+            .withColumn("is_reverse", F.explode(F.lit([False, True][: 1 + both_ways])))
+            .groupBy(*pair, "value", F.when(is_reverse, F.col("partner")).alias("partner"))
+            .agg((F.max("count") - 1).alias("repeats"))
+            .drop("value")
+        )
+
+    # An anchor's groups are settled by now and add up. A partner's meet only here.
+    totals = (
+        repeats(ordinary.repartition(tasks, "anchor", "value"))
+        .union(repeats(heavy))
+        .where(~is_reverse | (F.col("place") > 0))
+        .groupBy(*pair, "partner")
+        .agg(F.when(is_reverse, F.max("repeats")).otherwise(F.sum("repeats")).alias("repeats"))
+        .groupBy(*pair)
+        .sum("repeats")
+    )
+    agreeing = Counter()
+    for anchor, place, reverse, total in totals.collect():
+        one, other = names[anchor][0], names[anchor][place]
+        agreeing[(other, one) if reverse else (one, other)] = total
+    return agreeing
 
 
 def _cells(rows: DataFrame, candidates: Sequence[Columns]) -> DataFrame:

@@ -17,31 +17,43 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array_literal
 from tablewright.operators.balance import spread
-from tablewright.operators.dependencies import Columns, Dependency, all_hold, determined_by
+from tablewright.operators.dependencies import Columns, Dependency, determined_by, disputed_rows
+from tablewright.scratch import materialize, materialize_counted
 
 # The first searches look at about this many rows' worth of each candidate's groups.
 PROBED_ROWS = 50_000
 PAIRS_PER_DETERMINANT = 64
 
 _DETERMINES, _DEPENDS = 1, 2
+# The share of `PROBED_ROWS` that is drawn row by row.
+_DRAWN_SHARE = 0.1
 
 
-def discover_dependencies(rows: DataFrame, most_columns: int | None = None) -> list[Dependency]:
+def discover_dependencies(
+    rows: DataFrame, most_columns: int | None = None, known: Sequence[Dependency] = ()
+) -> list[Dependency]:
     """Every minimal dependency, narrowest first; with ``most_columns``, those up to that width.
 
     Null counts as a value, and a constant column depends on every other. Counterexamples are sought
-    by hashes, first in a slice of the groups and then in all. What is left is proved on the values
-    of all rows, so the result is exact. Pass stored rows, since they are scanned several times.
+    by hashes in a slice of the groups, and what is left is tested on the values of all rows. Later
+    candidates follow from those tested, so only the rows of groups that failed can refute one. The
+    search goes on among these until none fails, so the result is exact. Dependencies that are
+    ``known`` to hold need no test. Pass stored rows, since they are scanned several times.
     """
     slices, candidates = rows.count() // PROBED_ROWS + 1, _Candidates(rows.columns, most_columns)
-    texts = spread(rows).select([F.col(name).cast("string").alias(name) for name in rows.columns])
-    for seed in count():
-        _refute_all(texts, candidates, slices, seed)
-        if slices > 1:
-            _refute_all(texts, candidates, 1, seed, only_basis=True)
-        # Only a collision of hashes can fail this, and another seed then brings it to light.
-        if all_hold(rows, _by_determinant(_basis(candidates.listed()))):
+    texts = rows.select([F.col(name).cast("string").alias(name) for name in rows.columns])
+    if slices > 1:
+        # A slice can miss all of a determinant's groups if they are few, but drawn rows cannot.
+        drawn = materialize(texts.sample(_DRAWN_SHARE / slices, seed=0))
+        _refute_all(drawn, candidates, 1, seed=0)
+    _refute_all(spread(texts), candidates, slices, seed=0)
+    for seed in count(1):
+        tested = _by_determinant(_basis(candidates.listed(), known))
+        texts, disputed = materialize_counted(disputed_rows(texts, tested, seed))
+        if not disputed:
             return candidates.listed()
+        # What a collision of hashes hides from this search, the next seed brings to light.
+        _refute_all(texts, candidates, 1, seed, only_basis=disputed > PROBED_ROWS)
 
 
 class _Candidates:
@@ -140,13 +152,15 @@ def _agree_sets(
     ]
 
 
-def _basis(dependencies: Iterable[Dependency]) -> list[Dependency]:
-    """Those that do not follow from earlier ones. If they hold, all do."""
-    basis: list[Dependency] = []
+def _basis(
+    dependencies: Iterable[Dependency], known: Sequence[Dependency] = ()
+) -> list[Dependency]:
+    """Those that do not follow from ``known`` and earlier ones. If they hold, all do."""
+    basis = list(known)
     for dependency in dependencies:
         if dependency.dependent not in determined_by(dependency.determinant, basis):
             basis.append(dependency)
-    return basis
+    return basis[len(known) :]
 
 
 def _by_determinant(dependencies: Iterable[Dependency]) -> dict[Columns, list[str]]:

@@ -1,22 +1,26 @@
 """Splitting a wide table into the tables of a design, and checking that nothing is lost."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.concurrency import run_concurrently
 from tablewright.functions.conditions import first_label
 from tablewright.operators.audits import audit_foreign_key, audit_primary_key
-from tablewright.operators.combine import greatest_row, join_grouped, stack
+from tablewright.operators.combine import join_grouped, stack
 from tablewright.operators.dependencies import near_dependencies
 from tablewright.operators.design import (
     Design,
     Relation,
+    declared_dependencies,
     parents_of,
     synthesize_design,
     without_spare_tables,
 )
 from tablewright.operators.discovery import discover_dependencies
 from tablewright.operators.validation import REASON, accepted
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, materialize_counted
 from tablewright.sources.reading import Tables
 
 
@@ -57,27 +61,38 @@ def derive_design(rows: DataFrame, tolerance: float) -> tuple[Design, DataFrame]
     comes from every exact dependency among the rest, however many columns it takes.
     """
     near = near_dependencies(rows, tolerance) if tolerance else []
-    judged = materialize(judge_by_majority(rows, synthesize_design(rows.columns, near)))
-    exact = discover_dependencies(accepted(judged))
+    enforced = synthesize_design(rows.columns, near)
+    judged = materialize(judge_by_majority(rows, enforced))
+    exact = discover_dependencies(accepted(judged), known=declared_dependencies(enforced))
     return without_spare_tables(synthesize_design(rows.columns, exact)), judged
 
 
 def judge_by_majority(rows: DataFrame, design: Design) -> DataFrame:
     """Add a ``reject_reason`` to rows that disagree with the commonest attributes of a key.
 
-    Among the other rows, every dependency of the design holds exactly.
+    Among the other rows, every dependency of the design holds exactly. Rows are joined only to the
+    keys that have several variants, so they need no shuffle while those are few.
     """
+    tables = [table for table in design if table.attributes]
+    steps = (partial(materialize_counted, _disputed_keys(rows, table)) for table in tables)
     judged, broken = rows, {}
-    for table in (table for table in design if table.attributes):
+    for table, (disputed, count) in zip(tables, run_concurrently(rows.sparkSession, *steps)):
         key, variant = F.struct(*table.key), F.struct(*table.attributes)
         usual = f"_usual_{table.name}"
-        variants = rows.groupBy(key.alias("_key"), variant.alias(usual)).count()
-        commonest = greatest_row(variants, ["_key"], ["count", usual]).drop("count")
-        judged = join_grouped(judged.withColumn("_key", key), commonest, "_key")
+        commonest = (disputed if count else disputed.limit(0)).toDF("_key", usual)
+        judged = judged.withColumn("_key", key).join(commonest, "_key", "left")
         broken[f"disagrees with most rows of its {', '.join(table.key)}"] = variant != F.col(usual)
     return judged.select(*rows.columns, first_label(broken).alias(REASON))
 
 
+def _disputed_keys(rows: DataFrame, table: Relation) -> DataFrame:
+    """Each ``key`` whose rows disagree, with its ``usual`` attributes, the greatest of a tie."""
+    variants = rows.groupBy(*table.columns).agg(F.count("*").alias("_rows"))
+    usual = F.max(F.struct("_rows", F.struct(*table.attributes).alias("variant")))["variant"]
+    keys = variants.groupBy(*table.key).agg(usual.alias("_usual"), F.count("*").alias("_variants"))
+    return keys.where("_variants > 1").select(F.struct(*table.key), "_usual").toDF("key", "usual")
+
+
 def rejoin(tables: Tables, design: Design) -> DataFrame:
     """The wide rows again: the design's first table, joined to each other one by its key."""
     first, *others = design
