@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import permutations
 
-from tablewright.operators import dependencies
+from tablewright.operators import dependencies, discovery
 from tablewright.operators.design import Relation
 from tablewright.operators.normalize import judge_by_majority
 from tests.measuring import executed_steps, shuffled_rows
@@ -48,3 +48,21 @@ def test_only_pairs_that_may_be_near_are_scored_on_all_rows(spark, monkeypatch):
         if conflicts <= 0.05 * (count - values)
     }
     assert scored == [("a", "b"), ("f", "g")]
+
+
+def test_wider_candidates_are_tried_only_on_the_groups_that_failed(spark, monkeypatch):
+    searched, search = [], discovery._agree_sets
+
+    def record(texts, tested, slices, seed):
+        searched.append(texts.count() // slices)
+        return search(texts, tested, slices, seed)
+
+    monkeypatch.setattr(discovery, "PROBED_ROWS", 200)
+    monkeypatch.setattr(discovery, "_agree_sets", record)
+    rows = spark.range(5000).selectExpr(
+        "id DIV 2 AS pair", "id % 2 AS side", "if(id = 4001, NULL, id DIV 4) AS label"
+    )
+    assert discovery.discover_dependencies(rows) == [
+        dependencies.Dependency(("pair", "side"), "label")
+    ]
+    assert max(searched) <= 200
