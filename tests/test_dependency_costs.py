@@ -1,14 +1,16 @@
 """What finding, scoring and enforcing dependencies shuffles, and that it stays exact."""
 
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import combinations, permutations
+
+import pytest
 
 from tablewright.operators import dependencies, discovery
 from tablewright.operators.design import Relation
 from tablewright.operators.normalize import judge_by_majority
 from tests.measuring import executed_steps, shuffled_rows
 from tests.support import bag, settings
-from tests.test_dependencies import COLUMNS, as_table
+from tests.test_dependencies import COLUMNS, as_table, related_rows
 
 
 def plain_scores(rows: list[tuple]) -> list[tuple]:
@@ -66,3 +68,18 @@ def test_wider_candidates_are_tried_only_on_the_groups_that_failed(spark, monkey
         dependencies.Dependency(("pair", "side"), "label")
     ]
     assert max(searched) <= 200
+
+
+@pytest.mark.parametrize("hot_rows", [100, 50_000])
+def test_scores_are_exact_with_one_shuffled_row_per_cell(spark, monkeypatch, hot_rows):
+    rows = [(*row[:-1], n // 2) for n, row in enumerate(related_rows(seed=5, count=400))]
+    rows += [(n,) * len(COLUMNS) for n in range(1000, 1600)]
+    table, fetched = as_table(spark, rows), []
+    collect = type(table).collect
+    monkeypatch.setattr(dependencies, "HOT_KEY_ROWS", hot_rows, raising=False)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(table), "collect", lambda own: fetched.append(own) or collect(own))
+        scores = dependencies.score_dependencies(table, list(combinations(COLUMNS, 2))).collect()
+    assert bag(scores) == bag(plain_scores(rows))
+    steps = [step for result in fetched for step in executed_steps(result)]
+    assert 0 < shuffled_rows(steps, "value") <= len(rows) * len(COLUMNS)
