@@ -5,12 +5,14 @@ its own. In a shop with access paths it also reads few others.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import format_year_month, month_start
 from tablewright.functions.money import line_amount, yen
+from tablewright.operators.balance import join_evenly
 from tablewright.operators.combine import join_snowflake, looks_broadcastable
 from tablewright.operators.reduction import join_reduced
 from tablewright.plans.sales.order_lines import lines_of_few_orders, lines_of_period
@@ -57,9 +59,9 @@ def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = InputFolder(spark, data_dir)
     orders = shop["shop_orders"].select("order_id", "order_date", "customer_id")
     customers = shop["shop_customers"].select("customer_id", "customer_name", "prefecture")
-    lines = join_snowflake(shop["shop_order_items"], "order_id", orders, "customer_id", customers)
-    lines = _categorize(lines, shop, "product_name", F.col("unit_price").alias("current_price"))
-    return lines.select(
+    current_price = F.col("unit_price").alias("current_price")
+    lines = _categorize(shop["shop_order_items"], shop, "product_name", current_price)
+    return join_snowflake(lines, "order_id", orders, "customer_id", customers).select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -179,4 +181,5 @@ def _categorize(lines: DataFrame, shop: Tables, *product_columns: str | Column)
     """The lines whose product and category exist, with ``category_name`` and the given columns."""
     products = shop["shop_products"].select("product_id", "category_id", *product_columns)
     categories = shop["shop_categories"].select("category_id", "category_name")
-    return join_snowflake(lines, "product_id", products, "category_id", categories)
+    evenly = partial(join_evenly, salt="order_item_id")
+    return join_snowflake(lines, "product_id", products, "category_id", categories, evenly)

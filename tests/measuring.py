@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.sources.warehouse import Snapshot
 
@@ -66,6 +67,22 @@ def metric_values(steps: list, kind: str, metric: str) -> list[int]:
     return [step.metrics().apply(metric).value() for step in steps if step.nodeName() == kind]
 
 
+def most_sorted_rows(spark: SparkSession, steps: list, columns: str) -> int:
+    """The most rows that one task sorted, among sorts of just these columns and helper ones."""
+
+    def largest_task(step) -> int:
+        given = spark._jsparkSession.internalCreateDataFrame(step.execute(), step.schema(), False)
+        tasks = DataFrame(given, spark).select(F.spark_partition_id()).toArrow()[0].to_pylist()
+        return max(Counter(tasks).values(), default=0)
+
+    return max(
+        largest_task(step)
+        for step in steps
+        if step.nodeName() == "Sort"
+        and {name for name in step.schema().fieldNames() if name[0] != "_"} == set(columns.split())
+    )
+
+
 def added_bytes(before: Snapshot, after: Snapshot) -> Counter:
     """Per table, the size of the Parquet files that it has gained."""
     sizes = Counter()
