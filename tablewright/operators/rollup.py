@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tablewright.operators.balance import split_hot
 
 
-def roll_up(facts: DataFrame, member: str, amount: str, hot: DataFrame) -> DataFrame:
+def roll_up(
+    facts: DataFrame, member: str, amount: str, hot: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Per ``ancestor``, the ``total`` amount and the distinct ``members`` at or below it.
 
     ``facts`` has one row per member and node, with the ``path`` from the root down to that node.
@@ -15,9 +17,11 @@ def roll_up(facts: DataFrame, member: str, amount: str, hot: DataFrame) -> DataF
     But with a member's nodes in tree order, a node is new to just those ancestors that the node
     before it does not share. So facts are reduced to a few rows per node, and only those are
     repeated. That needs all of a member's nodes in one task, so ``hot`` members are left out of it
-    and counted the plain way.
+    and counted the plain way. The others are sorted in as many ``tasks``, if that is given.
     """
     ordinary, heavy = split_hot(facts, hot)
+    if tasks:
+        ordinary = ordinary.repartition(tasks, member)
     in_tree_order = Window.partitionBy(member).orderBy("path")
     shared = F.array_size(F.array_intersect("path", F.lag("path").over(in_tree_order)))
     parts = (

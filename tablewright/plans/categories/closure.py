@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType
 
 from tablewright.functions.dates import local_timestamp
 from tablewright.functions.money import line_amount
-from tablewright.operators.balance import hot_keys
+from tablewright.operators.balance import hot_keys, join_evenly, task_count
 from tablewright.operators.closure import (
     PAIR,
     audit_closure,
@@ -31,7 +31,7 @@ from tablewright.operators.rollup import roll_up
 from tablewright.operators.trees import as_links, root_paths
 from tablewright.operators.validation import REASON, quarantine_of, store_judged
 from tablewright.plans.shop.products import CATEGORY
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, materialize_counted
 from tablewright.sources.reading import InputFolder
 from tablewright.sources.warehouse import Warehouse
 
@@ -88,9 +88,12 @@ def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     hung = shop["shop_products"].select("product_id", F.col("subcategory_id").alias("node"))
     products = hung.join(paths, "node")
     stocked = products.select(F.explode("path").alias("category_id")).groupBy("category_id")
-    node_sales = materialize(sales_per_order_and_node(lines, hung))
-    facts = node_sales.join(paths, "node").join(shop["shop_orders"], "order_id", "left_semi")
-    sold = roll_up(facts, "order_id", "sales", hot_keys(node_sales, "order_id"))
+    node_sales, count = materialize_counted(
+        sales_per_order_and_node(lines, hung).join(shop["shop_orders"], "order_id", "left_semi")
+    )
+    facts = join_evenly(node_sales, paths, "node", salt="order_id")
+    hot = hot_keys(node_sales, "order_id")
+    sold = roll_up(facts, "order_id", "sales", hot, task_count(facts, count))
     return join_preaggregated(
         _names(categories).join(paths, F.col("category_id") == F.col("node"), "left_semi"),
         "category_id",
@@ -103,7 +106,8 @@ def subtree_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_per_order_and_node(lines: DataFrame, hung: DataFrame) -> DataFrame:
     """The one pass over the lines. Paths are attached only to these fewer, narrower rows."""
     sales = F.sum(line_amount()).alias("sales")
-    return lines.join(hung, "product_id").groupBy("order_id", "node").agg(sales)
+    placed = join_evenly(lines, hung, "product_id", salt="order_item_id")
+    return placed.groupBy("order_id", "node").agg(sales)
 
 
 def audit_closure_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

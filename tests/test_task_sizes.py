@@ -3,6 +3,10 @@
 import pytest
 
 from tablewright.operators import balance
+from tablewright.plans.categories.closure import subtree_sales_rollup
+from tablewright.plans.categories.sql import SUBTREE_SALES
+from tablewright.plans.sales import sql as sales_sql
+from tablewright.plans.sales.upkeep import audit_sales_summary_drift
 from tablewright.plans.tuning.layouts import relayout_shop_reports
 from tablewright.plans.tuning.sql import REPORT_TOTALS
 from tests.measuring import executed_steps, most_sorted_rows, written_steps
@@ -46,3 +50,15 @@ def assert_lines_are_dealt_evenly(spark, job, shop, sql):
 
 def test_reports_of_an_arranged_shop(spark, shop):
     assert_lines_are_dealt_evenly(spark, relayout_shop_reports, shop, REPORT_TOTALS)
+
+
+def test_drift_audit(spark, shop):
+    sql = sales_sql.SALES_SUMMARY_DRIFT
+    assert_lines_are_dealt_evenly(spark, audit_sales_summary_drift, shop, sql)
+
+
+def test_subtree_rollup(spark, shop):
+    result, steps = run(spark, subtree_sales_rollup, shop)
+    for columns in (LINE_COLUMNS, "order_id sales path"):
+        assert most_sorted_rows(spark, steps, columns) < 2 * TASK_ROWS
+    assert_matches_sql(result, shop, SUBTREE_SALES)
