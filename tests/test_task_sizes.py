@@ -7,6 +7,8 @@ from tablewright.plans.categories.closure import subtree_sales_rollup
 from tablewright.plans.categories.sql import SUBTREE_SALES
 from tablewright.plans.sales import sql as sales_sql
 from tablewright.plans.sales.upkeep import audit_sales_summary_drift
+from tablewright.plans.shop.build import build_shop_warehouse
+from tablewright.plans.shop.sql import LOADED_MONTHLY_SALES
 from tablewright.plans.tuning.layouts import relayout_shop_reports
 from tablewright.plans.tuning.sql import REPORT_TOTALS
 from tests.measuring import executed_steps, most_sorted_rows, written_steps
@@ -62,3 +64,7 @@ def test_subtree_rollup(spark, shop):
     for columns in (LINE_COLUMNS, "order_id sales path"):
         assert most_sorted_rows(spark, steps, columns) < 2 * TASK_ROWS
     assert_matches_sql(result, shop, SUBTREE_SALES)
+
+
+def test_summary_of_a_built_warehouse(spark, shop):
+    assert_lines_are_dealt_evenly(spark, build_shop_warehouse, shop, LOADED_MONTHLY_SALES)
