@@ -5,6 +5,7 @@ import pytest
 from tablewright.operators import balance
 from tablewright.plans.categories.closure import subtree_sales_rollup
 from tablewright.plans.categories.sql import SUBTREE_SALES
+from tablewright.plans.sales import summary
 from tablewright.plans.sales import sql as sales_sql
 from tablewright.plans.sales.upkeep import audit_sales_summary_drift
 from tablewright.plans.shop.build import build_shop_warehouse
@@ -68,3 +69,10 @@ def test_subtree_rollup(spark, shop):
 
 def test_summary_of_a_built_warehouse(spark, shop):
     assert_lines_are_dealt_evenly(spark, build_shop_warehouse, shop, LOADED_MONTHLY_SALES)
+
+
+def test_sketched_summary(spark, shop):
+    result, steps = run(spark, summary.estimate_sales_rollup, shop)
+    assert most_sorted_rows(spark, steps, LINE_COLUMNS) < 2 * TASK_ROWS
+    sql = f"SELECT sum(total_sales)::BIGINT total_sales FROM ({sales_sql.MONTHLY_CATEGORY_SALES})"
+    assert_matches_sql(result.where("grain = 'all'").select("total_sales"), shop, sql)
