@@ -76,3 +76,8 @@ def test_sketched_summary(spark, shop):
     assert most_sorted_rows(spark, steps, LINE_COLUMNS) < 2 * TASK_ROWS
     sql = f"SELECT sum(total_sales)::BIGINT total_sales FROM ({sales_sql.MONTHLY_CATEGORY_SALES})"
     assert_matches_sql(result.where("grain = 'all'").select("total_sales"), shop, sql)
+
+
+def test_stored_summary(spark, shop):
+    sql = sales_sql.MONTHLY_CATEGORY_SALES
+    assert_lines_are_dealt_evenly(spark, summary.materialize_sales_summary, shop, sql)
