@@ -5,7 +5,7 @@ import pytest
 from tablewright.operators import balance
 from tablewright.plans.categories.closure import subtree_sales_rollup
 from tablewright.plans.categories.sql import SUBTREE_SALES
-from tablewright.plans.sales import summary
+from tablewright.plans.sales import reports, summary
 from tablewright.plans.sales import sql as sales_sql
 from tablewright.plans.sales.upkeep import audit_sales_summary_drift
 from tablewright.plans.shop.build import build_shop_warehouse
@@ -81,3 +81,8 @@ def test_sketched_summary(spark, shop):
 def test_stored_summary(spark, shop):
     sql = sales_sql.MONTHLY_CATEGORY_SALES
     assert_lines_are_dealt_evenly(spark, summary.materialize_sales_summary, shop, sql)
+
+
+def test_monthly_report(spark, shop):
+    sql = sales_sql.MONTHLY_CATEGORY_SALES
+    assert_lines_are_dealt_evenly(spark, reports.monthly_category_sales, shop, sql)
