@@ -5,7 +5,7 @@ targets that hold it (De Marchi et al., 2009), and all columns meet that one tab
 same list are then counted together, so the pairs are formed from a handful of rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_concurrently
+from tablewright.operators.balance import group_evenly
 from tablewright.operators.combine import stack
 from tablewright.scratch import materialize, materialize_measured
 
@@ -65,20 +66,24 @@ def find_inclusions(
 def _overlaps(sources: Mapping[str, DataFrame], targets: DataFrame) -> DataFrame:
     """The counts for every source and target of one type that have a value in common."""
     data_type, length = dict(targets.dtypes)["value"], F.length(F.col("value").cast("string"))
-    holders = targets.groupBy("value").agg(F.sort_array(F.collect_set("target_name")).alias("in"))
+    listed = F.sort_array(F.collect_set("target_name")).alias("in")
+    holders = group_evenly(targets, "value", lambda keys: keys.groupBy("value").agg(listed))
     holders, found = materialize_measured(holders, longest=F.max(length))
 
-    uses = stack(filter(None, (_values(*source, data_type) for source in sources.items())))
+    def tally(uses: DataFrame) -> DataFrame:
+        return (
+            uses.groupBy("source_name", "value")
+            .count()
+            .join(holders, "value", "left")
+            .groupBy("source_name", "in")
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("values"))
+        )
+
+    uses = stack(_values(sources, data_type))
     if data_type == "string":
         # Free text that is longer than every key is counted without being shuffled.
         uses = uses.withColumn("value", F.when(length <= (found["longest"] or 0), F.col("value")))
-    tallies = materialize(
-        uses.groupBy("source_name", "value")
-        .count()
-        .join(holders, "value", "left")
-        .groupBy("source_name", "in")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("values"))
-    )
+    tallies = materialize(group_evenly(uses, "value", tally))
     each_target = F.explode("in").alias("target_name")
     shared = tallies.select("*", each_target).groupBy("source_name", "target_name")
     shared = shared.agg(F.sum("rows").alias("matched"), F.sum("values").alias("used_keys"))
@@ -98,10 +103,12 @@ def _overlaps(sources: Mapping[str, DataFrame], targets: DataFrame) -> DataFrame
     )
 
 
-def _values(table: str, rows: DataFrame, data_type: str) -> DataFrame | None:
-    """``source_name`` and ``value`` of every filled cell of one type, in a single scan."""
-    columns = [name for name, own_type in rows.dtypes if own_type == data_type]
-    if not columns:
-        return None
-    cells = rows.select(columns).unpivot([], columns, "column", "value").dropna(subset="value")
-    return cells.select(F.concat(F.lit(f"{table}."), "column").alias("source_name"), "value")
+def _values(sources: Mapping[str, DataFrame], data_type: str) -> Iterator[DataFrame]:
+    """``source_name`` and ``value`` of the filled cells of each column of one type.
+
+    Every column is scanned by itself, so a task's rows do not multiply with its table's width.
+    """
+    for table, rows in sources.items():
+        for column in (name for name, own_type in rows.dtypes if own_type == data_type):
+            name = F.lit(f"{table}.{column}").alias("source_name")
+            yield rows.select(name, F.col(column).alias("value")).where("value IS NOT NULL")

@@ -5,6 +5,7 @@ import pytest
 from tablewright.operators import balance
 from tablewright.plans.categories.closure import subtree_sales_rollup
 from tablewright.plans.categories.sql import SUBTREE_SALES
+from tablewright.plans.quality.references import discover_references
 from tablewright.plans.sales import reports, summary
 from tablewright.plans.sales import sql as sales_sql
 from tablewright.plans.sales.upkeep import audit_sales_summary_drift
@@ -86,3 +87,13 @@ def test_stored_summary(spark, shop):
 def test_monthly_report(spark, shop):
     sql = sales_sql.MONTHLY_CATEGORY_SALES
     assert_lines_are_dealt_evenly(spark, reports.monthly_category_sales, shop, sql)
+
+
+def test_reference_discovery(spark, shop):
+    searched = {"tables": ["shop_order_items"], "targets": ["shop_orders.order_id"]}
+    result, steps = run(spark, discover_references, shop, **searched)
+    assert most_sorted_rows(spark, steps, "source_name value count") < 2 * TASK_ROWS
+    assert sorted(result.collect()) == [
+        ("shop_order_items.order_id", "shop_orders.order_id", 6000, 30, 1990, 1990),
+        ("shop_order_items.product_id", "shop_orders.order_id", 6000, 0, 1990, 300),
+    ]
