@@ -7,6 +7,7 @@ a penalty.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.batches import release_freed_memory
+from tablewright.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows
+from tablewright.llm.staging import frugal_settings, stage
+
 UNDETERMINED = "und"
 LANGUAGE_PENALTY = 10.0
 MIN_CONFIDENCE = 0.5
@@ -24,6 +29,7 @@ MIN_CONFIDENCE = 0.5
 _ORDERS = 4
 _BUCKET_BITS = 18
 _DENSE_LANGUAGES = 32
+_HELD_LANGUAGES = 8
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _BACKGROUND_WEIGHT = 0.02
 _STRETCH_LETTERS = 32
@@ -68,8 +74,11 @@ class LanguageModel:
         """
 
         @F.arrow_udf(_RESULT)
-        def identify_all(texts: pa.Array) -> pa.Array:
-            return pa.array([self._identify(text.as_py(), penalty) for text in texts], _RESULT_TYPE)
+        def identify_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                found = [self._identify(text.as_py(), penalty) for text in texts]
+                yield pa.array(found, _RESULT_TYPE)
+            release_freed_memory()
 
         return identify_all(F.coalesce(text, F.lit("")))
 
@@ -126,7 +135,8 @@ def fit_language_model(examples: DataFrame) -> LanguageModel:
     """
     labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
     tallies = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
-    totals = tallies.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
+    with frugal_settings(examples.sparkSession):
+        totals = tallies.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     totals = totals.sort_by([("lang", "ascending"), ("bucket", "ascending")])
 
     sizes, shares = pc.value_counts(totals["lang"]).to_pylist(), []
@@ -144,11 +154,16 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, of which more than ``min_confidence`` is in their selected languages.
 
-    Null texts and texts without letters go. A model without languages can reject no other.
+    Null texts and texts without letters go. A model without languages can reject no other. The
+    texts are judged at once, in small batches, and only the keys of the rejected ones are stored.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(model.identify(F.col("text"))["confidence"] > min_confidence)
+    # Left to the caller's action, the texts would reach Python in batches of up to 64 MB, whose
+    # memory the executor and its workers keep through all later jobs.
+    is_identified = model.identify(F.col("text"))["confidence"] > min_confidence
+    rejected = stage(documents.where(~is_identified).select(*document_key()).distinct())
+    return keyed_rows(documents).join(rejected, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
 def select_mixture(likelihoods: np.ndarray, penalty: float) -> np.ndarray:
@@ -184,16 +199,26 @@ def fit_mixture(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts per language and bucket. A few languages are added up across the batches."""
+
+    def tally(language: pa.Scalar, counts: np.ndarray) -> pa.RecordBatch:
+        seen = np.flatnonzero(counts)
+        return pa.record_batch(
+            {"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": counts[seen]}
+        )
+
+    held = defaultdict(lambda: np.zeros(2**_BUCKET_BITS, np.int64))
     for batch in batches:
         for language in pc.unique(batch["lang"]):
-            counts = np.zeros(2**_BUCKET_BITS, np.int64)
+            counts = held[language]
             for text in batch["text"].filter(pc.equal(batch["lang"], language)):
                 for buckets in _ngram_buckets(text.as_py()):
                     np.add.at(counts, buckets.ravel(), 1)
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch(
-                {"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": counts[seen]}
-            )
+            if len(held) > _HELD_LANGUAGES:
+                yield tally(*held.popitem())
+    while held:
+        yield tally(*held.popitem())
+    release_freed_memory()
 
 
 def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
