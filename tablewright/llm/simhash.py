@@ -41,8 +41,11 @@ def near_duplicate_groups(
     that holds only null ids has a null ``component_id``. An empty table gives no rows.
     """
     members = _group_members(documents, shingle_words, radius)
-    names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return join_grouped(members, names, "group").select("doc_id", "fingerprint", "component_id")
+    groups = members.groupBy("group").agg(F.min("doc_id").alias("name"), F.count("*").alias("rows"))
+    # A lone document names itself, so Spark has no table of all documents to broadcast.
+    return join_grouped(members, groups.where("rows > 1"), "group", "left").select(
+        "doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(

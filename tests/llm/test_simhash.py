@@ -16,7 +16,7 @@ from tablewright.llm.simhash import (
 )
 from tablewright.llm.staging import stage
 from tests.llm.support import documents, prose, sample_rows, table
-from tests.measuring import metric_values, written_steps
+from tests.measuring import executed_steps, metric_values, written_steps
 from tests.support import NO_BROADCAST, bag, executed_plan, settings, tuples
 
 # Skew is noticed at the size of a test, and split only where the plan's own shape allows it.
@@ -134,6 +134,13 @@ def test_fingerprints_are_not_broadcast_once_per_mask(spark):
     assert dict(tuples(groups.drop("fingerprint"))) == least_reachable(prints, close)
 
 
+def test_lone_documents_are_not_broadcast(spark):
+    groups = near_duplicate_groups(documents(spark, [(n, prose(n % 195, 30)) for n in range(200)]))
+    sent = metric_values(executed_steps(groups), "BroadcastExchange", "numOutputRows")
+    assert max(sent) <= 5
+    assert dict(tuples(groups.drop("fingerprint"))) == {n: n % 195 for n in range(200)}
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, [])).count() == 0
